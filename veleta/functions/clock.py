@@ -32,14 +32,19 @@ def hour_part(time: Column | str) -> Column:
     return F.substring(time, 12, 2)
 
 
-def day_number(time: Column | str) -> Column:
-    """Days from 1970-01-01 to the date of ISO text."""
-    return F.unix_date(date_part(time).cast("date")).cast("long")
+def day_number(date: Column) -> Column:
+    """Days from 1970-01-01 to a YYYY-MM-DD date."""
+    return F.unix_date(date.cast("date")).cast("long")
+
+
+def hour_from_parts(date: Column, hour: Column) -> Column:
+    """Hours from 1970-01-01T00:00 to a YYYY-MM-DD date and a two-digit hour."""
+    return day_number(date) * HOURS_PER_DAY + hour.cast("long")
 
 
 def hour_number(time: Column | str) -> Column:
     """Whole hours from 1970-01-01T00:00 to ISO text."""
-    return day_number(time) * HOURS_PER_DAY + hour_part(time).cast("long")
+    return hour_from_parts(date_part(time), hour_part(time))
 
 
 def day_of(hour: Column) -> Column:

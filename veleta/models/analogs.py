@@ -17,9 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import HOURS_PER_DAY, day_text
+from veleta.functions.clock import day_text
 from veleta.models import kernels
-from veleta.operators.series import complete_curves
+from veleta.operators.series import complete_curves, per_hour
 from veleta.operators.versions import first_row, measured, top_rows
 from veleta.schemas import TEMPERATURE
 from veleta.sources.scratch import materialize, materialize_counted
@@ -92,7 +92,7 @@ def _centres(curves: DataFrame, size: int) -> np.ndarray:
     cells = min(MAX_CELLS, math.isqrt(size))
     examples = curves.sample(min(1.0, 100 * cells / size), seed=0)
     seeds = kernels.matrix(_sample(examples, cells)["curve"])
-    mean = F.array(*[F.avg(F.col("curve")[hour]) for hour in range(HOURS_PER_DAY)])
+    mean = per_hour("avg(curve[{hour}])")
     moved = _with_cell(examples, seeds).groupBy("cell").agg(mean).collect()
     return np.array([centre for _, centre in sorted(moved)])
 

@@ -1,8 +1,10 @@
 """Structure found without labels: climate zones, shapes of the daily curve and unusual days."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations_with_replacement
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -25,6 +27,7 @@ from veleta.schemas import (
 )
 from veleta.sources.scratch import cached, materialize, materialize_counted
 
+_FEWEST_TASKS = 4
 _CITIES_PER_TASK = 100_000
 
 
@@ -63,13 +66,18 @@ def zones(
         for name, (mean, spread) in zip(features, climates.agg(*moments).first())
     ]
     vectors = climates.withColumn("features", array_to_vector(F.array(*standardised)))
-    tasks = -(-cities // _CITIES_PER_TASK)
-    with cached(vectors.repartition(tasks, "ciudad").sortWithinPartitions("ciudad")) as laid_out:
-        fits = [
-            KMeans(k=count, seed=seed, maxIter=100, tol=1e-2, predictionCol="zone").fit(laid_out)
+    tasks = max(_FEWEST_TASKS, cities // _CITIES_PER_TASK)
+    with (
+        cached(vectors.repartition(tasks, "ciudad").sortWithinPartitions("ciudad")) as laid_out,
+        ThreadPoolExecutor(restarts) as threads,
+    ):
+        learners = [
+            KMeans(k=count, seed=seed, maxIter=100, tol=1e-2, predictionCol="zone")
             for seed in range(restarts)
         ]
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / cities, 9))
+        fit = inheritable_thread_target(raw.sparkSession)(lambda learner: learner.fit(laid_out))
+        fits = list(threads.map(fit, learners))
+    best = min(fits, key=lambda model: round(model.summary.trainingCost / cities, 9))
     return best.transform(vectors).select("ciudad", "n_hours", "zone")
 
 

@@ -1,21 +1,23 @@
-"""Models that are fitted on the dates before a cutoff and applied from it on.
+"""Supervised models. Each is fitted on one stretch of raw hours and can then be applied to any.
 
-Every feature of a row comes from readings that precede what it predicts, so the returned rows are
-an honest test of each model.
+Every feature of a case comes from readings that precede what it predicts, so applying a model to
+dates after those it was fitted on is an honest test.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.ml import Estimator
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import HOURS_PER_DAY, day_number, day_of, hour_of_day, hour_text
+from veleta.functions.clock import HOURS_PER_DAY, day_number, hour_of_day, hour_text
 from veleta.functions.numeric import truncated
-from veleta.functions.weather import ALERT_ABOVE_KMH, PHYSICAL_LIMITS, plausible
+from veleta.functions.weather import ALERT_ABOVE_KMH, PHYSICAL_LIMITS, is_wind_alert, plausible
 from veleta.operators.series import value_at, with_context
 from veleta.operators.versions import latest_readings, measured
 from veleta.schemas import (
@@ -26,7 +28,13 @@ from veleta.schemas import (
     WEATHER_CODE,
     WIND,
 )
-from veleta.sources.scratch import cached, materialize_counted
+from veleta.sources.scratch import cached
+
+# Days over which an hour's normal temperature is averaged.
+_NORMAL_DAYS = 14
+
+# Mean winds that the alert model sees, and the hours that each spans.
+_WIND_SPANS = {"wind_now": 1, "wind_3h": 3, "wind_12h": 12}
 
 # Wind beyond this says no more about the next hours, and is more often a fault than a storm.
 _WIND_CEILING_KMH = 120.0
@@ -35,90 +43,164 @@ _WIND_CEILING_KMH = 120.0
 _TRAINING_TASKS = 8
 
 
-def next_day_temperature(raw: DataFrame, cutoff: str, normal_days: int = 14) -> DataFrame:
-    """Predict each hour from the days before it, beside the baseline "same as 24 hours ago".
+@dataclass(frozen=True)
+class LinearScore:
+    """An intercept and one weight per column."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def column(self) -> Column:
+        """The score as a plain expression."""
+        # The last digits of a fit depend on the order in which tasks finish.
+        terms = [round(weight, 6) * F.col(name) for name, weight in self.weights.items()]
+        return sum(terms, F.lit(round(self.intercept, 6)))
+
+
+@dataclass(frozen=True)
+class TemperatureModel:
+    """Each hour's temperature, predicted from the days before it.
 
     The prediction is the hour's recent normal plus a linear function of the previous day's
     departures from normal: at the same hour, all day, in the evening and at its very end. The last
     three may fade as the predicted day goes on.
     """
-    celsius, slot, departure = F.col(TEMPERATURE), F.col("slot"), F.col("departure")
+
+    correction: LinearScore
+
+    @classmethod
+    def fit(cls, raw: DataFrame) -> "TemperatureModel":
+        """Fit by least squares. Without any case to learn from, the model repeats the day before."""
+        cases = _temperature_cases(raw)
+        features = [name for name in cases.columns if name.startswith("departure")]
+        fitted = _least_squares(cases, features, F.col("actual") - F.col("normal"))
+        return cls(fitted or LinearScore(0.0, {"departure": 1.0}))
+
+    def predict(self, raw: DataFrame, since: str) -> DataFrame:
+        """`predicted` and `actual` from a date on, with the temperature a day earlier as `baseline`."""
+        cases = _temperature_cases(_from_date(raw, since, days_earlier=_NORMAL_DAYS))
+        return cases.where(F.col("day") + 1 >= day_number(F.lit(since))).select(
+            "ciudad",
+            hour_text(F.col("hour") + HOURS_PER_DAY).alias("time"),
+            "actual",
+            F.col(TEMPERATURE).alias("baseline"),
+            (F.col("normal") + self.correction.column()).alias("predicted"),
+        )
+
+
+@dataclass(frozen=True)
+class WindAlertModel:
+    """The chance of a wind alert `lead_hours` after a reading, from the wind of the last hours."""
+
+    log_odds: LinearScore | None
+    lead_hours: int
+
+    @classmethod
+    def fit(cls, raw: DataFrame, lead_hours: int = 3) -> "WindAlertModel":
+        """Fit a logistic regression. Without any case, the model expects the wind to stay."""
+        label = F.col("actual").cast("double").alias("label")
+        with cached(_counted(_wind_cases(raw, lead_hours).select(label, *_WIND_SPANS))) as training:
+            if training.isEmpty():
+                return cls(None, lead_hours)
+            learner = LogisticRegression(weightCol="count", regParam=1e-4)
+            fitted = learner.fit(_assembler(_WIND_SPANS).transform(training))
+        weights = dict(zip(_WIND_SPANS, fitted.coefficients.toArray().tolist()))
+        return cls(LinearScore(fitted.intercept, weights), lead_hours)
+
+    def predict(self, raw: DataFrame, since: str) -> DataFrame:
+        """The `probability` at each reading from a date on, and whether the alert was `actual`."""
+        cases = _wind_cases(_from_date(raw, since, days_earlier=1), self.lead_hours)
+        if self.log_odds:
+            probability = 1 / (1 + F.exp(-self.log_odds.column()))
+        else:
+            probability = is_wind_alert(WIND).cast("double")
+        return cases.where(F.col("day") >= day_number(F.lit(since))).select(
+            "ciudad",
+            hour_text(F.col("hour")).alias("time"),
+            "actual",
+            probability.alias("probability"),
+        )
+
+
+@dataclass(frozen=True)
+class WeatherCodeModel:
+    """A reading's weather code, predicted from its other four measures by a decision tree."""
+
+    tree: PipelineModel | None
+
+    @classmethod
+    def fit(cls, raw: DataFrame, depth: int = 8) -> "WeatherCodeModel":
+        """Fit on the readings that have all five measures. Without any, the model predicts null."""
+        coded = _code_cases(raw).select("actual", *CONTINUOUS_MEASURES).dropna()
+        with cached(_counted(coded)) as training:
+            codes = StringIndexer(inputCol="actual", outputCol="label").fit(training)
+            if not codes.labels:
+                return cls(None)
+            steps = [
+                _assembler(CONTINUOUS_MEASURES),
+                DecisionTreeClassifier(weightCol="count", maxDepth=depth, maxBins=160, seed=0),
+                IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels),
+            ]
+            return cls(Pipeline(stages=steps).fit(codes.transform(training)))
+
+    def predict(self, raw: DataFrame, since: str) -> DataFrame:
+        """A code for all readings that lack one, as "imputed", and from a date on as a "test"."""
+        has_code = F.col("actual").isNotNull()
+        cases = _code_cases(raw).where(~has_code | (F.col("day") >= day_number(F.lit(since))))
+        guessed = self.tree.transform(cases) if self.tree else cases.withColumn("code", F.lit(None))
+        return guessed.select(
+            "ciudad",
+            hour_text(F.col("hour")).alias("time"),
+            F.when(has_code, "test").otherwise("imputed").alias("role"),
+            "actual",
+            F.col("code").cast("long").alias("predicted"),
+        )
+
+
+def _temperature_cases(raw: DataFrame) -> DataFrame:
+    """Readings with their features and the `actual` temperature 24 hours later."""
+    celsius, slot = F.col(TEMPERATURE), F.col("slot")
     same_hour = Window.partitionBy("ciudad", slot).orderBy("day")
     same_day = Window.partitionBy("ciudad", "day")
 
     def mean_departure(from_hour: int) -> Column:
-        return F.avg(F.when(slot >= from_hour, departure)).over(same_day)
+        return F.avg(F.when(slot >= from_hour, F.col("departure"))).over(same_day)
 
     recent = {
-        "all_day": mean_departure(0),
-        "evening": F.coalesce(mean_departure(18), mean_departure(0)),
-        "late": F.coalesce(mean_departure(22), mean_departure(18), mean_departure(0)),
+        "departure_all_day": mean_departure(0),
+        "departure_evening": F.coalesce(mean_departure(18), mean_departure(0)),
+        "departure_late": F.coalesce(mean_departure(22), mean_departure(18), mean_departure(0)),
     }
-    is_training = F.col("day") + 1 < day_number(F.lit(cutoff))
-    cases, training_size = materialize_counted(
+    normal = F.avg(celsius).over(same_hour.rangeBetween(1 - _NORMAL_DAYS, 0))
+    return (
         latest_readings(raw, TEMPERATURE)
         .where(plausible(TEMPERATURE).isNotNull())
         .withColumn("slot", hour_of_day(F.col("hour")))
-        .withColumn("normal", F.avg(celsius).over(same_hour.rangeBetween(1 - normal_days, 0)))
-        .withColumn("actual", value_at(celsius, 1, same_hour))
+        .withColumns({"normal": normal, "actual": value_at(celsius, 1, same_hour)})
         .withColumn("departure", celsius - F.col("normal"))
         .withColumns(recent)
-        .where(F.col("actual").isNotNull()),
-        where=is_training,
+        .withColumns({f"{name}_fading": F.col(name) * slot for name in recent})
+        .where(F.col("actual").isNotNull())
     )
 
-    predicted = celsius
-    if training_size:
-        features = [departure, *map(F.col, recent), *[F.col(name) * slot for name in recent]]
-        training = cases.where(is_training).withColumn("label", F.col("actual") - F.col("normal"))
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        predicted = F.col("normal") + _linear_score(regression, training, features)
-    return cases.where(~is_training).select(
-        "ciudad",
-        hour_text(F.col("hour") + HOURS_PER_DAY).alias("time"),
-        "actual",
-        celsius.alias("baseline"),
-        predicted.alias("predicted"),
-    )
-
-
-def wind_alert_probability(raw: DataFrame, cutoff: str, lead_hours: int = 3) -> DataFrame:
-    """The chance of a wind alert `lead_hours` after each reading, and whether one came.
 
-    A logistic regression on the current wind and its means over the last 3 and 24 hours.
-    """
-    spans = {"wind_now": 1, "wind_3h": 3, "wind_24h": HOURS_PER_DAY}
+def _wind_cases(raw: DataFrame, lead_hours: int) -> DataFrame:
+    """Readings with their mean winds, in whole km/h, and whether an alert followed."""
     kmh = _clipped(F.col(WIND), 0.0, _WIND_CEILING_KMH)
 
     def columns(window: WindowSpec) -> dict[str, Column]:
-        means = {n: F.rint(F.avg(kmh).over(window.rangeBetween(1 - h, 0))) for n, h in spans.items()}
+        means = {
+            name: F.rint(F.avg(kmh).over(window.rangeBetween(1 - hours, 0)))
+            for name, hours in _WIND_SPANS.items()
+        }
         return {**means, "actual": value_at(WIND, lead_hours, window) > ALERT_ABOVE_KMH}
 
-    first_test_day = day_number(F.lit(cutoff))
-    is_training = day_of(F.col("hour") + lead_hours) < first_test_day
-    series = with_context(measured(raw, WIND), columns, behind=HOURS_PER_DAY, ahead=lead_hours)
-    cases, training_size = materialize_counted(series.dropna(subset="actual"), where=is_training)
-
-    probability = (kmh > ALERT_ABOVE_KMH).cast("double")
-    if training_size:
-        label = F.col("actual").cast("double").alias("label")
-        regression = LogisticRegression(weightCol="count", regParam=1e-4)
-        with cached(_counted(cases.where(is_training).select(label, *spans))) as training:
-            log_odds = _linear_score(regression, training, [F.col(name) for name in spans])
-        probability = 1 / (1 + F.exp(-log_odds))
-    return cases.where(F.col("day") >= first_test_day).select(
-        "ciudad", hour_text(F.col("hour")).alias("time"), "actual", probability.alias("probability")
-    )
-
+    behind = max(_WIND_SPANS.values())
+    return with_context(measured(raw, WIND), columns, behind, lead_hours).dropna(subset="actual")
 
-def weather_codes(raw: DataFrame, cutoff: str, depth: int = 8) -> DataFrame:
-    """Predict the weather code from the other four measures with a decision tree.
 
-    Returns the readings without a code, as "imputed", and those with one from the cutoff on, as
-    "test". `predicted` is null only if there was nothing to learn from.
-    """
-    has_code = F.col("actual").isNotNull()
-    is_training = has_code & (F.col("day") < day_number(F.lit(cutoff)))
+def _code_cases(raw: DataFrame) -> DataFrame:
+    """Readings that have the four continuous measures, as grades, with their `actual` code."""
     bounded = {
         name: _clipped(F.col(name), PHYSICAL_LIMITS[name].least, PHYSICAL_LIMITS[name].greatest)
         for name in CONTINUOUS_MEASURES
@@ -130,38 +212,26 @@ def weather_codes(raw: DataFrame, cutoff: str, depth: int = 8) -> DataFrame:
         WIND: F.ceil(bounded[WIND] / 5),
         PRECIPITATION: F.ceil(F.log1p(bounded[PRECIPITATION]) * 16),
     }
-    cases, training_size = materialize_counted(
+    return (
         latest_readings(raw, *CONTINUOUS_MEASURES, WEATHER_CODE)
         .dropna(subset=CONTINUOUS_MEASURES)
         .withColumns({**grades, "actual": truncated(WEATHER_CODE)})
-        .drop(WEATHER_CODE),
-        where=is_training,
     )
 
-    wanted = cases.where(~is_training)
-    if training_size:
-        assembler = VectorAssembler(inputCols=list(grades), outputCol="features")
-        with cached(_counted(cases.where(is_training).select("actual", *grades))) as training:
-            codes = StringIndexer(inputCol="actual", outputCol="label").fit(training)
-            learner = DecisionTreeClassifier(weightCol="count", maxDepth=depth, maxBins=160, seed=0)
-            tree = learner.fit(assembler.transform(codes.transform(training)))
-        decode = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels)
-        wanted = decode.transform(tree.transform(assembler.transform(wanted)))
-    else:
-        wanted = wanted.withColumn("code", F.lit(None))
-    return wanted.select(
-        "ciudad",
-        hour_text(F.col("hour")).alias("time"),
-        F.when(has_code, "test").otherwise("imputed").alias("role"),
-        "actual",
-        F.col("code").cast("long").alias("predicted"),
-    )
+
+def _from_date(raw: DataFrame, since: str, days_earlier: int) -> DataFrame:
+    first = date.fromisoformat(since) - timedelta(days=days_earlier)
+    return raw.where(F.col("fecha") >= first.isoformat())
 
 
 def _clipped(value: Column, least: float, greatest: float) -> Column:
     return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
 
 
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features")
+
+
 def _counted(cases: DataFrame) -> DataFrame:
     """Equal cases as one row with a `count`, in a layout that depends only on their values.
 
@@ -172,11 +242,12 @@ def _counted(cases: DataFrame) -> DataFrame:
     return counts.repartition(_TRAINING_TASKS, *cases.columns).sortWithinPartitions(*cases.columns)
 
 
-def _linear_score(learner: Estimator, training: DataFrame, features: Sequence[Column]) -> Column:
-    """Fit a linear model to the column `label`, and return its score as a plain expression."""
-    named = {f"_feature_{index}": feature for index, feature in enumerate(features)}
-    assembler = VectorAssembler(inputCols=list(named), outputCol="features")
-    model = learner.fit(assembler.transform(training.withColumns(named)))
-    # The last digits of a fit depend on the order in which tasks finish.
-    terms = [round(float(weight), 6) * x for weight, x in zip(model.coefficients, features)]
-    return sum(terms, F.lit(round(model.intercept, 6)))
+def _least_squares(cases: DataFrame, features: Sequence[str], target: Column) -> LinearScore | None:
+    """Solve the normal equations, which one aggregation adds up; None if there are no cases."""
+    terms = [F.lit(1.0), *map(F.col, features)]
+    sums = cases.agg(*[F.array(*[F.sum(a * b) for b in (*terms, target)]) for a in terms]).first()
+    if sums[0][0] is None:
+        return None
+    equations = np.array(list(sums))
+    intercept, *weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], 1e-10)[0].tolist()
+    return LinearScore(intercept, dict(zip(features, weights)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from veleta.functions import geo
 from veleta.functions.numeric import without_noise
+from veleta.operators.slicing import spread
 from veleta.operators.versions import top_rows
 from veleta.sources.scratch import materialize
 
@@ -27,9 +28,8 @@ def nearest_places(places: DataFrame, count: int) -> DataFrame:
     # Places on one spot share a search, whose result includes the spot itself. Of their names, only
     # the first `count + 1` can ever be an answer, since the others lose every tie to those.
     wanted = count + 1
-    candidates = materialize(
-        _with_search_radius(top_rows(places, _SITE, ["nombre"], wanted, "on_site"), count)
-    )
+    first_names = top_rows(places, _SITE, ["nombre"], wanted, "on_site")
+    candidates = materialize(spread(_with_search_radius(first_names, count)))
     at, side = _point(), F.pow(2.0, F.col("scale"))
     sites = candidates.where(F.col("on_site") == 1).select(*_SITE, "radius", "scale")
     searches = geo.with_cubes_near(sites, at, F.col("radius"), side)
@@ -78,8 +78,8 @@ def _with_search_radius(places: DataFrame, count: int) -> DataFrame:
 def _z_order() -> Column:
     """The bits of latitude and longitude interleaved, which sorts most near places together."""
 
-    def spread(fraction: Column) -> Column:
+    def spaced(fraction: Column) -> Column:
         # Reading binary digits in base 4 puts a zero bit before each.
         return F.conv(F.bin(F.floor(fraction * _CURVE_STEPS)), 4, 10).cast("long")
 
-    return spread((F.col("latitud") + 90) / 360) * 2 + spread((F.col("longitud") + 180) / 360)
+    return spaced((F.col("latitud") + 90) / 360) * 2 + spaced((F.col("longitud") + 180) / 360)

@@ -73,28 +73,38 @@ def _delivery_fault() -> Column:
     )
 
 
-def _forecast_fault(variables: Sequence[str]) -> Column:
-    def under_hourly(key: str, kind: str) -> Column:
-        return F.try_variant_get("document", f"$.hourly['{key}']", kind)
-
-    def length(key: str) -> Column:
-        return F.array_size(under_hourly(key, "array<variant>"))
+def _with_forecast_fault(answers: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Add `reason`: the first fault of a forecast answer, or null if it has none."""
+    shapes = [
+        F.schema_of_variant(F.try_variant_get("document", f"$.hourly['{key}']", "variant")).alias(key)
+        for key in ("time", *variables)
+    ]
+    shape, hourly = F.col("_shapes"), F.col("_hourly")
 
+    # For an absent variable this is null, which counts as no fault.
     def is_misshapen(key: str) -> Column:
-        shape = F.schema_of_variant(under_hourly(key, "variant"))
-        return ~shape.rlike(_NUMBER_ARRAY) | (length(key) != length("time"))
+        return ~shape[key].rlike(_NUMBER_ARRAY) | (
+            F.array_size(hourly[key]) != F.array_size(hourly["time"])
+        )
 
-    # For an absent variable `is_misshapen` is null, which counts as no fault.
-    return (
+    reason = (
         _delivery_fault()
-        .when(length("time").isNull(), "no_time")
+        .when(shape["time"].isNull() | ~shape["time"].startswith("ARRAY"), "no_time")
         .when(reduce(or_, map(is_misshapen, variables)), "bad_arrays")
-        .when(~F.forall(under_hourly("time", "array<string>"), is_minute_text), "bad_time")
+        .when(~F.forall(hourly["time"], is_minute_text), "bad_time")
     )
+    return (
+        with_document(answers)
+        .withColumns({"_shapes": F.struct(*shapes), "_hourly": _hourly_arrays(variables)})
+        .select(*answers.columns, _computed_once(reason).alias("reason"))
+    )
+
+
+def _hourly_arrays(variables: Sequence[str]) -> Column:
+    return F.from_json("body", forecast_body(variables))["hourly"]
 
 
-def _failures(answers: DataFrame, endpoint: str, run: str, reason: Column) -> DataFrame:
-    checked = with_document(answers).withColumn("reason", _computed_once(reason))
+def _failures(checked: DataFrame, endpoint: str, run: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(
         F.lit(endpoint).alias("endpoint"),
         F.col(run).cast("string").alias("run"),
@@ -108,26 +118,27 @@ def _failures(answers: DataFrame, endpoint: str, run: str, reason: Column) -> Da
 
 def failed_forecasts(answers: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
     """Forecast answers that cannot be loaded, each with the first reason that applies."""
-    return _failures(answers, "forecast", "run_id", _forecast_fault(variables))
+    return _failures(_with_forecast_fault(answers, variables), "forecast", "run_id")
 
 
 def good_forecasts(answers: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
     """Forecast answers that can be loaded, whatever became of the rest of their runs."""
-    return with_document(answers).where(_forecast_fault(variables).isNull()).drop("document")
+    return _with_forecast_fault(answers, variables).where(F.col("reason").isNull()).drop("reason")
 
 
 def failed_geocodes(answers: DataFrame) -> DataFrame:
     """Geocoder answers that cannot be loaded. One that merely has no match is not among them."""
-    return _failures(answers, "geocoding", "run_date", _delivery_fault())
+    checked = with_document(answers).withColumn("reason", _delivery_fault())
+    return _failures(checked, "geocoding", "run_date")
 
 
 def explode_hours(answers: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
     """Replace the body of good answers by `time` and the variables, a row per array position."""
-    hourly = F.from_json("body", forecast_body(variables))["hourly"]
     # An absent variable becomes an empty array, which `arrays_zip` pads with nulls.
     arrays = [F.coalesce(F.col("_hourly")[name], F.array()).alias(name) for name in variables]
     positions = F.inline(F.arrays_zip(F.col("_hourly.time").alias("time"), *arrays))
-    return answers.withColumn("_hourly", hourly).select("*", positions).drop("_hourly", "body")
+    decoded = answers.withColumn("_hourly", _hourly_arrays(variables))
+    return decoded.select("*", positions).drop("_hourly", "body")
 
 
 def stamp_hours(hours: DataFrame) -> DataFrame:

@@ -118,13 +118,24 @@ def find_runs(
     return join_adjacent(regrouped).where(is_long).drop("_block", "_run")
 
 
+def per_hour(expression: str) -> Column:
+    """An array of a SQL expression, once for each `{hour}` of the day."""
+    elements = [expression.format(hour=hour) for hour in range(HOURS_PER_DAY)]
+    return F.expr(f"array({', '.join(elements)})")
+
+
 def day_curves(readings: DataFrame, measure: str) -> DataFrame:
     """One row per `ciudad` and `day`, with the `curve` of its 24 values; absent ones are null."""
-    hour = hour_of_day(F.col("hour"))
-    values = [F.max(F.when(F.col("_slot") == slot, F.col(measure))) for slot in range(HOURS_PER_DAY)]
-    slotted = readings.withColumn("_slot", hour)
-    return slotted.groupBy("ciudad", "day").agg(
-        F.array(*values).alias("curve"), F.count(measure).alias("n_hours")
+    slot = hour_of_day(F.col("hour")).alias("slot")
+    # A day's hours arrive scattered, so packing them before the shuffle would only widen the rows.
+    return (
+        readings.select("ciudad", "day", slot, F.col(measure).alias("value"))
+        .repartition("ciudad", "day")
+        .groupBy("ciudad", "day")
+        .agg(
+            per_hour("max(if(slot = {hour}, value, null))").alias("curve"),
+            F.count("value").alias("n_hours"),
+        )
     )
 
 
@@ -143,7 +154,7 @@ def hours_present(raw: DataFrame) -> DataFrame:
     days = raw.groupBy("ciudad", "fecha").agg(present.alias("present"), F.count("*").alias("n_rows"))
     return days.select(
         "ciudad",
-        day_number("fecha").alias("day"),
+        day_number(F.col("fecha")).alias("day"),
         "present",
         F.bit_count("present").cast("long").alias("n_hours"),
         "n_rows",

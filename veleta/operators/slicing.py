@@ -1,4 +1,4 @@
-"""Dividing a table into consecutive parts that are worked through one after another."""
+"""Dividing a table: into parts that are worked through in turn, or over the cluster's cores."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +19,11 @@ def equal_ranges(rows: DataFrame, position: Column, parts: int) -> list[Column]:
     above = [F.lit(True), *[position > cut for cut in cuts]]
     up_to = [*[position <= cut for cut in cuts], F.lit(True)]
     return [lower & upper for lower, upper in zip(above, up_to)]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out to all cores.
+
+    Spark would leave a small table in one task, which is wrong if each row is about to become many.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)

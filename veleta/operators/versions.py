@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import day_of, hour_number
+from veleta.functions.clock import day_of, hour_from_parts
 from veleta.operators.cleaning import nans_as_nulls
 from veleta.schemas import EXTRACTED
 
@@ -47,7 +47,7 @@ def named_versions(raw: DataFrame, *columns: str) -> DataFrame:
     values = [name for name in raw.columns if name not in _RAW_KEY_COLUMNS]
     deciding = values[: max(values.index(name) for name in columns if name in values) + 1]
     named = raw.where(F.col("ciudad").isNotNull())
-    hour = hour_number("time").alias("hour")
+    hour = hour_from_parts(F.col("fecha"), F.col("hora")).alias("hour")
     return nans_as_nulls(named.select("ciudad", hour, EXTRACTED, *deciding))
 
 

@@ -1,12 +1,12 @@
 """Values that are suspect or missing, and what filling them with zero costs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.functions.clock import day_text, hour_text
 from veleta.functions.numeric import without_noise
 from veleta.operators.series import each_hour, find_runs, value_at, with_context, with_next
-from veleta.operators.versions import first_row, latest_readings, measured, named_versions
+from veleta.operators.versions import latest_readings, measured, named_versions
 from veleta.schemas import EXTRACTED, MEASURES, TEMPERATURE
 
 
@@ -86,26 +86,31 @@ def fill_bias(raw: DataFrame) -> DataFrame:
 
 
 def displaced(raw: DataFrame) -> DataFrame:
-    """Measures that an hour's latest version lacks, each with its value in the last one to have it."""
-    measures = F.create_map(*[part for name in MEASURES for part in (F.lit(name), F.col(name))])
-    lacking = (
-        latest_readings(raw, EXTRACTED, *MEASURES)
-        .select("ciudad", "hour", F.col(EXTRACTED).alias("displaced_at"), F.explode(measures))
-        .where(F.col("value").isNull())
-        .select("ciudad", "hour", F.col("key").alias("variable"), "displaced_at")
-    )
-    candidates = (
+    """Measures that an hour's latest version lacks, with their value in the last one to have them.
+
+    Structs compare field by field, so the greatest of these structs is the latest version.
+    """
+    version = F.struct(EXTRACTED, *MEASURES)
+    last_with = [F.max(F.when(F.col(name).isNotNull(), version)).alias(name) for name in MEASURES]
+    hours = (
         named_versions(raw, *MEASURES)
-        .join(lacking, ["ciudad", "hour"])
-        .withColumn("recovered", measures[F.col("variable")])
-        .where(F.col("recovered").isNotNull())
+        .groupBy("ciudad", "hour")
+        .agg(F.max(version).alias("latest"), *last_with)
     )
-    newest_first = [F.desc(name) for name in (EXTRACTED, *MEASURES)]
-    return first_row(candidates, ("ciudad", "hour", "variable"), newest_first).select(
-        "ciudad",
-        hour_text(F.col("hour")).alias("time"),
-        "variable",
-        "recovered",
-        F.col(EXTRACTED).alias("recovered_from"),
-        "displaced_at",
+
+    def recovery(name: str) -> Column:
+        donor = F.col(name)
+        found = F.struct(
+            F.lit(name).alias("variable"),
+            donor[name].alias("recovered"),
+            donor[EXTRACTED].alias("recovered_from"),
+            F.col("latest")[EXTRACTED].alias("displaced_at"),
+        )
+        return F.when(F.col("latest")[name].isNull(), found)
+
+    return (
+        hours.select("ciudad", "hour", F.inline(F.array(*map(recovery, MEASURES))))
+        .where(F.col("recovered").isNotNull())
+        .withColumn("hour", hour_text(F.col("hour")))
+        .withColumnRenamed("hour", "time")
     )

@@ -14,6 +14,9 @@ from veleta.schemas import CONTINUOUS_MEASURES, NO_DATA, TEMPERATURE, WIND
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# Keeps a quantile within about 0.15% of its rank, in a sketch of at most 50 KB.
+_SKETCH_SIZE = 2048
+
 
 def regions(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each day's weather per province, per country and overall.
@@ -71,30 +74,28 @@ def exposure(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def estimated_quantiles(
-    raw: DataFrame, variables: Sequence[str] = CONTINUOUS_MEASURES, rank_error: float = 0.001
-) -> DataFrame:
-    """Quantiles of each measure per day and over all days, each within `rank_error` of its rank.
+def estimated_quantiles(raw: DataFrame, variables: Sequence[str] = CONTINUOUS_MEASURES) -> DataFrame:
+    """Quantiles of each measure per day and over all days; each is one of the measured values.
 
-    Every task keeps a small summary per day and only the summaries are shuffled.
+    Tasks keep a KLL sketch per day and shuffle only those. The overall rows merge the daily ones.
     """
-    fractions, accuracy = list(QUANTILES.values()), round(1 / rank_error)
-    summaries = [
-        F.struct(
-            F.count(name).alias("n"), F.percentile_approx(name, fractions, accuracy).alias("at")
-        ).alias(name)
-        for name in variables
-    ]
-    return (
+    days = (
         latest_readings(raw, *variables)
-        .rollup("day")
-        .agg(*summaries)
-        .unpivot("day", list(variables), "variable", "summary")
-        .where(F.col("summary.n") > 0)
-        .select(
-            F.coalesce(day_text(F.col("day")), F.lit("all")).alias("fecha"),
-            "variable",
-            "summary.n",
-            *[F.col("summary.at")[index].alias(name) for index, name in enumerate(QUANTILES)],
+        .groupBy("day")
+        .agg(*[F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias(name) for name in variables])
+        .unpivot("day", list(variables), "variable", "sketch")
+    )
+    periods = F.explode(F.array(day_text(F.col("day")), F.lit("all"))).alias("fecha")
+    merged, size = F.kll_merge_agg_double("sketch", _SKETCH_SIZE), F.kll_sketch_get_n_double
+    return (
+        days.where(size("sketch") > 0)
+        .select(periods, "variable", "sketch")
+        .groupBy("fecha", "variable")
+        .agg(
+            size(merged).alias("n"),
+            *[
+                F.kll_sketch_get_quantile_double(merged, F.lit(fraction)).alias(name)
+                for name, fraction in QUANTILES.items()
+            ],
         )
     )

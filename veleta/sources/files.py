@@ -37,6 +37,15 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be unused, on the same file system."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The line left by `write_note`; empty if there is none or its writer did not finish."""
     system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions inside the block. Lost blocks are recomputed from their lineage."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:

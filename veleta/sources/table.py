@@ -106,8 +106,8 @@ class Table:
         if not self.has_data():
             return self.append(rows)
         with cached(self._conforming(rows)) as rows:
-            origins = rows.select(*origin).distinct()
-            written = self._read_beside(rows).join(origins, list(origin), "left_semi")
+            stored = self.read_dates(dates_in(rows)) if self._is_dated else self.read()
+            written = stored.join(rows.select(*origin).distinct(), list(origin), "left_semi")
             missing = rows if written.isEmpty() else rows.exceptAll(written.select(*rows.columns))
             return self._save(missing, "append")
 
@@ -133,11 +133,20 @@ class Table:
             files.write_note(self.spark, f"{self._staging}/pending", posixpath.basename(staged))
             return self._publish(self.spark.read.schema(rows.schema).parquet(staged))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the dates that `rows` touch with `combine(stored, rows)`; leave the others."""
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[str]:
+        """Rewrite the dates that `rows` touch with `combine(stored, rows)`, and return those dates.
+
+        If the table is partitioned by date, the other dates are neither read nor written.
+        """
         self.recover()
-        with cached(rows) as rows:
-            self.rewrite(combine(self._read_beside(rows), rows))
+        dates = dates_in(rows)
+        merged = combine(self.read_dates(dates), rows)
+        if not self._is_dated:
+            merged = merged.unionByName(self.read_or_empty().where(~F.col(DATE).isin(dates)))
+        self.rewrite(merged)
+        return dates
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], version: Sequence[Column | str] = ()
@@ -148,7 +157,8 @@ class Table:
         them, compared from left to right.
         """
         order = [*map(F.desc, version), F.asc("_is_new")] if version else [F.desc("_is_new")]
-        self.merge(rows, lambda stored, new: _winning_side(stored, new, keys, order))
+        with cached(rows) as rows:
+            self.merge(rows, lambda stored, new: _winning_side(stored, new, keys, order))
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted. Every write does this first."""
@@ -177,12 +187,6 @@ class Table:
         rows = reader.schema(self.schema).option("basePath", self.path).load(paths)
         return rows.select(*self.schema.names)
 
-    def _read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that can share a partition with `rows`."""
-        if not (self._is_dated and self.has_data()):
-            return self.read_or_empty()
-        return self.read_dates(dates_in(rows))
-
     def _publish(self, rows: DataFrame) -> int:
         count = self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
         files.write_note(self.spark, f"{self._staging}/pending", "")

@@ -14,7 +14,7 @@ from veleta.functions.weather import is_wind_alert
 from veleta.operators.payloads import HTTP_OK
 from veleta.schemas import BOOLEAN, DOUBLE, EXTRACTED, LONG, TEXT, WIND, struct
 from veleta.sources.lake import BY_DATE, Lake
-from veleta.sources.table import Table, dates_in
+from veleta.sources.table import Table
 from veleta.streaming.runner import start
 
 HTTP_TOO_MANY_REQUESTS = 429
@@ -65,8 +65,8 @@ def start_wind_alerts(lake: Lake, raw: DataFrame, every: str | None = None) -> S
         )
 
     def store(batch: DataFrame) -> None:
-        checks.merge(batch, lambda stored, new: combined(stored.unionByName(new)))
-        alerts = checks.read_dates(dates_in(batch)).where(F.col("raised_at").isNotNull())
+        dates = checks.merge(batch, lambda stored, new: combined(stored.unionByName(new)))
+        alerts = checks.read_dates(dates).where(F.col("raised_at").isNotNull())
         active = F.col("confirmed_at") == F.col("checked_at")
         wind_alerts_table(lake).rewrite(alerts.withColumn("active", active).drop("confirmed_at"))
 

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veleta.schemas import EXTRACTED
+from veleta.schemas import EXTRACTED, WIND
 from veleta.sources.inputs import read_hours, read_input, read_metadata
 from veleta.sources.lake import BY_DATE, Lake
 from veleta.streaming import monitors, tables
@@ -42,20 +42,22 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of wind alerts, standing and withdrawn."""
     lake = Lake.scratch(spark)
-    replay(read_hours(spark, data_dir), EXTRACTED, partial(monitors.start_wind_alerts, lake))
+    winds = read_hours(spark, data_dir).select("ciudad", "time", "fecha", WIND, EXTRACTED)
+    replay(winds, EXTRACTED, partial(monitors.start_wind_alerts, lake))
     return monitors.wind_alerts_table(lake).read_or_empty().drop("fecha")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast service's failures over sliding six-hour windows."""
     lake = Lake.scratch(spark)
-    answers = read_input(spark, data_dir, "forecast_responses")
-    replay(answers, "fetched_at", partial(monitors.start_fetch_health, lake))
+    statuses = read_input(spark, data_dir, "forecast_responses").select("status", "fetched_at")
+    replay(statuses, "fetched_at", partial(monitors.start_fetch_health, lake))
     return monitors.fetch_health_table(lake).read_or_empty()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's periods of unbroken polling."""
     lake = Lake.scratch(spark)
-    replay(read_hours(spark, data_dir), EXTRACTED, partial(monitors.start_feed_sessions, lake))
+    polls = read_hours(spark, data_dir).select("ciudad", EXTRACTED)
+    replay(polls, EXTRACTED, partial(monitors.start_feed_sessions, lake))
     return monitors.feed_sessions_table(lake).read_or_empty()

@@ -4,18 +4,20 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from veleta.functions.clock import hour_number
 from veleta.operators.slicing import equal_ranges
+from veleta.sources import files
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import scratch_path
 
 
 def watch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(folder)
+    """The Parquet files that appear in or below a folder, as a stream with a declared schema."""
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def start(
@@ -52,9 +54,14 @@ def replay(
     The job is started anew for each delivery and has only its saved progress to go on.
     """
     spark = rows.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    for delivery in equal_ranges(rows, hour_number(arrived), deliveries):
-        rows.where(delivery).write.mode("append").parquet(inbox)
+    ranges = equal_ranges(rows, hour_number(arrived), deliveries)
+    if not ranges:
+        return
+    outbox, inbox = scratch_path(spark, "outbox"), scratch_path(spark, "inbox")
+    delivery = F.coalesce(*[F.when(in_range, number) for number, in_range in enumerate(ranges)])
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
+    for number in range(len(ranges)):
+        files.move(spark, f"{outbox}/delivery={number}", f"{inbox}/{number}")
         job(watch(spark, inbox, rows.schema)).awaitTermination()
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veleta.operators import payloads
-from veleta.operators.cleaning import WHOLE_NUMBER_COLUMNS, clean
-from veleta.operators.enrichment import finish_hours, latest_hours
+from veleta.operators.cleaning import WHOLE_NUMBER_COLUMNS, clean, format_time, parse_time
+from veleta.operators.enrichment import finish_hours
 from veleta.operators.summary import summarize_days
+from veleta.operators.versions import keep_latest
 from veleta.plans.resumable import store_answers
-from veleta.schemas import DAY_KEY, DOUBLE, EXTRACTED, HOUR_KEY
+from veleta.schemas import DAY_KEY, DOUBLE, HOUR_KEY
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import cached
-from veleta.sources.table import dates_in
 from veleta.streaming.runner import start
 
 
@@ -55,28 +55,27 @@ def start_summary(
     """
 
     def store(batch: DataFrame) -> None:
-        merge_versions(lake, batch, metadata)
-        with cached(clean(batch).select(*DAY_KEY).distinct()) as touched:
-            hours = lake.processed_hours.read_dates(dates_in(touched))
-            changed = hours.join(touched, list(DAY_KEY), "left_semi")
-            lake.daily_summary.upsert(summarize_days(changed), DAY_KEY)
+        dates = merge_versions(lake, batch, metadata)
+        hours = lake.processed_hours.read_dates(dates)
+        changed = hours.join(clean(batch).select(*DAY_KEY).distinct(), list(DAY_KEY), "left_semi")
+        lake.daily_summary.upsert(summarize_days(changed), DAY_KEY)
 
     return start(raw, lake, "summary", store, every)
 
 
-def merge_versions(lake: Lake, raw: DataFrame, metadata: DataFrame) -> None:
-    """Upsert raw rows by the full order of a rebuild, so that arrival order cannot matter.
+def merge_versions(lake: Lake, raw: DataFrame, metadata: DataFrame) -> list[str]:
+    """Let raw rows compete with the stored hours as in a rebuild, and return the dates touched.
 
-    That order compares humidity and weather code before they are truncated, so their exact values
-    are kept beside each stored hour as bookkeeping.
+    A rebuild compares humidity and weather code before it truncates them, so their exact values are
+    kept beside each stored hour as bookkeeping. Neither arrival order nor repeats can then matter.
     """
     exact = {name: f"_exact_{name}" for name in WHOLE_NUMBER_COLUMNS}
-    latest = latest_hours(raw)
-    tie_breakers = [
-        F.coalesce(exact[name], name) if name in exact else F.col(name)
-        for name in latest.columns
-        if name not in (*HOUR_KEY, EXTRACTED)
-    ]
-    hours = finish_hours(latest.withColumns({exact[name]: F.col(name) for name in exact}), metadata)
+
+    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        as_fetched = stored.withColumns({name: F.coalesce(exact[name], name) for name in exact})
+        latest = keep_latest(arrived.unionByName(as_fetched.select(*arrived.columns)), HOUR_KEY)
+        remembered = latest.withColumns({exact[name]: F.col(name) for name in exact})
+        return finish_hours(remembered, metadata)
+
     table = lake.processed_hours.with_columns(**dict.fromkeys(exact.values(), DOUBLE))
-    table.upsert(hours, HOUR_KEY, version=[EXTRACTED, *tie_breakers])
+    return table.merge(format_time(parse_time(clean(raw))), combine)
