@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from veleta.schemas import DOUBLE, LONG, RAW_HOURS, TEXT, struct
 from veleta.sources.inputs import INPUT_SCHEMAS
+from veleta.sources.table import Table
 
 NAN = float("nan")
 
@@ -66,7 +68,7 @@ def raw_row(
 
 
 def metadata_row(
-    name: str,
+    name: str | None,
     province: str | None = "Llanura",
     elevation: float | None = 12.0,
     fetched: str = "2024-06-01T06:00:00",
@@ -75,6 +77,21 @@ def metadata_row(
     return (name, 1, name, -40.0, -63.0, elevation, "Sur", "XX", province, "UTC", 500, fetched)
 
 
+def forecast_answer(
+    response_id: int,
+    run: int = 1,
+    name: str | None = "A",
+    status: int | None = 200,
+    celsius: Sequence[float | None] = (5.0, 6.0),
+    fetched: str = "2024-07-01T08:00:00",
+    **instead: str | None,
+) -> tuple:
+    """A made-up forecast answer with one hour per temperature, or with the `body` given."""
+    hourly = {"time": list(map(hour_at, range(len(celsius)))), "temperature_2m": celsius}
+    body = instead.get("body", json.dumps({"hourly": hourly}))
+    return (response_id, run, name, -40.0, -63.0, "2024-07-01", status, body, fetched)
+
+
 def raw_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, RAW_HOURS)
 
@@ -119,6 +136,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         np.testing.assert_allclose(found, wanted, rtol=1e-10, atol=1e-10, err_msg=name)
 
 
+def data_files(table: Table) -> set[Path]:
+    return set(Path(table.path).rglob("part-*"))
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A second session, whose settings leave the shared one alone."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -33,12 +33,18 @@ from veleta.sources.scratch import cached
 # Days over which an hour's normal temperature is averaged.
 _NORMAL_DAYS = 14
 
+# An hour that stands out from its day by more than this is treated as a fault, and cut back to it.
+_SPIKE_C = 8.0
+
 # Mean winds that the alert model sees, and the hours that each spans.
 _WIND_SPANS = {"wind_now": 1, "wind_3h": 3, "wind_12h": 12}
 
 # Wind beyond this says no more about the next hours, and is more often a fault than a storm.
 _WIND_CEILING_KMH = 120.0
 
+# The best of a few hundred splits of pure noise gains less than this, divided by the cases split.
+_CHANCE_GAIN = 10.0
+
 # Training tables of counts have a bounded size, whatever the number of readings behind them.
 _TRAINING_TASKS = 8
 
@@ -133,12 +139,20 @@ class WeatherCodeModel:
         """Fit on the readings that have all five measures. Without any, the model predicts null."""
         coded = _code_cases(raw).select("actual", *CONTINUOUS_MEASURES).dropna()
         with cached(_counted(coded)) as training:
-            codes = StringIndexer(inputCol="actual", outputCol="label").fit(training)
-            if not codes.labels:
+            cases = training.agg(F.sum("count")).first()[0]
+            if not cases:
                 return cls(None)
+            codes = StringIndexer(inputCol="actual", outputCol="label").fit(training)
+            learner = DecisionTreeClassifier(
+                weightCol="count",
+                maxDepth=depth,
+                maxBins=160,
+                minInfoGain=_CHANCE_GAIN / cases,
+                seed=0,
+            )
             steps = [
                 _assembler(CONTINUOUS_MEASURES),
-                DecisionTreeClassifier(weightCol="count", maxDepth=depth, maxBins=160, seed=0),
+                learner,
                 IndexToString(inputCol="prediction", outputCol="code", labels=codes.labels),
             ]
             return cls(Pipeline(stages=steps).fit(codes.transform(training)))
@@ -157,14 +171,22 @@ class WeatherCodeModel:
         )
 
 
+Model = TemperatureModel | WindAlertModel | WeatherCodeModel
+
+
+def held_out(kind: type[Model], raw: DataFrame, cutoff: str) -> DataFrame:
+    """Fit a model on the dates before `cutoff` and apply it from that date on."""
+    return kind.fit(raw.where(F.col("fecha") < cutoff)).predict(raw, since=cutoff)
+
+
 def _temperature_cases(raw: DataFrame) -> DataFrame:
     """Readings with their features and the `actual` temperature 24 hours later."""
-    celsius, slot = F.col(TEMPERATURE), F.col("slot")
+    celsius, slot, departure = F.col(TEMPERATURE), F.col("slot"), F.col("departure")
     same_hour = Window.partitionBy("ciudad", slot).orderBy("day")
     same_day = Window.partitionBy("ciudad", "day")
 
     def mean_departure(from_hour: int) -> Column:
-        return F.avg(F.when(slot >= from_hour, F.col("departure"))).over(same_day)
+        return F.avg(F.when(slot >= from_hour, departure)).over(same_day)
 
     recent = {
         "departure_all_day": mean_departure(0),
@@ -172,12 +194,15 @@ def _temperature_cases(raw: DataFrame) -> DataFrame:
         "departure_late": F.coalesce(mean_departure(22), mean_departure(18), mean_departure(0)),
     }
     normal = F.avg(celsius).over(same_hour.rangeBetween(1 - _NORMAL_DAYS, 0))
+    usual = mean_departure(0)
+    despiked = _clipped(departure, usual - _SPIKE_C, usual + _SPIKE_C)
     return (
         latest_readings(raw, TEMPERATURE)
         .where(plausible(TEMPERATURE).isNotNull())
         .withColumn("slot", hour_of_day(F.col("hour")))
         .withColumns({"normal": normal, "actual": value_at(celsius, 1, same_hour)})
         .withColumn("departure", celsius - F.col("normal"))
+        .withColumn("departure", despiked)
         .withColumns(recent)
         .withColumns({f"{name}_fading": F.col(name) * slot for name in recent})
         .where(F.col("actual").isNotNull())

@@ -1,7 +1,6 @@
 """The models as ready-made queries over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from veleta.models import analogs, lapse_rate, patterns, prediction
 from veleta.sources.inputs import read_hours, read_metadata
@@ -39,18 +38,14 @@ def predict_next_day_temperature(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Day-ahead temperatures beside what was then measured."""
-    return _held_out(prediction.TemperatureModel, read_hours(spark, data_dir), cutoff)
+    return prediction.held_out(prediction.TemperatureModel, read_hours(spark, data_dir), cutoff)
 
 
 def predict_wind_alert(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The chance of a wind alert three hours on, beside whether one came."""
-    return _held_out(prediction.WindAlertModel, read_hours(spark, data_dir), cutoff)
+    return prediction.held_out(prediction.WindAlertModel, read_hours(spark, data_dir), cutoff)
 
 
 def impute_weather_code(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """A likely weather code where it is missing, and a test of that guess where it is not."""
-    return _held_out(prediction.WeatherCodeModel, read_hours(spark, data_dir), cutoff)
-
-
-def _held_out(model: type, raw: DataFrame, cutoff: str) -> DataFrame:
-    return model.fit(raw.where(F.col("fecha") < cutoff)).predict(raw, since=cutoff)
+    return prediction.held_out(prediction.WeatherCodeModel, read_hours(spark, data_dir), cutoff)

@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 
 def equal_ranges(rows: DataFrame, position: Column, parts: int) -> list[Column]:
-    """Conditions that split rows by a non-null number into up to `parts` ranges of similar size.
+    """Conditions that split rows by a whole number into up to `parts` ranges of as many values.
 
     Every row meets exactly one of them, and equal positions stay together. No rows give none.
     """
     if parts < 1:
         raise ValueError("parts must be at least 1")
+    values = rows.select(position.alias("value")).distinct()
+    # Quantiles are estimated as doubles, which tell large ids apart only by their offsets.
+    least = values.agg(F.min("value")).scalar()
+    offsets = values.withColumn("offset", F.col("value").cast("decimal(20,0)") - least)
     fractions = [part / parts for part in range(1, parts + 1)]
-    quantiles = rows.agg(F.percentile_approx(position, fractions)).first()[0]
-    if quantiles is None:
+    first, quantiles = offsets.agg(F.min("value"), F.percentile_approx("offset", fractions)).first()
+    if first is None:
         return []
-    cuts = sorted(set(quantiles))[:-1]
+    cuts = [first + int(offset) for offset in sorted(set(quantiles))[:-1]]
     above = [F.lit(True), *[position > cut for cut in cuts]]
     up_to = [*[position <= cut for cut in cuts], F.lit(True)]
     return [lower & upper for lower, upper in zip(above, up_to)]

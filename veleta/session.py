@@ -5,15 +5,21 @@ import os
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | None = None, memory: str = "4g", settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session on `cores` threads, by default all of them; `settings` override the defaults."""
     cores = cores or os.cpu_count() or 1
     defaults = {
+        "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        # Hourly rows compress to a few bytes each, so even small files are worth splitting.
+        # Hourly rows compress to a few bytes each, so even small inputs are worth splitting.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Recording the call site of every expression makes building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("veleta")
     return builder.config(map=defaults | (settings or {})).getOrCreate()
