@@ -118,7 +118,14 @@ def _polls(rng: random.Random, place: tuple, days) -> list[tuple]:
                 if hour in stuck:
                     values[0] = 7.7
                 rows.append(_row(midnight + timedelta(hours=hour), values, place, midnight + delay))
-    return rows + rng.sample(rows, len(rows) // 50)
+    repeated = rng.sample(rows, len(rows) // 50)
+    return rows + repeated + [_misfiled(rng, row) for row in rng.sample(rows, len(rows) // 50)]
+
+
+def _misfiled(rng: random.Random, row: tuple) -> tuple:
+    """The row with a time that its `fecha` and `hora` no longer match."""
+    moved = datetime.fromisoformat(row[0]) + timedelta(hours=rng.choice([-30, -3, 1, 12]))
+    return (moved.isoformat(timespec="minutes"), *row[1:])
 
 
 def _outage_edges() -> list[tuple]:

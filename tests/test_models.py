@@ -45,7 +45,8 @@ def possible(readings):
 
 
 def curves_of(readings):
-    return readings.pivot(index=["ciudad", "fecha"], columns="hora", values=TEMPERATURE).dropna()
+    by_time = readings.assign(fecha=readings.time.str[:10], hora=readings.time.str[11:13])
+    return by_time.pivot(index=["ciudad", "fecha"], columns="hora", values=TEMPERATURE).dropna()
 
 
 def paired(readings, measure, hours):
@@ -234,7 +235,7 @@ def test_temperature_predictions_beat_the_day_before(spark, data_dir, readings):
 def test_alert_probabilities_rank_and_fit_the_outcomes(spark, data_dir, readings):
     cases = paired(readings, WIND, 3).assign(alert=lambda pairs: pairs.other > 50)
     found = in_order(models.predict_wind_alert(spark, data_dir))
-    expected = cases[cases.fecha >= models.CUTOFF][["ciudad", "time", "alert"]]
+    expected = cases[cases.time >= models.CUTOFF][["ciudad", "time", "alert"]]
     assert found.iloc[:, :3].values.tolist() == expected.values.tolist()
     assert found.probability.between(0, 1).all()
 
@@ -268,7 +269,7 @@ def test_imputed_codes_beat_the_commonest_code(spark, data_dir, readings):
 )
 def test_predictions_do_not_look_ahead(spark, awkward_dir, model, unaffected_before):
     raw = read_hours(spark, awkward_dir)
-    shift = F.when(F.col("fecha") >= "2024-03-26", 3.0).otherwise(0.0)
+    shift = F.when(F.col("time") >= "2024-03-26", 3.0).otherwise(0.0)
     ordinary = {name: F.col(name).between(0, 50) for name in MEASURES}
     altered = raw.withColumns({n: F.col(n) + F.when(o, shift).otherwise(0) for n, o in ordinary.items()})
 

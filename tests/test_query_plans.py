@@ -42,7 +42,7 @@ def test_readings_scan_only_the_columns_and_dates_they_need(spark, sample_dir):
     raw = read_hours(detailed, sample_dir).where(F.col("fecha") == "2024-03-01")
     plan = plan_of(latest_readings(raw, TEMPERATURE))
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
-    assert set(columns) == {TEMPERATURE, "ciudad", "fecha_extraccion", "fecha", "hora"}
+    assert set(columns) == {TEMPERATURE, "ciudad", "time", "fecha_extraccion", "fecha"}
     assert "EqualTo(fecha,2024-03-01)" in plan
 
 

@@ -14,7 +14,7 @@ from veleta.sources.lake import BY_DATE
 from veleta.sources.table import LayoutMismatch, SchemaMismatch, Table
 
 ROWS = [raw_row("A", hour_at(3)), raw_row("B", hour_at(3)), raw_row("A", hour_at(27))]
-VALUES = struct(key=TEXT, fecha=TEXT, version=LONG, value=TEXT)
+VALUES = struct(key=TEXT, fecha=TEXT, value=TEXT)
 MONDAY, TUESDAY = "2024-07-01", "2024-07-02"
 
 
@@ -83,42 +83,32 @@ def test_an_unknown_format_is_refused(spark):
 
 
 @pytest.mark.parametrize("layout", [(), BY_DATE])
-def test_upsert_replaces_all_rows_of_a_key_only_for_a_greater_version(spark, lake, layout):
+def test_an_update_changes_only_its_dates(spark, lake, layout):
     table = lake.table("values", VALUES, layout)
-    stored = [(key, MONDAY, 2, "old") for key in ("newer", "newer", "equal", "older", "other")]
-    table.append(frame(spark, [*stored, ("newer", TUESDAY, 2, "old")], VALUES))
+    table.append(frame(spark, [("a", MONDAY, "old"), ("a", TUESDAY, "old")], VALUES))
     tuesday = {path for path in data_files(table) if TUESDAY in str(path)}
 
-    versions = {"newer": 3, "equal": 2, "older": 1, "unseen": 1}
-    batch = frame(spark, [(key, MONDAY, version, "new") for key, version in versions.items()], VALUES)
-    table.upsert(batch, ["key", "fecha"], version=["version"])
-
-    assert rows_of(table.read(), "fecha", "key", "value") == [
-        (MONDAY, "equal", "old"),
-        (MONDAY, "newer", "new"),
-        (MONDAY, "older", "old"),
-        (MONDAY, "other", "old"),
-        (MONDAY, "unseen", "new"),
-        (TUESDAY, "newer", "old"),
-    ]
+    table.update([MONDAY], lambda stored: stored.withColumn("value", F.lit("new")))
+
+    assert rows_of(table.read()) == [("a", MONDAY, "new"), ("a", TUESDAY, "old")]
     assert tuesday <= data_files(table)
     assert not list(Path(lake.root, "_staging").rglob("*.parquet"))
 
 
 def test_a_rewrite_whose_rows_fail_leaves_the_table_whole(spark, lake):
     table = lake.table("values", VALUES)
-    table.append(frame(spark, [("a", MONDAY, 1, "old")], VALUES))
+    table.append(frame(spark, [("a", MONDAY, "old")], VALUES))
     failing = table.read().withColumn("value", F.raise_error("key").cast("string"))
     with pytest.raises(SparkRuntimeException):
         table.rewrite(failing)
     table.recover()
-    assert rows_of(table.read()) == [("a", MONDAY, 1, "old")]
+    assert rows_of(table.read()) == [("a", MONDAY, "old")]
 
 
 @pytest.mark.parametrize("layout", [(), BY_DATE])
 def test_the_next_write_finishes_a_rewrite_that_died_mid_swap(spark, lake, monkeypatch, layout):
     table = lake.table("values", VALUES, layout)
-    table.append(frame(spark, [("a", MONDAY, 1, "first")], VALUES))
+    table.append(frame(spark, [("a", MONDAY, "first")], VALUES))
 
     def die_with_the_old_files_gone(self, _rows):
         for path in data_files(self):
@@ -127,8 +117,8 @@ def test_the_next_write_finishes_a_rewrite_that_died_mid_swap(spark, lake, monke
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_publish", die_with_the_old_files_gone)
-        table.upsert(frame(spark, [("b", MONDAY, 1, "second")], VALUES), ["key"])
-    table.upsert(frame(spark, [("c", MONDAY, 1, "third")], VALUES), ["key"])
+        table.update([MONDAY], frame(spark, [("b", MONDAY, "second")], VALUES).union)
+    table.update([MONDAY], frame(spark, [("c", MONDAY, "third")], VALUES).union)
     assert rows_of(table.read(), "value") == [("first",), ("second",), ("third",)]
 
 

@@ -57,11 +57,6 @@ def hour_of_day(hour: Column) -> Column:
     return F.pmod(hour, F.lit(HOURS_PER_DAY)).cast("int")
 
 
-def as_date(day: Column) -> Column:
-    """A day number as a date."""
-    return F.date_from_unix_date(day.cast("int"))
-
-
 def as_timestamp(hour: Column) -> Column:
     """An hour number as a zoneless timestamp."""
     return wall_clock(F.lit("1970-01-01")) + F.make_dt_interval(hours=hour.cast("int"))
@@ -69,7 +64,7 @@ def as_timestamp(hour: Column) -> Column:
 
 def day_text(day: Column) -> Column:
     """A day number as YYYY-MM-DD."""
-    return as_date(day).cast("string")
+    return F.date_from_unix_date(day.cast("int")).cast("string")
 
 
 def two_digits(number: Column) -> Column:

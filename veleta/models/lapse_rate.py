@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import day_text
 from veleta.functions.weather import plausible
 from veleta.operators.enrichment import add_latest_metadata
 from veleta.operators.versions import latest_readings
@@ -21,10 +20,10 @@ def daily_fits(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     determine a plane get nulls.
     """
     readings = add_latest_metadata(
-        latest_readings(raw, TEMPERATURE, "latitud"), metadata, "elevacion_m"
+        latest_readings(raw, TEMPERATURE, "latitud", "fecha"), metadata, "elevacion_m"
     )
     points = readings.select(
-        "day",
+        "fecha",
         plausible(TEMPERATURE).alias("celsius"),
         (F.col("elevacion_m") / 1000).alias("km"),
         F.abs("latitud").alias("degrees"),
@@ -41,7 +40,7 @@ def daily_fits(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     )
     per_km = F.when(is_plane, (with_km * degrees_var - with_degrees * shared) / determinant)
     per_degree = F.when(is_plane, (with_degrees * km_var - with_km * shared) / determinant)
-    planes = points.groupBy("day").agg(
+    planes = points.groupBy("fecha").agg(
         F.count("*").alias("n"),
         (F.avg(celsius) - per_km * F.avg(km) - per_degree * F.avg(degrees)).alias("intercept"),
         per_km.alias("per_km"),
@@ -50,9 +49,7 @@ def daily_fits(raw: DataFrame, metadata: DataFrame) -> DataFrame:
 
     error = F.col("intercept") + F.col("per_km") * km + F.col("per_degree") * degrees - celsius
     return (
-        points.join(planes, "day")
+        points.join(planes, "fecha")
         .groupBy(*planes.columns)
         .agg(F.sqrt(F.avg(error * error)).alias("rmse"))
-        .withColumn("day", day_text(F.col("day")))
-        .withColumnRenamed("day", "fecha")
     )

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import HOURS_PER_DAY, day_text, two_digits
+from veleta.functions.clock import HOURS_PER_DAY, two_digits
 from veleta.functions.numeric import round_half_even
 from veleta.functions.weather import plausible
 from veleta.operators.series import complete_curves
@@ -118,8 +118,8 @@ def unusual_days(
     means[PRECIPITATION] = F.log1p(means[PRECIPITATION] * HOURS_PER_DAY)
     fewest_hours = F.least(*[F.count(plausible(name)) for name in MEASURES])
     days = (
-        latest_readings(raw, *MEASURES)
-        .groupBy("ciudad", "day")
+        latest_readings(raw, *MEASURES, "fecha")
+        .groupBy("ciudad", "fecha")
         .agg(fewest_hours.alias("n_hours"), *[_repeatable(m).alias(n) for n, m in means.items()])
         .where(F.col("n_hours") >= MIN_HOURS_PER_DAY)
     )
@@ -131,7 +131,7 @@ def unusual_days(
         return F.coalesce(z, F.lit(0.0)).alias(name)
 
     n_days = F.count("*").over(city).alias("n_days")
-    standard = days.select("ciudad", "day", n_days, *map(z_score, MEASURES))
+    standard = days.select("ciudad", "fecha", n_days, *map(z_score, MEASURES))
     departures = [
         F.struct(F.abs(name).alias("size"), F.lit(name).alias("measure"), F.col(name).alias("z"))
         for name in MEASURES
@@ -145,9 +145,9 @@ def unusual_days(
             {"main": F.greatest(*departures), **correlations}
         )
     )
-    return top_rows(scored, ["ciudad"], [F.desc("score"), "day"], per_city, "city_rank").select(
+    return top_rows(scored, ["ciudad"], [F.desc("score"), "fecha"], per_city, "city_rank").select(
         "ciudad",
-        day_text(F.col("day")).alias("fecha"),
+        "fecha",
         "city_rank",
         "score",
         F.col("main.measure").alias("main_measure"),

@@ -15,7 +15,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import HOURS_PER_DAY, day_number, hour_of_day, hour_text
+from veleta.functions.clock import HOURS_PER_DAY, day_number, day_of, hour_of_day, hour_text
 from veleta.functions.numeric import truncated
 from veleta.functions.weather import ALERT_ABOVE_KMH, PHYSICAL_LIMITS, is_wind_alert, plausible
 from veleta.operators.series import value_at, with_context
@@ -85,7 +85,7 @@ class TemperatureModel:
     def predict(self, raw: DataFrame, since: str) -> DataFrame:
         """`predicted` and `actual` from a date on, with the temperature a day earlier as `baseline`."""
         cases = _temperature_cases(_from_date(raw, since, days_earlier=_NORMAL_DAYS))
-        return cases.where(F.col("day") + 1 >= day_number(F.lit(since))).select(
+        return cases.where(F.col("actual_date") >= since).select(
             "ciudad",
             hour_text(F.col("hour") + HOURS_PER_DAY).alias("time"),
             "actual",
@@ -120,7 +120,7 @@ class WindAlertModel:
             probability = 1 / (1 + F.exp(-self.log_odds.column()))
         else:
             probability = is_wind_alert(WIND).cast("double")
-        return cases.where(F.col("day") >= day_number(F.lit(since))).select(
+        return cases.where(day_of(F.col("hour")) >= day_number(F.lit(since))).select(
             "ciudad",
             hour_text(F.col("hour")).alias("time"),
             "actual",
@@ -160,7 +160,7 @@ class WeatherCodeModel:
     def predict(self, raw: DataFrame, since: str) -> DataFrame:
         """A code for all readings that lack one, as "imputed", and from a date on as a "test"."""
         has_code = F.col("actual").isNotNull()
-        cases = _code_cases(raw).where(~has_code | (F.col("day") >= day_number(F.lit(since))))
+        cases = _code_cases(raw).where(~has_code | (F.col("fecha") >= since))
         guessed = self.tree.transform(cases) if self.tree else cases.withColumn("code", F.lit(None))
         return guessed.select(
             "ciudad",
@@ -176,7 +176,8 @@ Model = TemperatureModel | WindAlertModel | WeatherCodeModel
 
 def held_out(kind: type[Model], raw: DataFrame, cutoff: str) -> DataFrame:
     """Fit a model on the dates before `cutoff` and apply it from that date on."""
-    return kind.fit(raw.where(F.col("fecha") < cutoff)).predict(raw, since=cutoff)
+    earlier = raw.where((F.col("fecha") < cutoff) & (F.col("time") < cutoff))
+    return kind.fit(earlier).predict(raw, since=cutoff)
 
 
 def _temperature_cases(raw: DataFrame) -> DataFrame:
@@ -197,10 +198,16 @@ def _temperature_cases(raw: DataFrame) -> DataFrame:
     usual = mean_departure(0)
     despiked = _clipped(departure, usual - _SPIKE_C, usual + _SPIKE_C)
     return (
-        latest_readings(raw, TEMPERATURE)
+        latest_readings(raw, TEMPERATURE, "fecha")
         .where(plausible(TEMPERATURE).isNotNull())
-        .withColumn("slot", hour_of_day(F.col("hour")))
-        .withColumns({"normal": normal, "actual": value_at(celsius, 1, same_hour)})
+        .withColumns({"day": day_of(F.col("hour")), "slot": hour_of_day(F.col("hour"))})
+        .withColumns(
+            {
+                "normal": normal,
+                "actual": value_at(celsius, 1, same_hour),
+                "actual_date": F.lead("fecha").over(same_hour),
+            }
+        )
         .withColumn("departure", celsius - F.col("normal"))
         .withColumn("departure", despiked)
         .withColumns(recent)
@@ -238,7 +245,7 @@ def _code_cases(raw: DataFrame) -> DataFrame:
         PRECIPITATION: F.ceil(F.log1p(bounded[PRECIPITATION]) * 16),
     }
     return (
-        latest_readings(raw, *CONTINUOUS_MEASURES, WEATHER_CODE)
+        latest_readings(raw, *CONTINUOUS_MEASURES, WEATHER_CODE, "fecha")
         .dropna(subset=CONTINUOUS_MEASURES)
         .withColumns({**grades, "actual": truncated(WEATHER_CODE)})
     )
@@ -246,7 +253,7 @@ def _code_cases(raw: DataFrame) -> DataFrame:
 
 def _from_date(raw: DataFrame, since: str, days_earlier: int) -> DataFrame:
     first = date.fromisoformat(since) - timedelta(days=days_earlier)
-    return raw.where(F.col("fecha") >= first.isoformat())
+    return raw.where(F.col("time") >= first.isoformat())
 
 
 def _clipped(value: Column, least: float, greatest: float) -> Column:

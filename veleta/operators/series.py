@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import HOURS_PER_DAY, day_number, hour_of_day
+from veleta.functions.clock import HOURS_PER_DAY, date_part, day_number, day_of, hour_of_day
 
 # About twelve weeks: long enough that a day of overlap adds little.
 BLOCK_HOURS = 2048
@@ -126,10 +126,10 @@ def per_hour(expression: str) -> Column:
 
 def day_curves(readings: DataFrame, measure: str) -> DataFrame:
     """One row per `ciudad` and `day`, with the `curve` of its 24 values; absent ones are null."""
-    slot = hour_of_day(F.col("hour")).alias("slot")
+    day, slot = day_of(F.col("hour")).alias("day"), hour_of_day(F.col("hour")).alias("slot")
     # A day's hours arrive scattered, so packing them before the shuffle would only widen the rows.
     return (
-        readings.select("ciudad", "day", slot, F.col(measure).alias("value"))
+        readings.select("ciudad", day, slot, F.col(measure).alias("value"))
         .repartition("ciudad", "day")
         .groupBy("ciudad", "day")
         .agg(
@@ -144,20 +144,17 @@ def complete_curves(readings: DataFrame, measure: str) -> DataFrame:
     return day_curves(readings, measure).where(F.col("n_hours") == HOURS_PER_DAY).drop("n_hours")
 
 
-def hours_present(raw: DataFrame) -> DataFrame:
-    """Which hours each `ciudad` has on each `day`, in any version, without deduplicating.
+def hours_present(raw: DataFrame, *keys: str) -> DataFrame:
+    """Which hours each `ciudad` has on each `day`, and per further `keys`, without deduplicating.
 
-    `present` has a bit per hour, `n_hours` counts those bits and `n_rows` all versions. Bits
-    combine before the shuffle, so only a row per city and day crosses the network.
+    `present` has a bit per hour and `n_rows` counts all versions. Bits combine before the shuffle,
+    so only a row per city and day crosses the network.
     """
-    present = F.bit_or(F.expr("shiftleft(1, cast(hora as int))"))
-    days = raw.groupBy("ciudad", "fecha").agg(present.alias("present"), F.count("*").alias("n_rows"))
-    return days.select(
-        "ciudad",
-        day_number(F.col("fecha")).alias("day"),
-        "present",
-        F.bit_count("present").cast("long").alias("n_hours"),
-        "n_rows",
+    present = F.bit_or(F.expr("shiftleft(1, cast(substring(time, 12, 2) as int))"))
+    return (
+        raw.groupBy("ciudad", date_part("time").alias("day"), *keys)
+        .agg(present.alias("present"), F.count("*").alias("n_rows"))
+        .withColumn("day", day_number(F.col("day")))
     )
 
 

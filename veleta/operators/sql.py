@@ -9,7 +9,8 @@ from veleta.schemas import MEASURES
 MEASURE_LIST = ", ".join(MEASURES)
 RAW_COLUMNS = f"time, {MEASURE_LIST}, ciudad, latitud, longitud, fecha_extraccion, fecha, hora"
 NEWEST_FIRST = ", ".join(
-    f"{name} DESC NULLS LAST" for name in ("fecha_extraccion", *MEASURES, "latitud", "longitud")
+    f"{name} DESC NULLS LAST"
+    for name in ("fecha_extraccion", *MEASURES, "latitud", "longitud", "fecha", "hora")
 )
 
 
@@ -63,7 +64,7 @@ def stage_two(raw: str, metadata: str = "ciudades_metadata", prefix: str = "") -
         "viento_promedio",
         "precipitacion_total",
     )
-    greatest = ", ".join(f"{name} DESC" for name in _NUMBERS)
+    greatest = ", ".join(f"{name} DESC" for name in (*_NUMBERS, "fecha", "hora"))
     return f"""
 {prefix}renamed AS (
     SELECT time AS time_utc, temperature_2m AS temperatura_c, relative_humidity_2m AS humidity_pct,

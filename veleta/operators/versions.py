@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import day_of, hour_from_parts
+from veleta.functions.clock import hour_number
 from veleta.operators.cleaning import nans_as_nulls
 from veleta.schemas import EXTRACTED
 
-_RAW_KEY_COLUMNS = ("ciudad", "time", "fecha", "hora", EXTRACTED)
-
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -44,26 +42,26 @@ def named_versions(raw: DataFrame, *columns: str) -> DataFrame:
     Ties are broken in table order, so a column after the last wanted one cannot change the wanted
     values and is never read. The time travels as the number `hour`, and NaN as null.
     """
-    values = [name for name in raw.columns if name not in _RAW_KEY_COLUMNS]
-    deciding = values[: max(values.index(name) for name in columns if name in values) + 1]
+    values = [name for name in raw.columns if name not in ("ciudad", "time", EXTRACTED)]
+    deciding = values[: max(map(values.index, columns)) + 1]
     named = raw.where(F.col("ciudad").isNotNull())
-    hour = hour_from_parts(F.col("fecha"), F.col("hora")).alias("hour")
+    hour = hour_number("time").alias("hour")
     return nans_as_nulls(named.select("ciudad", hour, EXTRACTED, *deciding))
 
 
 def latest_readings(raw: DataFrame, *columns: str) -> DataFrame:
     """What is known now: the latest version of every named city's hour, with nothing filled.
 
-    Returns `ciudad`, the `hour` and `day` numbers, and `columns`. However often a city was polled,
-    it has at most 24 rows a day from here on.
+    Returns `ciudad`, the `hour` number and `columns`. However often a city was polled, it has at
+    most 24 rows a day from here on.
     """
     latest = keep_latest(named_versions(raw, *columns), ("ciudad", "hour"))
-    return latest.select("ciudad", "hour", day_of(F.col("hour")).alias("day"), *columns)
+    return latest.select("ciudad", "hour", *columns)
 
 
-def measured(raw: DataFrame, measure: str) -> DataFrame:
-    """The latest readings that have a value for one measure."""
-    return latest_readings(raw, measure).where(F.col(measure).isNotNull())
+def measured(raw: DataFrame, measure: str, *columns: str) -> DataFrame:
+    """The latest readings that have a value for one measure, with it and any further `columns`."""
+    return latest_readings(raw, measure, *columns).where(F.col(measure).isNotNull())
 
 
 def latest_metadata(metadata: DataFrame) -> DataFrame:

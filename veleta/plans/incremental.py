@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veleta.functions.clock import day_number, day_text
 from veleta.operators import payloads
 from veleta.operators.cleaning import clean
-from veleta.operators.enrichment import finish_hours, latest_hours, processed_hours
+from veleta.operators.enrichment import processed_hours
 from veleta.operators.summary import summarize_days
 from veleta.operators.versions import first_row, latest_metadata
 from veleta.schemas import DAY_KEY, EXTRACTED, HOUR_KEY
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import cached, materialize
-from veleta.sources.table import dates_in
+from veleta.sources.table import dates_around, dates_in
 
 
 def merge_hours(lake: Lake, batch: DataFrame, metadata: DataFrame) -> None:
@@ -21,7 +22,15 @@ def merge_hours(lake: Lake, batch: DataFrame, metadata: DataFrame) -> None:
 
     A stored hour is replaced only by a strictly later extraction, so a batch can be merged twice.
     """
-    lake.processed_hours.upsert(processed_hours(batch, metadata), HOUR_KEY, version=[EXTRACTED])
+    new = processed_hours(batch, metadata).withColumn("_is_new", F.lit(True))
+    # An hour has one row per metadata match, and those rows win or lose together.
+    rank = F.rank().over(Window.partitionBy(*HOUR_KEY).orderBy(F.desc(EXTRACTED), "_is_new"))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(new)
+        return both.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", "_is_new")
+
+    lake.processed_hours.update(dates_affected(lake, batch), merged)
 
 
 def refresh_days(lake: Lake, batch: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -30,21 +39,41 @@ def refresh_days(lake: Lake, batch: DataFrame, metadata: DataFrame) -> DataFrame
     Returns those city-days with their `change`: "inserted" or "recomputed".
     """
     lake.raw_hours.append(batch)
-    dates = dates_in(batch)
-    keys = list(DAY_KEY)
+    dates, keys = dates_affected(lake, batch), list(DAY_KEY)
 
     lake.daily_summary.recover()
     known = lake.daily_summary.read_dates(dates).select(*keys, F.lit("recomputed").alias("change"))
     touched = clean(batch).select(*keys).distinct()
     changes = materialize(touched.join(known, keys, "left").fillna({"change": "inserted"}))
 
-    # Versions are reduced before the join, so a city with very many of them cannot skew it.
-    latest = latest_hours(lake.raw_hours.read_dates(dates))
-    hours = finish_hours(latest.join(changes, keys, "left_semi"), metadata)
-    lake.daily_summary.upsert(summarize_days(hours), DAY_KEY)
+    versions = lake.raw_hours.read_dates(dates_around(dates, lake.version_spread_days))
+    resummarize(lake, changes, dates, processed_hours(versions, metadata))
     return changes
 
 
+def dates_affected(lake: Lake, batch: DataFrame) -> list[str]:
+    """The dates under which the batch's rows, or other versions of their hours, are filed."""
+    return dates_around(dates_in(batch), lake.version_spread_days)
+
+
+def resummarize(lake: Lake, touched: DataFrame, dates: Sequence[str], hours: DataFrame) -> None:
+    """Replace the summary rows that a batch affects by those of the current processed `hours`.
+
+    `touched` holds the batch's `city` and `fecha` pairs, and `dates` are its `dates_affected`.
+    """
+    day, spread = day_number(F.col("fecha")), lake.version_spread_days
+    affected = (
+        touched.select("city", F.explode(F.sequence(day - spread, day + spread)).alias("day"))
+        .distinct()
+        .select("city", day_text(F.col("day")).alias("fecha"))
+    )
+    keys = list(DAY_KEY)
+    fresh = summarize_days(hours.join(affected, keys, "left_semi"))
+    lake.daily_summary.update(
+        dates, lambda stored: stored.join(affected, keys, "left_anti").unionByName(fresh)
+    )
+
+
 def merge_metadata(lake: Lake, answers: DataFrame) -> DataFrame:
     """Merge each name's newest usable geocoder answer into the metadata, one row per name.
 

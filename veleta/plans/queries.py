@@ -152,20 +152,22 @@ def resume_processing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_hourly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed hourly table after the next batch is upserted into it."""
-    lake = Lake.scratch(spark, processed_partitions=BY_DATE)
     raw, metadata = _raw_layer(spark, data_dir)
+    batch = read_input(spark, data_dir, "clima_lote")
+    lake = maintenance.scratch_lake_for_updates(raw.union(batch))
     processing.rebuild_hours(lake, raw, metadata)
-    incremental.merge_hours(lake, read_input(spark, data_dir, "clima_lote"), metadata)
+    incremental.merge_hours(lake, batch, metadata)
     return lake.processed_hours.read()
 
 
 def refresh_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after the next batch, with what happened to each row."""
-    lake = Lake.scratch(spark, raw_partitions=BY_DATE, processed_partitions=BY_DATE)
     raw, metadata = _raw_layer(spark, data_dir)
+    batch = read_input(spark, data_dir, "clima_lote")
+    lake = maintenance.scratch_lake_for_updates(raw.union(batch))
     lake.raw_hours.append(raw)
     lake.daily_summary.overwrite(summarize_days(processed_hours(raw, metadata)))
-    changes = incremental.refresh_days(lake, read_input(spark, data_dir, "clima_lote"), metadata)
+    changes = incremental.refresh_days(lake, batch, metadata)
     return incremental.with_changes(lake.daily_summary.read(), changes, DAY_KEY)
 
 
@@ -184,7 +186,9 @@ def process_time_range(
     end: datetime = datetime(2024, 3, 12, 6),
 ) -> DataFrame:
     """Processed hours for one window, read from only that window's partitions."""
-    return processing.process_window(_lake_with_history(spark, data_dir), start, end)
+    misfiled = maintenance.misfiled_hours(read_hours(spark, data_dir))
+    lake = _lake_with_history(spark, data_dir, misfiled_hours=misfiled)
+    return processing.process_window(lake, start, end)
 
 
 def daily_summary_as_of(

@@ -53,6 +53,7 @@ def join_outcomes(raw: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def processing_counts(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     """The row count after each step of stage two, worked out without running the steps."""
+    city_days = fill_text(raw).select("ciudad", "fecha").distinct()
     return _as_metrics(
         _per_name(raw, metadata),
         {
@@ -62,7 +63,7 @@ def processing_counts(raw: DataFrame, metadata: DataFrame) -> DataFrame:
             "rows_before_join": F.sum("n_hours"),
             "rows_unmatched": F.sum(F.when(F.col("n_matches") == 0, F.col("n_hours"))),
             "rows_after_join": F.sum("joined_rows"),
-            "summary_rows": F.sum("n_days"),
+            "summary_rows": city_days.agg(F.count("*")).scalar(),
         },
     )
 
@@ -96,11 +97,7 @@ def _per_name(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     hours = (
         hours_present(fill_text(raw))
         .groupBy(F.col("ciudad").alias("city"))
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_hours").alias("n_hours"),
-            F.count("*").alias("n_days"),
-        )
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.bit_count("present")).alias("n_hours"))
     )
     matches = metadata.groupBy(F.col("ciudad_nombre").alias("city")).agg(
         F.count("*").alias("n_matches")

@@ -51,14 +51,19 @@ def incomplete_ranges(raw: DataFrame, locations: DataFrame) -> DataFrame:
     first_day = raw.agg(day_number(F.min("fecha"))).scalar()
     last_day = raw.agg(day_number(F.max("fecha"))).scalar()
     names = _listed_names(locations)
-    stored = hours_present(raw).join(names, "ciudad", "left_semi").select("ciudad", "day", "n_hours")
+    stored = (
+        hours_present(raw, "fecha")
+        .join(names, "ciudad", "left_semi")
+        .groupBy("ciudad", day_number(F.col("fecha")).alias("day"))
+        .agg(F.sum(F.bit_count("present")).alias("n_hours"))
+    )
     # A complete day just outside each end of the calendar closes the first and the last run.
     fences = names.withColumn("ends", F.array(first_day - 1, last_day + 1)).select(
         "ciudad", F.explode("ends").alias("day"), F.lit(HOURS_PER_DAY).alias("n_hours")
     )
 
     day, by_day = F.col("day"), Window.partitionBy("ciudad").orderBy("day")
-    is_complete = F.col("n_hours") == HOURS_PER_DAY
+    is_complete = F.col("n_hours") >= HOURS_PER_DAY
     partial_hours = F.sum(F.when(is_complete, 0).otherwise(F.col("n_hours"))).over(by_day)
     between = (
         stored.unionByName(fences)

@@ -38,7 +38,7 @@ UNION ALL SELECT 'rows_before_join', count(*) FROM latest
 UNION ALL SELECT 'rows_unmatched', count(*) FROM latest
           WHERE city NOT IN (SELECT ciudad_nombre FROM ciudades_metadata)
 UNION ALL SELECT 'rows_after_join', count(*) FROM hourly
-UNION ALL SELECT 'summary_rows', count(*) FROM summary"""
+UNION ALL SELECT 'summary_rows', count(DISTINCT (city, fecha)) FROM filled"""
 
 RUN_OUTCOMES = f"""
 WITH {ANSWERS}

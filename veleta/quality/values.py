@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import day_text, hour_text
+from veleta.functions.clock import hour_text
 from veleta.functions.numeric import without_noise
 from veleta.operators.series import each_hour, find_runs, value_at, with_context, with_next
 from veleta.operators.versions import latest_readings, measured, named_versions
@@ -68,10 +68,9 @@ def fill_bias(raw: DataFrame) -> DataFrame:
     """For each city's day with a missing temperature, its statistics with and without zeros."""
     filled = F.coalesce(TEMPERATURE, F.lit(0.0))
     days = (
-        latest_readings(raw, TEMPERATURE)
-        .groupBy("ciudad", "day")
+        latest_readings(raw, TEMPERATURE, "fecha")
+        .groupBy("ciudad", "fecha")
         .agg(
-            day_text(F.col("day")).alias("fecha"),
             F.count("*").alias("n_hours"),
             F.count_if(F.col(TEMPERATURE).isNull()).alias("n_missing"),
             F.avg(filled).alias("mean_filled"),
@@ -82,7 +81,7 @@ def fill_bias(raw: DataFrame) -> DataFrame:
             F.max(TEMPERATURE).alias("max_measured"),
         )
     )
-    return days.where(F.col("n_missing") > 0).drop("day")
+    return days.where(F.col("n_missing") > 0)
 
 
 def displaced(raw: DataFrame) -> DataFrame:

@@ -9,14 +9,7 @@ import zoneinfo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import (
-    as_date,
-    as_timestamp,
-    day_text,
-    hour_of_day,
-    hour_text,
-    two_digits,
-)
+from veleta.functions.clock import as_timestamp, day_number, hour_text
 from veleta.functions.numeric import truncated, without_noise
 from veleta.functions.weather import COLD, MILD, WARM, is_wind_alert, temperature_band
 from veleta.operators.versions import latest_metadata, latest_readings, measured, top_rows
@@ -31,10 +24,10 @@ MIN_HOURS_PER_DAY = 18
 
 
 def city_days(raw: DataFrame) -> DataFrame:
-    """Counts, sums and extremes per `ciudad` and `day`, from which wider groups are added up."""
+    """Counts, sums and extremes per `ciudad` and `fecha`, from which wider groups are added up."""
     return (
-        latest_readings(raw, TEMPERATURE, WIND, PRECIPITATION)
-        .groupBy("ciudad", "day")
+        latest_readings(raw, TEMPERATURE, WIND, PRECIPITATION, "fecha")
+        .groupBy("ciudad", "fecha")
         .agg(
             F.count("*").alias("n_hours"),
             F.min(TEMPERATURE).alias("temp_min"),
@@ -50,7 +43,7 @@ def city_days(raw: DataFrame) -> DataFrame:
 
 def weeks_and_months(raw: DataFrame) -> DataFrame:
     """Each city's summary per week, starting on Monday, and per month."""
-    date = as_date(F.col("day"))
+    date = F.col("fecha").cast("date")
     starts = F.create_map(
         F.lit("week"), F.trunc(date, "week"), F.lit("month"), F.trunc(date, "month")
     )
@@ -107,33 +100,29 @@ def conditions(raw: DataFrame) -> DataFrame:
         "hours_calido": band == WARM,
         "hours_unknown": celsius.isNull(),
     }
-    warmth = F.when(celsius.isNotNull(), F.struct(celsius, (-F.col("hour")).alias("earliness")))
+    warmest_first = F.when(celsius.isNotNull(), F.struct(-celsius, "hora"))
     per_code = (
-        latest_readings(raw, TEMPERATURE, WEATHER_CODE)
-        .groupBy("ciudad", "day", truncated(WEATHER_CODE).alias("code"))
+        latest_readings(raw, TEMPERATURE, WEATHER_CODE, "fecha", "hora")
+        .repartition("ciudad", "fecha")
+        .groupBy("ciudad", "fecha", truncated(WEATHER_CODE).alias("code"))
         .agg(
             *[F.count_if(condition).alias(name) for name, condition in counted.items()],
             F.count(WEATHER_CODE).alias("n_coded"),
-            F.max(warmth).alias("warmth"),
+            F.min(warmest_first).alias("warmest"),
         )
     )
-    return (
-        per_code.groupBy("ciudad", "day")
-        .agg(
-            day_text(F.col("day")).alias("fecha"),
-            *[F.sum(name).alias(name) for name in counted],
-            F.max(F.struct("n_coded", code))["code"].alias("main_code"),
-            F.max(code).alias("worst_code"),
-            two_digits(hour_of_day(-F.max("warmth")["earliness"])).alias("warmest_hora"),
-        )
-        .drop("day")
+    return per_code.groupBy("ciudad", "fecha").agg(
+        *[F.sum(name).alias(name) for name in counted],
+        F.max(F.struct("n_coded", code))["code"].alias("main_code"),
+        F.max(code).alias("worst_code"),
+        F.min("warmest")["hora"].alias("warmest_hora"),
     )
 
 
 def extremes(raw: DataFrame, places: int = 10) -> DataFrame:
     """Each day's hottest, coldest, windiest and wettest cities; ties go to the lesser name."""
     scores = city_days(raw).unpivot(
-        ["ciudad", "day"],
+        ["ciudad", "fecha"],
         [
             F.col("temp_max").alias("hottest"),
             F.col("temp_min").alias("coldest"),
@@ -147,12 +136,12 @@ def extremes(raw: DataFrame, places: int = 10) -> DataFrame:
     most_extreme_first = F.when(F.col("metric") == "coldest", score).otherwise(-score)
     ranked = top_rows(
         scores.where(score.isNotNull()),
-        keys=("day", "metric"),
+        keys=("fecha", "metric"),
         order=(most_extreme_first, "ciudad"),
         count=places,
         rank="place",
     )
-    return ranked.select(day_text(F.col("day")).alias("fecha"), "metric", "place", "ciudad", score)
+    return ranked.select("fecha", "metric", "place", "ciudad", score)
 
 
 def heating_and_cooling(raw: DataFrame, base_c: float = 18.0) -> DataFrame:
@@ -160,10 +149,10 @@ def heating_and_cooling(raw: DataFrame, base_c: float = 18.0) -> DataFrame:
     middle = (F.col("low") + F.col("high")) / 2
     heating = F.greatest(base_c - middle, F.lit(0.0))
     cooling = F.greatest(middle - base_c, F.lit(0.0))
-    to_date = Window.partitionBy("ciudad").orderBy("day")
+    to_date = Window.partitionBy("ciudad").orderBy("fecha")
     return _well_measured_days(raw).select(
         "ciudad",
-        day_text(F.col("day")).alias("fecha"),
+        "fecha",
         middle.alias("temp_mid"),
         heating.alias("heating"),
         cooling.alias("cooling"),
@@ -184,13 +173,13 @@ def warm_runs(raw: DataFrame, percentile: int = 80, min_days: int = 3) -> DataFr
         .where(F.col("high") > F.col("threshold"))
     )
     # Along consecutive days the date and the row number rise together.
-    run = F.col("day") - F.row_number().over(city.orderBy("day"))
+    run = day_number(F.col("fecha")) - F.row_number().over(city.orderBy("fecha"))
     return (
         warm.withColumn("run", run)
         .groupBy("ciudad", "run")
         .agg(
-            day_text(F.min("day")).alias("start_date"),
-            day_text(F.max("day")).alias("end_date"),
+            F.min("fecha").alias("start_date"),
+            F.max("fecha").alias("end_date"),
             F.count("*").alias("n_days"),
             F.max("threshold").alias("threshold"),
             F.max("high").alias("peak_temp"),
@@ -202,8 +191,8 @@ def warm_runs(raw: DataFrame, percentile: int = 80, min_days: int = 3) -> DataFr
 
 def _well_measured_days(raw: DataFrame) -> DataFrame:
     days = (
-        measured(raw, TEMPERATURE)
-        .groupBy("ciudad", "day")
+        measured(raw, TEMPERATURE, "fecha")
+        .groupBy("ciudad", "fecha")
         .agg(
             F.count("*").alias("n_hours"),
             F.min(TEMPERATURE).alias("low"),

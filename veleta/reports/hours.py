@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import HOURS_PER_DAY, hour_of_day, hour_text, two_digits
+from veleta.functions.clock import HOURS_PER_DAY, day_number, hour_text
 from veleta.functions.numeric import truncated, without_noise
 from veleta.functions.weather import is_wind_alert
 from veleta.operators.series import find_runs, value_at, with_context
@@ -80,8 +80,9 @@ def normals(raw: DataFrame) -> DataFrame:
     """
     deciles = F.percentile(TEMPERATURE, [0.1, 0.5, 0.9])
     return (
-        measured(raw, TEMPERATURE)
-        .groupBy("ciudad", hour_of_day(F.col("hour")).alias("hora"))
+        measured(raw, TEMPERATURE, "hora")
+        .repartition("ciudad", "hora")
+        .groupBy("ciudad", "hora")
         .agg(
             F.count("*").alias("n"),
             F.avg(TEMPERATURE).alias("temp_mean"),
@@ -90,7 +91,6 @@ def normals(raw: DataFrame) -> DataFrame:
             deciles[1].alias("temp_p50"),
             deciles[2].alias("temp_p90"),
         )
-        .withColumn("hora", two_digits(F.col("hora")))
     )
 
 
@@ -98,11 +98,11 @@ def anomalies(
     raw: DataFrame, baseline_days: int = 14, min_values: int = 7, z_limit: float = 3.0
 ) -> DataFrame:
     """Hours more than `z_limit` standard deviations from the same hour of the preceding days."""
-    same_hour = Window.partitionBy("ciudad", "slot").orderBy("day")
+    same_hour = Window.partitionBy("ciudad", "hora").orderBy("day")
     baseline = same_hour.rangeBetween(-baseline_days, -1)
     scored = (
-        measured(raw, TEMPERATURE)
-        .withColumn("slot", hour_of_day(F.col("hour")))
+        measured(raw, TEMPERATURE, "fecha", "hora")
+        .withColumn("day", day_number(F.col("fecha")))
         .withColumns(
             {
                 "n_baseline": F.count("*").over(baseline),

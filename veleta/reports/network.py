@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import day_text, hour_text
+from veleta.functions.clock import hour_text
 from veleta.functions.weather import felt_temperature, is_wind_alert
 from veleta.operators.enrichment import add_latest_metadata
 from veleta.operators.versions import latest_readings
@@ -30,7 +30,7 @@ def regions(raw: DataFrame, metadata: DataFrame) -> DataFrame:
         .when(F.grouping("provincia") == 1, "country")
         .otherwise("province")
     )
-    keys = ["day", "pais", "provincia"]
+    keys = ["fecha", "pais", "provincia"]
     measures = {
         "n_cities": F.count("*"),
         "n_hours": F.sum("n_hours"),
@@ -46,7 +46,7 @@ def regions(raw: DataFrame, metadata: DataFrame) -> DataFrame:
         cities.fillna(NO_DATA, subset=["pais", "provincia"])
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(level.alias("level"), *[total.alias(name) for name, total in measures.items()])
-        .select(day_text(F.col("day")).alias("fecha"), "level", "pais", "provincia", *measures)
+        .select("fecha", "level", "pais", "provincia", *measures)
     )
 
 
@@ -80,12 +80,12 @@ def estimated_quantiles(raw: DataFrame, variables: Sequence[str] = CONTINUOUS_ME
     Tasks keep a KLL sketch per day and shuffle only those. The overall rows merge the daily ones.
     """
     days = (
-        latest_readings(raw, *variables)
-        .groupBy("day")
+        latest_readings(raw, *variables, "fecha")
+        .groupBy("fecha")
         .agg(*[F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias(name) for name in variables])
-        .unpivot("day", list(variables), "variable", "sketch")
+        .unpivot("fecha", list(variables), "variable", "sketch")
     )
-    periods = F.explode(F.array(day_text(F.col("day")), F.lit("all"))).alias("fecha")
+    periods = F.explode(F.array("fecha", F.lit("all"))).alias("fecha")
     merged, size = F.kll_merge_agg_double("sketch", _SKETCH_SIZE), F.kll_sketch_get_n_double
     return (
         days.where(size("sketch") > 0)

@@ -16,7 +16,7 @@ days AS (
 
 WEEKS_AND_MONTHS = f"""
 WITH {READINGS}
-SELECT ciudad, period, strftime(date_trunc(period, moment), '%Y-%m-%d') AS period_start,
+SELECT ciudad, period, strftime(date_trunc(period, fecha::DATE), '%Y-%m-%d') AS period_start,
        count(DISTINCT fecha) AS n_days, count(*) AS n_hours, min(temperature_2m) AS temp_min,
        max(temperature_2m) AS temp_max, avg(temperature_2m) AS temp_mean,
        max(wind_speed_10m) AS wind_max, sum(precipitation) AS rain_total,
@@ -129,7 +129,7 @@ SELECT r.ciudad, r.time, r.temperature_2m, count(b.temperature_2m) AS n_baseline
        avg(b.temperature_2m) AS baseline_mean, stddev_samp(b.temperature_2m) AS baseline_sd,
        (r.temperature_2m - baseline_mean) / baseline_sd AS z
 FROM readings r JOIN readings b USING (ciudad, hora)
-WHERE date_diff('day', b.moment, r.moment) BETWEEN 1 AND 14
+WHERE r.fecha::DATE - b.fecha::DATE BETWEEN 1 AND 14
 GROUP BY r.ciudad, r.time, r.temperature_2m
 HAVING n_baseline >= 7 AND min(b.temperature_2m) < max(b.temperature_2m) AND abs(round(z, 6)) > 3"""
 

@@ -1,11 +1,13 @@
 """Where a lake keeps its tables, and how they are laid out."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from veleta import schemas
+from veleta.functions.clock import HOURS_PER_DAY
 from veleta.schemas import LONG, TEXT, struct
 from veleta.sources.scratch import scratch_path
 from veleta.sources.table import FORMATS, Table
@@ -31,6 +33,9 @@ class Lake:
         raw_partitions: Partition columns of the raw hours.
         processed_partitions: Partition columns of the two processed tables. Use `BY_DATE` if they
             receive upserts, which otherwise have to rewrite a whole table.
+        misfiled_hours: How far a row's `fecha` and `hora` may be from its `time`. Rows loaded here
+            are always filed right; for imported ones, `maintenance.misfiled_hours` measures it. Jobs
+            that read only some partitions look this much further.
     """
 
     spark: SparkSession
@@ -39,6 +44,7 @@ class Lake:
     variables: tuple[str, ...] = schemas.MEASURES
     raw_partitions: tuple[str, ...] = BY_DATE_AND_HOUR
     processed_partitions: tuple[str, ...] = ()
+    misfiled_hours: int = 0
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -49,6 +55,11 @@ class Lake:
         """A new, empty lake in the shared folder, which lasts as long as the application."""
         return cls(spark, scratch_path(spark, "lake"), **settings)
 
+    @property
+    def version_spread_days(self) -> int:
+        """How many dates apart two versions of one hour may be filed."""
+        return math.ceil(2 * self.misfiled_hours / HOURS_PER_DAY)
+
     def path(self, name: str) -> str:
         """A location under the root."""
         return f"{self.root.rstrip('/')}/{name}"

@@ -9,8 +9,9 @@ import dataclasses
 import logging
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,7 +86,7 @@ class Table:
         dates = sorted(dates)
         if self._is_dated and self.format != "delta":
             self._require_layout(files.any_data_file(self.spark, self.path))
-            folders = [f"{self.path}/{DATE}={date}" for date in dates]
+            folders = [f"{self.path}/{DATE}={day}" for day in dates]
             rows = self._load([folder for folder in folders if files.exists(self.spark, folder)])
         else:
             rows = self.read_or_empty()
@@ -133,32 +134,16 @@ class Table:
             files.write_note(self.spark, f"{self._staging}/pending", posixpath.basename(staged))
             return self._publish(self.spark.read.schema(rows.schema).parquet(staged))
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[str]:
-        """Rewrite the dates that `rows` touch with `combine(stored, rows)`, and return those dates.
+    def update(self, dates: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the stored rows of some dates as `change(stored)`.
 
         If the table is partitioned by date, the other dates are neither read nor written.
         """
         self.recover()
-        dates = dates_in(rows)
-        merged = combine(self.read_dates(dates), rows)
+        changed = change(self.read_dates(dates))
         if not self._is_dated:
-            merged = merged.unionByName(self.read_or_empty().where(~F.col(DATE).isin(dates)))
-        self.rewrite(merged)
-        return dates
-
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], version: Sequence[Column | str] = ()
-    ) -> None:
-        """Insert new keys, and replace all stored rows of the other keys in `rows`.
-
-        With `version` columns, a stored key is replaced only by rows that are strictly greater in
-        them, compared from left to right.
-        """
-        order = [*map(F.desc, version), F.asc("_is_new")] if version else [F.desc("_is_new")]
-        with cached(rows) as rows:
-            self.merge(rows, lambda stored, new: _winning_side(stored, new, keys, order))
+            changed = changed.unionByName(self.read_or_empty().where(~F.col(DATE).isin(*dates)))
+        self.rewrite(changed)
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted. Every write does this first."""
@@ -251,12 +236,7 @@ def dates_in(rows: DataFrame) -> list[str]:
     return [row[DATE] for row in rows.select(DATE).distinct().collect()]
 
 
-def _winning_side(
-    stored: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[Column]
-) -> DataFrame:
-    """Per key, all rows of the side that comes first in `order`."""
-    both = stored.withColumn("_is_new", F.lit(False)).unionByName(
-        new.withColumn("_is_new", F.lit(True))
-    )
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
-    return both.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", "_is_new")
+def dates_around(dates: Iterable[str], days: int) -> list[str]:
+    """The dates, and all that are at most `days` before or after one of them."""
+    offsets = [timedelta(offset) for offset in range(-days, days + 1)]
+    return sorted({str(date.fromisoformat(day) + offset) for day in dates for offset in offsets})

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veleta.functions.clock import hour_number, hour_text, wall_clock
+from veleta.functions.clock import date_part, hour_number, hour_text, wall_clock
 from veleta.functions.weather import is_wind_alert
 from veleta.operators.payloads import HTTP_OK
 from veleta.schemas import BOOLEAN, DOUBLE, EXTRACTED, LONG, TEXT, WIND, struct
 from veleta.sources.lake import BY_DATE, Lake
-from veleta.sources.table import Table
+from veleta.sources.table import Table, dates_in
 from veleta.streaming.runner import start
 
 HTTP_TOO_MANY_REQUESTS = 429
@@ -65,7 +65,8 @@ def start_wind_alerts(lake: Lake, raw: DataFrame, every: str | None = None) -> S
         )
 
     def store(batch: DataFrame) -> None:
-        dates = checks.merge(batch, lambda stored, new: combined(stored.unionByName(new)))
+        dates = dates_in(batch)
+        checks.update(dates, lambda stored: combined(stored.unionByName(batch)))
         alerts = checks.read_dates(dates).where(F.col("raised_at").isNotNull())
         active = F.col("confirmed_at") == F.col("checked_at")
         wind_alerts_table(lake).rewrite(alerts.withColumn("active", active).drop("confirmed_at"))
@@ -74,7 +75,7 @@ def start_wind_alerts(lake: Lake, raw: DataFrame, every: str | None = None) -> S
     observations = raw.where(F.col("ciudad").isNotNull()).select(
         "ciudad",
         "time",
-        "fecha",
+        date_part("time").alias("fecha"),
         alerted_at.alias("raised_at"),
         alerted_at.alias("confirmed_at"),
         F.when(is_wind_alert(WIND), F.col(WIND)).alias("peak_kmh"),
@@ -111,11 +112,16 @@ def start_fetch_health(
 
 
 def start_feed_sessions(
-    lake: Lake, raw: DataFrame, every: str | None = None, outage: timedelta = timedelta(hours=36)
+    lake: Lake,
+    raw: DataFrame,
+    every: str | None = None,
+    outage: timedelta = timedelta(hours=36),
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Track each city's polling sessions, which a pause of `outage` or longer separates.
 
-    The state is one row per session, and a late row can join two sessions into one.
+    The state is one row per session, and a late row can join two sessions into one. The first start
+    fixes `state_partitions`, which default to the cluster's cores.
     """
     # A session window still takes a row that comes exactly at its end.
     gap = f"{outage // timedelta(microseconds=1) - 1} microseconds"
@@ -130,6 +136,10 @@ def start_feed_sessions(
         .drop("session_window")
     )
     store = feed_sessions_table(lake).overwrite
-    # Merging before the shuffle keeps a constantly polled city from flooding one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    cores = lake.spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or cores),
+        # Merging before the shuffle keeps a constantly polled city from flooding one task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
     return start(sessions, lake, "feed_sessions", store, every, "complete", settings)

@@ -8,9 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veleta.plans.maintenance import scratch_lake_for_updates
 from veleta.schemas import EXTRACTED, WIND
 from veleta.sources.inputs import read_hours, read_input, read_metadata
-from veleta.sources.lake import BY_DATE, Lake
+from veleta.sources.lake import Lake
 from veleta.streaming import monitors, tables
 from veleta.streaming.runner import replay
 
@@ -25,24 +26,26 @@ def stream_ingest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_process_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed hourly table, built from raw rows as they arrive."""
-    lake = Lake.scratch(spark, processed_partitions=BY_DATE)
+    raw = read_hours(spark, data_dir)
+    lake = scratch_lake_for_updates(raw)
     job = partial(tables.start_hours, lake, metadata=read_metadata(spark, data_dir))
-    replay(read_hours(spark, data_dir), EXTRACTED, job)
+    replay(raw, EXTRACTED, job)
     return lake.processed_hours.read_or_empty()
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, built from raw rows as they arrive."""
-    lake = Lake.scratch(spark, processed_partitions=BY_DATE)
+    raw = read_hours(spark, data_dir)
+    lake = scratch_lake_for_updates(raw)
     job = partial(tables.start_summary, lake, metadata=read_metadata(spark, data_dir))
-    replay(read_hours(spark, data_dir), EXTRACTED, job)
+    replay(raw, EXTRACTED, job)
     return lake.daily_summary.read_or_empty()
 
 
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of wind alerts, standing and withdrawn."""
     lake = Lake.scratch(spark)
-    winds = read_hours(spark, data_dir).select("ciudad", "time", "fecha", WIND, EXTRACTED)
+    winds = read_hours(spark, data_dir).select("ciudad", "time", WIND, EXTRACTED)
     replay(winds, EXTRACTED, partial(monitors.start_wind_alerts, lake))
     return monitors.wind_alerts_table(lake).read_or_empty().drop("fecha")
 

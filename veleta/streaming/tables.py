@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from veleta.operators import payloads
 from veleta.operators.cleaning import WHOLE_NUMBER_COLUMNS, clean, format_time, parse_time
 from veleta.operators.enrichment import finish_hours
-from veleta.operators.summary import summarize_days
 from veleta.operators.versions import keep_latest
+from veleta.plans.incremental import dates_affected, resummarize
 from veleta.plans.resumable import store_answers
-from veleta.schemas import DAY_KEY, DOUBLE, HOUR_KEY
+from veleta.schemas import DOUBLE, HOUR_KEY
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import cached
 from veleta.streaming.runner import start
@@ -56,9 +56,7 @@ def start_summary(
 
     def store(batch: DataFrame) -> None:
         dates = merge_versions(lake, batch, metadata)
-        hours = lake.processed_hours.read_dates(dates)
-        changed = hours.join(clean(batch).select(*DAY_KEY).distinct(), list(DAY_KEY), "left_semi")
-        lake.daily_summary.upsert(summarize_days(changed), DAY_KEY)
+        resummarize(lake, clean(batch), dates, lake.processed_hours.read_dates(dates))
 
     return start(raw, lake, "summary", store, every)
 
@@ -70,12 +68,15 @@ def merge_versions(lake: Lake, raw: DataFrame, metadata: DataFrame) -> list[str]
     kept beside each stored hour as bookkeeping. Neither arrival order nor repeats can then matter.
     """
     exact = {name: f"_exact_{name}" for name in WHOLE_NUMBER_COLUMNS}
+    arrived = format_time(parse_time(clean(raw)))
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def merged(stored: DataFrame) -> DataFrame:
         as_fetched = stored.withColumns({name: F.coalesce(exact[name], name) for name in exact})
         latest = keep_latest(arrived.unionByName(as_fetched.select(*arrived.columns)), HOUR_KEY)
         remembered = latest.withColumns({exact[name]: F.col(name) for name in exact})
         return finish_hours(remembered, metadata)
 
     table = lake.processed_hours.with_columns(**dict.fromkeys(exact.values(), DOUBLE))
-    return table.merge(format_time(parse_time(clean(raw))), combine)
+    dates = dates_affected(lake, raw)
+    table.update(dates, merged)
+    return dates
