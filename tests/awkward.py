@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from tests.support import NAN, write_inputs
+from veleta.schemas import MEASURES
 
 FIRST_HOUR = datetime(2024, 2, 27)
 DAYS = 30
@@ -44,12 +45,13 @@ UNUSABLE = [
 ]
 # Enough places on one spot, and around it, to be handled as crowds; then a chain that leads away.
 CROWD = [(f"Torre {index:02}", 10.0, 20.0) for index in range(70)]
-SUBURBS = [(f"Barrio {index:02}", 10 + index % 9 * 0.004, 20 + index // 9 * 0.02) for index in range(72)]
+SUBURBS = [(f"Barrio {n:02}", 10 + n % 9 * 0.004, 20 + n // 9 * 0.02) for n in range(72)]
 CHAIN = [(f"Posta {index}", 10.0, 20.5 + index * 0.4) for index in range(4)]
 
 LOCATIONS = VALLEY + DATELINE + POLAR + SPELLINGS + UNUSABLE + CROWD + SUBURBS + CHAIN
 
-ZONES = ["America/New_York", "Asia/Kathmandu", "Pacific/Kiritimati", "Zona/Falsa", "+03:00", "PST", None]
+REAL_ZONES = ["America/New_York", "Asia/Kathmandu", "Pacific/Kiritimati"]
+ZONES = [*REAL_ZONES, "Zona/Falsa", "+03:00", "PST", None]
 
 # Values on and around every threshold, and some that are impossible or missing.
 EDGE_VALUES = (
@@ -132,7 +134,7 @@ def _outage_edges() -> list[tuple]:
     """Polls that are a microsecond under, exactly, and a microsecond over 36 hours apart."""
     moment, rows = datetime(2024, 3, 9, 2, 30), []
     for micros in (-1, 0, 1, -1, 0):
-        rows.append(_row(FIRST_HOUR, [1.0, 2.0, 60.0, 0.0, 0.0], ("Intermitente", 2.0, 2.0), moment))
+        rows.append(_row(FIRST_HOUR, [1.0, 2.0, 60.0, 0.0, 0.0], ("A Ratos", 2.0, 2.0), moment))
         moment += timedelta(hours=36, microseconds=micros)
     return rows
 
@@ -211,8 +213,8 @@ FORECAST_BODIES = {
 def _forecast_answers(rng: random.Random) -> list[tuple]:
     def usual_body() -> str:
         hours = [_measures(rng, hour) for hour in range(6)]
-        names = "temperature_2m relative_humidity_2m wind_speed_10m precipitation weather_code"
-        arrays = {n: [x if x == x else None for x in xs] for n, xs in zip(names.split(), zip(*hours))}
+        columns = [[None if x is NAN else x for x in column] for column in zip(*hours)]
+        arrays = dict(zip(MEASURES, columns))
         times = [f"2024-04-01T{hour:02}:00" for hour in range(6)]
         return json.dumps({"latitude": 0.5, "hourly": {"time": times, **arrays}})
 

@@ -51,7 +51,8 @@ def curves_of(readings):
 
 def paired(readings, measure, hours):
     """Readings that have one `hours` away, with that one's value as `other`."""
-    moved = readings.assign(moment=readings.moment - pd.Timedelta(hours=hours), other=readings[measure])
+    earlier = readings.moment - pd.Timedelta(hours=hours)
+    moved = readings.assign(moment=earlier, other=readings[measure])
     pairs = readings.merge(moved[["ciudad", "moment", "other"]]).dropna(subset=[measure, "other"])
     return pairs.sort_values(["ciudad", "time"])
 
@@ -108,14 +109,19 @@ def test_lapse_rates_need_cities_that_span_a_plane(spark):
         {"a": -30.1},
         {"a": -30.1, "b": -35.0, "c": -31.0},
     ]
+
+    def celsius(city, north):
+        return 30 - elevations[city] / 200 + north / 2
+
     raw = [
-        raw_row(city, hour_at(24 * day + hour), 30 - elevations[city] / 200 + north / 2, latitude=north)
+        raw_row(city, hour_at(24 * day + hour), celsius(city, north), latitude=north)
         for day, cities in enumerate(days)
         for city, north in cities.items()
         for hour in range(7)
     ]
     metadata = [metadata_row(city, elevation=metres) for city, metres in elevations.items()]
-    fits = rows_of(lapse_rate.daily_fits(raw_frame(spark, raw), frame(spark, metadata, RAW_METADATA)))
+    cities = frame(spark, metadata, RAW_METADATA)
+    fits = rows_of(lapse_rate.daily_fits(raw_frame(spark, raw), cities))
     assert [fit[2:] for fit in fits[:4]] == [(None,) * 4] * 4
     assert fits[4][2:] == pytest.approx((30, -5, -0.5, 0), abs=1e-9)
 
@@ -217,7 +223,8 @@ def test_a_day_is_unusual_for_a_combination_of_ordinary_values(spark):
 
 def test_unusual_days_are_ranked_for_every_city_with_a_history(spark, data_dir):
     found = in_order(models.unusual_weather_days(spark, data_dir)).sort_values("city_rank")
-    assert len(found) and np.isfinite(found.score).all() and set(found.main_measure) <= set(MEASURES)
+    assert len(found) and np.isfinite(found.score).all()
+    assert set(found.main_measure) <= set(MEASURES)
     for _, city in found.groupby("ciudad"):
         assert city.city_rank.tolist() == [1, 2, 3] and city.score.is_monotonic_decreasing
 
@@ -240,7 +247,8 @@ def test_alert_probabilities_rank_and_fit_the_outcomes(spark, data_dir, readings
     assert found.probability.between(0, 1).all()
 
     alerts, calms = found.actual.sum(), (~found.actual).sum()
-    area = (found.probability.rank()[found.actual].sum() - alerts * (alerts + 1) / 2) / alerts / calms
+    alert_ranks = found.probability.rank()[found.actual].sum()
+    area = (alert_ranks - alerts * (alerts + 1) / 2) / (alerts * calms)
     usual = cases[cases.moment + pd.Timedelta(hours=3) < models.CUTOFF].alert.mean()
     assert area >= 0.9
     squared_error = ((found.probability - found.actual) ** 2).mean()
@@ -271,11 +279,14 @@ def test_predictions_do_not_look_ahead(spark, awkward_dir, model, unaffected_bef
     raw = read_hours(spark, awkward_dir)
     shift = F.when(F.col("time") >= "2024-03-26", 3.0).otherwise(0.0)
     ordinary = {name: F.col(name).between(0, 50) for name in MEASURES}
-    altered = raw.withColumns({n: F.col(n) + F.when(o, shift).otherwise(0) for n, o in ordinary.items()})
+    altered = raw.withColumns(
+        {name: F.col(name) + F.when(ordinary[name], shift).otherwise(0) for name in MEASURES}
+    )
 
     def predictions(raw):
         rows = prediction.held_out(model, raw, models.CUTOFF)
-        return rows_of(rows.where(F.col("time") < unaffected_before), "ciudad", "time", rows.columns[-1])
+        earlier = rows.where(F.col("time") < unaffected_before)
+        return rows_of(earlier, "ciudad", "time", rows.columns[-1])
 
     assert predictions(altered.repartition(3)) == predictions(raw) != []
 

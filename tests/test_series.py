@@ -1,4 +1,4 @@
-"""The block-wise series operators against plain loops, with blocks small enough to cut everything."""
+"""The block-wise series operators against plain loops, with blocks that cut through everything."""
 
 import json
 import random
@@ -42,7 +42,7 @@ def test_windows_see_across_block_edges(series, block_hours):
 
     found = with_context(series, columns, behind=9, ahead=2, block_hours=block_hours)
     assert rows_of(found, "ciudad", "hour", "seen", "later") == sorted(
-        (city, at, sum(at - 9 <= h <= at for h in hours), (at + 2) * 10 if at + 2 in hours else None)
+        (city, at, sum(at - 9 <= h <= at for h in hours), at * 10 + 20 if at + 2 in hours else None)
         for city, hours in HOURS.items()
         for at in hours
     )
@@ -92,9 +92,10 @@ def test_revisions_are_the_same_when_days_count_as_busy(spark, awkward_dir, busy
 
 def test_one_name_s_history_is_numbered_across_many_ranges(spark):
     ids = [_RANDOM.choice([1, 2, None]) for _ in range(150)] + [7] * 150
+    fetched = "2024-07-01T06:00:00"
     answers = [
-        (n, "2024-07-01", "A", 200, json.dumps({"results": [{"id": geo_id}]}), "2024-07-01T06:00:00")
-        for n, geo_id in enumerate(ids)
+        (number, "2024-07-01", "A", 200, json.dumps({"results": [{"id": geo_id}]}), fetched)
+        for number, geo_id in enumerate(ids)
     ]
     uncoalesced = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     versions = drift.geocoder_versions(frame(uncoalesced, answers, GEOCODE_ANSWERS))

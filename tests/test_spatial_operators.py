@@ -91,9 +91,11 @@ def test_nearest_places_equal_a_full_sort(spark, places):
     assert rows_of(found, "nombre", "neighbor_rank", "neighbor") == expected
 
 
-def test_components_of_a_long_chain_a_star_and_loose_links(spark):
+@pytest.mark.parametrize("chunk_links", [1, 64, 10_000])
+def test_components_of_a_long_chain_a_star_and_loose_links(spark, chunk_links):
     rng = random.Random(2)
     links = [(n, n + 1) for n in range(200)] + [(300, n) for n in range(300, 400)]
     links += [(rng.randrange(400, 600), rng.randrange(400, 600)) for _ in range(120)]
-    found = with_component(spark.range(600), "id", frame(spark, links * 2, "a long, b long"))
+    repeated = frame(spark, links * 2, "a long, b long")
+    found = with_component(spark.range(600), "id", repeated, chunk_links)
     assert groups(rows_of(found)) == connected(600, links)

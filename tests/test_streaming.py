@@ -98,7 +98,8 @@ def test_a_running_stream_takes_over_from_a_batch_rebuild(spark, lake, inbox):
         assert stream.isActive
     finally:
         stream.stop()
-    assert rows_of(lake.processed_hours.read(), "city", "temperatura_c") == [("A", 1.0), ("B", 15.0)]
+    hours = lake.processed_hours.read()
+    assert rows_of(hours, "city", "temperatura_c") == [("A", 1.0), ("B", 15.0)]
 
 
 def test_a_withdrawal_may_arrive_before_its_alert(lake, deliver):

@@ -35,7 +35,7 @@ def test_appends_add_up_and_partition_keys_stay_text(spark, lake, format):
 def test_a_batch_with_other_columns_is_refused(spark, lake, write):
     table, batch = lake.raw_hours, raw_frame(spark, ROWS)
     table.append(batch)
-    changed = batch.drop("precipitation").withColumns({"weather_code": F.lit(3), "gust": F.lit(1.0)})
+    changed = batch.withColumnRenamed("precipitation", "gust").withColumn("weather_code", F.lit(3))
     with pytest.raises(SchemaMismatch) as refusal:
         write(table, changed)
     assert refusal.value.differences == {
@@ -133,3 +133,11 @@ def test_a_repeated_append_adds_only_what_is_missing_of_its_own_input(spark, lak
     assert table.append_missing(batch(ROWS * 2, 2), ["_origin"]) == 5
     assert table.append_missing(batch(ROWS * 2, 2), ["_origin"]) == 0
     assert rows_of(lake.raw_hours.read()) == sorted(ROWS * 4)
+
+
+def test_files_of_a_killed_append_are_not_published_by_the_next(spark, lake):
+    table = lake.table("values", VALUES)
+    finished_task = f"{table.path}/_temporary/0/task_20240701_0001_m_000000"
+    frame(spark, [("a", MONDAY, "never committed")], VALUES).write.parquet(finished_task)
+    table.append(frame(spark, [("b", MONDAY, "committed")], VALUES))
+    assert rows_of(table.read(), "value") == [("committed",)]

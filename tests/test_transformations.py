@@ -77,7 +77,8 @@ def test_report_is_sorted_by_code_point_and_date(hours):
 
 def test_audits_account_for_every_cell_and_row(spark, metadata):
     raw = raw_frame(spark, RAW)
-    assert rows_of(missing_cells(raw).where("column_name = 'total'")) == [("total", 120, 6, 6, 0, 3)]
+    total = missing_cells(raw).where("column_name = 'total'")
+    assert rows_of(total) == [("total", 120, 6, 6, 0, 3)]
     assert dict(rows_of(processing_counts(raw, metadata))) == {
         "hourly_rows_read": 10,
         "metadata_rows_read": 1,

@@ -21,7 +21,7 @@ from veleta.functions.clock import day_text
 from veleta.models import kernels
 from veleta.operators.series import complete_curves, per_hour
 from veleta.operators.versions import first_row, measured, top_rows
-from veleta.schemas import TEMPERATURE
+from veleta.schemas import DOUBLE, INT, LONG, TEMPERATURE, TEXT, struct
 from veleta.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,9 @@ CALIBRATION_TARGETS = 400
 # About as many targets, and as many candidates, as one task compares at a time.
 BLOCK_ROWS = 50_000
 
-_MATCHES = "ciudad string, day long, analog_ciudad string, analog_day long, cell int, distance double"
+_MATCHES = struct(
+    ciudad=TEXT, day=LONG, analog_ciudad=TEXT, analog_day=LONG, cell=INT, distance=DOUBLE
+)
 
 
 @dataclass(frozen=True)

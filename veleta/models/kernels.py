@@ -15,7 +15,7 @@ def matrix(curves: pd.Series) -> np.ndarray:
 def closest_earlier(
     queries: np.ndarray, query_days: np.ndarray, points: np.ndarray, point_days: np.ndarray, k: int
 ) -> np.ndarray:
-    """For each query, the rows of the `k` closest points of an earlier day; -1 where they run out."""
+    """For each query, the rows of the `k` closest points of earlier days; -1 where they run out."""
     k = min(k, len(points))
     half_norms = (points * points).sum(axis=1) / 2
     step = max(1, _PAIRS_AT_ONCE // len(points))

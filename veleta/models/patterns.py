@@ -130,6 +130,9 @@ def unusual_days(
         z = F.try_divide(F.col(name) - F.avg(name).over(city), F.stddev_pop(name).over(city))
         return F.coalesce(z, F.lit(0.0)).alias(name)
 
+    def correlation(a: str, b: str) -> Column:
+        return F.lit(1.0) if a == b else (1 - shrinkage) * F.avg(F.col(a) * F.col(b)).over(city)
+
     n_days = F.count("*").over(city).alias("n_days")
     standard = days.select("ciudad", "fecha", n_days, *map(z_score, MEASURES))
     departures = [
@@ -137,8 +140,7 @@ def unusual_days(
         for name in MEASURES
     ]
     correlations = {
-        f"{a}:{b}": F.lit(1.0) if a == b else (1 - shrinkage) * F.avg(F.col(a) * F.col(b)).over(city)
-        for a, b in combinations_with_replacement(MEASURES, 2)
+        f"{a}:{b}": correlation(a, b) for a, b in combinations_with_replacement(MEASURES, 2)
     }
     scored = _with_mahalanobis(
         standard.where(F.col("n_days") >= min_days).withColumns(

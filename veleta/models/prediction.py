@@ -76,14 +76,14 @@ class TemperatureModel:
 
     @classmethod
     def fit(cls, raw: DataFrame) -> "TemperatureModel":
-        """Fit by least squares. Without any case to learn from, the model repeats the day before."""
+        """Fit by least squares. Without any case, the model repeats the day before."""
         cases = _temperature_cases(raw)
         features = [name for name in cases.columns if name.startswith("departure")]
         fitted = _least_squares(cases, features, F.col("actual") - F.col("normal"))
         return cls(fitted or LinearScore(0.0, {"departure": 1.0}))
 
     def predict(self, raw: DataFrame, since: str) -> DataFrame:
-        """`predicted` and `actual` from a date on, with the temperature a day earlier as `baseline`."""
+        """`predicted` and `actual` from a date on; `baseline` is the temperature a day earlier."""
         cases = _temperature_cases(_from_date(raw, since, days_earlier=_NORMAL_DAYS))
         return cases.where(F.col("actual_date") >= since).select(
             "ciudad",

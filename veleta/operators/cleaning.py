@@ -9,19 +9,7 @@ from pyspark.sql import types as T
 
 from veleta.functions.clock import wall_clock
 from veleta.functions.numeric import nan_as_null, truncated
-from veleta.schemas import DOUBLE, LONG, NO_DATA, TEXT
-
-# Raw column names and what the processed layer calls them.
-PROCESSED_NAMES = {
-    "time": "time_utc",
-    "temperature_2m": "temperatura_c",
-    "relative_humidity_2m": "humidity_pct",
-    "wind_speed_10m": "viento_kmh",
-    "precipitation": "precipitacion_mm",
-    "ciudad": "city",
-}
-
-WHOLE_NUMBER_COLUMNS = ("humidity_pct", "weather_code")
+from veleta.schemas import DOUBLE, LONG, NO_DATA, PROCESSED_NAMES, TEXT, WHOLE_NUMBER_COLUMNS
 
 
 class UnparseableTime(ValueError):

@@ -1,26 +1,41 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.sources.scratch import materialize_counted
+from veleta.operators import union_find
+from veleta.schemas import LONG, struct
+from veleta.sources.scratch import materialize, materialize_counted
+
+# Tasks receive the module's code itself, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(union_find)
+
+# The most links that a task holds at a time, about 16 MB.
+CHUNK_LINKS = 500_000
 
 
-def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
+def with_component(
+    nodes: DataFrame, node: str, links: DataFrame, chunk_links: int = CHUNK_LINKS
+) -> DataFrame:
     """Add `component`: an id shared by exactly the nodes that `links` connect.
 
     `links` has two columns of ids from the long column `node`; direction and repeats do not matter.
 
-    In each step every node merges into the one among itself and its neighbors that a hash ranks
-    first. That removes a fixed share of the nodes whatever the graph's shape, so even a long chain
-    takes a logarithmic number of steps, and no step holds a component in one place.
+    In each step a hash ranks the nodes, and every node merges into the first that any one chunk of
+    links connects it to. That is at least the first among its neighbors, which removes a fixed
+    share of the nodes whatever the graph's shape: even a long chain takes a logarithmic number of
+    steps, and no component has to fit in a task. Links that are partitioned by locality need fewer.
     """
     merges = []
-    remaining, count = _distinct_links(links.toDF("a", "b"))
+    remaining, count = materialize_counted(_without_loops(links.toDF("a", "b")))
     while count:
-        merge = _merge_targets(remaining, seed=len(merges))
+        merge = materialize(_merge_targets(remaining, len(merges), chunk_links))
         merges.append(merge)
-        remaining, count = _distinct_links(_relabel(_relabel(remaining, "a", merge), "b", merge))
+        contracted = _relabel(_relabel(remaining, "a", merge), "b", merge)
+        remaining, count = materialize_counted(_without_loops(contracted).distinct())
 
     labelled = nodes.withColumn("component", F.col(node))
     if not merges:
@@ -32,19 +47,25 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return _relabel(labelled, "component", final)
 
 
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+def _without_loops(links: DataFrame) -> DataFrame:
+    """The links between different nodes, each with its lesser end first."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_counted(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b"))
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
     """For each linked `node`, the node it merges `into`."""
-    a, b = F.col("a"), F.col("b")
-    first_end = F.when(F.xxhash64(F.lit(seed), a) < F.xxhash64(F.lit(seed), b), a).otherwise(b)
+
+    def rank(end: str) -> Column:
+        # On a single long this hash has no collisions.
+        return F.xxhash64(F.lit(seed), end)
+
+    contract = partial(union_find.contract_chunks, size=chunk_links)
     return (
-        links.select(first_end.alias("into"), F.explode(F.array(a, b)).alias("node"))
+        links.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+        .mapInArrow(contract, struct(node=LONG, into=LONG))
         .groupBy("node")
-        .agg(F.min_by("into", F.xxhash64(F.lit(seed), "into")).alias("into"))
+        .agg(F.min_by("into", rank("into")).alias("into"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from veleta.functions import geo
 from veleta.functions.numeric import without_noise
-from veleta.operators.slicing import spread
+from veleta.operators.slicing import for_skewed_join, spread
 from veleta.operators.versions import top_rows
 from veleta.sources.scratch import materialize
 
@@ -39,7 +39,8 @@ def nearest_places(places: DataFrame, count: int) -> DataFrame:
     offers = (
         candidates.withColumn("scales", scales)
         .withColumn("scale", F.explode("scales"))
-        .select("scale", geo.cube_of(at, side).alias("cube"), F.struct("nombre", *_SITE).alias("other"))
+        .withColumns({"cube": geo.cube_of(at, side), "other": F.struct("nombre", *_SITE)})
+        .select("scale", "cube", "other")
     )
 
     other = F.col("other")
@@ -48,7 +49,7 @@ def nearest_places(places: DataFrame, count: int) -> DataFrame:
         *_SITE, other.nombre.alias("neighbor"), distance.alias("distance_km")
     )
     nearest_first = [without_noise(F.col("distance_km")), "neighbor"]
-    shortlists = top_rows(found, _SITE, nearest_first, wanted, "site_rank")
+    shortlists = for_skewed_join(top_rows(found, _SITE, nearest_first, wanted, "site_rank"))
     others = places.join(shortlists, list(_SITE)).where(F.col("neighbor") != F.col("nombre"))
     ranked = top_rows(others, ["nombre"], ["site_rank"], count, "neighbor_rank")
     return ranked.select("nombre", "neighbor_rank", "neighbor", "distance_km")
@@ -59,11 +60,12 @@ def _point() -> Column:
 
 
 def _with_search_radius(places: DataFrame, count: int) -> DataFrame:
-    """Add a `radius` that is sure to hold `count` other places, and the grid `scale` that fits it."""
+    """Add a `radius` that is sure to hold `count` other places, and the grid `scale` for it."""
     along_curve = Window.partitionBy("stretch").orderBy("z_order")
     at = F.col("at")
     offsets = [offset for offset in range(-count, count + 1) if offset]
-    distances = F.array(*[geo.straight_km(at, F.lag(at, step).over(along_curve)) for step in offsets])
+    beside = [F.lag(at, offset).over(along_curve) for offset in offsets]
+    distances = F.array(*[geo.straight_km(at, other) for other in beside])
     enough = F.get(F.array_sort(distances), count - 1)
     radius = F.coalesce(enough, F.lit(2 * geo.EARTH_RADIUS_KM)) + geo.SLACK_KM
     return (

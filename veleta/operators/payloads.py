@@ -76,7 +76,7 @@ def _delivery_fault() -> Column:
 def _with_forecast_fault(answers: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Add `reason`: the first fault of a forecast answer, or null if it has none."""
     shapes = [
-        F.schema_of_variant(F.try_variant_get("document", f"$.hourly['{key}']", "variant")).alias(key)
+        F.schema_of_variant(F.try_variant_get("document", f"$.hourly.{key}", "variant")).alias(key)
         for key in ("time", *variables)
     ]
     shape, hourly = F.col("_shapes"), F.col("_hourly")

@@ -31,3 +31,12 @@ def spread(rows: DataFrame) -> DataFrame:
     Spark would leave a small table in one task, which is wrong if each row is about to become many.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
+
+def for_skewed_join(per_key: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregation or window to be joined to rows with a hot key.
+
+    Spark splits a skewed join only if both sides come straight from the join's own shuffle. These
+    rows are partitioned by the key already, so it would skip theirs and with it the split.
+    """
+    return per_key.hint("rebalance")

@@ -111,7 +111,8 @@ def _misshapen(name: str) -> str:
                                 json_type(doc, '$.hourly.{name}[*]'))))"""
 
 
-_DOCUMENT = "CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END"
+_DOCUMENT = """
+    CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END"""
 _DELIVERY_FAULTS = """
     WHEN status IS NULL THEN 'no_answer'
     WHEN status <> 200 THEN 'http_status'
@@ -143,7 +144,8 @@ geocodes AS (
 matches AS (
     SELECT response_id, run_date, nombre AS ciudad_nombre, (best ->> 'id')::BIGINT AS geo_id,
            best ->> 'name' AS geo_nombre, (best ->> 'latitude')::DOUBLE AS latitud,
-           (best ->> 'longitude')::DOUBLE AS longitud, (best ->> 'elevation')::DOUBLE AS elevacion_m,
+           (best ->> 'longitude')::DOUBLE AS longitud,
+           (best ->> 'elevation')::DOUBLE AS elevacion_m,
            best ->> 'country' AS pais, best ->> 'country_code' AS codigo_pais,
            best ->> 'admin1' AS provincia, best ->> 'timezone' AS zona_horaria,
            (best ->> 'population')::BIGINT AS poblacion, fetched_at AS fecha_extraccion
@@ -191,7 +193,8 @@ PARTITION_KEYS = f"WITH {ANSWERS} SELECT response_id, time, fecha, hora FROM dec
 
 MATCHED_ANSWERS = f"""
 WITH {ANSWERS}
-SELECT response_id, run_date, ciudad_nombre AS nombre, fecha_extraccion AS fetched_at FROM matches"""
+SELECT response_id, run_date, ciudad_nombre AS nombre, fecha_extraccion AS fetched_at
+FROM matches"""
 
 FIRST_MATCHES = f"""
 WITH {ANSWERS} SELECT response_id, ciudad_nombre AS nombre, geo_id, geo_nombre FROM matches"""

@@ -122,7 +122,8 @@ QUARANTINED_HOURS = f"""
 WITH {READINGS}
 SELECT {RAW_COLUMNS}, concat_ws(',',
     CASE WHEN temperature_2m < -90 OR temperature_2m > 60 THEN 'temperature_2m' END,
-    CASE WHEN relative_humidity_2m < 0 OR relative_humidity_2m > 100 THEN 'relative_humidity_2m' END,
+    CASE WHEN relative_humidity_2m < 0 OR relative_humidity_2m > 100
+         THEN 'relative_humidity_2m' END,
     CASE WHEN wind_speed_10m < 0 OR wind_speed_10m > 400 THEN 'wind_speed_10m' END,
     CASE WHEN precipitation < 0 OR precipitation > 500 THEN 'precipitation' END,
     CASE WHEN weather_code < 0 OR weather_code > 99 OR weather_code <> floor(weather_code)

@@ -125,7 +125,7 @@ def freshness(raw: DataFrame, locations: DataFrame, stale_from_hours: int = 24)
 def estimated_coverage(raw: DataFrame) -> DataFrame:
     """Rows, and estimated distinct cities and city-hours, per day, per week and overall.
 
-    The table is sketched once, by day; weeks and the total are unions of those HyperLogLog sketches.
+    The table is read once, into HyperLogLog sketches per day; the longer periods are their unions.
     """
 
     def sketch(*columns: str) -> Column:

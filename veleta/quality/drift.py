@@ -23,7 +23,8 @@ def variables_received(answers: DataFrame, expected: Sequence[str] = MEASURES) -
     )
 
     unit = F.try_element_at("units", F.col("variable"))
-    unit_text = F.when(F.schema_of_variant(unit) == "STRING", unit.cast("string")).otherwise(NO_DATA)
+    is_text = F.schema_of_variant(unit) == "STRING"
+    unit_text = F.when(is_text, unit.cast("string")).otherwise(NO_DATA)
     elements = F.coalesce(F.try_variant_get("content", "$", "array<variant>"), F.array())
     return (
         variables.withColumns({"unit": unit_text, "elements": elements})

@@ -128,7 +128,9 @@ def anomalies(
 def code_transitions(raw: DataFrame) -> DataFrame:
     """How often, and how probably, each weather code is followed an hour later by each other."""
     codes = measured(raw, WEATHER_CODE).withColumn("from_code", truncated(WEATHER_CODE))
-    steps = with_context(codes, lambda window: {"to_code": value_at("from_code", 1, window)}, ahead=1)
+    steps = with_context(
+        codes, lambda window: {"to_code": value_at("from_code", 1, window)}, ahead=1
+    )
     counts = (
         steps.dropna(subset=["from_code", "to_code"])
         .groupBy("from_code", "to_code")

@@ -51,7 +51,7 @@ def regions(raw: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def exposure(raw: DataFrame, metadata: DataFrame) -> DataFrame:
-    """For each hour, the cities and inhabitants under a wind alert or a freezing felt temperature."""
+    """Per hour, the cities and inhabitants under a wind alert or a freezing felt temperature."""
     readings = add_latest_metadata(latest_readings(raw, TEMPERATURE, WIND), metadata, "poblacion")
     is_alert = is_wind_alert(WIND)
     is_freezing = felt_temperature(F.col(TEMPERATURE), F.col(WIND)) < 0
@@ -74,7 +74,9 @@ def exposure(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def estimated_quantiles(raw: DataFrame, variables: Sequence[str] = CONTINUOUS_MEASURES) -> DataFrame:
+def estimated_quantiles(
+    raw: DataFrame, variables: Sequence[str] = CONTINUOUS_MEASURES
+) -> DataFrame:
     """Quantiles of each measure per day and over all days; each is one of the measured values.
 
     Tasks keep a KLL sketch per day and shuffle only those. The overall rows merge the daily ones.

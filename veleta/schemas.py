@@ -19,6 +19,19 @@ EXTRACTED = "fecha_extraccion"
 # What missing text is filled with.
 NO_DATA = "Sin dato"
 
+# Raw column names and what the processed layer calls them.
+PROCESSED_NAMES = {
+    "time": "time_utc",
+    "temperature_2m": "temperatura_c",
+    "relative_humidity_2m": "humidity_pct",
+    "wind_speed_10m": "viento_kmh",
+    "precipitation": "precipitacion_mm",
+    "ciudad": "city",
+}
+
+# Processed measures that are stored without decimals.
+WHOLE_NUMBER_COLUMNS = ("humidity_pct", "weather_code")
+
 # Keys of the two processed tables.
 HOUR_KEY = ("city", "time_utc")
 DAY_KEY = ("city", "fecha")
@@ -49,6 +62,22 @@ def raw_hours(variables: Sequence[str] = MEASURES) -> T.StructType:
     )
 
 
+def processed_hours(variables: Sequence[str] = MEASURES) -> T.StructType:
+    """The processed hourly table: the raw columns, then derived ones, then city attributes."""
+    raw = raw_hours(variables)
+    renamed = {PROCESSED_NAMES.get(field.name, field.name): field.dataType for field in raw}
+    return struct(
+        **(renamed | dict.fromkeys(WHOLE_NUMBER_COLUMNS, LONG)),
+        temperatura_categoria=TEXT,
+        alerta_viento=BOOLEAN,
+        sensacion_termica_c=DOUBLE,
+        elevacion_m=DOUBLE,
+        provincia=TEXT,
+        zona_horaria=TEXT,
+        poblacion=LONG,
+    )
+
+
 RAW_HOURS = raw_hours()
 
 RAW_METADATA = struct(
@@ -66,27 +95,7 @@ RAW_METADATA = struct(
     fecha_extraccion=TEXT,
 )
 
-PROCESSED_HOURS = struct(
-    time_utc=TEXT,
-    temperatura_c=DOUBLE,
-    humidity_pct=LONG,
-    viento_kmh=DOUBLE,
-    precipitacion_mm=DOUBLE,
-    weather_code=LONG,
-    city=TEXT,
-    latitud=DOUBLE,
-    longitud=DOUBLE,
-    fecha_extraccion=TEXT,
-    fecha=TEXT,
-    hora=TEXT,
-    temperatura_categoria=TEXT,
-    alerta_viento=BOOLEAN,
-    sensacion_termica_c=DOUBLE,
-    elevacion_m=DOUBLE,
-    provincia=TEXT,
-    zona_horaria=TEXT,
-    poblacion=LONG,
-)
+PROCESSED_HOURS = processed_hours()
 
 DAILY_SUMMARY = struct(
     city=TEXT,

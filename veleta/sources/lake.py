@@ -29,13 +29,13 @@ class Lake:
     Attributes:
         root: Any folder or URI that Spark can write.
         format: "parquet", "orc" or "delta". Delta needs its Spark package and is untested.
-        variables: The hourly variables that are requested and stored.
+        variables: The hourly variables to request and store. Stage two needs the usual five.
         raw_partitions: Partition columns of the raw hours.
         processed_partitions: Partition columns of the two processed tables. Use `BY_DATE` if they
             receive upserts, which otherwise have to rewrite a whole table.
         misfiled_hours: How far a row's `fecha` and `hora` may be from its `time`. Rows loaded here
-            are always filed right; for imported ones, `maintenance.misfiled_hours` measures it. Jobs
-            that read only some partitions look this much further.
+            are always filed right; for imported ones, `maintenance.misfiled_hours` measures it.
+            Jobs that read only some partitions look this much further.
     """
 
     spark: SparkSession
@@ -81,7 +81,8 @@ class Lake:
     @property
     def processed_hours(self) -> Table:
         """The latest version of each hour: filled, extended and joined with the metadata."""
-        return self.table(PROCESSED_HOURS, schemas.PROCESSED_HOURS, self.processed_partitions)
+        schema = schemas.processed_hours(self.variables)
+        return self.table(PROCESSED_HOURS, schema, self.processed_partitions)
 
     @property
     def daily_summary(self) -> Table:

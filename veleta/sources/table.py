@@ -8,6 +8,7 @@ at a time.
 import dataclasses
 import logging
 import posixpath
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
@@ -142,7 +143,8 @@ class Table:
         self.recover()
         changed = change(self.read_dates(dates))
         if not self._is_dated:
-            changed = changed.unionByName(self.read_or_empty().where(~F.col(DATE).isin(*dates)))
+            is_other_date = ~F.col(DATE).isin(*dates).eqNullSafe(True)
+            changed = changed.unionByName(self.read_or_empty().where(is_other_date))
         self.rewrite(changed)
 
     def recover(self) -> None:
@@ -183,6 +185,9 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.format == "delta" and "overwriteSchema" not in options:
             options["mergeSchema"] = True
+        # Attempts of the same number share a work folder, so this write's commit would otherwise
+        # also publish whatever a killed one left there.
+        options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.save(self.path, self.format, mode, list(self.partition_by) or None, **options)

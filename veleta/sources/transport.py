@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veleta.operators.slicing import for_skewed_join
 from veleta.operators.versions import first_row
 from veleta.schemas import INT, TEXT, struct
 from veleta.sources import http
@@ -73,5 +74,6 @@ class ReplayTransport:
 
     def send(self, requests: DataFrame, services: Services) -> DataFrame:
         newest = first_row(self.recorded, self.on, [F.desc("fetched_at"), F.desc("response_id")])
-        answered = requests.join(newest.select(*self.on, *ANSWER.names), list(self.on), "left")
+        answers = for_skewed_join(newest.select(*self.on, *ANSWER.names))
+        answered = requests.join(answers, list(self.on), "left")
         return answered.select(*requests.columns, *ANSWER.names)

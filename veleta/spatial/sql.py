@@ -31,7 +31,8 @@ temperatures AS (
 
 NEAREST_PLACES = f"""
 WITH {_DISTANCES}
-SELECT a AS nombre, row_number() OVER (PARTITION BY a ORDER BY round(km, 6), b)::INT AS neighbor_rank,
+SELECT a AS nombre,
+       row_number() OVER (PARTITION BY a ORDER BY round(km, 6), b)::INT AS neighbor_rank,
        b AS neighbor, km AS distance_km
 FROM distances WHERE a <> b QUALIFY neighbor_rank <= 3"""
 

@@ -19,7 +19,7 @@ from veleta.streaming.runner import start
 
 HTTP_TOO_MANY_REQUESTS = 429
 
-_WIND_HOUR = {"ciudad": TEXT, "time": TEXT, "raised_at": TEXT, "peak_kmh": DOUBLE, "checked_at": TEXT}
+_WIND_HOUR = dict(ciudad=TEXT, time=TEXT, raised_at=TEXT, peak_kmh=DOUBLE, checked_at=TEXT)
 _WIND_CHECKS = struct(**_WIND_HOUR, confirmed_at=TEXT, fecha=TEXT)
 WIND_ALERTS = struct(**_WIND_HOUR, active=BOOLEAN, fecha=TEXT)
 

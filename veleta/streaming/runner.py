@@ -32,7 +32,7 @@ def start(
     """Call `store` with each micro-batch, keeping the progress in the lake under `name`.
 
     With `every`, such as "5 minutes", the stream runs until it is stopped; without, it ends when it
-    has caught up. After a stop the last batch may be offered again, and `store` must allow for that.
+    has caught up. After a stop the last batch may be offered again, which `store` must allow for.
     `settings` are Spark settings for this stream alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veleta.operators import payloads
-from veleta.operators.cleaning import WHOLE_NUMBER_COLUMNS, clean, format_time, parse_time
+from veleta.operators.cleaning import clean, format_time, parse_time
 from veleta.operators.enrichment import finish_hours
 from veleta.operators.versions import keep_latest
 from veleta.plans.incremental import dates_affected, resummarize
 from veleta.plans.resumable import store_answers
-from veleta.schemas import DOUBLE, HOUR_KEY
+from veleta.schemas import DOUBLE, HOUR_KEY, WHOLE_NUMBER_COLUMNS
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import cached
 from veleta.streaming.runner import start
