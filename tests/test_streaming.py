@@ -89,8 +89,9 @@ def test_both_tables_equal_a_rebuild_after_every_batch(spark, lake, deliver):
 def test_a_running_stream_takes_over_from_a_batch_rebuild(spark, lake, inbox):
     metadata = frame(spark, [], RAW_METADATA)
     process(lake, raw_frame(spark, [raw_row(city, hour_at(0)) for city in "AB"]), metadata)
-    stream = tables.start_hours(lake, watch(spark, str(inbox), RAW_HOURS), metadata, "1 second")
+    stream = tables.start_hours(lake, watch(spark, str(inbox), RAW_HOURS), every="1 second")
     try:
+        lake.raw_metadata.append(frame(spark, [metadata_row("A")], RAW_METADATA))
         revision = arrow_table([raw_row("A", hour_at(0), 1.0, fetched=LATE)], RAW_HOURS)
         pq.write_table(revision, inbox / "_arriving")
         (inbox / "_arriving").rename(inbox / "revision.parquet")
@@ -99,7 +100,7 @@ def test_a_running_stream_takes_over_from_a_batch_rebuild(spark, lake, inbox):
     finally:
         stream.stop()
     hours = lake.processed_hours.read()
-    assert rows_of(hours, "city", "temperatura_c") == [("A", 1.0), ("B", 15.0)]
+    assert rows_of(hours, "temperatura_c", "provincia") == [(1.0, "Llanura"), (15.0, None)]
 
 
 def test_a_withdrawal_may_arrive_before_its_alert(lake, deliver):

@@ -95,6 +95,14 @@ def test_an_update_changes_only_its_dates(spark, lake, layout):
     assert not list(Path(lake.root, "_staging").rglob("*.parquet"))
 
 
+@pytest.mark.parametrize("layout", [(), BY_DATE, ("fecha", "key")])
+def test_an_update_can_leave_a_date_without_rows(spark, lake, layout):
+    table = lake.table("values", VALUES, layout)
+    table.append(frame(spark, [("a", MONDAY, "old"), ("a", TUESDAY, "old")], VALUES))
+    table.update([MONDAY, "2024-07-03"], lambda stored: stored.where("value <> 'old'"))
+    assert rows_of(table.read()) == [("a", TUESDAY, "old")]
+
+
 def test_a_rewrite_whose_rows_fail_leaves_the_table_whole(spark, lake):
     table = lake.table("values", VALUES)
     table.append(frame(spark, [("a", MONDAY, "old")], VALUES))
@@ -110,7 +118,7 @@ def test_the_next_write_finishes_a_rewrite_that_died_mid_swap(spark, lake, monke
     table = lake.table("values", VALUES, layout)
     table.append(frame(spark, [("a", MONDAY, "first")], VALUES))
 
-    def die_with_the_old_files_gone(self, _rows):
+    def die_with_the_old_files_gone(self, _rows, _dates):
         for path in data_files(self):
             path.unlink()
         raise InterruptedError

@@ -59,11 +59,11 @@ def analog_days(
     """
     curves, size = materialize_counted(complete_curves(measured(raw, TEMPERATURE), TEMPERATURE))
     if size:
-        targets = first_row(curves, ["ciudad"], [F.desc("day")])
+        targets, cities = materialize_counted(first_row(curves, ["ciudad"], [F.desc("day")]))
         # Of identical curves only the earliest can be needed, so copies cannot swell a cell.
         distinct = top_rows(curves, ["curve"], ["day", "ciudad"], count, "copy").drop("copy")
         index = _build_index(distinct, _centres(curves, size))
-        probes = _probes_needed(index, targets, count, recall)
+        probes = _probes_needed(index, _sample(targets, cities, CALIBRATION_TARGETS), count, recall)
         log.info("Searching %d of %d cells per target", probes, len(index.centres))
         matches = _search(index, targets, probes, count, block_rows)
     else:
@@ -83,9 +83,11 @@ def _closest_matches(matches: DataFrame, count: int) -> DataFrame:
     return top_rows(matches, ["ciudad"], order, count, "analog_rank")
 
 
-def _sample(curves: DataFrame, size: int) -> pd.DataFrame:
-    """At most `size` curves, chosen by a hash so that reruns choose the same."""
-    rows = curves.orderBy(F.xxhash64("ciudad", "day")).limit(size).collect()
+def _sample(curves: DataFrame, available: int, size: int) -> pd.DataFrame:
+    """At most `size` of the `available` curves, at random."""
+    # Thinned first, because every partition would otherwise send its own `size` rows.
+    enough = curves.sample(min(1.0, (2 * size + 100) / available), seed=1)
+    rows = enough.orderBy(F.xxhash64("ciudad", "day")).limit(size).collect()
     return pd.DataFrame(rows, columns=curves.columns)
 
 
@@ -93,7 +95,7 @@ def _centres(curves: DataFrame, size: int) -> np.ndarray:
     """Random curves, each moved once to the mean of the curves that are closest to it."""
     cells = min(MAX_CELLS, math.isqrt(size))
     examples = curves.sample(min(1.0, 100 * cells / size), seed=0)
-    seeds = kernels.matrix(_sample(examples, cells)["curve"])
+    seeds = kernels.matrix(_sample(curves, size, cells)["curve"])
     mean = per_hour("avg(curve[{hour}])")
     moved = _with_cell(examples, seeds).groupBy("cell").agg(mean).collect()
     return np.array([centre for _, centre in sorted(moved)])
@@ -115,12 +117,11 @@ def _build_index(candidates: DataFrame, centres: np.ndarray) -> _Index:
     return _Index(indexed, centres, first_days)
 
 
-def _probes_needed(index: _Index, targets: DataFrame, count: int, recall: float) -> int:
+def _probes_needed(index: _Index, sample: pd.DataFrame, count: int, recall: float) -> int:
     """How many cells per target hold the share `recall` of the sample's true closest days.
 
     Only cells with an earlier day are probed, so `count` of them always yield `count` matches.
     """
-    sample = _sample(targets, CALIBRATION_TARGETS)
 
     def search_exactly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

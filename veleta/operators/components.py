@@ -60,10 +60,10 @@ def _merge_targets(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
         # On a single long this hash has no collisions.
         return F.xxhash64(F.lit(seed), end)
 
-    contract = partial(union_find.contract_chunks, size=chunk_links)
+    per_chunk = partial(union_find.merge_chunks, size=chunk_links)
     return (
         links.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
-        .mapInArrow(contract, struct(node=LONG, into=LONG))
+        .mapInArrow(per_chunk, struct(node=LONG, into=LONG))
         .groupBy("node")
         .agg(F.min_by("into", rank("into")).alias("into"))
     )

@@ -1,6 +1,6 @@
 """Dividing a table: into parts that are worked through in turn, or over the cluster's cores."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,12 +25,20 @@ def equal_ranges(rows: DataFrame, position: Column, parts: int) -> list[Column]:
     return [lower & upper for lower, upper in zip(above, up_to)]
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """Enough tasks to occupy every core, including those that a cluster has yet to acquire."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal distinct rows out to all cores.
 
     Spark would leave a small table in one task, which is wrong if each row is about to become many.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+    return rows.repartition(cluster_width(rows.sparkSession), *rows.columns)
 
 
 def for_skewed_join(per_key: DataFrame) -> DataFrame:

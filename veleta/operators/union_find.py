@@ -6,20 +6,20 @@ import numpy as np
 import pyarrow as pa
 
 
-def contract_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """`contract` every `size` links on their own, so that a task's memory has a fixed bound."""
+def merge_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """`merge` every `size` links on their own, so that a task's memory has a fixed bound."""
     held = []
     for batch in batches:
         held.append(batch)
         while sum(map(len, held)) >= size:
             links = pa.Table.from_batches(held)
-            yield contract(links.slice(0, size))
+            yield merge(links.slice(0, size))
             held = links.slice(size).to_batches()
     if held:
-        yield contract(pa.Table.from_batches(held))
+        yield merge(pa.Table.from_batches(held))
 
 
-def contract(links: pa.Table) -> pa.RecordBatch:
+def merge(links: pa.Table) -> pa.RecordBatch:
     """Each `node` of the links with `into`, the node of least rank that they connect it to."""
     ranks = np.concatenate([links["rank_a"], links["rank_b"]])
     _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)

@@ -46,8 +46,11 @@ def refresh_days(lake: Lake, batch: DataFrame, metadata: DataFrame) -> DataFrame
     touched = clean(batch).select(*keys).distinct()
     changes = materialize(touched.join(known, keys, "left").fillna({"change": "inserted"}))
 
-    versions = lake.raw_hours.read_dates(dates_around(dates, lake.version_spread_days))
-    resummarize(lake, changes, dates, processed_hours(versions, metadata))
+    # A day's hours are settled by all their versions, which may be filed one spread further off.
+    spread = lake.version_spread_days
+    stored = clean(lake.raw_hours.read_dates(dates_around(dates, spread)))
+    versions = stored.join(_city_days_around(changes, 2 * spread), keys, "left_semi")
+    resummarize(lake, changes, dates, processed_hours(versions.select(*stored.columns), metadata))
     return changes
 
 
@@ -61,13 +64,7 @@ def resummarize(lake: Lake, touched: DataFrame, dates: Sequence[str], hours: Dat
 
     `touched` holds the batch's `city` and `fecha` pairs, and `dates` are its `dates_affected`.
     """
-    day, spread = day_number(F.col("fecha")), lake.version_spread_days
-    affected = (
-        touched.select("city", F.explode(F.sequence(day - spread, day + spread)).alias("day"))
-        .distinct()
-        .select("city", day_text(F.col("day")).alias("fecha"))
-    )
-    keys = list(DAY_KEY)
+    affected, keys = _city_days_around(touched, lake.version_spread_days), list(DAY_KEY)
     fresh = summarize_days(hours.join(affected, keys, "left_semi"))
     lake.daily_summary.update(
         dates, lambda stored: stored.join(affected, keys, "left_anti").unionByName(fresh)
@@ -103,3 +100,13 @@ def merge_metadata(lake: Lake, answers: DataFrame) -> DataFrame:
 def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A whole table with the `change` that an update reported for each row, or "kept"."""
     return rows.join(changes, list(keys), "left").fillna({"change": "kept"})
+
+
+def _city_days_around(touched: DataFrame, days: int) -> DataFrame:
+    day = day_number(F.col("fecha"))
+    around = (
+        touched.select(*DAY_KEY)
+        .distinct()
+        .select("city", F.explode(F.sequence(day - days, day + days)).alias("day"))
+    )
+    return around.select("city", day_text(F.col("day")).alias("fecha"))

@@ -87,8 +87,7 @@ class Table:
         dates = sorted(dates)
         if self._is_dated and self.format != "delta":
             self._require_layout(files.any_data_file(self.spark, self.path))
-            folders = [f"{self.path}/{DATE}={day}" for day in dates]
-            rows = self._load([folder for folder in folders if files.exists(self.spark, folder)])
+            rows = self._load(self._folders(dates))
         else:
             rows = self.read_or_empty()
         return rows.where(F.col(DATE).isin(dates))
@@ -119,21 +118,23 @@ class Table:
         self.recover()
         return self._save(rows, "overwrite", overwriteSchema=True, partitionOverwriteMode="static")
 
-    def rewrite(self, rows: DataFrame) -> int:
+    def rewrite(self, rows: DataFrame, dates: Sequence[str] = ()) -> int:
         """Replace the partitions that `rows` fall in, or all of an unpartitioned table.
 
         For tables that cannot be rebuilt. The schema must stay. Stored rows are not touched until
         a complete copy of the new ones is staged, so `rows` may come from the table itself, and
-        `recover` can finish the swap if this process dies in the middle of it.
+        `recover` can finish the swap if this process dies in the middle of it. Partitions of
+        `dates` are replaced even if no row falls in them.
         """
         self.recover()
         rows = self._conforming(rows)
         if not self.has_data():
-            return self._publish(rows)
+            return self._publish(rows, ())
         with files.staging_folder(self.spark, self._staging) as staged:
             rows.write.parquet(staged)
-            files.write_note(self.spark, f"{self._staging}/pending", posixpath.basename(staged))
-            return self._publish(self.spark.read.schema(rows.schema).parquet(staged))
+            pending = " ".join([posixpath.basename(staged), *dates])
+            files.write_note(self.spark, f"{self._staging}/pending", pending)
+            return self._publish(self.spark.read.schema(rows.schema).parquet(staged), dates)
 
     def update(self, dates: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the stored rows of some dates as `change(stored)`.
@@ -142,16 +143,18 @@ class Table:
         """
         self.recover()
         changed = change(self.read_dates(dates))
-        if not self._is_dated:
+        if self._is_dated:
+            self.rewrite(changed, dates)
+        else:
             is_other_date = ~F.col(DATE).isin(*dates).eqNullSafe(True)
-            changed = changed.unionByName(self.read_or_empty().where(is_other_date))
-        self.rewrite(changed)
+            self.rewrite(changed.unionByName(self.read_or_empty().where(is_other_date)))
 
     def recover(self) -> None:
         """Finish a rewrite that was interrupted. Every write does this first."""
-        if name := files.read_note(self.spark, f"{self._staging}/pending"):
+        if pending := files.read_note(self.spark, f"{self._staging}/pending"):
+            name, *dates = pending.split()
             staged = f"{self._staging}/{name}"
-            self._publish(self.spark.read.parquet(staged))
+            self._publish(self.spark.read.parquet(staged), dates)
             log.warning("Finished an interrupted rewrite; %s is no longer needed", staged)
 
     @property
@@ -174,8 +177,19 @@ class Table:
         rows = reader.schema(self.schema).option("basePath", self.path).load(paths)
         return rows.select(*self.schema.names)
 
-    def _publish(self, rows: DataFrame) -> int:
-        count = self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def _folders(self, dates: Iterable[str]) -> list[str]:
+        folders = [f"{self.path}/{DATE}={day}" for day in dates]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
+    def _publish(self, rows: DataFrame, dates: Sequence[str]) -> int:
+        if dates and self.format == "delta":
+            listed = ", ".join(map(repr, dates))
+            count = self._save(rows, "overwrite", replaceWhere=f"{DATE} IN ({listed})")
+        else:
+            count = self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
+            for folder in self._folders(set(dates) - set(dates_in(rows)) if dates else ()):
+                part = dataclasses.replace(self, path=folder, partition_by=self.partition_by[1:])
+                part.overwrite(rows.drop(DATE).limit(0))
         files.write_note(self.spark, f"{self._staging}/pending", "")
         return count
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veleta.functions.clock import date_part, hour_number, hour_text, wall_clock
 from veleta.functions.weather import is_wind_alert
 from veleta.operators.payloads import HTTP_OK
+from veleta.operators.slicing import cluster_width
 from veleta.schemas import BOOLEAN, DOUBLE, EXTRACTED, LONG, TEXT, WIND, struct
 from veleta.sources.lake import BY_DATE, Lake
 from veleta.sources.table import Table, dates_in
@@ -136,9 +137,8 @@ def start_feed_sessions(
         .drop("session_window")
     )
     store = feed_sessions_table(lake).overwrite
-    cores = lake.spark.sparkContext.defaultParallelism
     settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions or cores),
+        "spark.sql.shuffle.partitions": str(state_partitions or cluster_width(lake.spark)),
         # Merging before the shuffle keeps a constantly polled city from flooding one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }

@@ -40,14 +40,14 @@ def start_ingest(lake: Lake, answers: DataFrame, every: str | None = None) -> St
 
 
 def start_hours(
-    lake: Lake, raw: DataFrame, metadata: DataFrame, every: str | None = None
+    lake: Lake, raw: DataFrame, metadata: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the processed hourly table equal to a rebuild from all raw rows seen so far."""
     return start(raw, lake, "hours", lambda batch: merge_versions(lake, batch, metadata), every)
 
 
 def start_summary(
-    lake: Lake, raw: DataFrame, metadata: DataFrame, every: str | None = None
+    lake: Lake, raw: DataFrame, metadata: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep both processed tables current. Use it instead of `start_hours`, not beside it.
 
@@ -61,12 +61,14 @@ def start_summary(
     return start(raw, lake, "summary", store, every)
 
 
-def merge_versions(lake: Lake, raw: DataFrame, metadata: DataFrame) -> list[str]:
+def merge_versions(lake: Lake, raw: DataFrame, metadata: DataFrame | None = None) -> list[str]:
     """Let raw rows compete with the stored hours as in a rebuild, and return the dates touched.
 
     A rebuild compares humidity and weather code before it truncates them, so their exact values are
     kept beside each stored hour as bookkeeping. Neither arrival order nor repeats can then matter.
+    Without `metadata` the lake's is read, anew for each batch, since a refresh replaces its files.
     """
+    metadata = lake.raw_metadata.read_or_empty() if metadata is None else metadata
     exact = {name: f"_exact_{name}" for name in WHOLE_NUMBER_COLUMNS}
     arrived = format_time(parse_time(clean(raw)))
 
