@@ -5,9 +5,11 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, forecast_answer, frame, rows_of, run_sql
 from veleta import Lake, cli
 from veleta.plans.sql import REPORT_FROM_ANSWERS
+from veleta.quality.queries import metadata_join_audit, run_audit
+from veleta.schemas import FORECAST_ANSWERS
 from veleta.sources.transport import HttpTransport
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -42,6 +44,16 @@ def test_extract_polls_the_listed_locations(spark, tmp_path, monkeypatch):
     lake = Lake(spark, arguments["--lake"])
     assert rows_of(lake.raw_hours.read(), "ciudad", "time") == [("Año, Sur", "2024-07-01T00:00")]
     assert rows_of(lake.raw_metadata.read(), "ciudad_nombre", "geo_id") == [("Año, Sur", 4)]
+    assert rows_of(metadata_join_audit(spark, lake.root), "state") == [("matched",)]
+    assert rows_of(run_audit(spark, lake.root), "accepted", "n_answers") == [(True, 1)]
+
+
+def test_a_stream_fills_a_lake_that_can_then_be_audited(spark, tmp_path, capsys):
+    inbox, lake = str(tmp_path / "inbox"), str(tmp_path / "lake")
+    frame(spark, [forecast_answer(1), forecast_answer(2)], FORECAST_ANSWERS).write.parquet(inbox)
+    assert cli.main(["stream", "ingest", "--inbox", inbox, "--lake", lake]) == 0
+    assert cli.main(["audit", "--lake", lake]) == 0
+    assert "|duplicates_removed|2 " in capsys.readouterr().out
 
 
 def test_queries_can_be_listed_and_run(awkward_dir, capsys):

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from veleta.operators.summary import daily_report
 from veleta.plans import extraction, maintenance, processing
 from veleta.plans.polling import Poll
-from veleta.schemas import LOCATIONS, MEASURES
+from veleta.quality import audits
+from veleta.schemas import FORECAST_ANSWERS, LOCATIONS, MEASURES
 from veleta.session import local_session
 from veleta.sources.inputs import read_input
 from veleta.sources.lake import BY_DATE, BY_DATE_AND_HOUR, Lake
 from veleta.sources.services import DEFAULT_LOCATIONS, Services
 from veleta.sources.table import FORMATS
 from veleta.sources.transport import HttpTransport
+from veleta.streaming import monitors, tables
+from veleta.streaming.runner import watch
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -34,6 +37,15 @@ _QUERY_PACKAGES = (
     "models",
 )
 
+# Streaming jobs that read forecast answers, and those that read raw hours.
+_ANSWER_STREAMS = {"ingest": tables.start_ingest, "fetch-health": monitors.start_fetch_health}
+_HOUR_STREAMS = {
+    "hours": tables.start_hours,
+    "summary": tables.start_summary,
+    "wind-alerts": monitors.start_wind_alerts,
+    "feed-sessions": monitors.start_feed_sessions,
+}
+
 
 def ready_made_queries() -> dict[str, Query]:
     """The public functions of every `queries` module, by name."""
@@ -82,6 +94,23 @@ def _report(options: argparse.Namespace) -> None:
     _deliver(daily_report(_lake(options).daily_summary.read()), options)
 
 
+def _audit(options: argparse.Namespace) -> None:
+    """Count the cells that stage two fills and the rows that each of its steps leaves."""
+    lake = _lake(options)
+    raw = lake.raw_hours.read()
+    audits.missing_cells(raw).show(len(raw.columns) + 1, truncate=False)
+    audits.processing_counts(raw, lake.raw_metadata.read_or_empty()).show(truncate=False)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    lake = _lake(options)
+    reads_answers = options.job in _ANSWER_STREAMS
+    schema = FORECAST_ANSWERS if reads_answers else lake.raw_hours.schema
+    start = (_ANSWER_STREAMS | _HOUR_STREAMS)[options.job]
+    start(lake, watch(lake.spark, options.inbox, schema), every=options.every).awaitTermination()
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Drop superseded versions from the raw hours, for good."""
     maintenance.compact(_lake(options), options.dates)
@@ -126,10 +155,10 @@ def _locations(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _loaded(lake: Lake, forecasts: DataFrame, geocodes: DataFrame) -> int:
-    tables = extraction.extract(lake, forecasts, geocodes).collect()
-    for table in tables:
-        print(", ".join(f"{name}={value}" for name, value in table.asDict().items()))
-    return int(any(table.runs_refused for table in tables))
+    reports = extraction.extract(lake, forecasts, geocodes).collect()
+    for report in reports:
+        print(", ".join(f"{name}={value}" for name, value in report.asDict().items()))
+    return int(any(report.runs_refused for report in reports))
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -152,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--processed-by-date", action="store_true", help="for cheap upserts")
 
     data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder of input tables")
+    data.add_argument("--data", required=True, help="folder of input tables, or a lake's root")
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder to which all rows are written as Parquet")
@@ -179,6 +208,11 @@ def _parser() -> argparse.ArgumentParser:
     process = add("process", _process, lake)
     process.add_argument("--resume", action="store_true", help="only finish a stopped rebuild")
     add("report", _report, lake, output)
+    add("audit", _audit, lake)
+    stream = add("stream", _stream, lake)
+    stream.add_argument("job", choices=_ANSWER_STREAMS | _HOUR_STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder of forecast answers or raw hours")
+    stream.add_argument("--every", help='such as "5 minutes"; without it, stop when caught up')
     compact = add("compact", _compact, lake)
     compact.add_argument("--dates", nargs="+", type=_iso_date, help="by default all")
     query = add("query", _query, data, output)

@@ -8,13 +8,13 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.functions.clock import HOURS_PER_DAY, two_digits
 from veleta.functions.numeric import round_half_even
 from veleta.functions.weather import plausible
-from veleta.operators.series import complete_curves
+from veleta.operators.series import complete_curves, whole_group
 from veleta.operators.versions import latest_readings, top_rows
 from veleta.reports.days import MIN_HOURS_PER_DAY
 from veleta.schemas import (
@@ -124,7 +124,7 @@ def unusual_days(
         .where(F.col("n_hours") >= MIN_HOURS_PER_DAY)
     )
 
-    city = Window.partitionBy("ciudad")
+    city = whole_group(["ciudad"], "fecha")
 
     def z_score(name: str) -> Column:
         z = F.try_divide(F.col(name) - F.avg(name).over(city), F.stddev_pop(name).over(city))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from veleta.functions.clock import HOURS_PER_DAY, day_number, day_of, hour_of_day, hour_text
 from veleta.functions.numeric import truncated
 from veleta.functions.weather import ALERT_ABOVE_KMH, PHYSICAL_LIMITS, is_wind_alert, plausible
-from veleta.operators.series import value_at, with_context
+from veleta.operators.series import value_at, whole_group, with_context
 from veleta.operators.versions import latest_readings, measured
 from veleta.schemas import (
     CONTINUOUS_MEASURES,
@@ -184,7 +184,7 @@ def _temperature_cases(raw: DataFrame) -> DataFrame:
     """Readings with their features and the `actual` temperature 24 hours later."""
     celsius, slot, departure = F.col(TEMPERATURE), F.col("slot"), F.col("departure")
     same_hour = Window.partitionBy("ciudad", slot).orderBy("day")
-    same_day = Window.partitionBy("ciudad", "day")
+    same_day = whole_group(["ciudad", "day"], "slot")
 
     def mean_departure(from_hour: int) -> Column:
         return F.avg(F.when(slot >= from_hour, departure)).over(same_day)

@@ -43,6 +43,12 @@ def value_at(value: Column | str, offset: int, window: WindowSpec) -> Column:
     return F.max(value).over(window.rangeBetween(offset, offset))
 
 
+def whole_group(keys: Sequence[str], order: str) -> WindowSpec:
+    """A window over all rows of a group. The order fixes the last digits of its sums."""
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_next(series: DataFrame, value: str, block_hours: int = BLOCK_HOURS) -> DataFrame:
     """Add `next`: the `hour` and `value` of the city's following row, however far off it is."""
     row = F.struct("hour", value)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veleta.schemas import FORECAST_ANSWERS, GEOCODE_ANSWERS
-from veleta.sources.lake import Lake
+from veleta import schemas
+from veleta.sources.lake import FORECAST_ANSWERS, GEOCODE_ANSWERS, Lake
 from veleta.sources.services import Services
 from veleta.sources.transport import Transport
 
@@ -33,18 +33,18 @@ class Poll:
     def forecasts(self, locations: DataFrame, transport: Transport) -> DataFrame:
         """One stored forecast answer per location that has coordinates."""
         requests = self.services.forecast_requests(locations, self.run_date, self.lake.variables)
-        return self._answers("forecast_responses", FORECAST_ANSWERS, requests, transport)
+        return self._answers(FORECAST_ANSWERS, schemas.FORECAST_ANSWERS, requests, transport)
 
     def geocodes(self, locations: DataFrame, transport: Transport) -> DataFrame:
         """One stored geocoder answer per location that has a name."""
         requests = self.services.geocode_requests(locations)
         dated = requests.withColumn("run_date", F.lit(self.run_date))
-        return self._answers("geocode_responses", GEOCODE_ANSWERS, dated, transport)
+        return self._answers(GEOCODE_ANSWERS, schemas.GEOCODE_ANSWERS, dated, transport)
 
     def _answers(
-        self, name: str, schema: T.StructType, requests: DataFrame, transport: Transport
+        self, folder: str, schema: T.StructType, requests: DataFrame, transport: Transport
     ) -> DataFrame:
-        table = self.lake.table(f"landing/{name}/{self.run_id}", schema)
+        table = self.lake.table(f"{folder}/{self.run_id}", schema)
         if not table.is_committed():
             run_id = F.lit(self.run_id).cast("long")
             response_id = F.xxhash64(run_id, F.monotonically_increasing_id())

@@ -67,6 +67,11 @@ def stuck_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.stuck_runs(read_hours(spark, data_dir))
 
 
+def code_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose weather code does not fit their other measures."""
+    return values.contradictions(read_hours(spark, data_dir))
+
+
 def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly temperature series with short gaps bridged."""
     return values.interpolated(read_hours(spark, data_dir))
@@ -92,6 +97,17 @@ def revision_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.errors_by_lead(read_hours(spark, data_dir))
 
 
+def wind_alert_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of forecast wind alerts, by hours of lead."""
+    return revisions.alert_skill(read_hours(spark, data_dir))
+
+
+def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next batch would add, revise, repeat or contradict."""
+    batch = read_input(spark, data_dir, "clima_lote")
+    return revisions.batch_outcomes(read_hours(spark, data_dir), batch)
+
+
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variables and units that the forecast service sent each day."""
     return drift.variables_received(read_input(spark, data_dir, "forecast_responses"))

@@ -1,6 +1,13 @@
 """The data-quality reports restated in DuckDB SQL, as an independent check."""
 
-from veleta.operators.sql import ANSWERS, MEASURE_LIST, NEWEST_FIRST, READINGS, STAGE_TWO
+from veleta.operators.sql import (
+    ANSWERS,
+    MEASURE_LIST,
+    NEWEST_FIRST,
+    READINGS,
+    STAGE_TWO,
+    without_nans,
+)
 from veleta.schemas import CONTINUOUS_MEASURES, MEASURES, RAW_HOURS
 from veleta.sources.sql import forecast_url
 from veleta.spatial.sql import PLACES
@@ -121,6 +128,18 @@ FROM (SELECT *, moment - to_hours(row_number() OVER (
       FROM readings WHERE temperature_2m IS NOT NULL)
 GROUP BY ciudad, temperature_2m, run HAVING n_hours >= 6"""
 
+CODE_CONTRADICTIONS = f"""
+WITH {READINGS}
+SELECT ciudad, time, weather_code, temperature_2m, relative_humidity_2m, precipitation,
+       concat_ws(',',
+           CASE WHEN weather_code < 50 AND precipitation > 0 THEN 'rain_with_dry_code' END,
+           CASE WHEN weather_code >= 50 AND precipitation <= 0 THEN 'wet_code_without_rain' END,
+           CASE WHEN weather_code IN (71, 73, 75, 77, 85, 86) AND temperature_2m > 5
+                THEN 'snow_in_warm_air' END,
+           CASE WHEN weather_code IN (45, 48) AND relative_humidity_2m < 80
+                THEN 'fog_in_dry_air' END) AS broken
+FROM readings WHERE weather_code IN (FROM range(100)) AND broken <> ''"""
+
 INTERPOLATED_TEMPERATURES = f"""
 WITH {READINGS},
 measured AS (SELECT ciudad, moment, temperature_2m AS t FROM readings WHERE t IS NOT NULL),
@@ -184,6 +203,36 @@ SELECT variable, lead_hours, count(*) AS n, avg(miss) AS bias, avg(abs(miss)) AS
 FROM errors UNPIVOT (miss FOR variable IN ({", ".join(CONTINUOUS_MEASURES)}))
 GROUP BY variable, lead_hours"""
 
+ALERT_SKILL = f"""
+WITH {_VERSIONS},
+verified AS (
+    SELECT date_sub('hour', f.fecha_extraccion::TIMESTAMP, f.moment) AS lead_hours,
+           f.wind_speed_10m > 50 AS forecast, o.wind_speed_10m > 50 AS came
+    FROM versions f JOIN readings o USING (ciudad, time)
+    WHERE f.fecha_extraccion::TIMESTAMP < f.moment AND o.fecha_extraccion::TIMESTAMP >= o.moment)
+SELECT lead_hours, count(*) AS n, count(*) FILTER (forecast AND came) AS hits,
+       count(*) FILTER (came AND NOT forecast) AS misses,
+       count(*) FILTER (forecast AND NOT came) AS false_alarms,
+       avg(forecast::INT) FILTER (came) AS detection_rate,
+       avg((NOT came)::INT) FILTER (forecast) AS false_alarm_ratio
+FROM verified WHERE forecast IS NOT NULL AND came IS NOT NULL GROUP BY lead_hours"""
+
+_SAME_MEASURES = " AND ".join(f"n.{name} IS NOT DISTINCT FROM o.{name}" for name in MEASURES)
+
+BATCH_OUTCOMES = f"""
+WITH {READINGS},
+arriving AS (
+    SELECT * FROM (SELECT {without_nans(*MEASURES)} FROM clima_lote) WHERE ciudad IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ciudad, time ORDER BY {NEWEST_FIRST}) = 1)
+SELECT time[1:10] AS fecha,
+       CASE WHEN o.fecha_extraccion IS NULL THEN 'new'
+            WHEN n.fecha_extraccion < o.fecha_extraccion THEN 'outdated'
+            WHEN n.fecha_extraccion > o.fecha_extraccion
+                THEN if({_SAME_MEASURES}, 'confirmed', 'revised')
+            ELSE if({_SAME_MEASURES}, 'repeated', 'conflicting') END AS outcome,
+       count(*) AS n_hours, count(DISTINCT ciudad) AS n_cities
+FROM arriving n LEFT JOIN readings o USING (ciudad, time) GROUP BY 1, 2"""
+
 VARIABLES_RECEIVED = f"""
 WITH {ANSWERS},
 variables AS (

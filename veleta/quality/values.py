@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from veleta.functions.clock import hour_text
 from veleta.functions.numeric import without_noise
+from veleta.functions.weather import plausible
 from veleta.operators.series import each_hour, find_runs, value_at, with_context, with_next
 from veleta.operators.versions import latest_readings, measured, named_versions
-from veleta.schemas import EXTRACTED, MEASURES, TEMPERATURE
+from veleta.schemas import EXTRACTED, HUMIDITY, MEASURES, PRECIPITATION, TEMPERATURE, WEATHER_CODE
+
+# WMO weather codes: those for fog, those for snow, and the lowest that means precipitation.
+FOG_CODES = (45, 48)
+SNOW_CODES = (71, 73, 75, 77, 85, 86)
+FIRST_WET_CODE = 50
 
 
 def spikes(raw: DataFrame, jump_c: float = 8.0) -> DataFrame:
@@ -42,6 +48,29 @@ def stuck_runs(raw: DataFrame, min_hours: int = 6) -> DataFrame:
     )
 
 
+def contradictions(
+    raw: DataFrame, snow_up_to_c: float = 5.0, fog_from_humidity: float = 80.0
+) -> DataFrame:
+    """Readings whose weather code does not fit their other measures, with the rules they break.
+
+    Every value here may be possible on its own, so limits alone would not catch these.
+    """
+    code, rain = plausible(WEATHER_CODE), F.col(PRECIPITATION)
+    rules = {
+        "rain_with_dry_code": (code < FIRST_WET_CODE) & (rain > 0),
+        "wet_code_without_rain": (code >= FIRST_WET_CODE) & (rain <= 0),
+        "snow_in_warm_air": code.isin(*SNOW_CODES) & (F.col(TEMPERATURE) > snow_up_to_c),
+        "fog_in_dry_air": code.isin(*FOG_CODES) & (F.col(HUMIDITY) < fog_from_humidity),
+    }
+    broken = F.concat_ws(",", *[F.when(rule, name) for name, rule in rules.items()])
+    shown = (WEATHER_CODE, TEMPERATURE, HUMIDITY, PRECIPITATION)
+    return (
+        latest_readings(raw, *shown)
+        .where(broken != "")
+        .select("ciudad", hour_text(F.col("hour")).alias("time"), *shown, broken.alias("broken"))
+    )
+
+
 def interpolated(raw: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """A temperature row for every hour between a city's first and last measured one.
 

@@ -1,8 +1,9 @@
-"""The folder of Parquet exports that the ready-made queries read."""
+"""The folder that the ready-made queries read: Parquet exports, or the root of a Parquet lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from veleta import schemas
+from veleta.sources import files, lake
 
 INPUT_SCHEMAS = {
     "ciudades": schemas.LOCATIONS,
@@ -15,10 +16,20 @@ INPUT_SCHEMAS = {
     "ciudades_metadata": schemas.RAW_METADATA,
 }
 
+# Where a lake keeps the inputs that it has.
+_LAKE_PATHS = {
+    "forecast_responses": f"{lake.FORECAST_ANSWERS}/*",
+    "geocode_responses": f"{lake.GEOCODE_ANSWERS}/*",
+    "clima_horario": lake.RAW_HOURS,
+    "ciudades_metadata": lake.RAW_METADATA,
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
+    """Read `<data_dir>/<name>.parquet`, or else the lake's table, with its declared schema."""
     path = f"{data_dir}/{name}.parquet"
+    if name in _LAKE_PATHS and not files.exists(spark, path):
+        path = f"{data_dir}/{_LAKE_PATHS[name]}"
     schema = INPUT_SCHEMAS[name]
     if schema is None:
         return spark.read.parquet(path)

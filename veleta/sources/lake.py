@@ -18,6 +18,10 @@ RAW_METADATA = "raw/ciudades_metadata"
 PROCESSED_HOURS = "processed/clima_horario"
 DAILY_SUMMARY = "processed/resumen_diario"
 
+# Folders that hold one table of answers per poll.
+FORECAST_ANSWERS = "landing/forecast_responses"
+GEOCODE_ANSWERS = "landing/geocode_responses"
+
 BY_DATE = ("fecha",)
 BY_DATE_AND_HOUR = ("fecha", "hora")
 

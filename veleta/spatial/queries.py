@@ -37,6 +37,12 @@ def neighbor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.agreement(read_hours(spark, data_dir), read_locations(spark, data_dir))
 
 
+def stand_in_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing temperatures, estimated from the nearest city that has them."""
+    locations = read_locations(spark, data_dir)
+    return weather.borrowed_temperatures(read_hours(spark, data_dir), locations)
+
+
 def grid_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean temperatures on a half-degree grid."""
     return weather.temperature_grid(read_hours(spark, data_dir), read_locations(spark, data_dir))

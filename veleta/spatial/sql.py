@@ -86,6 +86,18 @@ FROM distances JOIN temperatures x ON x.ciudad = a
                JOIN temperatures y ON y.ciudad = b AND y.time = x.time
 WHERE a < b AND km <= 50 GROUP BY a, b, km HAVING n_hours >= 48"""
 
+BORROWED_TEMPERATURES = f"""
+WITH {_TEMPERATURES},
+offers AS (
+    SELECT n.*, y.time, x.t AS own, y.t + avg(x.t - y.t) OVER shared AS temperature_2m,
+           count(x.t) OVER shared AS shared_hours
+    FROM ({NEAREST_PLACES}) n JOIN temperatures y ON y.ciudad = neighbor
+    LEFT JOIN temperatures x ON x.ciudad = nombre AND x.time = y.time
+    WINDOW shared AS (PARTITION BY nombre, neighbor, y.time[1:10]))
+SELECT nombre AS ciudad, time, temperature_2m, neighbor, distance_km, shared_hours
+FROM offers WHERE own IS NULL AND shared_hours >= 6
+QUALIFY row_number() OVER (PARTITION BY nombre, time ORDER BY neighbor_rank) = 1"""
+
 TEMPERATURE_GRID = f"""
 WITH {PLACES}, {_TEMPERATURES},
 nodes AS (
