@@ -63,9 +63,9 @@ EDGE_VALUES = (
 )
 
 
-def build(folder: Path) -> str:
+def build(folder: Path, seed: int = 7) -> str:
     """Write all seven tables to the folder."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     history = []
     for place in VALLEY + DATELINE + POLAR[:2] + SPELLINGS[:2] + SPELLINGS[4:] + UNUSABLE[:3]:
         history += _polls(rng, place, range(rng.choice([0, 0, 3]), DAYS - rng.choice([0, 0, 2])))

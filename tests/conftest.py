@@ -18,6 +18,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The inputs are tiny, so most of the time goes into files and generated code.
+            "spark.default.parallelism": "3",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             # This zone skips 2024-03-10 02:00, an hour that the data contains.
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -1,5 +1,8 @@
 """Values that are suspect or missing, and what filling them with zero costs."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from veleta.functions.clock import hour_text
 from veleta.functions.numeric import without_noise
 from veleta.functions.weather import plausible
 from veleta.operators.series import each_hour, find_runs, value_at, with_context, with_next
+from veleta.operators.slicing import for_skewed_join
 from veleta.operators.versions import latest_readings, measured, named_versions
 from veleta.schemas import EXTRACTED, HUMIDITY, MEASURES, PRECIPITATION, TEMPERATURE, WEATHER_CODE
 
@@ -116,13 +120,19 @@ def fill_bias(raw: DataFrame) -> DataFrame:
 def displaced(raw: DataFrame) -> DataFrame:
     """Measures that an hour's latest version lacks, with their value in the last one to have them.
 
-    Structs compare field by field, so the greatest of these structs is the latest version.
+    Only the few hours in which some version lacks a measure are looked at closely.
     """
+    versions = named_versions(raw, *MEASURES)
+    lacks_any = reduce(or_, [F.col(name).isNull() for name in MEASURES])
+    incomplete = for_skewed_join(versions.where(lacks_any).select("ciudad", "hour").distinct())
+
+    # Structs compare field by field, so the greatest of these is the latest version.
     version = F.struct(EXTRACTED, *MEASURES)
     last_with = [F.max(F.when(F.col(name).isNotNull(), version)).alias(name) for name in MEASURES]
     hours = (
-        named_versions(raw, *MEASURES)
-        .groupBy("ciudad", "hour")
+        versions.join(incomplete, ["ciudad", "hour"], "left_semi")
+        .withColumn("time", hour_text(F.col("hour")))
+        .groupBy("ciudad", "time")
         .agg(F.max(version).alias("latest"), *last_with)
     )
 
@@ -136,9 +146,5 @@ def displaced(raw: DataFrame) -> DataFrame:
         )
         return F.when(F.col("latest")[name].isNull(), found)
 
-    return (
-        hours.select("ciudad", "hour", F.inline(F.array(*map(recovery, MEASURES))))
-        .where(F.col("recovered").isNotNull())
-        .withColumn("hour", hour_text(F.col("hour")))
-        .withColumnRenamed("hour", "time")
-    )
+    recoveries = hours.select("ciudad", "time", F.inline(F.array(*map(recovery, MEASURES))))
+    return recoveries.where(F.col("recovered").isNotNull())
