@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.stage.maxConsecutiveAttempts": "20",
             # The inputs are tiny, so most of the time goes into files and generated code.
             "spark.default.parallelism": "3",
             "spark.sql.codegen.cache.maxEntries": "3000",
