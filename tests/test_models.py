@@ -45,8 +45,7 @@ def possible(readings):
 
 
 def curves_of(readings):
-    by_time = readings.assign(fecha=readings.time.str[:10], hora=readings.time.str[11:13])
-    return by_time.pivot(index=["ciudad", "fecha"], columns="hora", values=TEMPERATURE).dropna()
+    return readings.pivot_table(TEMPERATURE, ["ciudad", "fecha"], "hora", "max").dropna()
 
 
 def paired(readings, measure, hours):
@@ -178,7 +177,7 @@ def test_identical_curves_have_no_components(spark):
 def test_analogs_are_earlier_days_and_nearly_all_among_the_closest(
     spark, data_dir, readings, block_rows
 ):
-    curves = curves_of(readings)
+    curves = curves_of(readings.assign(fecha=readings.time.str[:10], hora=readings.time.str[11:13]))
     dates = curves.index.get_level_values("fecha")
     found = in_order(analogs.analog_days(read_hours(spark, data_dir), block_rows=block_rows))
     hits = []

@@ -155,10 +155,9 @@ def _locations(spark: SparkSession, path: str | None) -> DataFrame:
 
 
 def _loaded(lake: Lake, forecasts: DataFrame, geocodes: DataFrame) -> int:
-    reports = extraction.extract(lake, forecasts, geocodes).collect()
-    for report in reports:
-        print(", ".join(f"{name}={value}" for name, value in report.asDict().items()))
-    return int(any(report.runs_refused for report in reports))
+    # `extraction.extract` would also take stock of both tables, which reads all history.
+    results = [extraction.load_hours(lake, forecasts), extraction.load_metadata(lake, geocodes)]
+    return int(any(result.runs_refused for result in results))
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -190,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="veleta", description="An hourly weather lake on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Callable, *parents: argparse.ArgumentParser):
+    def add(
+        name: str, command: Callable, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         purpose = command.__doc__
         subparser = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         subparser.set_defaults(command=command)

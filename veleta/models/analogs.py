@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from veleta.functions.clock import day_text
@@ -159,7 +159,7 @@ def _search(
 
     sizes = materialize(blocks(visits, "across").join(blocks(index.candidates, "down"), "cell"))
 
-    def in_blocks(rows: DataFrame, own: str, other: str):
+    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.join(sizes, "cell")
             .withColumn(own, F.pmod(F.xxhash64("ciudad", "day"), F.col(own)))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import HOURS_PER_DAY, two_digits
+from veleta.functions.clock import HOURS_PER_DAY, hour_from_parts, two_digits
 from veleta.functions.numeric import round_half_even
 from veleta.functions.weather import plausible
 from veleta.operators.series import complete_curves, whole_group
@@ -86,8 +86,10 @@ def curve_components(raw: DataFrame, count: int = 3) -> DataFrame:
 
     Each is signed so that its largest entry is positive. There are none unless curves differ.
     """
-    readings = latest_readings(raw, TEMPERATURE).withColumn(TEMPERATURE, plausible(TEMPERATURE))
-    curves = materialize(complete_curves(readings, TEMPERATURE).select("curve"))
+    readings = latest_readings(raw, TEMPERATURE, "fecha", "hora").withColumns(
+        {"hour": hour_from_parts(F.col("fecha"), F.col("hora")), "celsius": plausible(TEMPERATURE)}
+    )
+    curves = materialize(complete_curves(readings, "celsius").select("curve"))
     days, curves_differ = curves.agg(F.count("*"), F.min("curve") < F.max("curve")).first()
 
     rows = []
