@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import day_number, day_text
 from veleta.operators import payloads
 from veleta.operators.cleaning import clean
 from veleta.operators.enrichment import processed_hours
 from veleta.operators.summary import summarize_days
 from veleta.operators.versions import first_row, latest_metadata
+from veleta.plans.footprint import footprint
 from veleta.schemas import DAY_KEY, EXTRACTED, HOUR_KEY
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import cached, materialize
-from veleta.sources.table import dates_around, dates_in
 
 
 def merge_hours(lake: Lake, batch: DataFrame, metadata: DataFrame) -> None:
@@ -30,7 +29,8 @@ def merge_hours(lake: Lake, batch: DataFrame, metadata: DataFrame) -> None:
         both = stored.withColumn("_is_new", F.lit(False)).unionByName(new)
         return both.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", "_is_new")
 
-    lake.processed_hours.update(dates_affected(lake, batch), merged)
+    with footprint(lake, batch) as affected:
+        affected.update(lake.processed_hours, merged)
 
 
 def refresh_days(lake: Lake, batch: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -39,38 +39,22 @@ def refresh_days(lake: Lake, batch: DataFrame, metadata: DataFrame) -> DataFrame
     Returns those city-days with their `change`: "inserted" or "recomputed".
     """
     lake.raw_hours.append(batch)
-    dates, keys = dates_affected(lake, batch), list(DAY_KEY)
-
-    lake.daily_summary.recover()
-    known = lake.daily_summary.read_dates(dates).select(*keys, F.lit("recomputed").alias("change"))
-    touched = clean(batch).select(*keys).distinct()
-    changes = materialize(touched.join(known, keys, "left").fillna({"change": "inserted"}))
-
-    # A day's hours are settled by all their versions, which may be filed one spread further off.
-    spread = lake.version_spread_days
-    stored = clean(lake.raw_hours.read_dates(dates_around(dates, spread)))
-    versions = stored.join(_city_days_around(changes, 2 * spread), keys, "left_semi")
-    resummarize(lake, changes, dates, processed_hours(versions.select(*stored.columns), metadata))
+    summary, keys = lake.daily_summary, list(DAY_KEY)
+    summary.recover()
+    with footprint(lake, batch) as affected:
+        stored = summary.read_dates(affected.dates)
+        known = stored.select(*keys, F.lit("recomputed").alias("change"))
+        touched = clean(batch).select(*keys).distinct()
+        changes = materialize(touched.join(known, keys, "left").fillna({"change": "inserted"}))
+
+        # An hour is settled by all its versions, wherever they are filed.
+        filed = affected.widened(lake.version_spread_days)
+        versions = filed.within(clean(lake.raw_hours.read_dates(filed.dates)))
+        fresh = summarize_days(affected.within(processed_hours(versions, metadata)))
+        affected.update(summary, lambda _stale: fresh)
     return changes
 
 
-def dates_affected(lake: Lake, batch: DataFrame) -> list[str]:
-    """The dates under which the batch's rows, or other versions of their hours, are filed."""
-    return dates_around(dates_in(batch), lake.version_spread_days)
-
-
-def resummarize(lake: Lake, touched: DataFrame, dates: Sequence[str], hours: DataFrame) -> None:
-    """Replace the summary rows that a batch affects by those of the current processed `hours`.
-
-    `touched` holds the batch's `city` and `fecha` pairs, and `dates` are its `dates_affected`.
-    """
-    affected, keys = _city_days_around(touched, lake.version_spread_days), list(DAY_KEY)
-    fresh = summarize_days(hours.join(affected, keys, "left_semi"))
-    lake.daily_summary.update(
-        dates, lambda stored: stored.join(affected, keys, "left_anti").unionByName(fresh)
-    )
-
-
 def merge_metadata(lake: Lake, answers: DataFrame) -> DataFrame:
     """Merge each name's newest usable geocoder answer into the metadata, one row per name.
 
@@ -100,13 +84,3 @@ def merge_metadata(lake: Lake, answers: DataFrame) -> DataFrame:
 def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A whole table with the `change` that an update reported for each row, or "kept"."""
     return rows.join(changes, list(keys), "left").fillna({"change": "kept"})
-
-
-def _city_days_around(touched: DataFrame, days: int) -> DataFrame:
-    day = day_number(F.col("fecha"))
-    around = (
-        touched.select(*DAY_KEY)
-        .distinct()
-        .select("city", F.explode(F.sequence(day - days, day + days)).alias("day"))
-    )
-    return around.select("city", day_text(F.col("day")).alias("fecha"))

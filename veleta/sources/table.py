@@ -10,7 +10,6 @@ import logging
 import posixpath
 import secrets
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -253,9 +252,3 @@ class Table:
 def dates_in(rows: DataFrame) -> list[str]:
     """The dates that occur in the rows: one value per calendar day, however many rows there are."""
     return [row[DATE] for row in rows.select(DATE).distinct().collect()]
-
-
-def dates_around(dates: Iterable[str], days: int) -> list[str]:
-    """The dates, and all that are at most `days` before or after one of them."""
-    offsets = [timedelta(offset) for offset in range(-days, days + 1)]
-    return sorted({str(date.fromisoformat(day) + offset) for day in dates for offset in offsets})

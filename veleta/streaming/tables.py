@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from veleta.operators import payloads
 from veleta.operators.cleaning import clean, format_time, parse_time
 from veleta.operators.enrichment import finish_hours
+from veleta.operators.summary import summarize_days
 from veleta.operators.versions import keep_latest
-from veleta.plans.incremental import dates_affected, resummarize
+from veleta.plans.footprint import Footprint, footprint
 from veleta.plans.resumable import store_answers
 from veleta.schemas import DOUBLE, HOUR_KEY, WHOLE_NUMBER_COLUMNS
 from veleta.sources.lake import Lake
@@ -43,7 +44,12 @@ def start_hours(
     lake: Lake, raw: DataFrame, metadata: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the processed hourly table equal to a rebuild from all raw rows seen so far."""
-    return start(raw, lake, "hours", lambda batch: merge_versions(lake, batch, metadata), every)
+
+    def store(batch: DataFrame) -> None:
+        with footprint(lake, batch) as affected:
+            _merge_versions(lake, batch, affected, metadata)
+
+    return start(raw, lake, "hours", store, every)
 
 
 def start_summary(
@@ -55,14 +61,18 @@ def start_summary(
     """
 
     def store(batch: DataFrame) -> None:
-        dates = merge_versions(lake, batch, metadata)
-        resummarize(lake, clean(batch), dates, lake.processed_hours.read_dates(dates))
+        with footprint(lake, batch) as affected:
+            _merge_versions(lake, batch, affected, metadata)
+            hours = affected.within(lake.processed_hours.read_dates(affected.dates))
+            affected.update(lake.daily_summary, lambda _stale: summarize_days(hours))
 
     return start(raw, lake, "summary", store, every)
 
 
-def merge_versions(lake: Lake, raw: DataFrame, metadata: DataFrame | None = None) -> list[str]:
-    """Let raw rows compete with the stored hours as in a rebuild, and return the dates touched.
+def _merge_versions(
+    lake: Lake, raw: DataFrame, affected: Footprint, metadata: DataFrame | None
+) -> None:
+    """Let raw rows compete with the stored hours as they would in a rebuild.
 
     A rebuild compares humidity and weather code before it truncates them, so their exact values are
     kept beside each stored hour as bookkeeping. Neither arrival order nor repeats can then matter.
@@ -79,6 +89,4 @@ def merge_versions(lake: Lake, raw: DataFrame, metadata: DataFrame | None = None
         return finish_hours(remembered, metadata)
 
     table = lake.processed_hours.with_columns(**dict.fromkeys(exact.values(), DOUBLE))
-    dates = dates_affected(lake, raw)
-    table.update(dates, merged)
-    return dates
+    affected.update(table, merged)
