@@ -147,7 +147,8 @@ def day_curves(readings: DataFrame, measure: str) -> DataFrame:
 
 def complete_curves(readings: DataFrame, measure: str) -> DataFrame:
     """The day curves that have a value for every hour."""
-    return day_curves(readings, measure).where(F.col("n_hours") == HOURS_PER_DAY).drop("n_hours")
+    is_complete = F.forall("curve", lambda value: value.isNotNull())
+    return day_curves(readings, measure).where(is_complete).drop("n_hours")
 
 
 def hours_present(raw: DataFrame, *keys: str) -> DataFrame:
