@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import math
 from functools import partial
 
 from pyspark import cloudpickle
@@ -32,7 +33,9 @@ def with_component(
     merges = []
     remaining, count = materialize_counted(_without_loops(links.toDF("a", "b")))
     while count:
-        merge = materialize(_merge_targets(remaining, len(merges), chunk_links))
+        # Full chunks connect the most, and links that fit into one are settled in a single step.
+        chunked = remaining.coalesce(math.ceil(count / chunk_links))
+        merge = materialize(_merge_targets(chunked, len(merges), chunk_links))
         merges.append(merge)
         contracted = _relabel(_relabel(remaining, "a", merge), "b", merge)
         remaining, count = materialize_counted(_without_loops(contracted).distinct())

@@ -69,6 +69,13 @@ def write_note(spark: SparkSession, path: str, line: str) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its path in full, with the file system's scheme."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under `parent` that lasts until this application ends."""
     path = f"{parent}/veleta-{uuid.uuid4().hex}"
