@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.stage.maxConsecutiveAttempts": "20",
             # The inputs are tiny, so most of the time goes into files and generated code.
             "spark.default.parallelism": "3",
@@ -38,6 +39,8 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

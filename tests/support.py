@@ -67,14 +67,24 @@ def raw_row(
     return (time, *measures, city, latitude, -63.0, fetched, time[:10], time[11:13])
 
 
+def series(city: str, first_hour: int = 0, step: int = 1, **values: Sequence) -> list[tuple]:
+    """Raw rows of one city, `step` hours apart, with a list of values per measure given."""
+    return [
+        raw_row(city, hour_at(first_hour + step * place), **dict(zip(values, measures)))
+        for place, measures in enumerate(zip(*values.values(), strict=True))
+    ]
+
+
 def metadata_row(
     name: str | None,
     province: str | None = "Llanura",
     elevation: float | None = 12.0,
     fetched: str = "2024-06-01T06:00:00",
+    zone: str = "UTC",
+    people: int = 500,
 ) -> tuple:
     """A row of the raw metadata, unremarkable except for what is given."""
-    return (name, 1, name, -40.0, -63.0, elevation, "Sur", "XX", province, "UTC", 500, fetched)
+    return (name, 1, name, -40.0, -63.0, elevation, "Sur", "XX", province, zone, people, fetched)
 
 
 def forecast_answer(

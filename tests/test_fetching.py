@@ -1,22 +1,34 @@
-"""Requests and transports. No test opens a connection: every answer is made up in the test."""
+"""Requests and transports. No test uses the network: every answer is made up in the test."""
 
-import io
+import socket
 import threading
 import time
 import uuid
 from datetime import datetime
+from http.client import HTTPException, HTTPResponse
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
 import pytest
 
-from tests.support import NAN, frame, rows_of, write_inputs
+from tests.support import (
+    NAN,
+    forecast_answer,
+    frame,
+    raw_frame,
+    rows_of,
+    series,
+    session_with,
+    write_inputs,
+)
+from veleta.plans.backfill import backfill
 from veleta.plans.polling import Poll
-from veleta.schemas import LOCATIONS
+from veleta.schemas import FORECAST_ANSWERS, LOCATIONS, TEMPERATURE
 from veleta.sources import http
 from veleta.sources.queries import fetch_live_responses
 from veleta.sources.services import Services
-from veleta.sources.transport import HttpTransport
+from veleta.sources.transport import TASKS_SETTING, HttpTransport, ReplayTransport
 
 PLACES = [("Año *", -0.00005, 10.0), ("Año *", -0.00005, 10.0), (None, 1.0, 2.0), ("B", NAN, 2.0)]
 
@@ -64,19 +76,90 @@ def test_a_live_poll_asks_once_per_location_and_keeps_failures(spark, tmp_path):
 
 def test_a_repeated_poll_returns_the_stored_answers(spark, lake, tmp_path):
     transport, places = recording_transport(tmp_path / "calls"), frame(spark, PLACES, LOCATIONS)
-    first = rows_of(Poll(lake, Services(), "2024-07-01", run_id=7).forecasts(places, transport))
-    again = rows_of(Poll(lake, Services(), "2024-07-01", run_id=7).forecasts(places, transport))
+    first = rows_of(Poll(lake, Services(), "2024-07-01", poll_id=7).forecasts(places, transport))
+    again = rows_of(Poll(lake, Services(), "2024-07-01", poll_id=7).forecasts(places, transport))
     assert first == again
     assert len({response_id for response_id, *_ in first}) == 3
     assert len(list((tmp_path / "calls").iterdir())) == 3
 
 
-def test_an_error_status_is_returned_with_its_body(monkeypatch):
+def test_one_failure_among_a_thousand_answers_refuses_only_its_own_run(spark, lake):
+    def get(url, _timeout):
+        return 500 if "longitude=0.007&" in url else 200, '{"hourly": {"time": ["2024-07-01T00:00"]}}'
+
+    listed = frame(spark, [(str(n), 0.0, n / 1000) for n in range(999, -1, -1)], LOCATIONS)
+    report = Poll(lake, Services(), "2024-07-01").load_forecasts(listed, HttpTransport(get=get))
+    lost = rows_of(report.where("outcome <> 'stored'"), "nombre", "run_no", "outcome", "n_rows")
+    assert lost == [(name, 2, "failed" if name == "7" else "refused", 0) for name in "56789"]
+    assert lake.raw_hours.read().count() == report.groupBy().sum("n_rows").first()[0] == 995
+    assert rows_of(lake.failed_answers.read(), "context", "status") == [("forecast/7", 500)]
+
+
+def test_requests_are_sent_from_as_many_tasks_as_the_cluster_or_the_setting_gives(spark):
+    def tasks(session):
+        requests = Services().geocode_requests(frame(session, PLACES, LOCATIONS))
+        return HttpTransport().send(requests, Services()).rdd.getNumPartitions()
+
+    assert tasks(spark) == spark.sparkContext.defaultParallelism
+    assert tasks(session_with(spark, {TASKS_SETTING: "11"})) == 11
+
+
+def test_a_backfill_adds_only_the_missing_hours_of_the_requested_date(spark, lake):
+    lake.raw_hours.append(raw_frame(spark, series("A", celsius=[1.0] * 20)))
+    recorded = frame(spark, [forecast_answer(1, celsius=[9.0] * 30)], FORECAST_ANSWERS)
+    listed = frame(spark, [("A", -40.0, -63.0), ("B", 1.0, 1.0), ("C", None, 1.0)], LOCATIONS)
+    unrepaired = [("B", "no_answer", 0, 0), ("C", "no_position", 0, 0)]
+    for expected in ([("A", "repaired", 20, 24), *unrepaired], unrepaired):
+        report = backfill(lake, listed, ReplayTransport.of_forecasts(recorded))
+        assert rows_of(report.drop("fecha")) == expected
+        assert rows_of(lake.raw_hours.read(), TEMPERATURE) == [(1.0,)] * 20 + [(9.0,)] * 4
+
+
+@pytest.fixture
+def respond():
+    """Make a response that reads the given bytes from one end of a private socket pair."""
+    ours, theirs = socket.socketpair()
+
+    def response(data: bytes) -> HTTPResponse:
+        theirs.sendall(data)
+        begun = HTTPResponse(ours)
+        begun.begin()
+        return begun
+
+    with ours, theirs:
+        yield response
+
+
+def test_an_error_status_is_returned_with_its_body(monkeypatch, respond):
     def refuse(url, timeout):
-        raise HTTPError(url, 503, "Unavailable", {}, io.BytesIO("más tarde".encode() + b"\xff"))
+        head = b"HTTP/1.1 503 Unavailable\r\nContent-Length: 11\r\n\r\n"
+        raise HTTPError(url, 503, "Unavailable", {}, respond(head + "más tarde".encode() + b"\xff"))
 
     monkeypatch.setattr(http.request, "urlopen", refuse)
-    assert http.http_get("https://weather.invalid", 1) == (503, "más tarde�")
+    assert http.http_get("https://weather.invalid", 5) == (503, "más tarde\ufffd")
+
+
+def test_a_response_that_never_ends_is_closed_at_the_deadline(monkeypatch, respond):
+    endless = respond(b"HTTP/1.1 200 OK\r\n\r\n{")
+    monkeypatch.setattr(http.request, "urlopen", lambda url, timeout: endless)
+    with pytest.raises((OSError, HTTPException)):
+        http.http_get("https://weather.invalid", 0.05)
+    assert endless.closed
+
+
+def test_requests_that_were_given_up_still_count_against_the_connection_limit():
+    under_way, most = [], []
+
+    def get(url, _timeout):
+        under_way.append(url)
+        most.append(len(under_way))
+        time.sleep(0.1)
+        under_way.remove(url)
+        return 200, ""
+
+    requests = pa.record_batch({"url": list("abcdef")})
+    list(http.answer_batches([requests], get, timeout=0.01, connections=2, timezone="UTC"))
+    assert len(most) == 6 and max(most) <= 2
 
 
 def test_an_answer_that_trickles_in_is_given_up_at_the_deadline():

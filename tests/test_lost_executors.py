@@ -5,8 +5,8 @@ import threading
 import pytest
 
 from tests.support import assert_same_table, run_sql
-from veleta.plans.queries import merge_hourly_batch
-from veleta.plans.sql import MERGED_HOURS
+from veleta.plans.queries import merge_hourly_batch, poll_to_lake, processing_run_log
+from veleta.plans.sql import MERGED_HOURS, POLL_OUTCOMES, PROCESSING_RUNS
 from veleta.quality.queries import metadata_history
 from veleta.quality.sql import GEOCODER_VERSIONS
 from veleta.spatial.queries import nearest_cities, wind_storm_systems
@@ -36,6 +36,8 @@ def shuffles_keep_getting_lost(spark):
     ("query", "statement"),
     [
         pytest.param(merge_hourly_batch, MERGED_HOURS, id="upsert"),
+        pytest.param(processing_run_log, PROCESSING_RUNS, id="tallies"),
+        pytest.param(poll_to_lake, POLL_OUTCOMES, id="runs"),
         pytest.param(metadata_history, GEOCODER_VERSIONS, id="ranges"),
         pytest.param(nearest_cities, NEAREST_PLACES, id="nearest"),
         pytest.param(wind_storm_systems, WIND_STORMS, id="components"),

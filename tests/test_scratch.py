@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 
 from veleta import Lake
 from veleta.sources import files
-from veleta.sources.scratch import cached, materialize_counted, shared_folder
+from veleta.sources.scratch import cached, materialize, materialize_counted, release, shared_folder
 
 
 def session_on(master, **settings):
@@ -24,6 +24,13 @@ def test_scratch_tables_and_lakes_lie_in_the_configured_folder(spark):
     assert Lake.scratch(spark).root != Lake.scratch(spark).root
 
 
+def test_a_released_table_frees_its_space(spark):
+    stored = materialize(spark.range(10))
+    paths = stored.inputFiles()
+    release(stored)
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
 def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
     assert shared_folder(session_on("yarn", **{"spark.checkpoint.dir": "hdfs:/x"})) == "hdfs:/x"
     assert shared_folder(session_on("local[2]")).startswith("file:")

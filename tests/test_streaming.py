@@ -1,6 +1,7 @@
 """Streams under late rows, repeated rows, restarts and batches that are offered twice."""
 
 import dataclasses
+import os
 import uuid
 from functools import partial
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 
 from tests.support import (
     arrow_table,
+    data_files,
     forecast_answer,
     frame,
     hour_at,
@@ -21,6 +23,8 @@ from tests.support import (
 from veleta import process
 from veleta.operators.enrichment import processed_hours
 from veleta.operators.summary import summarize_days
+from veleta.plans.maintenance import compact
+from veleta.plans.resumable import UnfinishedLoad
 from veleta.schemas import FORECAST_ANSWERS, RAW_HOURS, RAW_METADATA
 from veleta.sources.lake import BY_DATE
 from veleta.streaming import monitors, tables
@@ -63,9 +67,12 @@ def test_ingest_sets_bad_answers_aside_and_doubles_nothing(lake, deliver):
     job = partial(tables.start_ingest, lake)
     deliver(job, [forecast_answer(1), forecast_answer(2, status=429)], FORECAST_ANSWERS)
     lose_the_last_commit(lake)
+    with pytest.raises(UnfinishedLoad):
+        compact(lake)
     deliver(job, [forecast_answer(3)], FORECAST_ANSWERS)
     assert rows_of(lake.raw_hours.read(), "hora") == [("00",), ("00",), ("01",), ("01",)]
     assert rows_of(lake.failed_answers.read(), "context", "status") == [("forecast/A", 429)]
+    assert compact(lake) == 2
 
 
 def test_both_tables_equal_a_rebuild_after_every_batch(spark, lake, deliver):
@@ -103,6 +110,32 @@ def test_a_running_stream_takes_over_from_a_batch_rebuild(spark, lake, inbox):
     assert rows_of(hours, "temperatura_c", "provincia") == [(1.0, "Llanura"), (15.0, None)]
 
 
+def test_a_rebuilt_row_still_wins_by_the_decimals_that_it_dropped(spark, lake, deliver):
+    process(lake, raw_frame(spark, [raw_row("A", hour_at(0), humidity=65.9, wind=1.0)]))
+    deliver(partial(tables.start_hours, lake), [raw_row("A", hour_at(0), humidity=65.2, wind=70.0)])
+    assert rows_of(lake.processed_hours.read(), "viento_kmh", "alerta_viento") == [(1.0, False)]
+    assert lake.processed_hours.read_as_stored().columns.count("_exact_humidity_pct") == 0
+
+
+def test_a_backlog_is_taken_in_bounded_batches_however_old_its_files_are(spark, lake, inbox):
+    def catch_up():
+        stream = monitors.start_feed_sessions(lake, watch(spark, str(inbox), RAW_HOURS, batch_bytes=1))
+        stream.awaitTermination()
+        return len(stream.recentProgress)
+
+    for city in "AB":
+        pq.write_table(arrow_table([raw_row(city, hour_at(0))], RAW_HOURS), inbox / city)
+    assert catch_up() == 2
+    stored = data_files(monitors.feed_sessions_table(lake))
+
+    pq.write_table(arrow_table([raw_row("A", hour_at(0))], RAW_HOURS), inbox / "old")
+    os.utime(inbox / "old", (1e9, 1e9))
+    assert catch_up() == 1
+    sessions = monitors.feed_sessions_table(lake)
+    assert rows_of(sessions.read(), "ciudad", "n_rows") == [("A", 2), ("B", 1)]
+    assert len(stored & data_files(sessions)) == 1
+
+
 def test_a_withdrawal_may_arrive_before_its_alert(lake, deliver):
     job = partial(monitors.start_wind_alerts, lake)
     deliver(job, [raw_row("A", hour_at(0), wind=None, fetched=LATE)])

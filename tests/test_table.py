@@ -3,6 +3,7 @@
 import dataclasses
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import data_files, frame, hour_at, raw_frame, raw_row, rows_of
 from veleta import Lake
 from veleta.schemas import LONG, TEXT, struct
+from veleta.sources import files
 from veleta.sources.lake import BY_DATE
 from veleta.sources.table import LayoutMismatch, SchemaMismatch, Table
 
@@ -18,6 +20,10 @@ VALUES = struct(key=TEXT, fecha=TEXT, value=TEXT)
 MONDAY, TUESDAY = "2024-07-01", "2024-07-02"
 
 
+def update_monday(table, change):
+    table.upsert(frame(table.spark, [(MONDAY,)], "fecha string"), change, [MONDAY, "2024-07-03"])
+
+
 @pytest.mark.parametrize("format", ["parquet", "orc"])
 def test_appends_add_up_and_partition_keys_stay_text(spark, lake, format):
     table = dataclasses.replace(lake, format=format).raw_hours
@@ -88,7 +94,7 @@ def test_an_update_changes_only_its_dates(spark, lake, layout):
     table.append(frame(spark, [("a", MONDAY, "old"), ("a", TUESDAY, "old")], VALUES))
     tuesday = {path for path in data_files(table) if TUESDAY in str(path)}
 
-    table.update([MONDAY], lambda stored: stored.withColumn("value", F.lit("new")))
+    update_monday(table, lambda stored: stored.withColumn("value", F.lit("new")))
 
     assert rows_of(table.read()) == [("a", MONDAY, "new"), ("a", TUESDAY, "old")]
     assert tuesday <= data_files(table)
@@ -99,34 +105,53 @@ def test_an_update_changes_only_its_dates(spark, lake, layout):
 def test_an_update_can_leave_a_date_without_rows(spark, lake, layout):
     table = lake.table("values", VALUES, layout)
     table.append(frame(spark, [("a", MONDAY, "old"), ("a", TUESDAY, "old")], VALUES))
-    table.update([MONDAY, "2024-07-03"], lambda stored: stored.where("value <> 'old'"))
+    update_monday(table, lambda stored: stored.where("value <> 'old'"))
     assert rows_of(table.read()) == [("a", TUESDAY, "old")]
 
 
-def test_a_rewrite_whose_rows_fail_leaves_the_table_whole(spark, lake):
+def test_a_rewrite_replaces_only_the_partitions_that_its_rows_fall_in(spark, tmp_path):
+    table = Lake(spark, str(tmp_path / "odd name 100%")).table("values", VALUES, ("fecha", "key"))
+    table.append(frame(spark, [("a: b", MONDAY, "old"), ("c d", MONDAY, "old")], VALUES))
+    table.rewrite(frame(spark, [("a: b", MONDAY, "new")], VALUES))
+    stored = {path.parent.name: pq.read_table(path)["value"].to_pylist() for path in data_files(table)}
+    assert stored == {"key=a%3A b": ["new"], "key=c d": ["old"]}
+
+
+@pytest.mark.parametrize("write", [Table.overwrite, Table.rewrite])
+def test_a_replacement_whose_rows_fail_leaves_the_table_whole(spark, lake, write):
     table = lake.table("values", VALUES)
     table.append(frame(spark, [("a", MONDAY, "old")], VALUES))
     failing = table.read().withColumn("value", F.raise_error("key").cast("string"))
     with pytest.raises(SparkRuntimeException):
-        table.rewrite(failing)
-    table.recover()
+        write(table, failing)
     assert rows_of(table.read()) == [("a", MONDAY, "old")]
 
 
-@pytest.mark.parametrize("layout", [(), BY_DATE])
-def test_the_next_write_finishes_a_rewrite_that_died_mid_swap(spark, lake, monkeypatch, layout):
-    table = lake.table("values", VALUES, layout)
+def test_displaced_files_are_kept_rather_than_deleted(spark, lake):
+    table = lake.table("values", VALUES)
+    table.append(frame(spark, [("a", MONDAY, "old")], VALUES))
+    before = {path.name for path in data_files(table)}
+    table.overwrite(table.read().limit(0))
+    assert {path.name for path in Path(lake.root, "_replaced").rglob("part-*")} == before
+    with pytest.raises(ValueError, match="not made by this process"):
+        files.discard(spark, table.path)
+
+
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+@pytest.mark.parametrize("whole", [False, True])
+def test_the_next_write_finishes_a_swap_that_was_stopped(spark, lake, monkeypatch, whole, moves_made):
+    table, move_all = lake.table("values", VALUES, () if whole else BY_DATE), files.move_all
     table.append(frame(spark, [("a", MONDAY, "first")], VALUES))
+    with_second = frame(spark, [("b", MONDAY, "second")], VALUES).union
 
-    def die_with_the_old_files_gone(self, _rows, _dates):
-        for path in data_files(self):
-            path.unlink()
+    def stop_on_the_way(spark, folder, moves):
+        move_all(spark, folder, moves[:moves_made])
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_publish", die_with_the_old_files_gone)
-        table.update([MONDAY], frame(spark, [("b", MONDAY, "second")], VALUES).union)
-    table.update([MONDAY], frame(spark, [("c", MONDAY, "third")], VALUES).union)
+        patch.setattr(files, "move_all", stop_on_the_way)
+        table.overwrite(with_second(table.read())) if whole else update_monday(table, with_second)
+    update_monday(table, frame(spark, [("c", MONDAY, "third")], VALUES).union)
     assert rows_of(table.read(), "value") == [("first",), ("second",), ("third",)]
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,14 @@ def columns_of_type(rows: DataFrame, *kinds: T.DataType) -> list[str]:
     return [field.name for field in rows.schema if field.dataType in kinds]
 
 
+def is_missing(field: T.StructField) -> Column:
+    """Whether a column's value is null or NaN."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return value.isNull() | F.isnan(value)
+    return value.isNull()
+
+
 def rename(rows: DataFrame, names: Mapping[str, str] = PROCESSED_NAMES) -> DataFrame:
     """Rename the columns that exist, all at once and by exact name.
 
@@ -57,7 +65,7 @@ def parse_time(rows: DataFrame, column: str = "time_utc") -> DataFrame:
 
 
 def require_parseable_time(raw: DataFrame, column: str = "time") -> None:
-    """Raise now if `parse_time` would fail later. Only that one column is read."""
+    """Raise, with a count and an example, if `parse_time` fails on these rows."""
     unparseable = raw.where(wall_clock(F.col(column)).isNull())
     count, example = unparseable.agg(F.count("*"), F.min(column)).first()
     if count:

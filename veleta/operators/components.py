@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from veleta.operators import union_find
 from veleta.schemas import LONG, struct
-from veleta.sources.scratch import materialize, materialize_counted
+from veleta.sources.scratch import materialize, materialize_counted, release
 
 # Tasks receive the module's code itself, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(union_find)
@@ -37,8 +37,9 @@ def with_component(
         chunked = remaining.coalesce(math.ceil(count / chunk_links))
         merge = materialize(_merge_targets(chunked, len(merges), chunk_links))
         merges.append(merge)
-        contracted = _relabel(_relabel(remaining, "a", merge), "b", merge)
+        merged, contracted = remaining, _relabel(_relabel(remaining, "a", merge), "b", merge)
         remaining, count = materialize_counted(_without_loops(contracted).distinct())
+        release(merged)
 
     labelled = nodes.withColumn("component", F.col(node))
     if not merges:

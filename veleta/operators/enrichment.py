@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.functions.weather import felt_temperature, is_wind_alert, temperature_band
-from veleta.operators.cleaning import clean, format_time, parse_time, truncate
-from veleta.operators.versions import keep_latest, latest_metadata
-from veleta.schemas import HOUR_KEY
+from veleta.operators.cleaning import clean, format_time, is_missing, parse_time, truncate
+from veleta.operators.versions import keep_latest, keep_latest_summing, latest_metadata
+from veleta.schemas import EXACT_COLUMNS, HOUR_KEY
 
 CITY_ATTRIBUTES = ("elevacion_m", "provincia", "zona_horaria", "poblacion")
 
+# Columns of `tallied_hours` whose sums account for the raw rows.
+TALLIES = ("hourly_rows_read", "nulls_found", "nulls_remaining", "rows_before_join")
+
 
 def derive(hours: DataFrame) -> DataFrame:
     """Add the temperature band, the wind alert and the felt temperature."""
@@ -53,13 +56,22 @@ def latest_hours(raw: DataFrame) -> DataFrame:
     return keep_latest(clean(raw), HOUR_KEY)
 
 
-def finish_hours(latest: DataFrame, metadata: DataFrame) -> DataFrame:
+def with_exact_values(latest: DataFrame) -> DataFrame:
+    """Copy the values whose decimals `finish_hours` drops, since versions are compared with them."""
+    return latest.withColumns(
+        {copy: F.nullif(F.col(name), F.rint(name)) for name, copy in EXACT_COLUMNS.items()}
+    )
+
+
+def finish_hours(
+    latest: DataFrame, metadata: DataFrame, attributes: Sequence[str] = CITY_ATTRIBUTES
+) -> DataFrame:
     """Convert, extend and join cleaned rows into rows of the processed hourly table."""
     return (
         latest.transform(parse_time)
         .transform(truncate)
         .transform(derive)
-        .transform(add_metadata, metadata)
+        .transform(add_metadata, metadata, attributes)
         .transform(format_time)
     )
 
@@ -67,3 +79,27 @@ def finish_hours(latest: DataFrame, metadata: DataFrame) -> DataFrame:
 def processed_hours(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     """The processed hourly table. `time_utc` keeps the request's local time, despite its name."""
     return finish_hours(latest_hours(raw), metadata)
+
+
+def tallied_hours(raw: DataFrame, metadata: DataFrame) -> DataFrame:
+    """`processed_hours` with its exact values, and with `TALLIES` that travel along with the rows.
+
+    Counters in the earlier stages would count again whenever Spark repeats one of their tasks.
+    """
+
+    def missing_cells(rows: DataFrame) -> Column:
+        return sum(is_missing(field).cast("long") for field in rows.schema)
+
+    read, found, remaining, distinct = TALLIES
+    filled = clean(raw.withColumns({read: F.lit(1), found: missing_cells(raw)}))
+    versions = filled.withColumn(remaining, missing_cells(filled))
+    latest = keep_latest_summing(versions, HOUR_KEY, (read, found, remaining))
+    number = F.row_number().over(Window.partitionBy("ciudad_nombre").orderBy("ciudad_nombre"))
+    hours = finish_hours(
+        with_exact_values(latest).withColumn(distinct, F.lit(1)),
+        metadata.withColumn("_match", number),
+        (*CITY_ATTRIBUTES, "_match"),
+    )
+    # An hour that the join multiplies is tallied only with its first match.
+    once = {name: F.when(F.col("_match") > 1, 0).otherwise(F.col(name)) for name in TALLIES}
+    return hours.withColumns(once).drop("_match")

@@ -2,7 +2,7 @@
 
 `from_json` forgives too much to tell good answers from bad: it accepts text after the object, and
 cannot tell an absent array from a null or mistyped one. Answers are therefore checked as VARIANT,
-which keeps their shape, and the good ones are then decoded against a declared schema.
+which keeps their shape, and decoded against a declared schema in the same pass.
 """
 
 from collections.abc import Sequence
@@ -73,13 +73,16 @@ def _delivery_fault() -> Column:
     )
 
 
-def _with_forecast_fault(answers: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Add `reason`: the first fault of a forecast answer, or null if it has none."""
+def checked_forecasts(answers: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
+    """Add `reason`, a forecast answer's first fault or null, and its decoded `hourly` arrays.
+
+    Only the start of the `body` is kept, for the report of failures.
+    """
     shapes = [
         F.schema_of_variant(F.try_variant_get("document", f"$.hourly.{key}", "variant")).alias(key)
         for key in ("time", *variables)
     ]
-    shape, hourly = F.col("_shapes"), F.col("_hourly")
+    shape, hourly = F.col("_shapes"), F.col("hourly")
 
     # For an absent variable this is null, which counts as no fault.
     def is_misshapen(key: str) -> Column:
@@ -93,17 +96,15 @@ def _with_forecast_fault(answers: DataFrame, variables: Sequence[str]) -> DataFr
         .when(reduce(or_, map(is_misshapen, variables)), "bad_arrays")
         .when(~F.forall(hourly["time"], is_minute_text), "bad_time")
     )
+    arrays = F.from_json("body", forecast_body(variables))["hourly"]
     return (
         with_document(answers)
-        .withColumns({"_shapes": F.struct(*shapes), "_hourly": _hourly_arrays(variables)})
-        .select(*answers.columns, _computed_once(reason).alias("reason"))
+        .withColumns({"_shapes": F.struct(*shapes), "hourly": arrays})
+        .select(*answers.columns, "hourly", _computed_once(reason).alias("reason"))
+        .withColumn("body", F.substring("body", 1, EXCERPT_LENGTH))
     )
 
 
-def _hourly_arrays(variables: Sequence[str]) -> Column:
-    return F.from_json("body", forecast_body(variables))["hourly"]
-
-
 def _failures(checked: DataFrame, endpoint: str, run: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(
         F.lit(endpoint).alias("endpoint"),
@@ -116,14 +117,19 @@ def _failures(checked: DataFrame, endpoint: str, run: str) -> DataFrame:
     )
 
 
+def forecast_failures(checked: DataFrame) -> DataFrame:
+    """The report on those `checked_forecasts` that cannot be loaded."""
+    return _failures(checked, "forecast", "run_id")
+
+
 def failed_forecasts(answers: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
     """Forecast answers that cannot be loaded, each with the first reason that applies."""
-    return _failures(_with_forecast_fault(answers, variables), "forecast", "run_id")
+    return forecast_failures(checked_forecasts(answers, variables))
 
 
 def good_forecasts(answers: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
-    """Forecast answers that can be loaded, whatever became of the rest of their runs."""
-    return _with_forecast_fault(answers, variables).where(F.col("reason").isNull()).drop("reason")
+    """The `checked_forecasts` that can be loaded, whatever became of the rest of their runs."""
+    return checked_forecasts(answers, variables).where(F.col("reason").isNull())
 
 
 def failed_geocodes(answers: DataFrame) -> DataFrame:
@@ -133,12 +139,11 @@ def failed_geocodes(answers: DataFrame) -> DataFrame:
 
 
 def explode_hours(answers: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
-    """Replace the body of good answers by `time` and the variables, a row per array position."""
+    """Turn good `checked_forecasts` into `time` and the variables, a row per array position."""
     # An absent variable becomes an empty array, which `arrays_zip` pads with nulls.
-    arrays = [F.coalesce(F.col("_hourly")[name], F.array()).alias(name) for name in variables]
-    positions = F.inline(F.arrays_zip(F.col("_hourly.time").alias("time"), *arrays))
-    decoded = answers.withColumn("_hourly", _hourly_arrays(variables))
-    return decoded.select("*", positions).drop("_hourly", "body")
+    arrays = [F.coalesce(F.col("hourly")[name], F.array()).alias(name) for name in variables]
+    positions = F.inline(F.arrays_zip(F.col("hourly.time").alias("time"), *arrays))
+    return answers.select("*", positions).drop("hourly", "body", "reason")
 
 
 def stamp_hours(hours: DataFrame) -> DataFrame:
@@ -152,7 +157,7 @@ def add_partition_keys(hours: DataFrame) -> DataFrame:
 
 
 def hourly_rows(answers: DataFrame, variables: Sequence[str] = MEASURES) -> DataFrame:
-    """Good forecast answers as raw hourly rows, still carrying the answers' own columns.
+    """Good `checked_forecasts` as raw hourly rows, still carrying the answers' own columns.
 
     The coordinates are the requested ones; those in the body belong to the service's grid.
     """

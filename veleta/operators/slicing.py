@@ -1,8 +1,12 @@
 """Dividing a table: into parts that are worked through in turn, or over the cluster's cores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veleta.sources.scratch import materialize
+
 
 def equal_ranges(rows: DataFrame, position: Column, parts: int) -> list[Column]:
     """Conditions that split rows by a whole number into up to `parts` ranges of as many values.
@@ -25,6 +29,20 @@ def equal_ranges(rows: DataFrame, position: Column, parts: int) -> list[Column]:
     return [lower & upper for lower, upper in zip(above, up_to)]
 
 
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order. Unlike a window, this sorts in many tasks."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    serials = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stored = materialize(ranges.withColumns(serials))
+    shifts, position = {0: 0}, 1
+    extents = stored.groupBy("_range").agg(F.min(name), F.count("*"))
+    for number, first_serial, size in sorted(extents.collect()):
+        shifts[number] = position - first_serial
+        position += size
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts) + 1))
+    return stored.withColumn(name, F.col(name) + F.expr(f"array({listed})[_range]")).drop("_range")
+
+
 def cluster_width(spark: SparkSession) -> int:
     """Enough tasks to occupy every core, including those that a cluster has yet to acquire."""
     context = spark.sparkContext

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from veleta.operators import payloads
 from veleta.operators.cleaning import clean
-from veleta.operators.enrichment import processed_hours
+from veleta.operators.enrichment import (
+    finish_hours,
+    latest_hours,
+    processed_hours,
+    with_exact_values,
+)
 from veleta.operators.summary import summarize_days
 from veleta.operators.versions import first_row, latest_metadata
+from veleta.plans.filing import import_hours
 from veleta.plans.footprint import footprint
 from veleta.schemas import DAY_KEY, EXTRACTED, HOUR_KEY
 from veleta.sources.lake import Lake
@@ -21,7 +27,8 @@ def merge_hours(lake: Lake, batch: DataFrame, metadata: DataFrame) -> None:
 
     A stored hour is replaced only by a strictly later extraction, so a batch can be merged twice.
     """
-    new = processed_hours(batch, metadata).withColumn("_is_new", F.lit(True))
+    arrived = finish_hours(with_exact_values(latest_hours(batch)), metadata)
+    new = arrived.withColumn("_is_new", F.lit(True))
     # An hour has one row per metadata match, and those rows win or lose together.
     rank = F.rank().over(Window.partitionBy(*HOUR_KEY).orderBy(F.desc(EXTRACTED), "_is_new"))
 
@@ -30,7 +37,7 @@ def merge_hours(lake: Lake, batch: DataFrame, metadata: DataFrame) -> None:
         return both.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", "_is_new")
 
     with footprint(lake, batch) as affected:
-        affected.update(lake.processed_hours, merged)
+        affected.update(lake.exact_hours, merged)
 
 
 def refresh_days(lake: Lake, batch: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def refresh_days(lake: Lake, batch: DataFrame, metadata: DataFrame) -> DataFrame
 
     Returns those city-days with their `change`: "inserted" or "recomputed".
     """
-    lake.raw_hours.append(batch)
+    import_hours(lake, batch)
     summary, keys = lake.daily_summary, list(DAY_KEY)
     summary.recover()
     with footprint(lake, batch) as affected:
@@ -46,11 +53,7 @@ def refresh_days(lake: Lake, batch: DataFrame, metadata: DataFrame) -> DataFrame
         known = stored.select(*keys, F.lit("recomputed").alias("change"))
         touched = clean(batch).select(*keys).distinct()
         changes = materialize(touched.join(known, keys, "left").fillna({"change": "inserted"}))
-
-        # An hour is settled by all its versions, wherever they are filed.
-        filed = affected.widened(lake.version_spread_days)
-        versions = filed.within(clean(lake.raw_hours.read_dates(filed.dates)))
-        fresh = summarize_days(affected.within(processed_hours(versions, metadata)))
+        fresh = summarize_days(affected.within(processed_hours(affected.raw_versions(), metadata)))
         affected.update(summary, lambda _stale: fresh)
     return changes
 

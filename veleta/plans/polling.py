@@ -5,6 +5,7 @@ folder, so no later action sends a request.
 """
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -12,43 +13,84 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veleta import schemas
+from veleta.operators import payloads
+from veleta.operators.slicing import with_position
+from veleta.plans.extraction import load_checked, run_verdicts
 from veleta.sources.lake import FORECAST_ANSWERS, GEOCODE_ANSWERS, Lake
+from veleta.sources.scratch import materialize
 from veleta.sources.services import Services
 from veleta.sources.transport import Transport
 
+RUN_SIZE = 5
+
+_POLLED_FORECASTS = T.StructType([*schemas.FORECAST_ANSWERS, *schemas.struct(run_no=schemas.LONG)])
+
 
 @dataclass(frozen=True)
 class Poll:
     """One pass over a list of locations, for one date.
 
-    `run_id` defaults to the current time in microseconds. A poll that is repeated with the same
+    Forecasts are loaded in runs, each wholly or not at all. A poll makes a run of every `run_size`
+    locations in order of position, so that in a long list a bad answer costs only a few others.
+    `poll_id` defaults to the current time in microseconds. A poll that is repeated with the same
     id returns the stored answers instead of asking again.
     """
 
     lake: Lake
     services: Services
     run_date: str
-    run_id: int = field(default_factory=lambda: time.time_ns() // 1000)
+    run_size: int = RUN_SIZE
+    poll_id: int = field(default_factory=lambda: time.time_ns() // 1000)
+
+    def __post_init__(self) -> None:
+        if self.run_size < 1:
+            raise ValueError("run_size must be at least 1")
 
     def forecasts(self, locations: DataFrame, transport: Transport) -> DataFrame:
         """One stored forecast answer per location that has coordinates."""
         requests = self.services.forecast_requests(locations, self.run_date, self.lake.variables)
-        return self._answers(FORECAST_ANSWERS, schemas.FORECAST_ANSWERS, requests, transport)
+        return self.answers_to(requests, transport)
+
+    def answers_to(self, requests: DataFrame, transport: Transport) -> DataFrame:
+        """One stored answer per forecast request of any date, with its `run_no` from 1."""
+
+        def ask() -> DataFrame:
+            in_order = with_position(requests, ["latitud", "longitud", "nombre", "run_date"], "at")
+            run_no = F.expr(f"(at - 1) div {self.run_size} + 1")
+            run_id = F.xxhash64(F.lit(self.poll_id), run_no)
+            in_runs = in_order.withColumns({"run_no": run_no, "run_id": run_id})
+            return transport.send(in_runs, self.services)
+
+        return self._stored(FORECAST_ANSWERS, _POLLED_FORECASTS, ask)
 
     def geocodes(self, locations: DataFrame, transport: Transport) -> DataFrame:
         """One stored geocoder answer per location that has a name."""
         requests = self.services.geocode_requests(locations)
         dated = requests.withColumn("run_date", F.lit(self.run_date))
-        return self._answers(GEOCODE_ANSWERS, schemas.GEOCODE_ANSWERS, dated, transport)
+        return self._stored(
+            GEOCODE_ANSWERS, schemas.GEOCODE_ANSWERS, lambda: transport.send(dated, self.services)
+        )
+
+    def load_forecasts(self, locations: DataFrame, transport: Transport) -> DataFrame:
+        """Ask for the forecasts, append the hours of the good runs, and report on each request.
+
+        Its `outcome` is "failed" if its own answer is bad, "refused" if another in its run is, and
+        otherwise "stored". `n_rows` counts the raw rows that it added.
+        """
+        answers = self.forecasts(locations, transport)
+        checked = materialize(payloads.checked_forecasts(answers, self.lake.variables))
+        load_checked(self.lake, checked)
+        accepted, is_bad = F.col("accepted"), F.col("reason").isNotNull()
+        outcome = F.when(is_bad, "failed").when(accepted, "stored").otherwise("refused")
+        added = F.when(accepted, F.array_size("hourly.time")).otherwise(0).cast("long")
+        return checked.join(run_verdicts(checked), "run_id").select(
+            "run_no", *schemas.LOCATIONS.names, outcome.alias("outcome"), added.alias("n_rows")
+        )
 
-    def _answers(
-        self, folder: str, schema: T.StructType, requests: DataFrame, transport: Transport
-    ) -> DataFrame:
-        table = self.lake.table(f"{folder}/{self.run_id}", schema)
+    def _stored(self, folder: str, schema: T.StructType, ask: Callable[[], DataFrame]) -> DataFrame:
+        table = self.lake.table(f"{folder}/{self.poll_id}", schema)
+        table.recover()
         if not table.is_committed():
-            run_id = F.lit(self.run_id).cast("long")
-            response_id = F.xxhash64(run_id, F.monotonically_increasing_id())
-            answers = transport.send(requests, self.services)
-            numbered = answers.withColumns({"run_id": run_id, "response_id": response_id})
-            table.overwrite(numbered.select(*schema.names))
+            response_id = F.xxhash64(F.lit(self.poll_id), F.monotonically_increasing_id())
+            table.overwrite(ask().withColumn("response_id", response_id).select(*schema.names))
         return table.read()

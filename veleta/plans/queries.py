@@ -7,16 +7,23 @@ reads back from there. The inputs are never changed.
 from contextlib import suppress
 from datetime import datetime
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veleta.functions.clock import date_part
 from veleta.operators.enrichment import processed_hours
 from veleta.operators.summary import daily_report, summarize_days
-from veleta.plans import extraction, incremental, maintenance, processing, resumable
+from veleta.plans import backfill, extraction, incremental, maintenance, processing, resumable
+from veleta.plans.filing import import_hours
+from veleta.plans.polling import RUN_SIZE, Poll
 from veleta.schemas import DAY_KEY
-from veleta.sources.inputs import read_hours, read_input, read_metadata
+from veleta.sources.inputs import read_hours, read_input, read_locations, read_metadata
 from veleta.sources.lake import BY_DATE, DAILY_SUMMARY, PROCESSED_HOURS, Lake
+from veleta.sources.queries import RUN_DATE
 from veleta.sources.scratch import materialize
+from veleta.sources.services import Services
+from veleta.sources.transport import ReplayTransport
 
 
 class _PlannedStop(Exception):
@@ -34,11 +41,15 @@ def _raw_layer(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def _lake_with_history(spark: SparkSession, data_dir: str, **settings) -> Lake:
     lake = Lake.scratch(spark, **settings)
     raw, metadata = _raw_layer(spark, data_dir)
-    lake.raw_hours.append(raw)
+    import_hours(lake, raw)
     lake.raw_metadata.append(metadata)
     return lake
 
 
+def _recordings(spark: SparkSession, data_dir: str) -> ReplayTransport:
+    return ReplayTransport.of_forecasts(read_input(spark, data_dir, "forecast_responses"))
+
+
 def ingest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw hourly table after loading the recorded forecasts, each run whole or not at all."""
     lake = Lake.scratch(spark)
@@ -46,6 +57,20 @@ def ingest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.raw_hours.read()
 
 
+def poll_to_lake(
+    spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, run_size: int = RUN_SIZE
+) -> DataFrame:
+    """One day's extraction in small runs, answered from the recordings: each request's fate."""
+    poll = Poll(Lake.scratch(spark), Services(), run_date, run_size)
+    return poll.load_forecasts(read_locations(spark, data_dir), _recordings(spark, data_dir))
+
+
+def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incomplete day of the history, after asking the recordings for it again."""
+    lake = _lake_with_history(spark, data_dir)
+    return backfill.backfill(lake, read_locations(spark, data_dir), _recordings(spark, data_dir))
+
+
 def refresh_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata snapshot that the recorded refreshes leave behind."""
     lake = Lake.scratch(spark)
@@ -132,7 +157,7 @@ def resume_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = _lake_with_history(spark, data_dir, raw_partitions=BY_DATE)
     processing.process(lake)
-    lake.raw_hours.append(read_input(spark, data_dir, "clima_lote"))
+    import_hours(lake, read_input(spark, data_dir, "clima_lote"))
     with suppress(_PlannedStop):
         processing.process(lake, on_commit=_stop)
 
@@ -150,11 +175,38 @@ def resume_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.join(days, "fecha", "left").join(at_stop, "fecha", "left").fillna(0)
 
 
+def processing_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery drill: the log of three rebuilds, of which the second fails while it writes hours.
+
+    The next batch is appended after the first. The second is told to refuse the newest date.
+    """
+    lake = _lake_with_history(spark, data_dir, raw_partitions=BY_DATE)
+    processing.process(lake)
+    import_hours(lake, read_input(spark, data_dir, "clima_lote"))
+    newest = lake.raw_hours.read().agg(F.max(date_part("time"))).scalar()
+    with suppress(SparkRuntimeException):
+        processing.process(lake, require=date_part("time_utc") < newest)
+    processing.process(lake)
+    return lake.processing_runs.read()
+
+
+def retract_extractions(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 3, 18, 12),
+    end: datetime = datetime(2024, 3, 21),
+) -> DataFrame:
+    """Each hour that loses rows when one period's extractions are taken out of a finished lake."""
+    lake = _lake_with_history(spark, data_dir, processed_partitions=BY_DATE)
+    processing.process(lake)
+    return maintenance.retract(lake, start, end)
+
+
 def merge_hourly_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed hourly table after the next batch is upserted into it."""
     raw, metadata = _raw_layer(spark, data_dir)
     batch = read_input(spark, data_dir, "clima_lote")
-    lake = maintenance.scratch_lake_for_updates(raw.union(batch))
+    lake = maintenance.scratch_lake_for_updates(spark)
     processing.rebuild_hours(lake, raw, metadata)
     incremental.merge_hours(lake, batch, metadata)
     return lake.processed_hours.read()
@@ -164,8 +216,8 @@ def refresh_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after the next batch, with what happened to each row."""
     raw, metadata = _raw_layer(spark, data_dir)
     batch = read_input(spark, data_dir, "clima_lote")
-    lake = maintenance.scratch_lake_for_updates(raw.union(batch))
-    lake.raw_hours.append(raw)
+    lake = maintenance.scratch_lake_for_updates(spark)
+    import_hours(lake, raw)
     lake.daily_summary.overwrite(summarize_days(processed_hours(raw, metadata)))
     changes = incremental.refresh_days(lake, batch, metadata)
     return incremental.with_changes(lake.daily_summary.read(), changes, DAY_KEY)
@@ -186,9 +238,7 @@ def process_time_range(
     end: datetime = datetime(2024, 3, 12, 6),
 ) -> DataFrame:
     """Processed hours for one window, read from only that window's partitions."""
-    misfiled = maintenance.misfiled_hours(read_hours(spark, data_dir))
-    lake = _lake_with_history(spark, data_dir, misfiled_hours=misfiled)
-    return processing.process_window(lake, start, end)
+    return processing.process_window(_lake_with_history(spark, data_dir), start, end)
 
 
 def daily_summary_as_of(

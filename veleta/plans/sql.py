@@ -10,6 +10,8 @@ from veleta.operators.sql import (
     STAGE_TWO,
     stage_two,
 )
+from veleta.quality.sql import INCOMPLETE_RANGES
+from veleta.spatial.sql import PLACES
 
 _STAGE_ONE = f"""
 {ANSWERS},
@@ -27,6 +29,48 @@ _WITH_BATCH = stage_two("(FROM clima_horario UNION ALL FROM clima_lote)", prefix
 
 INGESTED_HOURS = f"WITH {_STAGE_ONE} SELECT * FROM ingested"
 
+_RECORDINGS = f"""
+{ANSWERS},
+recordings AS (
+    SELECT * EXCLUDE (nombre) FROM forecasts
+    QUALIFY row_number() OVER (
+        PARTITION BY latitud, longitud, run_date ORDER BY fetched_at DESC, response_id DESC) = 1)"""
+
+POLL_OUTCOMES = f"""
+WITH {_RECORDINGS},
+requests AS (
+    SELECT *, '2024-04-01' AS run_date,
+           (row_number() OVER (ORDER BY latitud, longitud, nombre NULLS FIRST) + 4) // 5 AS run_no
+    FROM ciudades WHERE NOT isnan(latitud) AND NOT isnan(longitud)),
+judged AS (
+    SELECT q.*, doc, response_id IS NULL OR reason IS NOT NULL AS is_bad,
+           bool_or(is_bad) OVER (PARTITION BY run_no) AS is_refused
+    FROM requests q LEFT JOIN recordings USING (latitud, longitud, run_date))
+SELECT run_no, nombre, latitud, longitud,
+       CASE WHEN is_bad THEN 'failed' WHEN is_refused THEN 'refused' ELSE 'stored' END AS outcome,
+       if(is_refused, 0, json_array_length(doc, '$.hourly.time'))::BIGINT AS n_rows
+FROM judged"""
+
+BACKFILLED_DAYS = f"""
+WITH {_RECORDINGS}, {PLACES},
+wanted AS (
+    SELECT nombre, unnest(generate_series(start_date::DATE, end_date::DATE, INTERVAL 1 DAY))
+                       ::DATE::VARCHAR AS run_date
+    FROM ({INCOMPLETE_RANGES})),
+asked AS MATERIALIZED (
+    SELECT nombre, run_date AS fecha, p.latitud, status, reason, response_id
+    FROM wanted LEFT JOIN places p USING (nombre)
+    LEFT JOIN recordings USING (latitud, longitud, run_date)),
+hours AS (
+    SELECT ciudad AS nombre, fecha, time, true AS was_stored FROM clima_horario
+    UNION ALL SELECT nombre, fecha, time, false FROM asked JOIN decoded USING (response_id, fecha))
+SELECT nombre, fecha,
+       CASE WHEN latitud IS NULL THEN 'no_position' WHEN status IS NULL THEN 'no_answer'
+            WHEN reason IS NOT NULL THEN 'failed' WHEN count(DISTINCT time) < 24 THEN 'partial'
+            ELSE 'repaired' END AS outcome,
+       count(DISTINCT time) FILTER (was_stored) AS hours_before, count(DISTINCT time) AS hours_after
+FROM asked LEFT JOIN hours USING (nombre, fecha) GROUP BY nombre, fecha, latitud, status, reason"""
+
 REFRESHED_METADATA = f"WITH {_STAGE_ONE} SELECT * FROM snapshot"
 
 RAW_LAYER_REPORT = f"""
@@ -70,6 +114,49 @@ SELECT fecha, count(*) AS hourly_rows, count(DISTINCT city) AS summary_rows,
        (SELECT count(*) FROM hourly WHERE hourly.fecha = new_hourly.fecha) AS hours_at_stop
 FROM new_hourly GROUP BY fecha"""
 
+
+def _finished_run(run_no: int, prefix: str) -> str:
+    numbers = "temperatura_c humidity_pct viento_kmh precipitacion_mm weather_code latitud longitud"
+    missing = " + ".join(f"coalesce(isnan({name}), true)::INT" for name in numbers.split())
+    return f"""
+        SELECT {run_no} AS run_no, 'done' AS state, count(*) AS hourly_rows_read,
+               (SELECT count(*) FROM ciudades_metadata) AS metadata_rows_read,
+               coalesce(sum({missing} + (city IS NULL)::INT), 0)::BIGINT AS nulls_replaced,
+               0::BIGINT AS nulls_remaining,
+               count(*) - (SELECT count(*) FROM {prefix}latest) AS duplicates_removed,
+               (SELECT count(*) FROM {prefix}latest) AS rows_before_join,
+               (SELECT count(*) FROM {prefix}hourly) AS rows_after_join,
+               (SELECT count(*) FROM {prefix}hourly) AS hourly_stored,
+               (SELECT count(*) FROM {prefix}summary) AS summary_stored
+        FROM {prefix}renamed"""
+
+
+# Without any raw row, the second run has nothing to fail on.
+PROCESSING_RUNS = f"""
+WITH {STAGE_TWO}, {_WITH_BATCH},
+first_run AS ({_finished_run(1, "")}),
+last_run AS ({_finished_run(3, "new_")})
+FROM first_run
+UNION ALL BY NAME FROM last_run
+UNION ALL BY NAME SELECT * REPLACE (2 AS run_no) FROM last_run WHERE hourly_rows_read = 0
+UNION ALL BY NAME SELECT 2 AS run_no, 'failed' AS state, hourly_stored, summary_stored
+                  FROM first_run WHERE EXISTS (FROM new_renamed)"""
+
+_RETRACTED = "fecha_extraccion >= '2024-03-18T12' AND fecha_extraccion < '2024-03-21'"
+
+RETRACTED_HOURS = f"""
+WITH {stage_two(f"(FROM clima_horario WHERE NOT ({_RETRACTED}))")},
+lost AS (
+    SELECT coalesce(ciudad, 'Sin dato') AS city, time, count(*) AS rows_retracted
+    FROM clima_horario WHERE {_RETRACTED} GROUP BY ALL)
+SELECT lost.*,
+       CASE WHEN fecha_extraccion IS NULL THEN 'removed'
+            WHEN fecha_extraccion > '2024-03-21' THEN 'unchanged' ELSE 'restored' END AS outcome,
+       fecha_extraccion, temperatura_c, viento_kmh > 50 AS alerta_viento, temp_promedio_c,
+       registros_horarios
+FROM lost LEFT JOIN latest h ON (h.city, h.time_utc) = (lost.city, time)
+          LEFT JOIN summary s ON (s.city, s.fecha) = (lost.city, time[1:10])"""
+
 MERGED_HOURS = f"""
 WITH {STAGE_TWO}, {stage_two("clima_lote", prefix="batch_")}
 SELECT t.* FROM hourly t ANTI JOIN batch_hourly s

@@ -6,10 +6,9 @@ from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from veleta.operators import payloads
-from veleta.operators.cleaning import fill_numbers, fill_text
+from veleta.operators.cleaning import fill_numbers, fill_text, is_missing
 from veleta.operators.series import hours_present
 from veleta.sources.scratch import materialize
 
@@ -17,12 +16,12 @@ from veleta.sources.scratch import materialize
 def missing_cells(rows: DataFrame) -> DataFrame:
     """Missing cells before and after filling, per column and in total, in one pass."""
     was_missing = {field.name: f"_missing_{index}" for index, field in enumerate(rows.schema)}
-    is_missing = {field.name: _is_missing(field) for field in rows.schema}
-    flagged = rows.withColumns({was_missing[name]: is_missing[name] for name in rows.columns})
+    lacks = {field.name: is_missing(field) for field in rows.schema}
+    flagged = rows.withColumns({was_missing[name]: lacks[name] for name in rows.columns})
 
     def line(label: str, columns: list[str]) -> Column:
         before = reduce(add, [F.count_if(was_missing[name]) for name in columns])
-        after = reduce(add, [F.count_if(is_missing[name]) for name in columns])
+        after = reduce(add, [F.count_if(lacks[name]) for name in columns])
         any_missing = reduce(or_, [F.col(was_missing[name]) for name in columns])
         return F.struct(
             F.lit(label).alias("column_name"),
@@ -86,13 +85,6 @@ def run_outcomes(answers: DataFrame) -> DataFrame:
     )
 
 
-def _is_missing(field: T.StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
-
-
 def _per_name(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     hours = (
         hours_present(fill_text(raw))

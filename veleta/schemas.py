@@ -32,6 +32,9 @@ PROCESSED_NAMES = {
 # Processed measures that are stored without decimals.
 WHOLE_NUMBER_COLUMNS = ("humidity_pct", "weather_code")
 
+# Bookkeeping columns with those measures as they were fetched, where they had decimals.
+EXACT_COLUMNS = {name: f"_exact_{name}" for name in WHOLE_NUMBER_COLUMNS}
+
 # Keys of the two processed tables.
 HOUR_KEY = ("city", "time_utc")
 DAY_KEY = ("city", "fecha")
@@ -134,3 +137,17 @@ GEOCODE_ANSWERS = struct(
 FAILED_ANSWERS = struct(
     endpoint=TEXT, run=TEXT, response_id=LONG, context=TEXT, status=INT, reason=TEXT, excerpt=TEXT
 )
+
+PROCESSING_RUNS = struct(
+    run_no=INT,
+    state=TEXT,
+    hourly_rows_read=LONG,
+    metadata_rows_read=LONG,
+    nulls_replaced=LONG,
+    nulls_remaining=LONG,
+    duplicates_removed=LONG,
+    rows_before_join=LONG,
+    rows_after_join=LONG,
+    hourly_stored=LONG,
+    summary_stored=LONG,
+)

@@ -1,14 +1,20 @@
 """Small file operations through Hadoop's file system API, so that any URI Spark reads works."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
+# The paths that this process has named, which are the only ones that it ever removes.
+_own_paths: set[str] = set()
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,13 +43,25 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path, which must be unused, on the same file system."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    system.mkdirs(destination.getParent())
-    if system.exists(destination) or not system.rename(origin, destination):
-        raise OSError(f"Could not move {source} to {target}")
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, relative to `folder`, that match a glob pattern."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    found = [entry.getPath().toString() for entry in system.globStatus(location)]
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
+
+
+def move_all(spark: SparkSession, folder: str, moves: Iterable[Sequence[str]]) -> None:
+    """Rename each source to its target in turn; both are relative to `folder`.
+
+    A move is skipped if its source is absent or its target taken, so a list can be run again.
+    """
+    (system, _), path = _locate(spark, folder), _path_class(spark)
+    for source, target in moves:
+        origin, destination = path(f"{folder}/{source}"), path(f"{folder}/{target}")
+        if system.exists(origin) and not system.exists(destination):
+            system.mkdirs(destination.getParent())
+            if not system.rename(origin, destination):
+                raise OSError(f"Could not move {source} to {target} in {folder}")
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -76,19 +94,26 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def new_path(parent: str, label: str) -> str:
+    """An unused path under `parent`, which this process may `discard`."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _own_paths.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove what was written to a `new_path`. Any other path is refused."""
+    if path not in _own_paths:
+        raise ValueError(f"{path} was not made by this process")
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    _own_paths.remove(path)
+
+
 def session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under `parent` that lasts until this application ends."""
-    path = f"{parent}/veleta-{uuid.uuid4().hex}"
+    path = new_path(parent, "veleta")
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
-
-
-@contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent`. It is removed on success and kept for recovery on failure."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    yield path
-    system, location = _locate(spark, path)
-    system.delete(location, True)

@@ -1,8 +1,12 @@
 """The HTTP calls that run inside tasks. This module imports nothing else from the package."""
 
+import os
+import socket
 import threading
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from http.client import HTTPException
 from urllib import request
@@ -18,28 +22,55 @@ _ANSWER = pa.schema([("status", pa.int32()), ("body", pa.string()), ("fetched_at
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """Status and body of one GET. An error status is an answer like any other."""
+    deadline = time.monotonic() + timeout
     try:
         response = request.urlopen(url, timeout=timeout)
     except HTTPError as error:
         response = error
-    with response:
+    with response, _hanging_up(response, deadline):
         return response.status, response.read().decode("utf-8", errors="replace")
 
 
-def get_within(get: Get, url: str, timeout: float) -> tuple[int | None, str | None]:
+@contextmanager
+def _hanging_up(response, deadline: float) -> Iterator[None]:
+    """Cut the connection at the deadline. A socket timeout would start anew with every byte."""
+    with socket.socket(fileno=os.dup(response.fileno())) as connection:
+
+        def hang_up() -> None:
+            with suppress(OSError):
+                connection.shutdown(socket.SHUT_RDWR)
+
+        timer = threading.Timer(deadline - time.monotonic(), hang_up)
+        timer.start()
+        try:
+            yield
+        finally:
+            timer.cancel()
+            timer.join()
+    if time.monotonic() >= deadline:
+        raise TimeoutError
+
+
+def get_within(
+    get: Get, url: str, timeout: float, slots: threading.Semaphore | None = None
+) -> tuple[int | None, str | None]:
     """The answer of `get`, or two Nones if the connection fails or the time runs out.
 
-    A socket timeout starts anew with every byte received, so the limit on the whole request is
-    kept by waiting for it from another thread.
+    The limit also covers looking up the host and waiting for headers, so it is kept by waiting from
+    another thread. A call holds one of the `slots` until it really ends, even if it was given up.
     """
     answer: Future = Future()
+    slots = slots or threading.Semaphore()
 
     def call() -> None:
         try:
             answer.set_result(get(url, timeout))
         except Exception as error:
             answer.set_exception(error)
+        finally:
+            slots.release()
 
+    slots.acquire()
     threading.Thread(target=call, daemon=True).start()
     try:
         return answer.result(timeout)
@@ -51,10 +82,10 @@ def answer_batches(
     batches: Iterator[pa.RecordBatch], get: Get, timeout: float, connections: int, timezone: str
 ) -> Iterator[pa.RecordBatch]:
     """Extend each row by the answer to its `url`, with `connections` requests under way at once."""
-    zone = ZoneInfo(timezone)
+    zone, slots = ZoneInfo(timezone), threading.Semaphore(connections)
 
     def answer(url: str) -> dict:
-        status, body = get_within(get, url, timeout)
+        status, body = get_within(get, url, timeout, slots)
         ended = datetime.now(zone).replace(tzinfo=None).isoformat()
         return {"status": status, "body": body, "fetched_at": ended}
 

@@ -1,13 +1,11 @@
 """Where a lake keeps its tables, and how they are laid out."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from veleta import schemas
-from veleta.functions.clock import HOURS_PER_DAY
 from veleta.schemas import LONG, TEXT, struct
 from veleta.sources.scratch import scratch_path
 from veleta.sources.table import FORMATS, Table
@@ -36,10 +34,7 @@ class Lake:
         variables: The hourly variables to request and store. Stage two needs the usual five.
         raw_partitions: Partition columns of the raw hours.
         processed_partitions: Partition columns of the two processed tables. Use `BY_DATE` if they
-            receive upserts, which otherwise have to rewrite a whole table.
-        misfiled_hours: How far a row's `fecha` and `hora` may be from its `time`. Rows loaded here
-            are always filed right; for imported ones, `maintenance.misfiled_hours` measures it.
-            Jobs that read only some partitions look this much further.
+            receive upserts: each file then holds one date and one range of cities.
     """
 
     spark: SparkSession
@@ -48,7 +43,6 @@ class Lake:
     variables: tuple[str, ...] = schemas.MEASURES
     raw_partitions: tuple[str, ...] = BY_DATE_AND_HOUR
     processed_partitions: tuple[str, ...] = ()
-    misfiled_hours: int = 0
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -59,18 +53,23 @@ class Lake:
         """A new, empty lake in the shared folder, which lasts as long as the application."""
         return cls(spark, scratch_path(spark, "lake"), **settings)
 
-    @property
-    def version_spread_days(self) -> int:
-        """How many dates apart two versions of one hour may be filed."""
-        return math.ceil(2 * self.misfiled_hours / HOURS_PER_DAY)
-
     def path(self, name: str) -> str:
         """A location under the root."""
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> Table:
+    def stream_progress(self, name: str) -> str:
+        """The folder in which a streaming job keeps its progress."""
+        return self.path(f"state/streams/{name}")
+
+    def table(
+        self,
+        name: str,
+        schema: T.StructType,
+        partition_by: tuple[str, ...] = (),
+        cluster_by: tuple[str, ...] = (),
+    ) -> Table:
         """A table under the root, in the lake's format."""
-        return Table(self.spark, self.path(name), schema, partition_by, self.format)
+        return Table(self.spark, self.path(name), schema, partition_by, self.format, cluster_by)
 
     @property
     def raw_hours(self) -> Table:
@@ -85,13 +84,18 @@ class Lake:
     @property
     def processed_hours(self) -> Table:
         """The latest version of each hour: filled, extended and joined with the metadata."""
-        schema = schemas.processed_hours(self.variables)
-        return self.table(PROCESSED_HOURS, schema, self.processed_partitions)
+        return self._processed(PROCESSED_HOURS, schemas.processed_hours(self.variables))
+
+    @property
+    def exact_hours(self) -> Table:
+        """The processed hours with the decimals that they dropped, which can still break a tie."""
+        exact = dict.fromkeys(schemas.EXACT_COLUMNS.values(), schemas.DOUBLE)
+        return self.processed_hours.with_columns(**exact)
 
     @property
     def daily_summary(self) -> Table:
         """One row per city and date."""
-        return self.table(DAILY_SUMMARY, schemas.DAILY_SUMMARY, self.processed_partitions)
+        return self._processed(DAILY_SUMMARY, schemas.DAILY_SUMMARY)
 
     @property
     def failed_answers(self) -> Table:
@@ -103,7 +107,31 @@ class Lake:
         """Names for which a metadata refresh found no match."""
         return self.table("quarantine/unmatched_names", struct(run_date=TEXT, nombre=TEXT))
 
+    @property
+    def misfiled_hours(self) -> Table:
+        """Copies of the imported raw rows whose `fecha` or `hora` is not that of their `time`."""
+        return self.table("state/misfiled_hours", schemas.raw_hours(self.variables))
+
+    @property
+    def misdated_days(self) -> Table:
+        """Each `fecha` under which an hour of a city's `own_date` has wrongly been filed."""
+        return self.table("state/misdated_days", struct(city=TEXT, own_date=TEXT, fecha=TEXT))
+
+    @property
+    def processing_runs(self) -> Table:
+        """One row per rebuild of the processed tables, finished or failed."""
+        return self.table("state/processing_runs", schemas.PROCESSING_RUNS)
+
+    @property
+    def started_runs(self) -> Table:
+        """The runs that a resumable load has begun to store."""
+        return self.table("state/started_runs", struct(run_id=LONG))
+
     @property
     def finished_runs(self) -> Table:
         """The runs that a resumable load has stored or refused."""
         return self.table("state/finished_runs", struct(run_id=LONG, accepted=schemas.BOOLEAN))
+
+    def _processed(self, name: str, schema: T.StructType) -> Table:
+        cluster_by = ("city",) if self.processed_partitions else ()
+        return self.table(name, schema, self.processed_partitions, cluster_by)

@@ -1,9 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +14,7 @@ from veleta.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _session_folders: dict[tuple[str, str], str] = {}
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +33,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _session_folders:
         _session_folders[owner] = files.session_folder(spark, parent)
-    return f"{_session_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    return files.new_path(_session_folders[owner], label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,7 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for table in tables:
+        files.discard(table.sparkSession, _stored_at.pop(table))
 
 
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

@@ -3,13 +3,20 @@
 Parquet and ORC accept an append with any columns, read the hour "03" back as the number 3, and
 empty a folder before they overwrite it. `Table` protects against all three. It expects one writer
 at a time.
+
+Replacements are written once, in their final layout, to `_staging` beside the table, and are
+published by renaming. Nothing stored is ever deleted: displaced files move to `_replaced`, from
+where a mistake can be undone and an operator or a lifecycle rule can clear them.
 """
 
 import dataclasses
+import json
 import logging
 import posixpath
 import secrets
+import time
 from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +31,8 @@ log = logging.getLogger(__name__)
 FORMATS = ("parquet", "orc", "delta")
 DATE = "fecha"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class SchemaMismatch(ValueError):
     """Rows were refused because their columns are not the table's."""
@@ -46,7 +55,8 @@ class Table:
     """A path with a declared schema, partition columns and format.
 
     Columns whose names begin with an underscore are a job's own bookkeeping: files may have them
-    or not, and readers that do not declare them never see them.
+    or not, and readers that do not declare them never see them. Each file of a partition holds one
+    range of the `cluster_by` columns, so that an update of a few keys touches few files.
     """
 
     spark: SparkSession
@@ -54,6 +64,7 @@ class Table:
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    cluster_by: tuple[str, ...] = ()
 
     def with_columns(self, **columns: T.DataType) -> "Table":
         """The same table with more declared columns."""
@@ -79,7 +90,8 @@ class Table:
     def read_as_stored(self) -> DataFrame:
         """All rows, with whatever schema the last overwrite left."""
         self._require_format()
-        return self.spark.read.format(self.format).load(self.path)
+        rows = self.spark.read.format(self.format).load(self.path)
+        return rows.drop(*[name for name in rows.columns if name.startswith("_")])
 
     def read_dates(self, dates: Iterable[str]) -> DataFrame:
         """The rows of some dates. Folders of other dates are not even listed."""
@@ -94,7 +106,7 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add rows that have the table's columns, and count them. Stored rows are not touched."""
         self.recover()
-        return self._save(self._conforming(rows), "append")
+        return self._save(self._conforming(rows), "append")["rows"]
 
     def append_missing(self, rows: DataFrame, origin: Sequence[str]) -> int:
         """Repeat an append that may already have happened, wholly or in part.
@@ -109,61 +121,108 @@ class Table:
             stored = self.read_dates(dates_in(rows)) if self._is_dated else self.read()
             written = stored.join(rows.select(*origin).distinct(), list(origin), "left_semi")
             missing = rows if written.isEmpty() else rows.exceptAll(written.select(*rows.columns))
-            return self._save(missing, "append")
+            return self._save(missing, "append")["rows"]
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace rows and schema, and count the new rows. For tables that can be rebuilt."""
+        """Replace rows and schema, and count the new rows.
+
+        As with every replacement, the stored rows stay readable until the new ones are complete.
+        So `rows` may come from the table itself, and a failed write changes nothing.
+        """
+        return self.overwrite_tallying(rows, ())["rows"]
+
+    def overwrite_tallying(self, rows: DataFrame, tallies: Sequence[str]) -> dict[str, int]:
+        """`overwrite`, but the `tallies` columns are summed instead of stored, beside "rows".
+
+        They are summed by the tasks that write, which Spark counts once however often they run.
+        """
         self._require_format()
         self.recover()
-        return self._save(rows, "overwrite", overwriteSchema=True, partitionOverwriteMode="static")
+        if self.format == "delta":
+            options = {"overwriteSchema": True, "partitionOverwriteMode": "static"}
+            return self._save(rows, "overwrite", tallies, **options)
+        staged, totals = self._stage(rows, tallies)
+        self._swap(staged, outgoing=[""], incoming=[""])
+        return totals
 
-    def rewrite(self, rows: DataFrame, dates: Sequence[str] = ()) -> int:
+    def rewrite(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` fall in, or all of an unpartitioned table.
 
-        For tables that cannot be rebuilt. The schema must stay. Stored rows are not touched until
-        a complete copy of the new ones is staged, so `rows` may come from the table itself, and
-        `recover` can finish the swap if this process dies in the middle of it. Partitions of
-        `dates` are replaced even if no row falls in them.
+        The schema must stay as it is.
         """
         self.recover()
         rows = self._conforming(rows)
-        if not self.has_data():
-            return self._publish(rows, ())
-        with files.staging_folder(self.spark, self._staging) as staged:
-            rows.write.parquet(staged)
-            pending = " ".join([posixpath.basename(staged), *dates])
-            files.write_note(self.spark, f"{self._staging}/pending", pending)
-            return self._publish(self.spark.read.schema(rows.schema).parquet(staged), dates)
-
-    def update(self, dates: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the stored rows of some dates as `change(stored)`.
-
-        If the table is partitioned by date, the other dates are neither read nor written.
+        if self.format == "delta":
+            return self._save(rows, "overwrite", partitionOverwriteMode="dynamic")["rows"]
+        staged, totals = self._stage(rows)
+        folders = [""]
+        if self.partition_by and self.has_data():
+            folders = files.matching(self.spark, staged, self._partition_pattern)
+        self._swap(staged, outgoing=folders, incoming=folders)
+        return totals["rows"]
+
+    def update(self, concerned: Step, change: Step, dates: Sequence[str] | None = None) -> int:
+        """Replace the files that hold any of the rows `concerned(stored)`, and count the new rows.
+
+        `change` gets all rows of those files and returns what takes their place, with any rows to
+        add. Other files are not written, and those outside `dates`, if given, are not even listed.
         """
         self.recover()
-        changed = change(self.read_dates(dates))
-        if self._is_dated:
-            self.rewrite(changed, dates)
-        else:
-            is_other_date = ~F.col(DATE).isin(*dates).eqNullSafe(True)
-            self.rewrite(changed.unionByName(self.read_or_empty().where(is_other_date)))
+        stored = self.read_or_empty() if dates is None else self.read_dates(dates)
+        if self.format == "delta":
+            listed = ", ".join(map(repr, dates or [""]))
+            scope = {} if dates is None else {"replaceWhere": f"{DATE} IN ({listed})"}
+            return self._save(self._conforming(change(stored)), "overwrite", **scope)["rows"]
+
+        outgoing = []
+        if stored.inputFiles():
+            depth = len(self.partition_by) + 1
+            located = stored.withColumn("_file", F.col("_metadata.file_path"))
+            holders = concerned(located).select("_file").distinct().collect()
+            outgoing = [unquote("/".join(path.split("/")[-depth:])) for path, in holders]
+        held = self._load([f"{self.path}/{name}" for name in outgoing])
+        staged, totals = self._stage(self._conforming(change(held)))
+        pattern = posixpath.join(self._partition_pattern, "part-*")
+        incoming = files.matching(self.spark, staged, pattern) if totals["rows"] else []
+        self._swap(staged, outgoing, incoming)
+        return totals["rows"]
+
+    def upsert(self, keys: DataFrame, change: Step, dates: Sequence[str] | None = None) -> int:
+        """An `update` in which `change` sees only the rows that match a row of `keys`."""
+
+        def matching(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.join(keys, keys.columns, how).select(*rows.columns)
+
+        def changed(held: DataFrame) -> DataFrame:
+            return matching(held, "left_anti").unionByName(change(matching(held)))
+
+        return self.update(matching, changed, dates)
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Every write does this first."""
-        if pending := files.read_note(self.spark, f"{self._staging}/pending"):
-            name, *dates = pending.split()
-            staged = f"{self._staging}/{name}"
-            self._publish(self.spark.read.parquet(staged), dates)
-            log.warning("Finished an interrupted rewrite; %s is no longer needed", staged)
+        """Finish a replacement that was stopped while it moved files. Every write does this first."""
+        if pending := files.read_note(self.spark, self._pending_note):
+            self._publish(json.loads(pending))
+            log.warning("Finished an interrupted replacement in %s", self.path)
 
     @property
     def _is_dated(self) -> bool:
         return self.partition_by[:1] == (DATE,)
 
     @property
-    def _staging(self) -> str:
-        layer, name = posixpath.split(self.path)
-        return f"{layer}/_staging/{name}"
+    def _partition_pattern(self) -> str:
+        return "/".join(f"{name}=*" for name in self.partition_by)
+
+    @property
+    def _layer(self) -> str:
+        return posixpath.dirname(self.path) or "."
+
+    @property
+    def _name(self) -> str:
+        return posixpath.basename(self.path)
+
+    @property
+    def _pending_note(self) -> str:
+        return f"{self._layer}/_staging/{self._name}/pending"
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -180,20 +239,36 @@ class Table:
         folders = [f"{self.path}/{DATE}={day}" for day in dates]
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _publish(self, rows: DataFrame, dates: Sequence[str]) -> int:
-        if dates and self.format == "delta":
-            listed = ", ".join(map(repr, dates))
-            count = self._save(rows, "overwrite", replaceWhere=f"{DATE} IN ({listed})")
-        else:
-            count = self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
-            for folder in self._folders(set(dates) - set(dates_in(rows)) if dates else ()):
-                part = dataclasses.replace(self, path=folder, partition_by=self.partition_by[1:])
-                part.overwrite(rows.drop(DATE).limit(0))
-        files.write_note(self.spark, f"{self._staging}/pending", "")
-        return count
-
-    def _save(self, rows: DataFrame, mode: str, **options: str | bool) -> int:
-        if self.partition_by:
+    def _stage(self, rows: DataFrame, tallies: Sequence[str] = ()) -> tuple[str, dict[str, int]]:
+        moment = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+        staged = files.new_path(f"{self._layer}/_staging/{self._name}", moment)
+        try:
+            return staged, dataclasses.replace(self, path=staged)._save(rows, "error", tallies)
+        except Exception:
+            files.discard(self.spark, staged)
+            raise
+
+    def _swap(self, staged: str, outgoing: Sequence[str], incoming: Sequence[str]) -> None:
+        """Exchange parts of the table for parts of the staged folder; "" stands for the whole."""
+        version = f"{self._name}/{posixpath.basename(staged)}"
+        present = [part for part in outgoing if files.exists(self.spark, f"{self.path}/{part}")]
+        moves = [(f"{self._name}/{part}", f"_replaced/{version}/{part}") for part in present]
+        moves += [(f"_staging/{version}/{part}", f"{self._name}/{part}") for part in incoming]
+        files.write_note(self.spark, self._pending_note, json.dumps(moves))
+        self._publish(moves)
+        files.discard(self.spark, staged)
+
+    def _publish(self, moves: Sequence[Sequence[str]]) -> None:
+        files.move_all(self.spark, self._layer, moves)
+        files.write_note(self.spark, self._pending_note, "")
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _save(
+        self, rows: DataFrame, mode: str, tallies: Sequence[str] = (), **options: str | bool
+    ) -> dict[str, int]:
+        if clustered := [name for name in self.cluster_by if name in rows.columns]:
+            rows = rows.repartitionByRange(*self.partition_by, *clustered)
+        elif self.partition_by:
             # Gathers each partition into few files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.format == "delta" and "overwriteSchema" not in options:
@@ -201,10 +276,10 @@ class Table:
         # Attempts of the same number share a work folder, so this write's commit would otherwise
         # also publish whatever a killed one left there.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        written, sums = Observation(), [F.sum(name).alias(name) for name in tallies]
+        writer = rows.observe(written, F.count("*").alias("rows"), *sums).drop(*tallies).write
         writer.save(self.path, self.format, mode, list(self.partition_by) or None, **options)
-        return written.get["rows"]
+        return {name: total or 0 for name, total in written.get.items()}
 
     def _conforming(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order, if they fit the declared and the stored schema."""

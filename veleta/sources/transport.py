@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veleta.operators.slicing import for_skewed_join
+from veleta.operators.slicing import cluster_width, for_skewed_join
 from veleta.operators.versions import first_row
 from veleta.schemas import INT, TEXT, struct
 from veleta.sources import http
@@ -19,6 +19,8 @@ from veleta.sources.services import Services
 # Tasks receive the module's code itself, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(http)
 
+TASKS_SETTING = "spark.veleta.fetchTasks"
+
 ANSWER = struct(status=INT, body=TEXT, fetched_at=TEXT)
 
 
@@ -33,10 +35,11 @@ class Transport(Protocol):
 class HttpTransport:
     """Sends each `url` from the executors, with at most `tasks * connections` requests under way.
 
+    `tasks` defaults to the session's `spark.veleta.fetchTasks`, or else to the cluster's width.
     The result is lazy, and every action on it sends the requests again, so store it first.
     """
 
-    tasks: int = 8
+    tasks: int | None = None
     connections: int = 4
     get: http.Get = http.http_get
 
@@ -48,8 +51,9 @@ class HttpTransport:
             connections=self.connections,
             timezone=services.timezone,
         )
-        schema = T.StructType([*requests.schema, *ANSWER])
-        return requests.repartition(self.tasks).mapInArrow(answer, schema)
+        spark, schema = requests.sparkSession, T.StructType([*requests.schema, *ANSWER])
+        tasks = self.tasks or int(spark.conf.get(TASKS_SETTING, None) or cluster_width(spark))
+        return requests.repartition(tasks).mapInArrow(answer, schema)
 
 
 @dataclass(frozen=True)

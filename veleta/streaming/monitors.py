@@ -5,21 +5,23 @@ None has a watermark, because no row is ever too late to count.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veleta.functions.clock import date_part, hour_number, hour_text, wall_clock
 from veleta.functions.weather import is_wind_alert
 from veleta.operators.payloads import HTTP_OK
-from veleta.operators.slicing import cluster_width
 from veleta.schemas import BOOLEAN, DOUBLE, EXTRACTED, LONG, TEXT, WIND, struct
 from veleta.sources.lake import BY_DATE, Lake
+from veleta.sources.scratch import cached
 from veleta.sources.table import Table, dates_in
-from veleta.streaming.runner import start
+from veleta.streaming.runner import in_own_session, start
 
 HTTP_TOO_MANY_REQUESTS = 429
 
+_BY_CITY = ("ciudad",)
+
 _WIND_HOUR = dict(ciudad=TEXT, time=TEXT, raised_at=TEXT, peak_kmh=DOUBLE, checked_at=TEXT)
 _WIND_CHECKS = struct(**_WIND_HOUR, confirmed_at=TEXT, fecha=TEXT)
 WIND_ALERTS = struct(**_WIND_HOUR, active=BOOLEAN, fecha=TEXT)
@@ -38,7 +40,7 @@ FEED_SESSIONS = struct(ciudad=TEXT, first_extraction=TEXT, last_extraction=TEXT,
 
 def wind_alerts_table(lake: Lake) -> Table:
     """Every city's hour for which any extraction reported a wind alert."""
-    return lake.table("monitors/wind_alerts", WIND_ALERTS, BY_DATE)
+    return lake.table("monitors/wind_alerts", WIND_ALERTS, BY_DATE, _BY_CITY)
 
 
 def fetch_health_table(lake: Lake) -> Table:
@@ -48,7 +50,7 @@ def fetch_health_table(lake: Lake) -> Table:
 
 def feed_sessions_table(lake: Lake) -> Table:
     """Each city's periods of unbroken polling."""
-    return lake.table("monitors/feed_sessions", FEED_SESSIONS)
+    return lake.table("monitors/feed_sessions", FEED_SESSIONS, cluster_by=_BY_CITY)
 
 
 def start_wind_alerts(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -57,7 +59,7 @@ def start_wind_alerts(lake: Lake, raw: DataFrame, every: str | None = None) -> S
     A withdrawal may arrive before its alert, so calm hours have to be remembered too. They are kept
     in a table by date, as minima and maxima, which a repeated batch does not change.
     """
-    checks = lake.table("state/wind_checks", _WIND_CHECKS, BY_DATE)
+    checks = lake.table("state/wind_checks", _WIND_CHECKS, BY_DATE, _BY_CITY)
 
     def combined(rows: DataFrame) -> DataFrame:
         return rows.groupBy("ciudad", "time", "fecha").agg(
@@ -65,12 +67,15 @@ def start_wind_alerts(lake: Lake, raw: DataFrame, every: str | None = None) -> S
             *[F.max(name).alias(name) for name in ("peak_kmh", "checked_at", "confirmed_at")],
         )
 
-    def store(batch: DataFrame) -> None:
-        dates = dates_in(batch)
-        checks.update(dates, lambda stored: combined(stored.unionByName(batch)))
-        alerts = checks.read_dates(dates).where(F.col("raised_at").isNotNull())
-        active = F.col("confirmed_at") == F.col("checked_at")
-        wind_alerts_table(lake).rewrite(alerts.withColumn("active", active).drop("confirmed_at"))
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch.select("ciudad", "fecha").distinct()) as days:
+            dates = dates_in(days)
+            checks.upsert(days, lambda stored: combined(stored.unionByName(batch)), dates)
+            raised = checks.read_dates(dates).where(F.col("raised_at").isNotNull())
+            alerts = raised.join(days, days.columns, "left_semi")
+            active = F.col("confirmed_at") == F.col("checked_at")
+            register = alerts.withColumn("active", active).drop("confirmed_at")
+            wind_alerts_table(lake).upsert(days, lambda _stale: register, dates)
 
     alerted_at = F.when(is_wind_alert(WIND), F.col(EXTRACTED))
     observations = raw.where(F.col("ciudad").isNotNull()).select(
@@ -106,40 +111,55 @@ def start_fetch_health(
         .withColumn("failure_rate", F.col("n_failed") / F.col("n_answers"))
         .drop("start")
     )
-    store = fetch_health_table(lake).overwrite
     # So small a state is not worth a store, with its checkpoint files, per shuffle partition.
-    settings = {"spark.sql.shuffle.partitions": "4"}
-    return start(windows, lake, "fetch_health", store, every, "complete", settings)
+    narrow = in_own_session(windows, {"spark.sql.shuffle.partitions": "4"})
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        fetch_health_table(lake).overwrite(batch)
+
+    return start(narrow, lake, "fetch_health", store, every, "complete")
 
 
 def start_feed_sessions(
-    lake: Lake,
-    raw: DataFrame,
-    every: str | None = None,
-    outage: timedelta = timedelta(hours=36),
-    state_partitions: int | None = None,
+    lake: Lake, raw: DataFrame, every: str | None = None, outage: timedelta = timedelta(hours=36)
 ) -> StreamingQuery:
     """Track each city's polling sessions, which a pause of `outage` or longer separates.
 
-    The state is one row per session, and a late row can join two sessions into one. The first start
-    fixes `state_partitions`, which default to the cluster's cores.
+    A batch is merged with the stored sessions of its own cities only, so a late row can join two
+    into one. Sessions carry the id of the last batch they took in, so a repeat adds nothing.
     """
-    # A session window still takes a row that comes exactly at its end.
-    gap = f"{outage // timedelta(microseconds=1) - 1} microseconds"
-    sessions = (
-        raw.where(F.col("ciudad").isNotNull())
-        .groupBy("ciudad", F.session_window(wall_clock(F.col(EXTRACTED)), gap))
-        .agg(
-            F.min(EXTRACTED).alias("first_extraction"),
-            F.max(EXTRACTED).alias("last_extraction"),
-            F.count("*").alias("n_rows"),
+    table = feed_sessions_table(lake).with_columns(_batch_id=LONG)
+    pause = outage // timedelta(microseconds=1)
+
+    def micros(name: str) -> Column:
+        epoch = wall_clock(F.lit("1970-01-01"))
+        return F.timestamp_diff("MICROSECOND", epoch, wall_clock(F.col(name)))
+
+    def combined(spans: DataFrame, together: Column) -> DataFrame:
+        groups = spans.withColumn("together", together).groupBy("ciudad", "together")
+        return groups.agg(
+            F.min("first_extraction").alias("first_extraction"),
+            F.max("last_extraction").alias("last_extraction"),
+            F.sum("n_rows").alias("n_rows"),
+        ).drop("together")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            unseen = spans.join(stored.where(F.col("_batch_id") >= batch_id), "ciudad", "left_anti")
+            both = stored.drop("_batch_id").unionByName(unseen)
+            in_order = Window.partitionBy("ciudad").orderBy("first_extraction")
+            earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+            silence = micros("first_extraction") - F.max(micros("last_extraction")).over(earlier)
+            marked = both.withColumn("opens", silence >= pause)
+            sessions = combined(marked, F.count_if("opens").over(in_order))
+            return sessions.withColumn("_batch_id", F.lit(batch_id).cast("long"))
+
+        polls = batch.groupBy("ciudad", EXTRACTED).agg(F.count("*").alias("n_rows"))
+        moments = polls.withColumns(
+            {"first_extraction": F.col(EXTRACTED), "last_extraction": F.col(EXTRACTED)}
         )
-        .drop("session_window")
-    )
-    store = feed_sessions_table(lake).overwrite
-    settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions or cluster_width(lake.spark)),
-        # Merging before the shuffle keeps a constantly polled city from flooding one task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-    return start(sessions, lake, "feed_sessions", store, every, "complete", settings)
+        # No outage fits inside a period of its own length, so each period's polls are one span.
+        with cached(combined(moments, F.floor(micros(EXTRACTED) / pause))) as spans:
+            table.upsert(spans.select("ciudad"), merged)
+
+    return start(raw.where(F.col("ciudad").isNotNull()), lake, "feed_sessions", store, every)

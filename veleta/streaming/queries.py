@@ -27,7 +27,7 @@ def stream_ingest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_process_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed hourly table, built from raw rows as they arrive."""
     raw = read_hours(spark, data_dir)
-    lake = scratch_lake_for_updates(raw)
+    lake = scratch_lake_for_updates(spark)
     job = partial(tables.start_hours, lake, metadata=read_metadata(spark, data_dir))
     replay(raw, EXTRACTED, job)
     return lake.processed_hours.read_or_empty()
@@ -36,7 +36,7 @@ def stream_process_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, built from raw rows as they arrive."""
     raw = read_hours(spark, data_dir)
-    lake = scratch_lake_for_updates(raw)
+    lake = scratch_lake_for_updates(spark)
     job = partial(tables.start_summary, lake, metadata=read_metadata(spark, data_dir))
     replay(raw, EXTRACTED, job)
     return lake.daily_summary.read_or_empty()

@@ -1,7 +1,7 @@
 """Starting streams, and feeding a stored table to one as if it were arriving now."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,36 +14,56 @@ from veleta.sources import files
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import scratch_path
 
+BATCH_BYTES = 16 << 30
 
-def watch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The Parquet files that appear in or below a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+def watch(
+    spark: SparkSession, folder: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear in or below a folder, as a stream with a declared schema.
+
+    A batch takes at least one file and otherwise at most `batch_bytes`; the rest wait their turn.
+    """
+    # By default Spark would ignore a file that is a week older than the newest it has seen.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder, recursiveFileLookup=True)
 
 
 def start(
     rows: DataFrame,
     lake: Lake,
     name: str,
-    store: Callable[[DataFrame], object],
+    store: Callable[[DataFrame, int], object],
     every: str | None = None,
     mode: str = "append",
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call `store` with each micro-batch, keeping the progress in the lake under `name`.
+    """Call `store` with each micro-batch and its id, keeping the progress in the lake under `name`.
 
     With `every`, such as "5 minutes", the stream runs until it is stopped; without, it ends when it
     has caught up. After a stop the last batch may be offered again, which `store` must allow for.
-    `settings` are Spark settings for this stream alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
+    return (
         rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", lake.path(f"state/streams/{name}"))
-        .foreachBatch(lambda batch, _batch_id: store(batch))
+        .option("checkpointLocation", lake.stream_progress(name))
+        .foreachBatch(store)
         .trigger(**trigger)
+        .start()
     )
-    with _session_settings(rows.sparkSession, settings or {}):
-        return writer.start()
+
+
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session, whose `settings` no other job can see."""
+    spark, view = rows.sparkSession, f"veleta_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (changed | dict(settings)).items():
+        session.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def replay(
@@ -57,22 +77,9 @@ def replay(
     ranges = equal_ranges(rows, hour_number(arrived), deliveries)
     if not ranges:
         return
-    outbox, inbox = scratch_path(spark, "outbox"), scratch_path(spark, "inbox")
+    post = scratch_path(spark, "deliveries")
     delivery = F.coalesce(*[F.when(in_range, number) for number, in_range in enumerate(ranges)])
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{post}/outbox")
     for number in range(len(ranges)):
-        files.move(spark, f"{outbox}/delivery={number}", f"{inbox}/{number}")
-        job(watch(spark, inbox, rows.schema)).awaitTermination()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need only last until then."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        files.move_all(spark, post, [(f"outbox/delivery={number}", f"inbox/{number}")])
+        job(watch(spark, f"{post}/inbox", rows.schema)).awaitTermination()

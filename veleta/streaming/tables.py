@@ -2,7 +2,8 @@
 
 A revision can arrive any time after its hour, so no watermark could ever close a day, and a state
 store would have to hold all history. The tables themselves are the state instead: each batch reads
-and rewrites only the dates that it touches. Give the lake `processed_partitions=BY_DATE` for that.
+only the dates that it touches, and rewrites only the files with its cities. Give the lake
+`processed_partitions=BY_DATE` for that.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veleta.operators import payloads
 from veleta.operators.cleaning import clean, format_time, parse_time
-from veleta.operators.enrichment import finish_hours
-from veleta.operators.summary import summarize_days
+from veleta.operators.enrichment import finish_hours, with_exact_values
 from veleta.operators.versions import keep_latest
 from veleta.plans.footprint import Footprint, footprint
-from veleta.plans.resumable import store_answers
-from veleta.schemas import DOUBLE, HOUR_KEY, WHOLE_NUMBER_COLUMNS
+from veleta.plans.resumable import INGEST_BATCH_NOTE, INGEST_STREAM, store_answers
+from veleta.schemas import EXACT_COLUMNS, HOUR_KEY
+from veleta.sources import files
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import cached
 from veleta.streaming.runner import start
@@ -30,14 +31,15 @@ def start_ingest(lake: Lake, answers: DataFrame, every: str | None = None) -> St
     # Only the first batch after a start can be one that was partly stored before.
     in_doubt = True
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         nonlocal in_doubt
-        with cached(payloads.failed_forecasts(batch, lake.variables)) as failures:
-            good = batch.join(failures.select("response_id"), "response_id", "left_anti")
-            store_answers(lake, good, failures, in_doubt)
+        files.write_note(lake.spark, lake.path(INGEST_BATCH_NOTE), str(batch_id))
+        with cached(payloads.checked_forecasts(batch, lake.variables)) as checked:
+            good = checked.where(F.col("reason").isNull())
+            store_answers(lake, good, payloads.forecast_failures(checked), in_doubt)
         in_doubt = False
 
-    return start(answers, lake, "ingest", store, every)
+    return start(answers, lake, INGEST_STREAM, store, every)
 
 
 def start_hours(
@@ -45,7 +47,7 @@ def start_hours(
 ) -> StreamingQuery:
     """Keep the processed hourly table equal to a rebuild from all raw rows seen so far."""
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _batch_id: int) -> None:
         with footprint(lake, batch) as affected:
             _merge_versions(lake, batch, affected, metadata)
 
@@ -60,11 +62,10 @@ def start_summary(
     A revised hour can lower a maximum, so touched days are summarised again from their hours.
     """
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _batch_id: int) -> None:
         with footprint(lake, batch) as affected:
             _merge_versions(lake, batch, affected, metadata)
-            hours = affected.within(lake.processed_hours.read_dates(affected.dates))
-            affected.update(lake.daily_summary, lambda _stale: summarize_days(hours))
+            affected.summarize_again()
 
     return start(raw, lake, "summary", store, every)
 
@@ -79,14 +80,12 @@ def _merge_versions(
     Without `metadata` the lake's is read, anew for each batch, since a refresh replaces its files.
     """
     metadata = lake.raw_metadata.read_or_empty() if metadata is None else metadata
-    exact = {name: f"_exact_{name}" for name in WHOLE_NUMBER_COLUMNS}
+    exact = {name: F.coalesce(copy, name) for name, copy in EXACT_COLUMNS.items()}
     arrived = format_time(parse_time(clean(raw)))
 
     def merged(stored: DataFrame) -> DataFrame:
-        as_fetched = stored.withColumns({name: F.coalesce(exact[name], name) for name in exact})
-        latest = keep_latest(arrived.unionByName(as_fetched.select(*arrived.columns)), HOUR_KEY)
-        remembered = latest.withColumns({exact[name]: F.col(name) for name in exact})
-        return finish_hours(remembered, metadata)
+        as_fetched = stored.withColumns(exact).select(*arrived.columns)
+        latest = keep_latest(arrived.unionByName(as_fetched), HOUR_KEY)
+        return finish_hours(with_exact_values(latest), metadata)
 
-    table = lake.processed_hours.with_columns(**dict.fromkeys(exact.values(), DOUBLE))
-    affected.update(table, merged)
+    affected.update(lake.exact_hours, merged)
