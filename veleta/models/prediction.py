@@ -228,7 +228,8 @@ def _wind_cases(raw: DataFrame, lead_hours: int) -> DataFrame:
         return {**means, "actual": value_at(WIND, lead_hours, window) > ALERT_ABOVE_KMH}
 
     behind = max(_WIND_SPANS.values())
-    return with_context(measured(raw, WIND), columns, behind, lead_hours).dropna(subset="actual")
+    cases = with_context(measured(raw, WIND), columns, behind=behind, ahead=lead_hours)
+    return cases.dropna(subset="actual")
 
 
 def _code_cases(raw: DataFrame) -> DataFrame:

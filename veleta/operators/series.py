@@ -17,25 +17,24 @@ BLOCK_HOURS = 2048
 
 def with_context(
     series: DataFrame,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    *steps: Callable[[WindowSpec], Mapping[str, Column]],
     behind: int = 0,
     ahead: int = 0,
     block_hours: int = BLOCK_HOURS,
 ) -> DataFrame:
-    """Add window columns that look at most `behind` hours back and `ahead` hours on.
+    """Add window columns that together look at most `behind` hours back and `ahead` hours on.
 
-    `columns` receives the city's window, ordered by hour. A row near the edge of its block is
-    copied into the neighboring block as context, and the copy is dropped afterwards.
+    Each step receives the city's window, ordered by hour, and may use the columns of those before
+    it. A row near the edge of its block is copied into the neighboring block as context, and the
+    copy is dropped afterwards.
     """
     hour = F.col("hour")
     needed_in = F.sequence(_block(hour - ahead, block_hours), _block(hour + behind, block_hours))
     window = Window.partitionBy("ciudad", "_block").orderBy(hour)
-    return (
-        series.withColumn("_block", F.explode(needed_in))
-        .withColumns(dict(columns(window)))
-        .where(F.col("_block") == _block(hour, block_hours))
-        .drop("_block")
-    )
+    series = series.withColumn("_block", F.explode(needed_in))
+    for step in steps:
+        series = series.withColumns(dict(step(window)))
+    return series.where(F.col("_block") == _block(hour, block_hours)).drop("_block")
 
 
 def value_at(value: Column | str, offset: int, window: WindowSpec) -> Column:

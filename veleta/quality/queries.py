@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veleta.quality import audits, coverage, drift, revisions, values
+from veleta.plans.backfill import ranges_to_fetch
+from veleta.quality import audits, coverage, curation, drift, revisions, values
 from veleta.sources.inputs import read_hours, read_input, read_locations, read_metadata
+from veleta.sources.lake import Lake
 from veleta.sources.services import Services
-from veleta.spatial.places import valid_places
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +41,12 @@ def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast URL for each range to fetch again, where the name has a usable position."""
-    url = Services().forecast_address(F.col("start_date"), F.col("end_date"))
-    places = valid_places(read_locations(spark, data_dir))
-    ranges = backfill_requests(spark, data_dir).join(places, "nombre")
-    return ranges.select("nombre", "start_date", "end_date", url.alias("url"))
+    """The forecast URL for each range to fetch again, or the reason why it has none."""
+    ranges = ranges_to_fetch(read_hours(spark, data_dir), read_locations(spark, data_dir))
+    has_position = F.col("latitud").isNotNull()
+    url = F.when(has_position, Services().forecast_address(F.col("start_date"), F.col("end_date")))
+    reason = F.when(~has_position, "no_position").alias("reason")
+    return ranges.select("nombre", "start_date", "end_date", url.alias("url"), reason)
 
 
 def city_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +79,11 @@ def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.interpolated(read_hours(spark, data_dir))
 
 
+def curate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality-controlled hourly table, published to a scratch lake and read back."""
+    return curation.publish(Lake.scratch(spark), read_hours(spark, data_dir)).read()
+
+
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How zeros for missing temperatures distort a day."""
     return values.fill_bias(read_hours(spark, data_dir))

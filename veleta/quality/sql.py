@@ -6,7 +6,7 @@ from veleta.operators.sql import (
     NEWEST_FIRST,
     READINGS,
     STAGE_TWO,
-    without_nans,
+    stage_two,
 )
 from veleta.schemas import CONTINUOUS_MEASURES, MEASURES, RAW_HOURS
 from veleta.sources.sql import forecast_url
@@ -90,8 +90,9 @@ FROM incomplete GROUP BY nombre, run"""
 
 BACKFILL_URLS = f"""
 WITH {PLACES}
-SELECT nombre, start_date, end_date, {forecast_url("start_date", "end_date")} AS url
-FROM ({INCOMPLETE_RANGES}) JOIN places USING (nombre)"""
+SELECT nombre, start_date, end_date, {forecast_url("start_date", "end_date")} AS url,
+       CASE WHEN latitud IS NULL THEN 'no_position' END AS reason
+FROM ({INCOMPLETE_RANGES}) LEFT JOIN places USING (nombre)"""
 
 FRESHNESS = """
 WITH stored AS (
@@ -158,6 +159,45 @@ SELECT ciudad, strftime(moment, {_HOUR}) AS time,
            AS origin
 FROM flanked"""
 
+_LATEST_POSSIBLE = ", ".join(
+    f"first({name} ORDER BY fecha_extraccion DESC, {name} DESC) FILTER ({name} {limit}) AS {name}"
+    for name, limit in {
+        "temperature_2m": "BETWEEN -90 AND 60",
+        "relative_humidity_2m": "BETWEEN 0 AND 100",
+        "wind_speed_10m": "BETWEEN 0 AND 400",
+        "precipitation": "BETWEEN 0 AND 500",
+        "weather_code": "BETWEEN 0 AND 99 AND weather_code = floor(weather_code)",
+    }.items()
+)
+
+CURATED_HOURS = f"""
+WITH {READINGS},
+hours AS MATERIALIZED (
+    SELECT ciudad, time, moment, {_LATEST_POSSIBLE} FROM raw WHERE ciudad IS NOT NULL GROUP BY ALL),
+runs AS (
+    SELECT *, temperature_2m AS t, moment - to_hours(row_number() OVER (
+                  PARTITION BY ciudad, temperature_2m ORDER BY moment)) AS run
+    FROM hours),
+flagged AS MATERIALIZED (
+    SELECT r.*, round(t - b.temperature_2m, 6) AS up, round(t - a.temperature_2m, 6) AS down,
+           CASE WHEN t IS NULL THEN 'missing'
+                WHEN (up > 8 AND down > 8) OR (up < -8 AND down < -8) THEN 'spike'
+                WHEN count(*) OVER (PARTITION BY r.ciudad, t, run) >= 6 THEN 'stuck'
+                ELSE 'good' END AS temp_flag
+    FROM runs r LEFT JOIN hours b ON b.ciudad = r.ciudad AND b.moment = r.moment - INTERVAL 1 HOUR
+                LEFT JOIN hours a ON a.ciudad = r.ciudad AND a.moment = r.moment + INTERVAL 1 HOUR),
+good AS (SELECT ciudad, moment, t FROM flagged WHERE temp_flag = 'good'),
+flanked AS (
+    SELECT h.*, b.t AS t0, a.t AS t1, date_diff('hour', b.moment, h.moment) AS past,
+           date_diff('hour', b.moment, a.moment) AS span
+    FROM flagged h ASOF LEFT JOIN good b ON b.ciudad = h.ciudad AND b.moment <= h.moment
+                   ASOF LEFT JOIN good a ON a.ciudad = h.ciudad AND a.moment >= h.moment)
+SELECT ciudad, time,
+       CASE WHEN span = 0 THEN t WHEN span <= 7 THEN t0 + (t1 - t0) * past / span END
+           AS temperature_2m,
+       relative_humidity_2m, wind_speed_10m, precipitation, weather_code, temp_flag
+FROM flanked"""
+
 FILL_BIAS = f"""
 WITH {READINGS}
 SELECT ciudad, fecha, count(*) AS n_hours, count(*) - count(t) AS n_missing,
@@ -217,21 +257,21 @@ SELECT lead_hours, count(*) AS n, count(*) FILTER (forecast AND came) AS hits,
        avg((NOT came)::INT) FILTER (forecast) AS false_alarm_ratio
 FROM verified WHERE forecast IS NOT NULL AND came IS NOT NULL GROUP BY lead_hours"""
 
-_SAME_MEASURES = " AND ".join(f"n.{name} IS NOT DISTINCT FROM o.{name}" for name in MEASURES)
+_SAME_MEASURES = " AND ".join(
+    f"n.{name} = o.{name}"
+    for name in ("temperatura_c", "humidity_pct", "viento_kmh", "precipitacion_mm", "weather_code")
+)
 
 BATCH_OUTCOMES = f"""
-WITH {READINGS},
-arriving AS (
-    SELECT * FROM (SELECT {without_nans(*MEASURES)} FROM clima_lote) WHERE ciudad IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ciudad, time ORDER BY {NEWEST_FIRST}) = 1)
-SELECT time[1:10] AS fecha,
+WITH {STAGE_TWO}, {stage_two("clima_lote", prefix="batch_")}
+SELECT time_utc[1:10] AS fecha,
        CASE WHEN o.fecha_extraccion IS NULL THEN 'new'
             WHEN n.fecha_extraccion < o.fecha_extraccion THEN 'outdated'
             WHEN n.fecha_extraccion > o.fecha_extraccion
                 THEN if({_SAME_MEASURES}, 'confirmed', 'revised')
             ELSE if({_SAME_MEASURES}, 'repeated', 'conflicting') END AS outcome,
-       count(*) AS n_hours, count(DISTINCT ciudad) AS n_cities
-FROM arriving n LEFT JOIN readings o USING (ciudad, time) GROUP BY 1, 2"""
+       count(*) AS n_hours, count(DISTINCT city) AS n_cities
+FROM batch_latest n LEFT JOIN latest o USING (city, time_utc) GROUP BY 1, 2"""
 
 VARIABLES_RECEIVED = f"""
 WITH {ANSWERS},

@@ -19,8 +19,19 @@ FOG_CODES = (45, 48)
 SNOW_CODES = (71, 73, 75, 77, 85, 86)
 FIRST_WET_CODE = 50
 
+SPIKE_JUMP_C = 8.0
+STUCK_HOURS = 6
+MAX_GAP_HOURS = 6
 
-def spikes(raw: DataFrame, jump_c: float = 8.0) -> DataFrame:
+
+def is_spike(before: Column, celsius: Column, after: Column, jump_c: float) -> Column:
+    """Whether a temperature is more than `jump_c` above, or below, both of its neighbors."""
+    over_before, over_after = without_noise(celsius - before), without_noise(celsius - after)
+    is_peak = (over_before > jump_c) & (over_after > jump_c)
+    return is_peak | (over_before < -jump_c) & (over_after < -jump_c)
+
+
+def spikes(raw: DataFrame, jump_c: float = SPIKE_JUMP_C) -> DataFrame:
     """Hours more than `jump_c` above, or below, both the hour before and the hour after."""
     flanked = with_context(
         measured(raw, TEMPERATURE),
@@ -31,16 +42,13 @@ def spikes(raw: DataFrame, jump_c: float = 8.0) -> DataFrame:
         behind=1,
         ahead=1,
     )
-    over_before = without_noise(F.col(TEMPERATURE) - F.col("temp_before"))
-    over_after = without_noise(F.col(TEMPERATURE) - F.col("temp_after"))
-    is_peak = (over_before > jump_c) & (over_after > jump_c)
-    is_dip = (over_before < -jump_c) & (over_after < -jump_c)
-    return flanked.where(is_peak | is_dip).select(
+    temperatures = map(F.col, ("temp_before", TEMPERATURE, "temp_after"))
+    return flanked.where(is_spike(*temperatures, jump_c)).select(
         "ciudad", hour_text(F.col("hour")).alias("time"), TEMPERATURE, "temp_before", "temp_after"
     )
 
 
-def stuck_runs(raw: DataFrame, min_hours: int = 6) -> DataFrame:
+def stuck_runs(raw: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
     """Stretches of at least `min_hours` consecutive hours with one and the same temperature."""
     runs = find_runs(measured(raw, TEMPERATURE), ("ciudad", TEMPERATURE), min_hours=min_hours)
     return runs.select(
@@ -75,7 +83,7 @@ def contradictions(
     )
 
 
-def interpolated(raw: DataFrame, max_gap_hours: int = 6) -> DataFrame:
+def interpolated(raw: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
     """A temperature row for every hour between a city's first and last measured one.
 
     Gaps of up to `max_gap_hours` are bridged by a straight line, and longer ones stay null.
