@@ -19,11 +19,11 @@ _SITE = ("latitud", "longitud")
 _CURVE_STEPS = 2**31 - 1
 
 
-def nearest_places(places: DataFrame, count: int) -> DataFrame:
+def nearest_places(places: DataFrame, count: int, seekers: DataFrame | None = None) -> DataFrame:
     """The `count` nearest other places of each place; equal distances go to the lesser name.
 
     `places` has a unique `nombre` and a valid `latitud` and `longitud`. Returns `nombre`,
-    `neighbor_rank`, `neighbor` and `distance_km`.
+    `neighbor_rank`, `neighbor` and `distance_km`, for all places or for the `seekers` among them.
     """
     # Places on one spot share a search, whose result includes the spot itself. Of their names, only
     # the first `count + 1` can ever be an answer, since the others lose every tie to those.
@@ -32,6 +32,8 @@ def nearest_places(places: DataFrame, count: int) -> DataFrame:
     candidates = materialize(spread(_with_search_radius(first_names, count)))
     at, side = _point(), F.pow(2.0, F.col("scale"))
     sites = candidates.where(F.col("on_site") == 1).select(*_SITE, "radius", "scale")
+    if seekers is not None:
+        places, sites = seekers, sites.join(seekers, list(_SITE), "left_semi")
     searches = geo.with_cubes_near(sites, at, F.col("radius"), side)
 
     # Scales are powers of two between a centimetre and the Earth's diameter: a few dozen at most.
@@ -63,15 +65,15 @@ def _with_search_radius(places: DataFrame, count: int) -> DataFrame:
     """Add a `radius` that is sure to hold `count` other places, and the grid `scale` for it."""
     along_curve = Window.partitionBy("stretch").orderBy("z_order")
     at = F.col("at")
-    offsets = [offset for offset in range(-count, count + 1) if offset]
-    beside = [F.lag(at, offset).over(along_curve) for offset in offsets]
-    distances = F.array(*[geo.straight_km(at, other) for other in beside])
-    enough = F.get(F.array_sort(distances), count - 1)
+    beside = F.collect_list(at).over(along_curve.rowsBetween(-count, count))
+    distances = F.transform("beside", lambda other: geo.straight_km(at, other))
+    enough = F.get(F.sort_array(distances), count)
     radius = F.coalesce(enough, F.lit(2 * geo.EARTH_RADIUS_KM)) + geo.SLACK_KM
     return (
         places.withColumn("z_order", _z_order())
         .repartitionByRange("z_order")
         .withColumns({"stretch": F.spark_partition_id(), "at": _point()})
+        .withColumn("beside", beside)
         .withColumn("radius", radius)
         .select(*places.columns, "radius", F.ceil(F.log2(2 * F.col("radius"))).alias("scale"))
     )

@@ -87,16 +87,25 @@ FROM distances JOIN temperatures x ON x.ciudad = a
 WHERE a < b AND km <= 50 GROUP BY a, b, km HAVING n_hours >= 48"""
 
 BORROWED_TEMPERATURES = f"""
-WITH {_TEMPERATURES},
+WITH {_DISTANCES}, {_TEMPERATURES},
+possible AS MATERIALIZED (SELECT *, time[1:10] AS day FROM temperatures WHERE t BETWEEN -90 AND 60),
+partial AS MATERIALIZED (
+    SELECT ciudad, day, count(*) AS n_hours FROM possible GROUP BY ALL HAVING n_hours < 24),
+gaps AS (
+    SELECT * FROM (SELECT p.*, printf('%sT%02d:00', day, h) AS time FROM partial p, range(24) r(h))
+    ANTI JOIN possible USING (ciudad, time)),
 offers AS (
-    SELECT n.*, y.time, x.t AS own, y.t + avg(x.t - y.t) OVER shared AS temperature_2m,
-           count(x.t) OVER shared AS shared_hours
-    FROM ({NEAREST_PLACES}) n JOIN temperatures y ON y.ciudad = neighbor
-    LEFT JOIN temperatures x ON x.ciudad = nombre AND x.time = y.time
-    WINDOW shared AS (PARTITION BY nombre, neighbor, y.time[1:10]))
-SELECT nombre AS ciudad, time, temperature_2m, neighbor, distance_km, shared_hours
-FROM offers WHERE own IS NULL AND shared_hours >= 6
-QUALIFY row_number() OVER (PARTITION BY nombre, time ORDER BY neighbor_rank) = 1"""
+    SELECT a AS ciudad, y.time, y.t + avg(x.t - y.t) OVER shared AS temperature_2m, b AS neighbor,
+           km AS distance_km, count(x.t) OVER shared AS shared_hours
+    FROM partial p JOIN distances ON a = p.ciudad JOIN possible y ON y.ciudad = b AND y.day = p.day
+    LEFT JOIN possible x ON x.ciudad = a AND x.time = y.time
+    WINDOW shared AS (PARTITION BY a, b, p.day) QUALIFY shared_hours >= 6)
+SELECT ciudad, time, temperature_2m, neighbor, distance_km, shared_hours,
+       CASE WHEN ciudad NOT IN (SELECT nombre FROM places) THEN 'no_position'
+            WHEN n_hours < 6 THEN 'too_few_hours' WHEN neighbor IS NULL THEN 'no_donor' END AS reason
+FROM gaps LEFT JOIN offers USING (ciudad, time)
+QUALIFY row_number() OVER (PARTITION BY ciudad, time ORDER BY round(distance_km, 6), neighbor) = 1
+"""
 
 TEMPERATURE_GRID = f"""
 WITH {PLACES}, {_TEMPERATURES},
