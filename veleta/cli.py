@@ -6,14 +6,14 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from veleta.operators.summary import daily_report
-from veleta.plans import extraction, maintenance, processing
-from veleta.plans.polling import Poll
-from veleta.quality import audits
+from veleta.plans import backfill, extraction, incremental, maintenance, processing
+from veleta.plans.polling import RUN_SIZE, Poll
+from veleta.quality import audits, curation
 from veleta.schemas import FORECAST_ANSWERS, LOCATIONS, MEASURES
 from veleta.session import local_session
 from veleta.sources.inputs import read_input
@@ -22,7 +22,7 @@ from veleta.sources.services import DEFAULT_LOCATIONS, Services
 from veleta.sources.table import FORMATS
 from veleta.sources.transport import HttpTransport
 from veleta.streaming import monitors, tables
-from veleta.streaming.runner import watch
+from veleta.streaming.runner import BATCH_BYTES, watch
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -71,9 +71,23 @@ def _extract(options: argparse.Namespace) -> int:
     lake = _lake(options)
     services = Services(options.forecast_url, options.geocoding_url, options.timezone)
     transport = HttpTransport(options.tasks, options.connections)
-    poll = Poll(lake, services, options.date or services.today())
+    poll = Poll(lake, services, options.date or services.today(), options.run_size)
     locations = _locations(lake.spark, options.locations)
-    return _loaded(lake, poll.forecasts(locations, transport), poll.geocodes(locations, transport))
+    forecasts, geocodes = poll.forecasts(locations, transport), poll.geocodes(locations, transport)
+    if not options.merge_metadata:
+        return _loaded(lake, forecasts, geocodes)
+    hours = extraction.load_hours(lake, forecasts)
+    incremental.merge_metadata(lake, geocodes)
+    return int(hours.runs_refused > 0)
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Fetch the incomplete days of the listed locations again, and add the hours they lack."""
+    lake = _lake(options)
+    services = Services(options.forecast_url, timezone=options.timezone)
+    transport = HttpTransport(options.tasks, options.connections)
+    locations = _locations(lake.spark, options.locations)
+    _deliver(backfill.backfill(lake, locations, transport, services), options)
 
 
 def _load(options: argparse.Namespace) -> int:
@@ -89,6 +103,21 @@ def _process(options: argparse.Namespace) -> None:
     job(_lake(options))
 
 
+def _runs(options: argparse.Namespace) -> None:
+    """Show the log of stage two, newest run first: nulls replaced, duplicates removed and more."""
+    _deliver(_lake(options).processing_runs.read_or_empty().sort("run_no", ascending=False), options)
+
+
+def _curate(options: argparse.Namespace) -> None:
+    """Publish the quality-controlled hourly table."""
+    curation.publish(_lake(options))
+
+
+def _retract(options: argparse.Namespace) -> None:
+    """Take one period's extractions out of the raw hours, and repair the processed tables."""
+    _deliver(maintenance.retract(_lake(options), options.start, options.end), options)
+
+
 def _report(options: argparse.Namespace) -> None:
     """Show or save the daily report."""
     _deliver(daily_report(_lake(options).daily_summary.read()), options)
@@ -108,11 +137,12 @@ def _stream(options: argparse.Namespace) -> None:
     reads_answers = options.job in _ANSWER_STREAMS
     schema = FORECAST_ANSWERS if reads_answers else lake.raw_hours.schema
     start = (_ANSWER_STREAMS | _HOUR_STREAMS)[options.job]
-    start(lake, watch(lake.spark, options.inbox, schema), every=options.every).awaitTermination()
+    arriving = watch(lake.spark, options.inbox, schema, options.batch_bytes)
+    start(lake, arriving, every=options.every).awaitTermination()
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Drop superseded versions from the raw hours, for good."""
+    """Drop superseded versions from the raw hours."""
     maintenance.compact(_lake(options), options.dates)
 
 
@@ -135,9 +165,12 @@ def _session() -> SparkSession:
 
 
 def _lake(options: argparse.Namespace) -> Lake:
+    spark = _session()
+    if not options.lake and not spark.sparkContext.master.startswith("local"):
+        raise SystemExit("On a cluster, --lake must name a folder that every executor can reach")
     return Lake(
-        _session(),
-        options.lake,
+        spark,
+        options.lake or "data_lake",
         options.format,
         tuple(options.variables),
         raw_partitions=BY_DATE if options.raw_by_date else BY_DATE_AND_HOUR,
@@ -173,7 +206,7 @@ def _iso_date(text: str) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", default="data_lake", help="root folder or URI of the lake")
+    lake.add_argument("--lake", help="root folder or URI; on one machine, data_lake by default")
     lake.add_argument("--format", default="parquet", choices=FORMATS, help="delta is untested")
     lake.add_argument("--variables", nargs="+", default=MEASURES, help="hourly variables")
     lake.add_argument("--raw-by-date", action="store_true", help="raw hours have no hour folders")
@@ -186,6 +219,13 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="new folder to which all rows are written as Parquet")
     output.add_argument("--show", type=int, default=50, help="rows to print without --output")
 
+    service = argparse.ArgumentParser(add_help=False)
+    service.add_argument("--forecast-url", required=True)
+    service.add_argument("--locations", help="CSV or Parquet with nombre, latitud and longitud")
+    service.add_argument("--timezone", default=Services.timezone)
+    service.add_argument("--tasks", type=int, help="tasks that send requests; by default one a core")
+    service.add_argument("--connections", type=int, default=4, help="open requests per task")
+
     parser = argparse.ArgumentParser(prog="veleta", description="An hourly weather lake on Spark.")
     commands = parser.add_subparsers(required=True)
 
@@ -197,23 +237,27 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    extract = add("extract", _extract, lake)
-    extract.add_argument("--forecast-url", required=True)
+    extract = add("extract", _extract, lake, service)
     extract.add_argument("--geocoding-url", required=True)
-    extract.add_argument("--locations", help="CSV or Parquet with nombre, latitud and longitud")
     extract.add_argument("--date", type=_iso_date, help="the day to fetch; by default today")
-    extract.add_argument("--timezone", default=Services.timezone)
-    extract.add_argument("--tasks", type=int, default=8, help="tasks that send requests")
-    extract.add_argument("--connections", type=int, default=4, help="open requests per task")
+    extract.add_argument("--run-size", type=int, default=RUN_SIZE, help="locations loaded as one")
+    extract.add_argument("--merge-metadata", action="store_true", help="by name, not all or none")
+    add("backfill", _backfill, lake, service, output)
     add("load", _load, lake, data)
     process = add("process", _process, lake)
     process.add_argument("--resume", action="store_true", help="only finish a stopped rebuild")
+    add("runs", _runs, lake, output)
+    add("curate", _curate, lake)
+    retract = add("retract", _retract, lake, output)
+    retract.add_argument("start", type=datetime.fromisoformat, help="first extraction time to go")
+    retract.add_argument("end", type=datetime.fromisoformat, help="first extraction time to stay")
     add("report", _report, lake, output)
     add("audit", _audit, lake)
     stream = add("stream", _stream, lake)
     stream.add_argument("job", choices=_ANSWER_STREAMS | _HOUR_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder of forecast answers or raw hours")
     stream.add_argument("--every", help='such as "5 minutes"; without it, stop when caught up')
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input per batch")
     compact = add("compact", _compact, lake)
     compact.add_argument("--dates", nargs="+", type=_iso_date, help="by default all")
     query = add("query", _query, data, output)
