@@ -173,13 +173,11 @@ def test_identical_curves_have_no_components(spark):
     assert patterns.curve_components(raw).count() == 0
 
 
-@pytest.mark.parametrize("block_rows", [analogs.BLOCK_ROWS, 15])
-def test_analogs_are_earlier_days_and_nearly_all_among_the_closest(
-    spark, data_dir, readings, block_rows
-):
+@pytest.mark.parametrize("sizes", [{}, {"cell_rows": 12, "block_rows": 200}], ids=["usual", "deep"])
+def test_analogs_are_earlier_days_and_nearly_all_among_the_closest(spark, data_dir, readings, sizes):
     curves = curves_of(readings.assign(fecha=readings.time.str[:10], hora=readings.time.str[11:13]))
     dates = curves.index.get_level_values("fecha")
-    found = in_order(analogs.analog_days(read_hours(spark, data_dir), block_rows=block_rows))
+    found = in_order(analogs.analog_days(read_hours(spark, data_dir), **sizes))
     hits = []
     for target in curves.groupby("ciudad").tail(1).index:
         true = ((curves[dates < target[1]] - curves.loc[target]) ** 2).sum(axis=1) ** 0.5
@@ -215,17 +213,26 @@ def test_a_day_is_unusual_for_a_combination_of_ordinary_values(spark):
     shrunk = 0.9 * np.corrcoef(z.T) + 0.1 * np.eye(3)
     scores = np.sqrt((z @ np.linalg.inv(shrunk) * z).sum(axis=1))
 
-    found = rows_of(patterns.unusual_days(raw_frame(spark, raw)), "city_rank", "fecha", "score")
-    assert found[0][:2] == (1, "2024-07-18") and np.abs(z[17]).max() < 2
-    assert [score for _, _, score in found] == pytest.approx(np.sort(scores)[::-1][:3])
+    raw += [raw_row("A", hour_at(24 * 40 + hour), 55.0) for hour in range(17)]
+    found = rows_of(patterns.unusual_days(raw_frame(spark, raw)), "reason", "city_rank", "fecha", "score")
+    assert found[0][1:3] == (1, "2024-07-18") and np.abs(z[17]).max() < 2
+    assert [row[-1] for row in found[:40]] == pytest.approx(np.sort(scores)[::-1])
+    assert found[40:] == [
+        ("short_history", None, "2024-07-01", None),
+        ("short_history", None, "2024-07-02", None),
+        ("too_few_hours", None, "2024-08-10", None),
+    ]
 
 
-def test_unusual_days_are_ranked_for_every_city_with_a_history(spark, data_dir):
-    found = in_order(models.unusual_weather_days(spark, data_dir)).sort_values("city_rank")
-    assert len(found) and np.isfinite(found.score).all()
-    assert set(found.main_measure) <= set(MEASURES)
-    for _, city in found.groupby("ciudad"):
-        assert city.city_rank.tolist() == [1, 2, 3] and city.score.is_monotonic_decreasing
+def test_every_city_day_is_ranked_or_has_a_reason(spark, data_dir, readings):
+    found = in_order(models.unusual_weather_days(spark, data_dir))
+    assert list(zip(found.ciudad, found.fecha)) == sorted({*zip(readings.ciudad, readings.fecha)})
+    assert (found.score.isna() == found.reason.notna()).all()
+    scored = found.dropna(subset="score").sort_values("overall_rank")
+    assert scored.overall_rank.tolist() == list(range(1, len(scored) + 1)) != []
+    assert np.isfinite(scored.score).all() and scored.score.is_monotonic_decreasing
+    assert set(scored.main_measure) <= set(MEASURES)
+    assert (scored.city_rank == scored.groupby("ciudad").cumcount() + 1).all()
 
 
 def test_temperature_predictions_beat_the_day_before(spark, data_dir, readings):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, plan_of, run_sql, session_with
+from veleta.models import queries as models
 from veleta.operators import queries as steps
 from veleta.operators.sql import DAILY_SUMMARY
 from veleta.operators.versions import latest_readings
@@ -47,8 +48,20 @@ def test_readings_scan_only_the_columns_and_dates_they_need(spark, sample_dir):
 
 
 def test_each_body_is_parsed_once_per_parser(spark, sample_dir):
-    plan = plan_of(steps.check_responses(spark, sample_dir).where("endpoint = 'forecast'"))
-    assert (plan.count("parseJson"), plan.count("from_json")) == (1, 1)
+    failures = steps.check_responses(spark, sample_dir).where("endpoint = 'forecast'")
+    for plan in map(plan_of, (failures, steps.explode_hourly(spark, sample_dir))):
+        assert (plan.count("parseJson"), plan.count("from_json")) == (1, 1)
+
+
+def test_revisions_scan_the_history_once(spark, sample_dir):
+    assert plan_of(quality.forecast_revisions(spark, sample_dir)).count("FileScan") == 1
+
+
+def test_lapse_rates_shuffle_only_partial_sums_by_date(spark, awkward_dir):
+    strict = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(models.fit_lapse_rate(strict, awkward_dir))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert len(shuffled) == 2 and all("partial_" in below for below in shuffled)
 
 
 @pytest.mark.parametrize(

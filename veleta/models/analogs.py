@@ -1,74 +1,71 @@
 """Earlier days anywhere whose temperature curve resembles a city's latest day.
 
-The curves are divided into cells around about √n centres, and a target is compared only with the
-cells whose centres are closest to it: an inverted-file index (Jégou, Douze and Schmid, 2011). How
-many cells that takes depends on the data, so it is measured, by searching exactly for a small
-sample of the targets.
+The curves are divided into cells around k-means centres, and a full cell is divided again, so the
+tree deepens with the data while its leaves keep their size. Each target first searches its nearest
+leaves. The distance that it finds there then bounds its own search of the others. The tree is a
+table: nothing is sampled, collected or sent to every task.
 """
 
-import logging
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial, reduce
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from veleta.functions.clock import day_text
 from veleta.models import kernels
 from veleta.operators.series import complete_curves, per_hour
 from veleta.operators.versions import first_row, measured, top_rows
-from veleta.schemas import DOUBLE, INT, LONG, TEMPERATURE, TEXT, struct
+from veleta.schemas import DOUBLE, LONG, TEMPERATURE, TEXT, struct
 from veleta.sources.scratch import materialize, materialize_counted
 
-log = logging.getLogger(__name__)
-
 # Tasks receive the module's code itself, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(kernels)
 
-# Bounds on what is sent to every task: 13 MB of centres and 80 KB of sample curves.
-MAX_CELLS = 65_536
-CALIBRATION_TARGETS = 400
+# A cell with more curves than this is divided, into at most `FAN_OUT` parts at a time.
+CELL_ROWS = 2048
+FAN_OUT = 64
 
-# About as many targets, and as many candidates, as one task compares at a time.
+# About as many rows of either side as one task compares at a time.
 BLOCK_ROWS = 50_000
 
-_MATCHES = struct(
-    ciudad=TEXT, day=LONG, analog_ciudad=TEXT, analog_day=LONG, cell=INT, distance=DOUBLE
-)
-
-
-@dataclass(frozen=True)
-class _Index:
-    """Candidates with their `cell`, and per cell its centre and the earliest day it holds."""
-
-    candidates: DataFrame
-    centres: np.ndarray
-    first_days: np.ndarray
+_MATCHES = struct(ciudad=TEXT, day=LONG, analog_ciudad=TEXT, analog_day=LONG, distance=DOUBLE)
+_PART_SUMS = struct(cell=LONG, part=LONG, size=LONG, total=T.ArrayType(DOUBLE))
 
 
 def analog_days(
-    raw: DataFrame, count: int = 5, recall: float = 0.97, block_rows: int = BLOCK_ROWS
+    raw: DataFrame,
+    count: int = 5,
+    reach: float = 0.5,
+    cell_rows: int = CELL_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each city's latest complete day, the `count` most similar complete days before it.
 
-    About the share `recall` of the rows are among the true closest; every distance is exact.
+    A cell is searched if its border is within `reach` times the target's distance bound. A reach of
+    1 is exact; a half misses little, since a neighbor seldom lies straight across a border. Every
+    distance is exact.
     """
-    curves, size = materialize_counted(complete_curves(measured(raw, TEMPERATURE), TEMPERATURE))
-    if size:
-        targets, cities = materialize_counted(first_row(curves, ["ciudad"], [F.desc("day")]))
-        # Of identical curves only the earliest can be needed, so copies cannot swell a cell.
-        distinct = top_rows(curves, ["curve"], ["day", "ciudad"], count, "copy").drop("copy")
-        index = _build_index(distinct, _centres(curves, size))
-        probes = _probes_needed(index, _sample(targets, cities, CALIBRATION_TARGETS), count, recall)
-        log.info("Searching %d of %d cells per target", probes, len(index.centres))
-        matches = _search(index, targets, probes, count, block_rows)
-    else:
-        matches = raw.sparkSession.createDataFrame([], _MATCHES)
-    return _closest_matches(matches, count).select(
+    complete = complete_curves(measured(raw, TEMPERATURE), TEMPERATURE)
+    curves = materialize(complete.withColumn("cell", F.lit(0).cast("long")))
+    # Of identical curves only the earliest can be needed, so copies cannot swell a cell.
+    distinct = top_rows(curves, ["curve"], ["day", "ciudad"], count, "copy")
+    tree = _Tree(materialize(distinct), cell_rows, block_rows)
+    targets = materialize(first_row(curves, ["ciudad"], [F.desc("day")]))
+
+    def closest(matches: DataFrame) -> DataFrame:
+        order = ["distance", "analog_day", "analog_ciudad"]
+        return top_rows(matches, ["ciudad"], order, count, "analog_rank")
+
+    # Only leaves with an earlier day are visited, so `count` of them yield `count` matches.
+    nearest = tree.leaves(targets.withColumn("margin", F.lit(float("inf"))), most=count)
+    first = materialize(closest(tree.matches(nearest, count)).drop("analog_rank"))
+    bounds = first.groupBy("ciudad").agg((reach * F.max("distance")).alias("margin"))
+    others = tree.leaves(targets.join(bounds, "ciudad")).join(nearest, ["ciudad", "cell"], "anti")
+    return closest(first.unionByName(tree.matches(others, count))).select(
         "ciudad",
         day_text(F.col("day")).alias("fecha"),
         "analog_rank",
@@ -78,96 +75,85 @@ def analog_days(
     )
 
 
-def _closest_matches(matches: DataFrame, count: int) -> DataFrame:
-    order = ["distance", "analog_day", "analog_ciudad"]
-    return top_rows(matches, ["ciudad"], order, count, "analog_rank")
-
-
-def _sample(curves: DataFrame, available: int, size: int) -> pd.DataFrame:
-    """At most `size` of the `available` curves, at random."""
-    # Thinned first, because every partition would otherwise send its own `size` rows.
-    enough = curves.sample(min(1.0, (2 * size + 100) / available), seed=1)
-    rows = enough.orderBy(F.xxhash64("ciudad", "day")).limit(size).collect()
-    return pd.DataFrame(rows, columns=curves.columns)
-
-
-def _centres(curves: DataFrame, size: int) -> np.ndarray:
-    """Random curves, each moved once to the mean of the curves that are closest to it."""
-    cells = min(MAX_CELLS, math.isqrt(size))
-    examples = curves.sample(min(1.0, 100 * cells / size), seed=0)
-    seeds = kernels.matrix(_sample(curves, size, cells)["curve"])
-    mean = per_hour("avg(curve[{hour}])")
-    moved = _with_cell(examples, seeds).groupBy("cell").agg(mean).collect()
-    return np.array([centre for _, centre in sorted(moved)])
-
-
-def _with_cell(curves: DataFrame, centres: np.ndarray) -> DataFrame:
-    @F.pandas_udf("int")
-    def cell(curve: pd.Series) -> pd.Series:
-        return pd.Series(kernels.closest(kernels.matrix(curve), centres))
-
-    return curves.withColumn("cell", cell("curve"))
-
-
-def _build_index(candidates: DataFrame, centres: np.ndarray) -> _Index:
-    indexed = materialize(_with_cell(candidates, centres))
-    first_days = np.full(len(centres), np.inf)
-    for cell, day in indexed.groupBy("cell").agg(F.min("day")).collect():
-        first_days[cell] = day
-    return _Index(indexed, centres, first_days)
-
-
-def _probes_needed(index: _Index, sample: pd.DataFrame, count: int, recall: float) -> int:
-    """How many cells per target hold the share `recall` of the sample's true closest days.
-
-    Only cells with an earlier day are probed, so `count` of them always yield `count` matches.
-    """
-
-    def search_exactly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield kernels.best_matches(sample, batch, count)
-
-    truth = _closest_matches(index.candidates.mapInPandas(search_exactly, _MATCHES), count)
-    curves, days = kernels.matrix(sample["curve"]), sample["day"].to_numpy()
-    orders = kernels.closest_earlier(curves, days, index.centres, index.first_days, MAX_CELLS)
-    order_of = dict(zip(sample["ciudad"], orders))
-    depths = [
-        np.argmax(order_of[city] == cell) + 1
-        for city, cell in truth.select("ciudad", "cell").collect()
-    ]
-    return max(count, math.ceil(np.quantile(depths or [0], recall, method="higher")))
-
-
-def _search(
-    index: _Index, targets: DataFrame, probes: int, count: int, block_rows: int
-) -> DataFrame:
-    """Each target's best matches in each of the cells it probes."""
-    centres, first_days = index.centres, index.first_days
-
-    @F.pandas_udf("array<int>")
-    def cells_to_probe(curve: pd.Series, day: pd.Series) -> pd.Series:
-        curves, days = kernels.matrix(curve), day.to_numpy()
-        return pd.Series(list(kernels.closest_earlier(curves, days, centres, first_days, probes)))
-
-    planned = materialize(targets.withColumn("cell", cells_to_probe("curve", "day")))
-    visits = planned.withColumn("cell", F.explode("cell"))
-
-    # A cell with too many rows on either side is cut into blocks, and every block of its targets
-    # meets every block of its candidates once.
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    sizes = materialize(blocks(visits, "across").join(blocks(index.candidates, "down"), "cell"))
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
-        return (
-            rows.join(sizes, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("ciudad", "day"), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy("cell", "across", "down")
+class _Tree:
+    """Curves with the `cell` of their leaf, and per level the parts of each divided cell."""
+
+    def __init__(self, curves: DataFrame, cell_rows: int, block_rows: int):
+        # A cell's centres have to share a block.
+        self._block_rows, self._levels, settled = max(block_rows, FAN_OUT), [], []
+        size = F.col("size")
+        sizes = curves.groupBy("cell").agg(F.count("*").alias("size"))
+        while True:
+            full, any_full = materialize_counted(sizes.where(size > cell_rows))
+            settled.append(curves.join(full, "cell", "anti"))
+            if not any_full:
+                break
+            wanted = full.select("cell", F.ceil(4 * size / cell_rows).alias("parts"))
+            curves, parts = self._divide(curves.join(wanted, "cell"))
+            self._levels.append(parts)
+            # Curves that no centres tell apart stay one leaf, which is searched in blocks.
+            smaller = parts.join(full.toDF("cell", "before"), "cell").where(size < F.col("before"))
+            sizes = smaller.select(F.col("part").alias("cell"), size)
+        self._curves = reduce(DataFrame.unionByName, settled)
+
+    def leaves(self, targets: DataFrame, most: int | None = None) -> DataFrame:
+        """Each target once per leaf within its `margin`, or per one of the `most` nearest such."""
+        visits = targets.withColumn("distance", F.lit(0.0))
+        descend = partial(kernels.parts_to_visit, most=most or FAN_OUT)
+        for parts in self._levels:
+            deeper = self._meet(visits, parts, descend, visits.schema)
+            visits = deeper.unionByName(visits.join(parts, "cell", "anti"))
+            if most:
+                visits = top_rows(visits, ["ciudad"], ["distance", "cell"], most, "at").drop("at")
+            visits = materialize(visits)
+        return visits
+
+    def matches(self, visits: DataFrame, count: int) -> DataFrame:
+        """Each target's best matches in each leaf that it visits."""
+        return self._meet(visits, self._curves, partial(kernels.best_matches, k=count), _MATCHES)
+
+    def _divide(self, curves: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One step of k-means over all curves of each cell, from `parts` seeds picked by a hash."""
+        originals = curves.where(F.col("copy") == 1)
+        seeds = (
+            top_rows(originals, ["cell"], [F.xxhash64("curve")], FAN_OUT, "number")
+            .where(F.col("number") <= F.col("parts"))
+            .select("cell", F.xxhash64("cell", "number").alias("part"), "curve")
         )
-
-    meetings = in_blocks(visits, "across", "down").cogroup(
-        in_blocks(index.candidates, "down", "across")
-    )
-    return meetings.applyInPandas(lambda a, b: kernels.best_matches(a, b, count), _MATCHES)
+        curves = curves.drop("parts")
+        around_seeds = self._meet(curves, materialize(seeds), kernels.part_sums, _PART_SUMS)
+        mean = per_hour("sum(total[{hour}]) / sum(size)").alias("curve")
+        centres = materialize(around_seeds.groupBy("cell", "part").agg(mean))
+        divided = materialize(self._meet(curves, centres, kernels.in_closest_part, curves.schema))
+        contents = divided.groupBy(F.col("cell").alias("part")).agg(
+            F.count("*").alias("size"), F.min("day").alias("day")
+        )
+        return divided, materialize(centres.join(contents, "part"))
+
+    def _meet(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        kernel: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+        schema: T.StructType,
+    ) -> DataFrame:
+        """Apply `kernel` to both sides of each cell, cut into blocks that all meet once."""
+
+        def blocks(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self._block_rows).alias(name))
+
+        sizes = materialize(blocks(left, "across").join(blocks(right, "down"), "cell"))
+
+        def in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
+            return (
+                rows.join(sizes, "cell")
+                .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .groupBy("cell", "across", "down")
+            )
+
+        def meet(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame() if ours.empty or theirs.empty else kernel(ours, theirs)[schema.names]
+
+        both = in_blocks(left, "across", "down").cogroup(in_blocks(right, "down", "across"))
+        return both.applyInPandas(meet, schema)

@@ -32,15 +32,42 @@ def closest_earlier(
     return np.concatenate(found)
 
 
-def closest(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """For each query, the row of the closest point."""
-    return closest_earlier(queries, np.ones(len(queries)), points, np.zeros(len(points)), 1)[:, 0]
+def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """From each query to each of a few points."""
+    return np.stack([((queries - point) ** 2).sum(axis=1) for point in points], axis=1)
+
+
+def in_closest_part(curves: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+    """The curves, each with the `part` whose centre is closest as its `cell`."""
+    parts = parts.sort_values("part")
+    closest = squared_distances(matrix(curves["curve"]), matrix(parts["curve"])).argmin(axis=1)
+    return curves.assign(cell=parts["part"].to_numpy()[closest])
+
+
+def part_sums(curves: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+    """The number and the sum of the curves that are closest to each part of one cell."""
+    groups = in_closest_part(curves, parts).groupby("cell")["curve"]
+    sums = [(part, len(members), matrix(members).sum(axis=0)) for part, members in groups]
+    return pd.DataFrame(sums, columns=["part", "size", "total"]).assign(cell=parts["cell"].iloc[0])
+
+
+def parts_to_visit(targets: pd.DataFrame, parts: pd.DataFrame, most: int) -> pd.DataFrame:
+    """Each target in the `most` nearest parts that have an earlier day and lie within its margin."""
+    centres = matrix(parts["curve"])
+    squares = squared_distances(matrix(targets["curve"]), centres)
+    # Nothing in a part is nearer than the plane half way between its centre and the closest one.
+    apart = np.sqrt(squared_distances(centres, centres))[squares.argmin(axis=1)]
+    to_border = (squares - squares.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
+    is_useful = parts["day"].to_numpy() < targets[["day"]].to_numpy()
+    is_useful &= ~(to_border > targets[["margin"]].to_numpy())
+    nearness = np.lexsort((squares, ~is_useful)).argsort(axis=1)
+    rows, chosen = np.nonzero(is_useful & (nearness < most))
+    distances = np.sqrt(squares[rows, chosen])
+    return targets.iloc[rows].assign(cell=parts["part"].to_numpy()[chosen], distance=distances)
 
 
 def best_matches(targets: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """Up to `k` rows per target: its closest earlier candidates, with their true distances."""
-    if targets.empty or candidates.empty:
-        return pd.DataFrame()
     wanted, offered = matrix(targets["curve"]), matrix(candidates["curve"])
     days, candidate_days = targets["day"].to_numpy(), candidates["day"].to_numpy()
     best = closest_earlier(wanted, days, offered, candidate_days, k)
@@ -51,7 +78,6 @@ def best_matches(targets: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.
             "day": days[rows],
             "analog_ciudad": candidates["ciudad"].to_numpy()[chosen],
             "analog_day": candidate_days[chosen],
-            "cell": candidates["cell"].to_numpy()[chosen],
             "distance": np.linalg.norm(wanted[rows] - offered[chosen], axis=1),
         }
     )

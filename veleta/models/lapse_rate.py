@@ -7,6 +7,7 @@ from veleta.functions.weather import plausible
 from veleta.operators.enrichment import add_latest_metadata
 from veleta.operators.versions import latest_readings
 from veleta.schemas import TEMPERATURE
+from veleta.sources.scratch import materialize
 
 # Predictors whose squared correlation is this close to 1 lie on one line, up to float error.
 _COLLINEAR_WITHIN = 1e-12
@@ -22,12 +23,13 @@ def daily_fits(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     readings = add_latest_metadata(
         latest_readings(raw, TEMPERATURE, "latitud", "fecha"), metadata, "elevacion_m"
     )
-    points = readings.select(
+    values = readings.select(
         "fecha",
         plausible(TEMPERATURE).alias("celsius"),
         (F.col("elevacion_m") / 1000).alias("km"),
         F.abs("latitud").alias("degrees"),
-    ).dropna()
+    )
+    points = materialize(values.dropna())
     celsius, km, degrees = F.col("celsius"), F.col("km"), F.col("degrees")
 
     km_var, degrees_var, shared = F.var_pop(km), F.var_pop(degrees), F.covar_pop(km, degrees)
@@ -48,8 +50,9 @@ def daily_fits(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
     error = F.col("intercept") + F.col("per_km") * km + F.col("per_degree") * degrees - celsius
+    # There is one plane per calendar day, however many readings there are.
     return (
-        points.join(planes, "fecha")
+        points.join(F.broadcast(planes), "fecha")
         .groupBy(*planes.columns)
         .agg(F.sqrt(F.avg(error * error)).alias("rmse"))
     )

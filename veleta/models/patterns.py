@@ -8,14 +8,15 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.functions.clock import HOURS_PER_DAY, hour_from_parts, two_digits
 from veleta.functions.numeric import round_half_even
 from veleta.functions.weather import plausible
 from veleta.operators.series import complete_curves, whole_group
-from veleta.operators.versions import latest_readings, top_rows
+from veleta.operators.slicing import with_position
+from veleta.operators.versions import latest_readings
 from veleta.reports.days import MIN_HOURS_PER_DAY
 from veleta.schemas import (
     CONTINUOUS_MEASURES,
@@ -105,15 +106,16 @@ def curve_components(raw: DataFrame, count: int = 3) -> DataFrame:
     return components.withColumn("hora", two_digits(F.col("hora")))
 
 
-def unusual_days(
-    raw: DataFrame, per_city: int = 3, min_days: int = 14, shrinkage: float = 0.1
-) -> DataFrame:
-    """Each city's days that depart most from its usual combination of the five measures.
+def unusual_days(raw: DataFrame, min_days: int = 14, shrinkage: float = 0.1) -> DataFrame:
+    """Every city's day, ranked by how far it departs from the city's usual five measures.
 
     `score` is the Mahalanobis distance of a day's means from the city's own, so a dry day with a
     storm code stands out even if neither value is rare alone. Correlations are shrunk towards zero
     by `shrinkage`, which keeps short histories stable. `main_measure` is the one furthest from its
-    mean, by `main_z` standard deviations. Impossible values and thinly measured days are left out.
+    mean, by `main_z` standard deviations. `overall_rank` and `city_rank` count from the highest.
+
+    Impossible values count as missing. A day that cannot be scored has nulls and a `reason`:
+    "too_few_hours", or "short_history" if its city has under `min_days` days with enough hours.
     """
     means = {name: F.avg(plausible(name)) for name in MEASURES}
     # Daily rain is so skewed that on a linear scale every wet day would be an outlier.
@@ -123,20 +125,20 @@ def unusual_days(
         latest_readings(raw, *MEASURES, "fecha")
         .groupBy("ciudad", "fecha")
         .agg(fewest_hours.alias("n_hours"), *[_repeatable(m).alias(n) for n, m in means.items()])
-        .where(F.col("n_hours") >= MIN_HOURS_PER_DAY)
     )
 
-    city = whole_group(["ciudad"], "fecha")
+    city, is_measured = whole_group(["ciudad"], "fecha"), F.col("n_hours") >= MIN_HOURS_PER_DAY
 
     def z_score(name: str) -> Column:
-        z = F.try_divide(F.col(name) - F.avg(name).over(city), F.stddev_pop(name).over(city))
-        return F.coalesce(z, F.lit(0.0)).alias(name)
+        value = F.when(is_measured, F.col(name))
+        z = F.try_divide(value - F.avg(value).over(city), F.stddev_pop(value).over(city))
+        return F.when(is_measured, F.coalesce(z, F.lit(0.0))).alias(name)
 
     def correlation(a: str, b: str) -> Column:
         return F.lit(1.0) if a == b else (1 - shrinkage) * F.avg(F.col(a) * F.col(b)).over(city)
 
-    n_days = F.count("*").over(city).alias("n_days")
-    standard = days.select("ciudad", "fecha", n_days, *map(z_score, MEASURES))
+    n_days = F.count_if(is_measured).over(city).alias("n_days")
+    standard = days.select("ciudad", "fecha", "n_hours", n_days, *map(z_score, MEASURES))
     departures = [
         F.struct(F.abs(name).alias("size"), F.lit(name).alias("measure"), F.col(name).alias("z"))
         for name in MEASURES
@@ -144,19 +146,28 @@ def unusual_days(
     correlations = {
         f"{a}:{b}": correlation(a, b) for a, b in combinations_with_replacement(MEASURES, 2)
     }
-    scored = _with_mahalanobis(
-        standard.where(F.col("n_days") >= min_days).withColumns(
-            {"main": F.greatest(*departures), **correlations}
-        )
+    reason = F.when(~is_measured, "too_few_hours").when(F.col("n_days") < min_days, "short_history")
+
+    def if_scored(value: Column, name: str) -> Column:
+        return F.when(F.col("reason").isNull(), value).alias(name)
+
+    described = {"main": F.greatest(*departures), "reason": reason, **correlations}
+    scored = _with_mahalanobis(standard.withColumns(described)).select(
+        "ciudad", "fecha", if_scored(F.col("score"), "score"), "main", "n_days", "reason"
     )
-    return top_rows(scored, ["ciudad"], [F.desc("score"), "fecha"], per_city, "city_rank").select(
+    highest_first = [F.desc("score"), "ciudad", "fecha"]
+    in_city = F.row_number().over(Window.partitionBy("ciudad").orderBy(*highest_first))
+    ranked = materialize(scored.withColumn("in_city", in_city))
+    return with_position(ranked, highest_first, "overall").select(
         "ciudad",
         "fecha",
-        "city_rank",
+        if_scored(F.col("overall"), "overall_rank"),
+        if_scored(F.col("in_city"), "city_rank"),
         "score",
-        F.col("main.measure").alias("main_measure"),
-        F.col("main.z").alias("main_z"),
+        if_scored(F.col("main.measure"), "main_measure"),
+        if_scored(F.col("main.z"), "main_z"),
         "n_days",
+        "reason",
     )
 
 

@@ -25,7 +25,7 @@ def daily_curve_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's three least typical days."""
+    """Every city's day, ranked by how untypical it is of that city."""
     return patterns.unusual_days(read_hours(spark, data_dir))
 
 
