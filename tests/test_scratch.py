@@ -7,7 +7,14 @@ from pyspark import StorageLevel
 
 from veleta import Lake
 from veleta.sources import files
-from veleta.sources.scratch import cached, materialize, materialize_counted, release, shared_folder
+from veleta.sources.scratch import (
+    cached,
+    materialize,
+    materialize_counted,
+    materialize_step,
+    release,
+    shared_folder,
+)
 
 
 def session_on(master, **settings):
@@ -31,6 +38,19 @@ def test_a_released_table_frees_its_space(spark):
     assert paths and not any(files.exists(spark, path) for path in paths)
 
 
+def test_a_step_leaves_only_its_input_and_its_result(spark):
+    given, on_the_way = materialize(spark.range(10)), []
+
+    def doubled(rows):
+        release(materialize(rows))
+        copy = materialize(rows)
+        on_the_way.extend(copy.inputFiles())
+        return rows.union(copy)
+
+    assert (materialize_step(doubled, given).count(), given.count()) == (20, 10)
+    assert on_the_way and not any(files.exists(spark, path) for path in on_the_way)
+
+
 def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
     assert shared_folder(session_on("yarn", **{"spark.checkpoint.dir": "hdfs:/x"})) == "hdfs:/x"
     assert shared_folder(session_on("local[2]")).startswith("file:")

@@ -88,7 +88,7 @@ def write_note(spark: SparkSession, path: str, line: str) -> None:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder unless it exists, and return its path in full, with the file system's scheme."""
+    """Make a folder unless it exists, and return its full path, with the file system's scheme."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
     return system.makeQualified(location).toString()
@@ -101,9 +101,14 @@ def new_path(parent: str, label: str) -> str:
     return path
 
 
+def is_own(path: str) -> bool:
+    """Whether the path came from `new_path` and has not been discarded."""
+    return path in _own_paths
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove what was written to a `new_path`. Any other path is refused."""
-    if path not in _own_paths:
+    if not is_own(path):
         raise ValueError(f"{path} was not made by this process")
     system, location = _locate(spark, path)
     system.delete(location, True)

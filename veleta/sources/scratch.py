@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
@@ -15,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _session_folders: dict[tuple[str, str], str] = {}
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_paths_of_step: ContextVar[list[str]] = ContextVar("paths_of_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +35,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _session_folders:
         _session_folders[owner] = files.session_folder(spark, parent)
-    return files.new_path(_session_folders[owner], label)
+    path = files.new_path(_session_folders[owner], label)
+    _paths_of_step.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -55,6 +59,19 @@ def release(*tables: DataFrame) -> None:
         files.discard(table.sparkSession, _stored_at.pop(table))
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """`materialize` the result of a step, and free all scratch space that it used on the way."""
+    token = _paths_of_step.set(used := [])
+    try:
+        rows = step(*arguments)
+    finally:
+        _paths_of_step.reset(token)
+    stored = materialize(rows)
+    for path in filter(files.is_own, used):
+        files.discard(rows.sparkSession, path)
+    return stored
+
+
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows, or of those meeting `where`, counted on the way."""
     written = Observation()
