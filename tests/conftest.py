@@ -1,6 +1,7 @@
 """Shared fixtures. Sample tables are taken from the folder named by TEST_DATA_DIR."""
 
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -52,3 +53,21 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def shuffles_keep_getting_lost(spark):
+    """Have Spark forget all shuffle output now and then, as it does when an executor dies."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_repeatedly():
+        for _ in range(10):
+            if finished.wait(0.6):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose_repeatedly)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -42,7 +42,8 @@ def test_curation_recovers_flags_and_repairs_without_zeros(spark):
 
 
 def test_a_newer_gap_displaces_a_value_and_biases_the_day(spark):
-    raw = raw_frame(spark, series("A", celsius=[8.0, 6.0]) + [raw_row("A", hour_at(0), NAN, fetched=LATER)])
+    newer_gap = raw_row("A", hour_at(0), NAN, fetched=LATER)
+    raw = raw_frame(spark, [*series("A", celsius=[8.0, 6.0]), newer_gap])
     assert rows_of(values.displaced(raw), "variable", "recovered") == [(TEMPERATURE, 8.0)]
     assert rows_of(values.fill_bias(raw), "mean_filled", "mean_measured") == [(3.0, 6.0)]
 
@@ -60,7 +61,7 @@ def test_revisions_are_counted_within_and_across_minutes(spark):
 
 def test_lead_counts_whole_hours_before_the_hour(spark):
     fetches = {"07:00:00": 13.0, "07:00:01": 9.0, "10:00:00": 10.0}
-    raw = [raw_row("A", hour_at(10), temp, fetched=f"2024-07-01T{at}") for at, temp in fetches.items()]
+    raw = [raw_row("A", hour_at(10), c, fetched=f"2024-07-01T{at}") for at, c in fetches.items()]
     errors = revisions.errors_by_lead(raw_frame(spark, raw), [TEMPERATURE])
     assert rows_of(errors, "lead_hours", "bias") == [(2, -1.0), (3, 3.0)]
 
@@ -76,7 +77,8 @@ def test_the_batch_audit_accounts_for_every_hour_that_the_merge_sees(spark):
         raw_row(None, hour_at(1)),
     ]
     arriving = raw_frame(spark, batch)
-    found = rows_of(revisions.batch_outcomes(raw_frame(spark, stored), arriving), "outcome", "n_hours")
+    audit = revisions.batch_outcomes(raw_frame(spark, stored), arriving)
+    found = rows_of(audit, "outcome", "n_hours")
     outcomes = ("confirmed", "conflicting", "new", "outdated", "repeated", "revised")
     assert found == [(outcome, 1) for outcome in outcomes]
     assert latest_hours(arriving).count() == len(outcomes)
@@ -85,7 +87,8 @@ def test_the_batch_audit_accounts_for_every_hour_that_the_merge_sees(spark):
 def test_every_range_to_fetch_has_a_url_or_a_reason(spark, tmp_path):
     history = series("A", celsius=[1.0] * 47) + series("A", 48, celsius=[1.0] * 24)
     listed = [("A", 1.0, 2.0), ("nowhere", None, 2.0), ("off the globe", 91.0, 2.0)]
-    urls = queries.backfill_urls(spark, write_inputs(tmp_path, clima_horario=history, ciudades=listed))
+    data_dir = write_inputs(tmp_path, clima_horario=history, ciudades=listed)
+    urls = queries.backfill_urls(spark, data_dir)
     assert rows_of(urls.withColumn("url", urls.url.contains("latitude=1.0"))) == [
         ("A", "2024-07-02", "2024-07-02", True, None),
         ("nowhere", "2024-07-01", "2024-07-03", None, "no_position"),

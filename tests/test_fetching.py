@@ -85,7 +85,8 @@ def test_a_repeated_poll_returns_the_stored_answers(spark, lake, tmp_path):
 
 def test_one_failure_among_a_thousand_answers_refuses_only_its_own_run(spark, lake):
     def get(url, _timeout):
-        return 500 if "longitude=0.007&" in url else 200, '{"hourly": {"time": ["2024-07-01T00:00"]}}'
+        body = '{"hourly": {"time": ["2024-07-01T00:00"]}}'
+        return 500 if "longitude=0.007&" in url else 200, body
 
     listed = frame(spark, [(str(n), 0.0, n / 1000) for n in range(999, -1, -1)], LOCATIONS)
     report = Poll(lake, Services(), "2024-07-01").load_forecasts(listed, HttpTransport(get=get))

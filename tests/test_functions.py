@@ -98,7 +98,7 @@ def test_coordinates_are_written_with_the_fewest_digits_and_no_exponent(spark):
 
 
 def test_folding_removes_marks_but_keeps_distinct_letters(spark):
-    names = [" RÍO  Ñandú\t", "Łódź", "ﬁn", None]
+    names = [" RÍO \u00a0Ñandu\u0301\t", "Łódź", "ﬁn", None]
     assert evaluate(spark, text.folded_name, "string", names) == ["rio nandu", "łodz", "ﬁn", None]
 
 

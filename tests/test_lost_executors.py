@@ -1,7 +1,5 @@
 """Jobs that number rows, cut ranges or write tables give the same result when stages are redone."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_same_table, run_sql
@@ -13,24 +11,6 @@ from veleta.spatial.queries import nearest_cities, wind_storm_systems
 from veleta.spatial.sql import NEAREST_PLACES, WIND_STORMS
 
 
-@pytest.fixture
-def shuffles_keep_getting_lost(spark):
-    """Have Spark forget all shuffle output now and then, as it does when an executor dies."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose_repeatedly():
-        for _ in range(10):
-            if finished.wait(0.6):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose_repeatedly)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("shuffles_keep_getting_lost")
 @pytest.mark.parametrize(
     ("query", "statement"),

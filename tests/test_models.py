@@ -174,7 +174,9 @@ def test_identical_curves_have_no_components(spark):
 
 
 @pytest.mark.parametrize("sizes", [{}, {"cell_rows": 12, "block_rows": 200}], ids=["usual", "deep"])
-def test_analogs_are_earlier_days_and_nearly_all_among_the_closest(spark, data_dir, readings, sizes):
+def test_analogs_are_earlier_days_and_nearly_all_among_the_closest(
+    spark, data_dir, readings, sizes
+):
     curves = curves_of(readings.assign(fecha=readings.time.str[:10], hora=readings.time.str[11:13]))
     dates = curves.index.get_level_values("fecha")
     found = in_order(analogs.analog_days(read_hours(spark, data_dir), **sizes))
@@ -214,7 +216,8 @@ def test_a_day_is_unusual_for_a_combination_of_ordinary_values(spark):
     scores = np.sqrt((z @ np.linalg.inv(shrunk) * z).sum(axis=1))
 
     raw += [raw_row("A", hour_at(24 * 40 + hour), 55.0) for hour in range(17)]
-    found = rows_of(patterns.unusual_days(raw_frame(spark, raw)), "reason", "city_rank", "fecha", "score")
+    ranked = patterns.unusual_days(raw_frame(spark, raw))
+    found = rows_of(ranked, "reason", "city_rank", "fecha", "score")
     assert found[0][1:3] == (1, "2024-07-18") and np.abs(z[17]).max() < 2
     assert [row[-1] for row in found[:40]] == pytest.approx(np.sort(scores)[::-1])
     assert found[40:] == [

@@ -119,7 +119,8 @@ def test_a_rebuilt_row_still_wins_by_the_decimals_that_it_dropped(spark, lake, d
 
 def test_a_backlog_is_taken_in_bounded_batches_however_old_its_files_are(spark, lake, inbox):
     def catch_up():
-        stream = monitors.start_feed_sessions(lake, watch(spark, str(inbox), RAW_HOURS, batch_bytes=1))
+        file_by_file = watch(spark, str(inbox), RAW_HOURS, batch_bytes=1)
+        stream = monitors.start_feed_sessions(lake, file_by_file)
         stream.awaitTermination()
         return len(stream.recentProgress)
 

@@ -113,7 +113,8 @@ def test_a_rewrite_replaces_only_the_partitions_that_its_rows_fall_in(spark, tmp
     table = Lake(spark, str(tmp_path / "odd name 100%")).table("values", VALUES, ("fecha", "key"))
     table.append(frame(spark, [("a: b", MONDAY, "old"), ("c d", MONDAY, "old")], VALUES))
     table.rewrite(frame(spark, [("a: b", MONDAY, "new")], VALUES))
-    stored = {path.parent.name: pq.read_table(path)["value"].to_pylist() for path in data_files(table)}
+    paths = data_files(table)
+    stored = {path.parent.name: pq.read_table(path)["value"].to_pylist() for path in paths}
     assert stored == {"key=a%3A b": ["new"], "key=c d": ["old"]}
 
 
@@ -139,7 +140,7 @@ def test_displaced_files_are_kept_rather_than_deleted(spark, lake):
 
 @pytest.mark.parametrize("moves_made", [0, 1, 2])
 @pytest.mark.parametrize("whole", [False, True])
-def test_the_next_write_finishes_a_swap_that_was_stopped(spark, lake, monkeypatch, whole, moves_made):
+def test_the_next_write_finishes_a_stopped_swap(spark, lake, monkeypatch, whole, moves_made):
     table, move_all = lake.table("values", VALUES, () if whole else BY_DATE), files.move_all
     table.append(frame(spark, [("a", MONDAY, "first")], VALUES))
     with_second = frame(spark, [("b", MONDAY, "second")], VALUES).union

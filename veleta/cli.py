@@ -105,7 +105,8 @@ def _process(options: argparse.Namespace) -> None:
 
 def _runs(options: argparse.Namespace) -> None:
     """Show the log of stage two, newest run first: nulls replaced, duplicates removed and more."""
-    _deliver(_lake(options).processing_runs.read_or_empty().sort("run_no", ascending=False), options)
+    runs = _lake(options).processing_runs.read_or_empty()
+    _deliver(runs.sort("run_no", ascending=False), options)
 
 
 def _curate(options: argparse.Namespace) -> None:
@@ -223,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--forecast-url", required=True)
     service.add_argument("--locations", help="CSV or Parquet with nombre, latitud and longitud")
     service.add_argument("--timezone", default=Services.timezone)
-    service.add_argument("--tasks", type=int, help="tasks that send requests; by default one a core")
+    service.add_argument("--tasks", type=int, help="tasks that send requests; default: one a core")
     service.add_argument("--connections", type=int, default=4, help="open requests per task")
 
     parser = argparse.ArgumentParser(prog="veleta", description="An hourly weather lake on Spark.")

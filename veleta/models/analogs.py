@@ -153,7 +153,9 @@ class _Tree:
             )
 
         def meet(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame() if ours.empty or theirs.empty else kernel(ours, theirs)[schema.names]
+            if ours.empty or theirs.empty:
+                return pd.DataFrame()
+            return kernel(ours, theirs)[schema.names]
 
         both = in_blocks(left, "across", "down").cogroup(in_blocks(right, "down", "across"))
         return both.applyInPandas(meet, schema)

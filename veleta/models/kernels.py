@@ -52,7 +52,7 @@ def part_sums(curves: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def parts_to_visit(targets: pd.DataFrame, parts: pd.DataFrame, most: int) -> pd.DataFrame:
-    """Each target in the `most` nearest parts that have an earlier day and lie within its margin."""
+    """Each target in the `most` nearest parts that have an earlier day and are in its margin."""
     centres = matrix(parts["curve"])
     squares = squared_distances(matrix(targets["curve"]), centres)
     # Nothing in a part is nearer than the plane half way between its centre and the closest one.

@@ -57,7 +57,7 @@ def latest_hours(raw: DataFrame) -> DataFrame:
 
 
 def with_exact_values(latest: DataFrame) -> DataFrame:
-    """Copy the values whose decimals `finish_hours` drops, since versions are compared with them."""
+    """Copy the values whose decimals `finish_hours` drops, since those can break a tie."""
     return latest.withColumns(
         {copy: F.nullif(F.col(name), F.rint(name)) for name, copy in EXACT_COLUMNS.items()}
     )

@@ -37,7 +37,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: str = EXTRACTED)
 
 
 def keep_latest_summing(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """The rows that `keep_latest` keeps, with the `amounts` summed over all versions of their key."""
+    """The rows of `keep_latest`, with the `amounts` summed over all versions of their key."""
     others = [name for name in rows.columns if name not in (*keys, *amounts, EXTRACTED)]
     latest = F.max(F.struct(EXTRACTED, *others)).alias("_latest")
     reduced = rows.groupBy(*keys).agg(latest, *[F.sum(name).alias(name) for name in amounts])

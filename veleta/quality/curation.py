@@ -43,7 +43,8 @@ def curated_hours(
     def find_repeats(window: WindowSpec) -> dict[str, Column]:
         recent = window.rangeBetween(1 - stuck_hours, 0)
         is_full = F.count(celsius).over(recent) == stuck_hours
-        return {"ends_repeat": is_full & (F.min(celsius).over(recent) == F.max(celsius).over(recent))}
+        is_constant = F.min(celsius).over(recent) == F.max(celsius).over(recent)
+        return {"ends_repeat": is_full & is_constant}
 
     def flag(window: WindowSpec) -> dict[str, Column]:
         before, after = value_at(celsius, -1, window), value_at(celsius, 1, window)

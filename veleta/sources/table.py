@@ -199,7 +199,7 @@ class Table:
         return self.update(matching, changed, dates)
 
     def recover(self) -> None:
-        """Finish a replacement that was stopped while it moved files. Every write does this first."""
+        """Finish a replacement that was stopped while moving files. Every write does this first."""
         if pending := files.read_note(self.spark, self._pending_note):
             self._publish(json.loads(pending))
             log.warning("Finished an interrupted replacement in %s", self.path)

@@ -102,7 +102,8 @@ offers AS (
     WINDOW shared AS (PARTITION BY a, b, p.day) QUALIFY shared_hours >= 6)
 SELECT ciudad, time, temperature_2m, neighbor, distance_km, shared_hours,
        CASE WHEN ciudad NOT IN (SELECT nombre FROM places) THEN 'no_position'
-            WHEN n_hours < 6 THEN 'too_few_hours' WHEN neighbor IS NULL THEN 'no_donor' END AS reason
+            WHEN n_hours < 6 THEN 'too_few_hours'
+            WHEN neighbor IS NULL THEN 'no_donor' END AS reason
 FROM gaps LEFT JOIN offers USING (ciudad, time)
 QUALIFY row_number() OVER (PARTITION BY ciudad, time ORDER BY round(distance_km, 6), neighbor) = 1
 """

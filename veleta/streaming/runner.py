@@ -26,7 +26,8 @@ def watch(
     """
     # By default Spark would ignore a file that is a week older than the newest it has seen.
     options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def start(
