@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from veleta.llm import language, packing, quality, queries, repeats, simhash
 from veleta.llm.frames import Carried
-from veleta.sources.scratch import materialize
+from veleta.sources.scratch import materialize_step, release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of under 20 words, repetitive ones, and those that are more likely junk than not."""
+    """Drop texts of under 20 words, repetitive ones, and those that are most likely junk."""
     return quality.keep_good(docs)
 
 
@@ -61,7 +61,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, storing each result as Parquet for the next."""
-    docs = queries.read_documents(spark, sf_dir)
+    source = docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_step(stage, spark, docs, sf_dir)
+        if given is not source:
+            release(given)
     return docs
