@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from veleta.llm import arrays
 from veleta.llm.arrays import GOLDEN, ROW_BYTES, Ragged
@@ -68,8 +70,13 @@ def remove_repeats(
         return _Chunk(rows, column, window, buckets)
 
     def deliver(mail: DataFrame, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
-        both = rows.groupBy("chunk").cogroup(mail.groupBy("addressee"))
-        return both.applyInArrow(lambda chunk, letters: step(opened(chunk), letters), schema)
+        # Timestamps arrive in the session's time zone, but have to go back in UTC.
+        expected = to_arrow_schema(T.DataType.fromDDL(schema))
+        return (
+            rows.groupBy("chunk")
+            .cogroup(mail.groupBy("addressee"))
+            .applyInArrow(lambda own, letters: step(opened(own), letters).cast(expected), schema)
+        )
 
     def post_windows(rows: pa.Table) -> pa.Table:
         return opened(rows).anchors_and_probes()
