@@ -14,10 +14,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "a",
     "  Two  spaces,\ta TAB\r\nand a line end \n",
-    "no break em line\x85next\x1cfile",
-    "nul\x00inside \x00 ﻿mark",
-    "é é É ß ẞ İ ΟΔΟΣ ǅ ́alone",
-    "日本語のテキスト 👩‍👩‍👧 𝔘𝔫𝔦 \U0010ffff",
+    "no\u00a0break\u2003em\u2028line\x85next\x1cfile",
+    "nul\x00inside \x00 \ufeffmark",
+    "e\u0301 é É ß ẞ İ ΟΔΟΣ ǅ \u0301alone",
+    "日本語のテキスト 👩\u200d👩\u200d👧 𝔘𝔫𝔦 \U0010ffff",
     "<s> </s> <unk> <0x41> <|endoftext|> a<|startoftext|>b don't",
     "1234567890 3.14 ### $$$ <|>",
     " " * 70 + "indented" + "\n" * 5 + "-" * 90,
@@ -47,7 +47,7 @@ def prose(seed: int, words: int, syllables: str = "ta re mi lo sun ver pa di ko
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None, **more) -> DataFrame:
     """A table of `doc_id`, `text` and any `more` text columns, in a few partitions."""
-    columns = {name: pa.array(values, pa.string()) for name, values in {"text": texts, **more}.items()}
+    columns = {name: pa.array(own, pa.string()) for name, own in {"text": texts, **more}.items()}
     numbers = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
     return spark.createDataFrame(pa.table({"doc_id": numbers, **columns}))
 

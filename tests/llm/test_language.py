@@ -26,7 +26,8 @@ def test_proportions_and_the_set_of_languages_are_recovered(spark, model):
     mixtures = [{"bb": 3}, {"aa": 300, "cc": 700}, {"aa": 50, "bb": 30, "cc": 20}]
     mixtures.append({"aa": 100_000, "bb": 300_000})
     texts = [mixed(**words) for words in mixtures]
-    for words, row in zip(mixtures, sorted(language.identify(documents(spark, texts), model).collect())):
+    rows = sorted(language.identify(documents(spark, texts), model).collect())
+    for words, row in zip(mixtures, rows, strict=True):
         shares = {lang: count / sum(words.values()) for lang, count in words.items()}
         assert dict(row.languages) == pytest.approx(shares, abs=0.01)
         assert row.lang_pred == row.languages[0].lang == max(words, key=words.get)
@@ -40,7 +41,7 @@ def test_the_penalty_keeps_a_stray_word_from_adding_a_language(spark, model):
 
 
 def test_exactly_the_texts_without_letters_are_undetermined(spark, model):
-    texts = [*ODD_TEXTS, "Ⅻ ² ́ _", mixed(bb=9).upper()]
+    texts = [*ODD_TEXTS, "Ⅻ ² \u0301 _", mixed(bb=9).upper()]
     found = language.identify(documents(spark, texts, **clashing(len(texts))), model)
     rows = sorted(found.collect())
     for text, row in zip(texts, rows, strict=True):

@@ -90,6 +90,6 @@ def test_no_pieces_and_impossible_pieces(spark):
 def test_the_sample_corpus_packs_tightly(spark, sample_dir, sample_docs, path):
     rows = queries.packed_sequences(spark, sample_dir).collect()
     pieces = plain_pieces(path, {doc_id: doc["text"] for doc_id, doc in sample_docs.items()}, 2048)
-    assert sorted(row[:5] for row in rows) == [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
+    assert sorted(row[:5] for row in rows) == [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     sequential = best_fit_decreasing([row.length for row in rows], 2048)
     assert count_valid_sequences(rows, 2048) <= 1.005 * sequential

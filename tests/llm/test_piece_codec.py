@@ -21,7 +21,8 @@ def texts(piece_model) -> list:
 
 
 def values(spark, texts: list, column) -> list:
-    return [value for _, value in sorted(documents(spark, texts).select("doc_id", column).collect())]
+    rows = documents(spark, texts).select("doc_id", column).collect()
+    return [value for _, value in sorted(rows)]
 
 
 def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark, texts, piece_model, piece_library):
@@ -39,7 +40,8 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(spark, tmp_path):
 
     def best_score(text: str) -> float:
         heads = [text[:end] for end in range(1, len(text) + 1) if text[:end] in model.scores]
-        return max((model.scores[head] + best_score(text[len(head) :]) for head in heads), default=0)
+        totals = [model.scores[head] + best_score(text[len(head) :]) for head in heads]
+        return max(totals, default=0)
 
     words = prose(1, 60).split() + ["internationally", "Straße"]
     for word, ids in zip(words, values(spark, words, piece_codec.encode("text", model))):
@@ -53,7 +55,8 @@ def test_any_ids_decode(spark, piece_model, piece_library):
     chance = random.Random(1)
     lists = [[], [1, 272, 2], [0, 272], [35, 272], [28705, 28705, 272], [3 + 0xFF, 272]]
     lists += [chance.choices(range(259, 32_000), k=9) for _ in range(400)]
-    rows = spark.createDataFrame(enumerate([*lists, None, [-1, None, 32_000]]), "n int, ids array<int>")
+    numbered = enumerate([*lists, None, [-1, None, 32_000]])
+    rows = spark.createDataFrame(numbered, "n int, ids array<int>")
     decoded = sorted(rows.select("n", piece_codec.decode("ids", piece_model)).collect())
     expected = [*map(piece_library.decode, lists), None, piece_library.decode([0, 0, 0])]
     assert [text for _, text in decoded] == expected

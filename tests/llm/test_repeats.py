@@ -20,7 +20,8 @@ def removed_places(texts: list, window: int) -> list[set[int]]:
 
 
 def assert_like_brute_force(spark, texts: list, window: int, chunk_bytes: int) -> None:
-    rows = sorted(remove_repeats(documents(spark, texts), window, chunk_bytes=chunk_bytes).collect())
+    cut = remove_repeats(documents(spark, texts), window, chunk_bytes=chunk_bytes)
+    rows = sorted(cut.collect())
     for row, text, removed in zip(rows, texts, removed_places(texts, window), strict=True):
         words = words_of(text)
         assert (row.n_words, row.n_removed) == (len(words), len(removed))

@@ -41,7 +41,8 @@ def crowded_prints() -> np.ndarray:
     chance = np.random.default_rng(0)
     prints = chance.integers(0, 1 << 64, 300, np.uint64).tolist() + [0, 1, (1 << 64) - 1]
     for step in range(900):
-        prints.append(prints[step] ^ sum(1 << int(bit) for bit in chance.permutation(64)[: 1 + step % 7]))
+        flipped = chance.permutation(64)[: 1 + step % 7]
+        prints.append(prints[step] ^ sum(1 << int(bit) for bit in flipped))
     for _ in range(900):
         prints.append(prints[0] ^ sum(1 << 3 * int(bit) for bit in chance.permutation(20)[:5]))
     return np.unique(np.array(prints, np.uint64))
@@ -78,7 +79,7 @@ def test_correlated_bits_share_a_partition():
     chance = np.random.default_rng(1)
     bits = chance.integers(0, 2, (500, 2))[:, np.arange(64) % 2] ^ (chance.random((500, 64)) < 0.1)
     partitions = hamming.correlated_partitions(bits.T @ bits, 500, 2)
-    assert {frozenset(partition % 2) for partition in partitions} == {frozenset([0]), frozenset([1])}
+    assert sorted(sorted(set(partition % 2)) for partition in partitions) == [[0], [1]]
 
 
 def test_fingerprints_of_odd_and_long_texts(spark):

@@ -47,7 +47,7 @@ def test_equal_payloads_of_a_hundred_bytes_revisit_the_smallest_id(spark, tmp_pa
     records = warc.read_archives(spark, str(tmp_path))
     index = warc.page_index(records).collect()
 
-    found = Counter((row.page_id, row.payload_bytes, row.record_type, row.refers_to) for row in index)
+    found = Counter((row.page_id, row.payload_bytes, *row[3:5]) for row in index)
     revisits = [(page_id, 100, "revisit", 3) for page_id in (9, None, 4)]
     sizes = [(3, 100), (3, 100), (5, 99), (6, 99), (7, 0), (8, 0)]
     assert found == Counter(revisits + [(*size, "response", None) for size in sizes])
@@ -74,7 +74,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     (tmp_path / "mixed.warc.gz").write_bytes(b"".join(good + bad for bad in damaged.values()))
 
     rows = warc.read_archives(spark, str(tmp_path), keep_damaged=True).collect()
-    assert [(row.payload, row.headers["x-note"]) for row in rows[::2]] == [(b"good", "folded line")] * 8
+    intact = [(row.payload, row.headers["x-note"]) for row in rows[::2]]
+    assert intact == [(b"good", "folded line")] * 8
     assert all(fault in row.error for fault, row in zip(damaged, rows[1::2], strict=True))
     with pytest.raises(PythonException, match=f"at byte {len(good)}: warc-block-digest"):
         warc.read_archives(spark, str(tmp_path)).collect()

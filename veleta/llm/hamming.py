@@ -118,7 +118,7 @@ class Search:
         return np.array([left, *reversed(allocation)]) - 1
 
     def costs(self, prints: np.ndarray) -> np.ndarray:
-        """Estimated candidates plus weighted probes, by partition, threshold + 1 and fingerprint."""
+        """Expected candidates plus weighted probes, by partition, threshold + 1 and fingerprint."""
         bits, radii = _bits(prints), range(self.distance + 1)
         costs = np.zeros((len(self.partitions), self.distance + 2, len(prints)))
         for cost, groups, shares in zip(costs, self.partitions, self._shares):
@@ -166,7 +166,8 @@ def _plan(prints: DataFrame, count: int, distance: int) -> Search:
         np.array_split(bits, math.ceil(len(bits) / HISTOGRAM_BITS))
         for bits in correlated_partitions(pairs, count, _partition_count(count, distance))
     ]
-    return Search(partitions, _summed(prints, histograms).reshape(-1, 1 << HISTOGRAM_BITS), distance)
+    counts = _summed(prints, histograms).reshape(-1, 1 << HISTOGRAM_BITS)
+    return Search(partitions, counts, distance)
 
 
 def _partition_count(count: int, distance: int) -> int:

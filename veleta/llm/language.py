@@ -41,7 +41,7 @@ class LanguageModel(NamedTuple):
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
     """Count the n-grams of all labelled texts. Labels that are null or `und` teach nothing."""
-    labelled = docs.select(whole_text(text).alias("text"), F.col(label).cast("string").alias("lang"))
+    labelled = docs.select(whole_text(text), F.col(label).cast("string")).toDF("text", "lang")
     labelled = labelled.where(F.col("lang") != UNDETERMINED)
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")

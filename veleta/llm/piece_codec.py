@@ -149,7 +149,7 @@ class _Encoder:
         return np.where(self.keys[found] == hashes, self.keyed_ids[found], _NONE)
 
     def _stay_apart(self, pairs: np.ndarray) -> np.ndarray:
-        """Whether two pieces, side by side, both finish merging before a merge joins across them."""
+        """Whether two pieces, side by side, both finish merging before one merge joins them."""
         merges = self.merges
         apart, pending = np.zeros(len(pairs), bool), np.arange(len(pairs))
         left, right = merges.first_step[pairs >> 32], merges.first_step[pairs & 0xFFFFFFFF]
@@ -195,7 +195,7 @@ class _Decoder:
         fixed[self.unknown_id] = unknown.encode()
         self.size = model.size
         tables = (surfaces | fixed, openings | fixed)
-        self.surfaces = pa.array([table.get(at, b"") for table in tables for at in range(self.size)])
+        self.surfaces = pa.array([own.get(at, b"") for own in tables for at in range(self.size)])
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(_NONE).to_numpy()

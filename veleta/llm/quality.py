@@ -45,7 +45,9 @@ RULES = (
     Rule("letterless_words", "try_divide(n_letterless_words, n_words)", "< 0.05", "> 0.2"),
     Rule("irregular_words", "try_divide(n_irregular_words, n_words)", "< 0.15", "> 0.35"),
     Rule("capitals", "try_divide(n_capitals, n_letters)", "< 0.15", "> 0.5"),
-    Rule("word_length", "try_divide(word_chars, n_words)", "BETWEEN 4 AND 7", "NOT BETWEEN 3 AND 10"),
+    Rule(
+        "word_length", "try_divide(word_chars, n_words)", "BETWEEN 4 AND 7", "NOT BETWEEN 3 AND 10"
+    ),
     Rule(
         "sentences",
         "try_divide(n_sentences, n_words)",

@@ -67,7 +67,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 35 words or more, and a digest of the words it keeps."""
+    """What each document loses to repeats of 35 words or more, and a digest of what it keeps."""
     cut = repeats.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     # A single space between two words is right as it is.
     spaced = F.regexp_replace(whole_text("text"), rf"[{SPACES}]{{2,}}|[\x09-\x0D]", " ")

@@ -87,10 +87,10 @@ def _first_rows(groups: DataFrame, shards: int, page_groups: int) -> list[int]:
         )
     )
     while True:
-        row_at = {at: row for g in known for at, row in ((g.start, g.first_row), (g.end, g.end_row))}
+        row_at = {g.start: g.first_row for g in known} | {g.end: g.end_row for g in known} | {0: 0}
         cuts = _minimax_cuts(known, total, shards)
         unconfirmed = [cut for cut in cuts if cut not in row_at]
-        if set(unconfirmed) <= {0}:
+        if not unconfirmed:
             break
         around = pages.where(_holds_any("start", "end", unconfirmed)).select(F.inline("groups"))
         known = sorted({*known, *_collect(around)})
@@ -98,7 +98,7 @@ def _first_rows(groups: DataFrame, shards: int, page_groups: int) -> list[int]:
     # Shards that the greedy pass did not need take the last groups, one each.
     starts = set(cuts[:-1])
     spare = [g.start for g in last if g.start not in starts][: shards - len(starts)]
-    return sorted(row_at[start] if start else 0 for start in [*starts, *spare])
+    return sorted(row_at[start] for start in [*starts, *spare])
 
 
 def _minimax_cuts(known: list[_Group], total: int, shards: int) -> list[int]:

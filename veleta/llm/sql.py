@@ -8,7 +8,7 @@ WITH docs AS MATERIALIZED (
 ),
 words AS (SELECT doc, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
