@@ -7,19 +7,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from veleta.llm.fuzzy_hash import MAX_CHUNKS, edit_distance, fingerprint, likeness
+from veleta.llm.fuzzy_hash import edit_distance, fingerprint, likeness
 
 
 def plain_signature(data: bytes, block_size: int) -> str:
     def mixed(value: int) -> int:
         return value * 0x9E3779B97F4A7C15 % 2**64
 
-    window, cuts = 0, {0, len(data)}
+    window, trigger, cuts = 0, None, [0]
     for end, byte in enumerate(data, 1):
         window = window >> 8 | byte << 56
-        if end >= 8 and mixed(window + 1) < 2**64 // block_size:
-            cuts.add(end)
-    hashes = [mixed(zlib.crc32(data[start:end])) for start, end in pairwise(sorted(cuts))]
+        rolled = mixed(window + 1) >> 32
+        if end >= 8 and rolled < 2**32 // block_size and rolled != trigger:
+            trigger = rolled
+            cuts.append(end)
+        elif end in (cuts[-1] + 4 * block_size, len(data)):
+            cuts.append(end)
+    hashes = [mixed(zlib.crc32(data[start:end])) for start, end in pairwise(cuts)]
     return "".join(base64.b64encode(value.to_bytes(8))[:2].decode() for value in hashes)
 
 
@@ -36,7 +40,7 @@ def test_fingerprints_match_a_byte_by_byte_version_and_stay_short(spark):
         size, *signatures = printed.split(":")
         data = (text or "").encode()
         assert signatures == [plain_signature(data, int(size) * factor) for factor in (1, 2)]
-        assert len(signatures[0]) <= 2 * MAX_CHUNKS
+        assert len(signatures[0]) <= 2 * 256
 
 
 def test_likeness_falls_with_the_share_that_was_edited(spark):
@@ -50,6 +54,14 @@ def test_likeness_falls_with_the_share_that_was_edited(spark):
     assert unrelated < 0.1 and tiny == 0
 
 
+def test_repetitive_text_still_resembles_an_edit_of_it(spark):
+    texts = [f"{prose(seed, 1 + seed % 3)} " * 400 for seed in range(60)]
+    edits = [text[: len(text) * 3 // 4] + prose(0, 2000)[: len(text) // 4] for text in texts]
+    near = likeness(fingerprint("text"), fingerprint("edit"))
+    found = [value for (value,) in documents(spark, texts, edit=edits).select(near).collect()]
+    assert sum(value > 0.3 for value in found) >= 57
+
+
 def test_nulls_and_empty_tables(spark):
     assert likenesses(spark, "", [None, "", "a"]) == [1, 1, 0]
     assert likenesses(spark, "a", []) == []

@@ -4,6 +4,9 @@ A rolling hash of the last eight bytes ends a chunk about once per block size, s
 with the text around them and an edit changes only the chunks it touches. Each chunk adds two
 characters to a signature. A fingerprint reads `block size:signature:signature at twice that size`,
 which lets texts of somewhat different lengths be compared at a size they share.
+
+Repetitive text would trigger in every period or in none. So a trigger that repeats the one before
+is ignored, and a chunk that grows too long is cut anyway, as in content-defined chunking.
 """
 
 from zlib import crc32
@@ -19,11 +22,10 @@ from veleta.llm.arrays import GOLDEN, Ragged
 from veleta.llm.frames import whole_text
 
 WINDOW_BYTES = 8
-# Block sizes are 2 to the power of a level.
-MIN_LEVEL, MAX_LEVEL = 2, 32
-# The block size is the least that should give the usual number of chunks. Repetitive text can give
-# far more or fewer; its block size moves until the number is within the limits.
-USUAL_CHUNKS, MIN_CHUNKS, MAX_CHUNKS = 64, 16, 256
+# The block size is the least power of two that should give at most the usual number of chunks. It
+# doubles while a text still has too many triggers, so signatures cover whole texts and stay short.
+MIN_BLOCK_BYTES, USUAL_CHUNKS, MAX_TRIGGERS = 4, 64, 224
+MAX_CHUNK_BLOCKS = 4
 
 _SLICE_BYTES = 1 << 18
 # The Base64 alphabet.
@@ -57,42 +59,48 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def _fingerprints(batch: pa.Array) -> pa.Array:
     texts = Ragged.of(batch)
-    ends, owner, strength = _boundaries(texts)
-    level = _levels(texts.lengths, owner, strength)
-    above = strength - level[owner]
-    signatures = [_signatures(texts, ends[above >= step]) for step in (0, 1)]
-    return pc.binary_join_element_wise(pa.array(1 << level).cast(pa.string()), *signatures, ":")
-
-
-def _boundaries(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where chunks can end, in which text, and the highest level at which they do."""
+    usual = 1 << np.frexp(np.maximum(texts.lengths - 1, 0) // USUAL_CHUNKS)[1].astype(np.int64)
+    sizes, hashes = np.maximum(usual, MIN_BLOCK_BYTES), _rolling_hashes(texts)
+    while True:
+        ends = _triggers(texts, hashes, sizes)
+        is_crowded = np.diff(np.searchsorted(ends, texts.edges)) > MAX_TRIGGERS
+        if not is_crowded.any():
+            break
+        sizes[is_crowded] *= 2
+    fine = _signatures(texts, ends, sizes)
+    coarse = _signatures(texts, _triggers(texts, hashes, 2 * sizes), 2 * sizes)
+    return pc.binary_join_element_wise(pa.array(sizes).cast(pa.string()), fine, coarse, ":")
+
+
+def _rolling_hashes(texts: Ragged) -> np.ndarray:
+    """A 32-bit hash of the window from each byte on. It rolls like a shift register."""
     count = max(len(texts.values) - WINDOW_BYTES + 1, 0)
-    # The window rolls like a shift register: it is the word that starts at each byte.
     windows = np.ndarray(count, "<u8", texts.values, strides=1)
-    hashes = (windows + 1) * GOLDEN >> 32
-    starts = np.flatnonzero(hashes < 1 << (32 - MIN_LEVEL))
-    owner = arrays.owners(np.diff(np.searchsorted(starts, texts.edges)))
-    inside = starts + WINDOW_BYTES < texts.edges[1:][owner]
-    starts, owner = starts[inside], owner[inside]
-    leading_zeros = 32 - np.frexp(hashes[starts] | 1)[1]
-    return starts + WINDOW_BYTES, owner, leading_zeros
+    return ((windows + 1) * GOLDEN >> 32).astype(np.uint32)
+
 
+def _triggers(texts: Ragged, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where the rolling hash ends a chunk inside a text, for each text's block size."""
+    limits = np.repeat(((1 << 32) // sizes).astype(np.uint32), texts.lengths)
+    starts = np.flatnonzero(hashes < limits[: len(hashes)])
+    owner = np.searchsorted(texts.edges, starts, "right")
+    inside = starts + WINDOW_BYTES < texts.edges[owner]
+    starts, owner = starts[inside], owner[inside]
+    is_new = np.diff(owner << 32 | hashes[starts], prepend=0) != 0
+    return starts[is_new] + WINDOW_BYTES
 
-def _levels(lengths: np.ndarray, owner: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    width = MAX_LEVEL + 1
-    exactly = np.bincount(owner * width + strength, minlength=len(lengths) * width)
-    chunks = 1 + exactly.reshape(-1, width)[:, ::-1].cumsum(axis=1)
-    by_length = np.frexp(np.maximum(lengths - 1, 0) // USUAL_CHUNKS)[1]
-    highest, lowest = (chunks >= MIN_CHUNKS).sum(axis=1) - 1, (chunks > MAX_CHUNKS).sum(axis=1)
-    return np.maximum(np.minimum(by_length, highest), np.maximum(lowest, MIN_LEVEL))
 
+def _signatures(texts: Ragged, ends: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    triggered, data = np.union1d(ends, texts.edges), texts.values.tobytes()
+    longest = MAX_CHUNK_BLOCKS * sizes[np.searchsorted(texts.edges, triggered[:-1], "right") - 1]
+    parts = -(-np.diff(triggered) // longest)
+    starts = np.repeat(triggered[:-1], parts) + arrays.places(parts) * np.repeat(longest, parts)
 
-def _signatures(texts: Ragged, ends: np.ndarray) -> pa.Array:
-    cuts, data = np.union1d(ends, texts.edges), texts.values.tobytes()
-    chunks = map(data.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist()))
+    cuts = [*starts.tolist(), len(data)]
+    chunks = map(data.__getitem__, map(slice, cuts, cuts[1:]))
     hashes = np.fromiter(map(crc32, chunks), np.uint64) * GOLDEN >> 52
     digits = _DIGITS[np.column_stack([hashes >> 6, hashes & 63]).ravel()]
-    return Ragged(digits, 2 * np.searchsorted(cuts, texts.edges)).to_binary().cast(pa.string())
+    return Ragged(digits, 2 * np.searchsorted(starts, texts.edges)).to_binary().cast(pa.string())
 
 
 def _likeness(left: str | None, right: str | None) -> float | None:
