@@ -18,8 +18,8 @@ INPUT_SCHEMAS = {
 
 # Where a lake keeps the inputs that it has.
 _LAKE_PATHS = {
-    "forecast_responses": f"{lake.FORECAST_ANSWERS}/*",
-    "geocode_responses": f"{lake.GEOCODE_ANSWERS}/*",
+    "forecast_responses": f"{lake.FORECAST_ANSWERS}/[!_]*",
+    "geocode_responses": f"{lake.GEOCODE_ANSWERS}/[!_]*",
     "clima_horario": lake.RAW_HOURS,
     "ciudades_metadata": lake.RAW_METADATA,
 }
