@@ -1,7 +1,7 @@
 """Batches of texts as flat NumPy arrays, for use inside tasks."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -98,44 +98,52 @@ def runs(inside: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
-def words_where(texts: Ragged, inside: np.ndarray) -> Words:
-    """The words formed by the values that are marked `inside`."""
-    starts, ends = runs(inside, texts.edges)
+def words_where(texts: Ragged, inside: np.ndarray, breaks: np.ndarray | None = None) -> Words:
+    """The words formed by the values marked `inside`, divided further at any `breaks`."""
+    starts, ends = runs(inside, texts.edges if breaks is None else np.append(texts.edges, breaks))
     spellings = Ragged(texts.values[inside], edges_of(ends - starts))
     return Words(starts, ends, np.searchsorted(starts, texts.edges), spellings)
 
 
-def split_words(texts: Ragged) -> Words:
+def split_words(texts: Ragged, breaks: np.ndarray | None = None) -> Words:
     """Words as runs of bytes other than the space and the controls from tab to carriage return."""
     data = texts.values
-    return words_where(texts, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+    return words_where(texts, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), breaks)
 
 
 class WordCache:
     """Token ids of texts from those of their words, encoding each spelling only once.
 
     `encode` takes spellings as a binary array and gives their ids. The cache starts afresh when it
-    holds more than `size` bytes.
+    takes up more than `size` bytes.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged], size: int = 32 << 20):
+    _ENTRY_BYTES = 120
+
+    def __init__(self, encode: Callable[[pa.Array], Ragged], size: int = 80 << 20):
         self._encode, self._size = encode, size
-        self._spellings = self._ids = pa.array([], pa.binary())
+        self._clear()
 
     def ids(self, spellings: Ragged, edges: np.ndarray) -> Ragged:
         """The ids of each text, whose words are `edges[i]` to `edges[i + 1]` of `spellings`."""
-        if self._spellings.nbytes + self._ids.nbytes > self._size:
-            self._spellings = self._ids = pa.array([], pa.binary())
-        known = len(self._spellings)
-        # Codes are given in order of first appearance, so known spellings keep theirs.
-        coded = pa.concat_arrays([self._spellings, spellings.to_binary()]).dictionary_encode()
-        self._spellings = coded.dictionary
-        if len(self._spellings) > known:
-            added = self._encode(self._spellings[known:]).to_binary()
+        if self._used > self._size:
+            self._clear()
+        coded = spellings.to_binary().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._entry_of.get, distinct, repeat(-1)), np.int64)
+        if len(new := np.flatnonzero(entries < 0)):
+            unseen = coded.dictionary.take(new)
+            added = self._encode(unseen).to_binary()
+            entries[new] = len(self._ids) + np.arange(len(new))
+            self._entry_of.update(zip(distinct[new], entries[new].tolist()))
             self._ids = pa.concat_arrays([self._ids, added])
-        by_word = Ragged.of(self._ids.take(coded.indices[known:]), np.int32)
+            self._used += unseen.nbytes + added.nbytes + self._ENTRY_BYTES * len(new)
+        by_word = Ragged.of(self._ids.take(entries).take(coded.indices), np.int32)
         return Ragged(by_word.values, by_word.edges[edges])
 
+    def _clear(self) -> None:
+        self._entry_of, self._ids, self._used = {}, pa.array([], pa.binary()), 0
+
 
 class Memo:
     """A cache of fixed size for a function of non-negative integers, read an array at a time."""

@@ -7,8 +7,8 @@ is distributed, and a piece meets its gap by sharing its height. Pieces that wan
 thereby served by rank. The longest pieces that found none open new sequences, the gaps are updated,
 and the rest wait for the next step.
 
-The longest waiting piece shrinks by a third in every step, so the number of steps depends on the
-capacity and not on the number of pieces. No group has more than a fixed number of rows.
+The longest waiting piece shrinks by over a third in every step, so there are at most seven steps
+for any number of pieces. No group has more than a fixed number of rows.
 """
 
 from functools import reduce
@@ -40,7 +40,7 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         raise ValueError(f"Every {length} must be from 1 to {capacity}")
 
     # No two pieces of over half the capacity can share a sequence.
-    opening = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("long"), "gap": capacity - size}
+    opening = {"sequence_id": F.col("item"), "offset": F.expr("0L"), "gap": capacity - size}
     steps = [items.where(2 * size > capacity).withColumns(opening)]
     waiting = items.where(2 * size <= capacity)
     while (extent := waiting.agg(F.min(size), F.max(size)).first())[0]:
@@ -48,21 +48,23 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         gaps = steps[-1].where(F.col("gap") >= shortest).select("sequence_id", "gap")
         swept = materialize(_sweep(waiting, gaps, shortest, longest))
         unmatched = swept.where(F.col("sequence_id").isNull())
-        opened = _open_sequences(unmatched.where(3 * size > 2 * longest), capacity)
+        is_long = size > 2 * longest / 3 - capacity / 64
+        opened = _open_sequences(unmatched.where(is_long), capacity)
         matched = swept.where(F.col("sequence_id").isNotNull()).drop("rank")
         steps.append(materialize(_append(gaps, matched.unionByName(opened), capacity)))
-        waiting = unmatched.where(3 * size <= 2 * longest).select("item", "length")
+        waiting = unmatched.where(~is_long).select("item", "length")
 
     places = reduce(DataFrame.unionByName, steps).select("item", "sequence_id", "offset")
     return carried.restore(stored.join(places, "item"), "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence of packed `token_pieces`: its `ids`, and each piece's `offsets` in them."""
+    """A row per sequence of packed `token_pieces`: its `ids`, and its pieces' `offsets` in them."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda whole, part: F.concat(whole, part))
     grouped = packed.groupBy("sequence_id").agg(parts)
-    return grouped.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
+    offsets = F.col("parts.offset").alias("offsets")
+    return grouped.select("sequence_id", joined.alias("ids"), offsets)
 
 
 def _sweep(waiting: DataFrame, gaps: DataFrame, shortest: int, longest: int) -> DataFrame:

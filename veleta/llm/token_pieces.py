@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -17,6 +18,10 @@ from veleta.llm.frames import Carried, over_texts
 
 ID_BYTES = 4
 
+_WORDS_PER_CALL = 256
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
+
 
 def token_pieces(
     docs: DataFrame,
@@ -32,8 +37,9 @@ def token_pieces(
     is all that a null or empty text has. Every piece but its last has `max_tokens`. `ids` holds
     them as little-endian unsigned 32-bit numbers, and `start` counts those before the piece.
 
-    Set `ignores_spacing` for a tokenizer that drops white space and never joins across it. Each
-    task then encodes a word only once, which is several times faster and gives the same ids.
+    Set `ignores_spacing` for a tokenizer that drops white space, and joins neither across it nor a
+    letter to the punctuation after it. Each task then encodes a word only once, which is several
+    times faster and gives the same ids.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -60,19 +66,34 @@ def _encoder(definition: str, ignores_spacing: bool) -> Callable[[pa.Array], Rag
     tokenizer.no_padding()
     if not ignores_spacing:
         return partial(_encode, tokenizer)
-    cache = WordCache(partial(_encode, tokenizer))
+    cache = WordCache(partial(_encode_words, tokenizer))
 
     def encode_by_word(texts: pa.Array) -> Ragged:
-        words = arrays.split_words(Ragged.of(texts))
+        data = Ragged.of(texts)
+        marks = np.flatnonzero(_IS_PUNCTUATION[data.values])
+        words = arrays.split_words(data, breaks=marks[_IS_LETTER[data.values[marks - 1]]])
         return cache.ids(words.spellings, words.edges)
 
     return encode_by_word
 
 
 def _encode(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> Ragged:
-    strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False)
-    ids = [tokenizer.encode(string, add_special_tokens=False).ids for string in strings]
-    return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), arrays.edges_of([*map(len, ids)]))
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    edges = arrays.edges_of([*map(len, ids)])
+    return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), edges)
+
+
+def _encode_words(tokenizer: tokenizers.Tokenizer, spellings: pa.Array) -> Ragged:
+    """`_encode` for words, many to a call; each token's offset tells which word it is from."""
+    words = spellings.cast(pa.string()).to_numpy(zero_copy_only=False)
+    starts = arrays.edges_of(np.fromiter(map(len, words), np.int64) + 1)
+    ids, places = [], []
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        line = " ".join(words[first : first + _WORDS_PER_CALL])
+        encoded = tokenizer.encode(line, add_special_tokens=False)
+        ids += encoded.ids
+        places.append(starts[first] + np.array([start for start, _ in encoded.offsets], np.int64))
+    return Ragged(np.array(ids, np.int32), np.searchsorted(np.concatenate(places), starts))
 
 
 def _cut(ids: Ragged, max_tokens: int, end_id: int) -> pa.Array:
