@@ -1,11 +1,13 @@
 """Where a lake keeps its tables, and how they are laid out."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from veleta import schemas
+from veleta.operators.slicing import cluster_width
 from veleta.schemas import LONG, TEXT, struct
 from veleta.sources.scratch import scratch_path
 from veleta.sources.table import FORMATS, Table
@@ -34,7 +36,9 @@ class Lake:
         variables: The hourly variables to request and store. Stage two needs the usual five.
         raw_partitions: Partition columns of the raw hours.
         processed_partitions: Partition columns of the two processed tables. Use `BY_DATE` if they
-            receive upserts: each file then holds one date and one range of cities.
+            receive upserts, which otherwise have to rewrite most of a table.
+        city_buckets: Into how many groups of cities each date of such a table is divided. An upsert
+            rewrites only the files of its own groups. By default there is one per eight cores.
     """
 
     spark: SparkSession
@@ -43,6 +47,7 @@ class Lake:
     variables: tuple[str, ...] = schemas.MEASURES
     raw_partitions: tuple[str, ...] = BY_DATE_AND_HOUR
     processed_partitions: tuple[str, ...] = ()
+    city_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -66,10 +71,11 @@ class Lake:
         name: str,
         schema: T.StructType,
         partition_by: tuple[str, ...] = (),
-        cluster_by: tuple[str, ...] = (),
+        city: str | None = None,
     ) -> Table:
-        """A table under the root, in the lake's format."""
-        return Table(self.spark, self.path(name), schema, partition_by, self.format, cluster_by)
+        """A table under the root, in the lake's format, and clustered by its `city` column."""
+        buckets = self.city_buckets or math.ceil(cluster_width(self.spark) / 8)
+        return Table(self.spark, self.path(name), schema, partition_by, self.format, city, buckets)
 
     @property
     def raw_hours(self) -> Table:
@@ -133,5 +139,5 @@ class Lake:
         return self.table("state/finished_runs", struct(run_id=LONG, accepted=schemas.BOOLEAN))
 
     def _processed(self, name: str, schema: T.StructType) -> Table:
-        cluster_by = ("city",) if self.processed_partitions else ()
-        return self.table(name, schema, self.processed_partitions, cluster_by)
+        city = "city" if self.processed_partitions else None
+        return self.table(name, schema, self.processed_partitions, city)

@@ -55,8 +55,9 @@ class Table:
     """A path with a declared schema, partition columns and format.
 
     Columns whose names begin with an underscore are a job's own bookkeeping: files may have them
-    or not, and readers that do not declare them never see them. Each file of a partition holds one
-    range of the `cluster_by` columns, so that an update of a few keys touches few files.
+    or not, and readers that do not declare them never see them. A hash of the column `cluster_by`
+    divides each partition into `clusters` parts. A write keeps each part together, so that an update
+    of a few keys touches few files.
     """
 
     spark: SparkSession
@@ -64,7 +65,8 @@ class Table:
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
-    cluster_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
+    clusters: int = 1
 
     def with_columns(self, **columns: T.DataType) -> "Table":
         """The same table with more declared columns."""
@@ -266,11 +268,13 @@ class Table:
     def _save(
         self, rows: DataFrame, mode: str, tallies: Sequence[str] = (), **options: str | bool
     ) -> dict[str, int]:
-        if clustered := [name for name in self.cluster_by if name in rows.columns]:
-            rows = rows.repartitionByRange(*self.partition_by, *clustered)
-        elif self.partition_by:
-            # Gathers each partition into few files, and splits one that is too big for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
+        together = list(self.partition_by)
+        if self.cluster_by in rows.columns:
+            rows = rows.withColumn("_cluster", F.pmod(F.xxhash64(self.cluster_by), self.clusters))
+            together.append("_cluster")
+        if together:
+            # Gathers each part into few files, and splits one that is too big for a task.
+            rows = rows.hint("rebalance", *together).drop("_cluster")
         if self.format == "delta" and "overwriteSchema" not in options:
             options["mergeSchema"] = True
         # Attempts of the same number share a work folder, so this write's commit would otherwise

@@ -20,8 +20,6 @@ from veleta.streaming.runner import in_own_session, start
 
 HTTP_TOO_MANY_REQUESTS = 429
 
-_BY_CITY = ("ciudad",)
-
 _WIND_HOUR = dict(ciudad=TEXT, time=TEXT, raised_at=TEXT, peak_kmh=DOUBLE, checked_at=TEXT)
 _WIND_CHECKS = struct(**_WIND_HOUR, confirmed_at=TEXT, fecha=TEXT)
 WIND_ALERTS = struct(**_WIND_HOUR, active=BOOLEAN, fecha=TEXT)
@@ -40,7 +38,7 @@ FEED_SESSIONS = struct(ciudad=TEXT, first_extraction=TEXT, last_extraction=TEXT,
 
 def wind_alerts_table(lake: Lake) -> Table:
     """Every city's hour for which any extraction reported a wind alert."""
-    return lake.table("monitors/wind_alerts", WIND_ALERTS, BY_DATE, _BY_CITY)
+    return lake.table("monitors/wind_alerts", WIND_ALERTS, BY_DATE, city="ciudad")
 
 
 def fetch_health_table(lake: Lake) -> Table:
@@ -50,7 +48,7 @@ def fetch_health_table(lake: Lake) -> Table:
 
 def feed_sessions_table(lake: Lake) -> Table:
     """Each city's periods of unbroken polling."""
-    return lake.table("monitors/feed_sessions", FEED_SESSIONS, cluster_by=_BY_CITY)
+    return lake.table("monitors/feed_sessions", FEED_SESSIONS, city="ciudad")
 
 
 def start_wind_alerts(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -59,7 +57,7 @@ def start_wind_alerts(lake: Lake, raw: DataFrame, every: str | None = None) -> S
     A withdrawal may arrive before its alert, so calm hours have to be remembered too. They are kept
     in a table by date, as minima and maxima, which a repeated batch does not change.
     """
-    checks = lake.table("state/wind_checks", _WIND_CHECKS, BY_DATE, _BY_CITY)
+    checks = lake.table("state/wind_checks", _WIND_CHECKS, BY_DATE, city="ciudad")
 
     def combined(rows: DataFrame) -> DataFrame:
         return rows.groupBy("ciudad", "time", "fecha").agg(
