@@ -1,6 +1,7 @@
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, assert_carried, clashing, documents, prose
+from tests.support import plan_of
 from veleta.llm import language, queries
 
 # Three made-up languages, by their syllables.
@@ -55,7 +56,9 @@ def test_filtering_drops_what_is_in_no_known_language(spark, model):
     texts = [mixed(aa=30), mixed(aa=30), "未知 の 文字", mixed(aa=30, bb=30, cc=30), "42", None]
     docs = documents(spark, texts, [1, 1, 2, 3, 4, None], **clashing(6))
     kept = language.keep_identified(docs, model)
-    assert [row.doc_id for row in kept.collect()] == [1, 1]
+    assert [row.doc_id for row in kept.collect()] == [1, 1, 3]
+    assert language.keep_identified(docs, model, min_share=0.5).count() == 2
+    assert plan_of(kept).count("per_text(") == 1
     assert_carried(kept)
 
 

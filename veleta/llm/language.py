@@ -78,17 +78,23 @@ def identify(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    min_confidence: float = 0.5,
+    min_share: float = 0.0,
+    text: str = "text",
 ) -> DataFrame:
-    """The documents that have a language with at least `min_score`, unchanged.
+    """The documents whose first language is right with a probability above `min_confidence`.
 
+    They are unchanged. A mixture of known languages stays, unless its first has under `min_share`.
     A model without languages can reject only the texts that have no letter.
     """
     if not model.languages:
         return docs.where(whole_text(text).rlike(r"\p{L}"))
     carried = Carried(docs)
     found = identify(carried.rows, model, carried[text])
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    share = F.get("languages", 0)["share"]
+    is_known = (F.col("score") > min_confidence * share) & (share >= min_share)
     return carried.restore(found.where(is_known))
 
 
