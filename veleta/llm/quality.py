@@ -56,6 +56,7 @@ RULES = (
     ),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", "= 0", "> 0.4"),
     Rule("repeated_passages", "try_divide(n_repeat_words, n_words)", "< 0.1", "> 0.3"),
+    Rule("doubled_words", "try_divide(n_doubled_words, n_words)", "< 0.05", "> 0.25"),
     # Vocabulary grows as a power of a text's length (Herdan's law); this is the exponent.
     Rule("vocabulary", "try_divide(ln(n_distinct_words), ln(n_words))", "> 0.85", "< 0.72"),
 )
@@ -172,6 +173,7 @@ def _counts(text: Column) -> Column:
         words, lines, irregular = parts["words"], parts["lines"], parts["irregular"]
         non_letters = parts["non_letters"]
         word_chars = F.length(F.concat_ws("", words))
+        doubled = F.filter(words, lambda word, at: word == F.get(words, at - 1))
         counts = {
             "n_words": F.size(words),
             "word_chars": word_chars,
@@ -180,6 +182,7 @@ def _counts(text: Column) -> Column:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_doubled_words": F.size(doubled),
             "n_irregular_words": F.size(irregular),
             "n_letterless_words": F.size(F.filter(irregular, lambda word: ~word.rlike(r"\p{L}"))),
             "n_letters": word_chars - F.length(non_letters),
