@@ -3,8 +3,12 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before kept. All but the last
 return the columns they were given, extra ones included. Any column may be null, rows may repeat,
 and an empty table stays empty.
+
+As a job: `spark-submit corpus_pipeline.py INPUT_FOLDER NEW_OUTPUT_FOLDER`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from veleta.sources.scratch import materialize_step, release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mostly in one of the corpus's languages.
+    """Drop texts that are null, have no letter, or cannot be placed in the corpus's languages.
 
     The languages are learned from the rows that have a `lang`, and all rows are judged.
     """
@@ -67,3 +71,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if given is not source:
             release(given)
     return docs
+
+
+if __name__ == "__main__":
+    input_folder, output_folder = sys.argv[1:]
+    run(SparkSession.builder.getOrCreate(), input_folder).write.parquet(output_folder)
