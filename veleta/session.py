@@ -5,6 +5,11 @@ import os
 from pyspark.sql import SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one machine's Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def local_session(
     cores: int | None = None, memory: str = "4g", settings: dict[str, str] | None = None
 ) -> SparkSession:
@@ -18,6 +23,8 @@ def local_session(
         # Hourly rows compress to a few bytes each, so even small inputs are worth splitting.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # One machine lists its own folders faster than it starts a job to do so.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Recording the call site of every expression makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
