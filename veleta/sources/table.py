@@ -56,8 +56,8 @@ class Table:
 
     Columns whose names begin with an underscore are a job's own bookkeeping: files may have them
     or not, and readers that do not declare them never see them. A hash of the column `cluster_by`
-    divides each partition into `clusters` parts. A write keeps each part together, so that an update
-    of a few keys touches few files.
+    divides each partition into `clusters` parts. A write keeps each part together, so that an
+    update of a few keys touches few files.
     """
 
     spark: SparkSession
