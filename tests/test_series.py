@@ -2,14 +2,24 @@
 
 import json
 import random
+from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, frame, rows_of, run_sql, session_with
+from tests.support import (
+    assert_same_table,
+    frame,
+    hour_at,
+    raw_row,
+    rows_of,
+    run_sql,
+    session_with,
+    write_inputs,
+)
 from veleta.operators.series import each_hour, find_runs, value_at, with_context, with_next
-from veleta.operators.slicing import equal_ranges
+from veleta.operators.slicing import equal_ranges, with_position
 from veleta.quality import drift, revisions
 from veleta.quality.sql import REVISION_COUNTS
 from veleta.schemas import GEOCODE_ANSWERS
@@ -84,10 +94,27 @@ def test_ranges_cover_every_row_once_and_none_is_empty(spark):
     assert sum(sizes) == 100 and len(sizes) > 1 and all(sizes)
 
 
-@pytest.mark.parametrize("busy_day_rows", [0, 50])
-def test_revisions_are_the_same_when_days_count_as_busy(spark, awkward_dir, busy_day_rows):
-    found = revisions.revision_counts(read_hours(spark, awkward_dir), busy_day_rows)
-    assert_same_table(found.toArrow(), run_sql(REVISION_COUNTS, awkward_dir))
+def test_rows_are_numbered_across_many_ranges(spark):
+    uncoalesced = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = with_position(uncoalesced.range(300), [F.desc("id")], "position")
+    assert rows_of(numbered) == [(number, 300 - number) for number in range(300)]
+
+
+def test_revisions_of_a_city_that_is_polled_without_pause(spark, tmp_path):
+    moments = [datetime(2024, 7, 1) + timedelta(seconds=step / 2) for step in range(4000)]
+    versions = [
+        raw_row(
+            "hub",
+            hour_at(_RANDOM.randrange(2)),
+            _RANDOM.choice([1.0, 2.0, *[None] * 60]),
+            wind=_RANDOM.choice([50.0, 51.0, None]),
+            fetched=moment.isoformat(),
+        )
+        for moment in _RANDOM.choices(moments, k=5000)
+    ]
+    data_dir = write_inputs(tmp_path, clima_horario=versions)
+    found = revisions.revision_counts(read_hours(spark, data_dir))
+    assert_same_table(found.toArrow(), run_sql(REVISION_COUNTS, data_dir))
 
 
 def test_one_name_s_history_is_numbered_across_many_ranges(spark):
