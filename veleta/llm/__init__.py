@@ -1,8 +1,8 @@
 """Operators that turn a raw text corpus into training data.
 
 They share these rules. A null text counts as empty. Ids are only labels: they may be null or
-repeated, and every row is a document of its own. An operator returns the columns it was given and
-adds its own, which replace input columns of the same name. An empty table gives an empty result.
+repeated, and every row is a document of its own. A column that an operator adds replaces an
+input column of the same name, and no other name can clash. An empty table gives an empty result.
 """
 
 import sys
