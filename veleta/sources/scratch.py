@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     stored = spark.read.schema(rows.schema).parquet(path)
     _stored_at[stored] = path
     return stored
