@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, assert_carried, clashing, documents, prose, words_of
+from tests.support import plan_of, session_with
 from veleta.llm import hamming, queries, simhash
 
 
@@ -99,6 +100,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_carried(kept)
 
 
+def test_texts_are_shuffled_only_once(spark):
+    strict = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(simhash.drop_near_duplicates(documents(strict, ["a"])))
+    assert plan[: plan.index("LocalTableScan")].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -46,9 +46,11 @@ def near_duplicate_groups(
     """
     prints = simhash(text, shingle_words).alias("print")
     rows = materialize(docs.select(F.col(doc_id).alias("doc_id"), prints))
-    groups = _with_least(rows, "doc_id", max_distance)
-    named = groups.withColumnsRenamed({"print": "fingerprint", "least": "component_id"})
-    return named.select("doc_id", "fingerprint", "component_id")
+    members = materialize(_components(rows, "doc_id", max_distance))
+    names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = members.drop("doc_id").join(for_skewed_join(names), "component")
+    labelled = rows.join(labels, "print")
+    return labelled.select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(
@@ -66,11 +68,13 @@ def drop_near_duplicates(
     carried = Carried(docs)
     own_id, own_text = F.col(carried[doc_id]), carried[text]
     identity = F.struct(own_id.isNull().alias("last"), own_id, F.xxhash64(own_text).alias("hash"))
-    named = carried.rows.withColumn("identity", identity)
-    rows = materialize(named.select("identity", simhash(own_text, shingle_words).alias("print")))
-    groups = _with_least(rows, "identity", max_distance)
-    winners = groups.where(F.col("identity") == F.col("least")).select("identity").distinct()
+    prints = simhash(own_text, shingle_words).alias("print")
+    rows = materialize(carried.rows.select(identity.alias("identity"), prints))
+    groups = _components(rows, "identity", max_distance).groupBy("component")
+    winners = groups.agg(F.min("identity").alias("identity"))
 
+    # With exactly the stored type, the window and the join share one shuffle of the texts.
+    named = carried.rows.withColumn("identity", identity.cast(rows.schema["identity"].dataType))
     others = F.to_json(F.struct(*[name for name in carried.aliases if name != own_text]))
     # Spark cuts each task's copies of a row to one before it shuffles them.
     copy = F.row_number().over(Window.partitionBy("identity").orderBy(others))
@@ -78,13 +82,10 @@ def drop_near_duplicates(
     return carried.restore(once.join(winners, "identity"))
 
 
-def _with_least(rows: DataFrame, label: str, max_distance: int) -> DataFrame:
-    """Add `least`, the smallest `label` in the group of the row's `print`."""
-    prints = materialize(rows.groupBy("print").agg(F.min(label).alias("least")))
-    components = materialize(with_component(prints, "print", hamming.links(prints, max_distance)))
-    least = for_skewed_join(components.groupBy("component").agg(F.min("least").alias("least")))
-    labels = components.drop("least").join(least, "component").select("print", "least")
-    return rows.join(labels, "print")
+def _components(rows: DataFrame, label: str, max_distance: int) -> DataFrame:
+    """Each distinct `print` with the smallest `label` of its rows, and its `component`."""
+    prints = materialize(rows.groupBy("print").agg(F.min(label).alias(label)))
+    return with_component(prints, "print", hamming.links(prints, max_distance))
 
 
 def _fingerprints(batches: Iterator[pa.Array], width: int) -> Iterator[pa.Array]:
