@@ -80,7 +80,7 @@ def identify(
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_confidence: float = 0.5,
+    min_confidence: float = 0.65,
     min_share: float = 0.0,
     text: str = "text",
 ) -> DataFrame:
