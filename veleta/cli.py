@@ -15,7 +15,7 @@ from veleta.plans import backfill, extraction, incremental, maintenance, process
 from veleta.plans.polling import RUN_SIZE, Poll
 from veleta.quality import audits, curation
 from veleta.schemas import FORECAST_ANSWERS, LOCATIONS, MEASURES
-from veleta.session import local_session
+from veleta.session import is_local, local_session
 from veleta.sources.inputs import read_input
 from veleta.sources.lake import BY_DATE, BY_DATE_AND_HOUR, Lake
 from veleta.sources.services import DEFAULT_LOCATIONS, Services
@@ -167,7 +167,7 @@ def _session() -> SparkSession:
 
 def _lake(options: argparse.Namespace) -> Lake:
     spark = _session()
-    if not options.lake and not spark.sparkContext.master.startswith("local"):
+    if not options.lake and not is_local(spark):
         raise SystemExit("On a cluster, --lake must name a folder that every executor can reach")
     return Lake(
         spark,

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veleta.session import is_local
 from veleta.sources.scratch import materialize
 
 
@@ -46,7 +47,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 def cluster_width(spark: SparkSession) -> int:
     """Enough tasks to occupy every core, including those that a cluster has yet to acquire."""
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if is_local(spark):
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
