@@ -56,7 +56,8 @@ def remove_repeats(
     with the white space after it; the rest of the text stays as it was, and a null stays null.
 
     Adds `n_words` and `n_removed`, and `repeats`: the `start` and `length` of each cut, in words of
-    the original. A task holds `chunk_bytes` of text plus one document at a time.
+    the original. A task holds `chunk_bytes` of text plus one document at a time. Mail packs well
+    while that is above the square root of the corpus's bytes, so use 64 MB for 100 TB.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -64,7 +65,8 @@ def remove_repeats(
     column = carried[text]
     corpus = _stored_in_chunks(carried.rows, column, chunk_bytes)
     chunks = corpus.select("chunk").distinct().count()
-    buckets = max(4 * cluster_width(docs.sparkSession), math.ceil(chunks / CHUNKS_PER_BUCKET))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    buckets = max(4 * cores, math.ceil(chunks / CHUNKS_PER_BUCKET))
 
     def opened(rows: pa.Table) -> _Chunk:
         return _Chunk(rows, column, window, buckets)
@@ -101,7 +103,7 @@ def _stored_in_chunks(rows: DataFrame, text: str, chunk_bytes: int) -> DataFrame
 
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     name, path = f"veleta_chunks_{uuid.uuid4().hex}", scratch_path(spark, "chunks")
-    writer = chunked.write.bucketBy(min(2 * cluster_width(spark), most), "chunk")
+    writer = chunked.write.bucketBy(min(cluster_width(spark), most), "chunk")
     writer.saveAsTable(name, "parquet", path=path, compression="zstd")
     try:
         return spark.table(name)
