@@ -107,7 +107,8 @@ def read_archives(spark: SparkSession, path: str, keep_damaged: bool = False) ->
     )
     tasks = min(max(listing.count(), 1), 4 * cluster_width(spark))
     read = partial(_read_files, keep_damaged=keep_damaged)
-    return listing.select("path").repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORD))
+    paths = listing.select("path").repartitionByRange(tasks, "path")
+    return paths.mapInArrow(read, from_arrow_schema(_RECORD))
 
 
 def page_index(records: DataFrame) -> DataFrame:
