@@ -81,8 +81,13 @@ def processed_hours(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     return finish_hours(latest_hours(raw), metadata)
 
 
+def exact_hours(raw: DataFrame, metadata: DataFrame) -> DataFrame:
+    """`processed_hours` with its exact values, as the table stores them."""
+    return finish_hours(with_exact_values(latest_hours(raw)), metadata)
+
+
 def tallied_hours(raw: DataFrame, metadata: DataFrame) -> DataFrame:
-    """`processed_hours` with its exact values, and with `TALLIES` that travel along with the rows.
+    """`exact_hours` with `TALLIES` that travel along with the rows.
 
     Counters in the earlier stages would count again whenever Spark repeats one of their tasks.
     """

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from veleta.operators import payloads
 from veleta.operators.cleaning import clean
-from veleta.operators.enrichment import (
-    finish_hours,
-    latest_hours,
-    processed_hours,
-    with_exact_values,
-)
+from veleta.operators.enrichment import exact_hours, processed_hours
 from veleta.operators.summary import summarize_days
 from veleta.operators.versions import first_row, latest_metadata
 from veleta.plans.filing import import_hours
@@ -27,8 +22,7 @@ def merge_hours(lake: Lake, batch: DataFrame, metadata: DataFrame) -> None:
 
     A stored hour is replaced only by a strictly later extraction, so a batch can be merged twice.
     """
-    arrived = finish_hours(with_exact_values(latest_hours(batch)), metadata)
-    new = arrived.withColumn("_is_new", F.lit(True))
+    new = exact_hours(batch, metadata).withColumn("_is_new", F.lit(True))
     # An hour has one row per metadata match, and those rows win or lose together.
     rank = F.rank().over(Window.partitionBy(*HOUR_KEY).orderBy(F.desc(EXTRACTED), "_is_new"))
 

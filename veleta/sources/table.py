@@ -269,7 +269,7 @@ class Table:
         self, rows: DataFrame, mode: str, tallies: Sequence[str] = (), **options: str | bool
     ) -> dict[str, int]:
         together = list(self.partition_by)
-        if self.cluster_by in rows.columns:
+        if self.clusters > 1 and self.cluster_by in rows.columns:
             rows = rows.withColumn("_cluster", F.pmod(F.xxhash64(self.cluster_by), self.clusters))
             together.append("_cluster")
         if together:
