@@ -33,6 +33,13 @@ def test_counts_match_plain_python_without_running_any(spark):
     assert not re.search("Python|Pandas|Arrow", measured._jdf.queryExecution().toString())
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    # Among this many different windows, about ten pairs agree in 32 bits of their hashes.
+    words = [f"w{number}" for number in range(300_000)]
+    measured = quality.measure(documents(spark, [" ".join(words + words[:9])]))
+    assert measured.select("n_repeat_words").first()[0] == 18
+
+
 def test_accuracies_are_recovered_without_labels(spark):
     chance, count = np.random.default_rng(0), 40_000
     on_good, on_bad = np.array([0.99, 0.95, 0.8, 0.9, 0.6]), np.array([0.6, 0.9, 0.85, 0.7, 0.4])

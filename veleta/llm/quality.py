@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.llm.frames import SPACES, Carried, whole_text, with_fields
+from veleta.llm.frames import Carried, whole_text, with_fields
 from veleta.sources.scratch import materialize
 
 REPEAT_WINDOW = 8
@@ -187,43 +187,69 @@ def _counts(text: Column) -> Column:
             "n_letterless_words": F.size(F.filter(irregular, lambda word: ~word.rlike(r"\p{L}"))),
             "n_letters": word_chars - F.length(non_letters),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_sentences": F.regexp_count(text, F.lit(f"[.!?](?![^{SPACES}])")),
+            "n_sentences": F.regexp_count(text, F.lit(r"[.!?](?!\S)")),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
-    regular_word = rf"[\p{{L}}\p{{M}}]++\p{{P}}?+(?![^{SPACES}])"
-    irregular_word = f"[{SPACES}](?!{regular_word})[^{SPACES}]+"
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
+    # In Java's patterns, \s is exactly the ASCII white space.
+    regular_word = r"[\p{L}\p{M}]++\p{P}?+(?!\S)"
+    irregular_word = rf"\s(?!{regular_word})\S+"
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     parts = F.struct(
-        _matches(text, f"[^{SPACES}]+").alias("words"),
+        _matches(text, r"\S+").alias("words"),
         lines.alias("lines"),
         _matches(F.concat(F.lit(" "), text), irregular_word).alias("irregular"),
-        F.concat_ws("", _matches(text, rf"[^\p{{L}}{SPACES}\p{{M}}]+")).alias("non_letters"),
+        F.concat_ws("", _matches(text, r"[^\p{L}\s\p{M}]+")).alias("non_letters"),
     )
     return _let(parts, count)
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in windows that occur twice. Only texts that have one are sorted."""
+    """How many words lie in windows that occur twice.
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+    Only windows that share a hash are spelled out and compared, so the count is exact.
+    """
+
+    def spelled(start: Column) -> Column:
+        text = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def count(hashes: Column) -> Column:
+        # A hash with its start in the low half is one number, which sorts faster than a struct.
+        placed = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32) + start)
+        alike = _with_a_twin(placed, lambda both: F.shiftright(both, 32))
+        windows = F.transform(alike, lambda both: spelled(both.bitwiseAND(2**31 - 1).cast("int")))
+        starts = F.sort_array(_with_a_twin(windows, lambda window: window["text"])["start"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(_let(starts, _covered_words))
+
+    return F.when(F.size(words) > REPEAT_WINDOW, _let(_window_hashes(words), count)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each whole window, made of the hashes of its pairs of words."""
+
+    def from_pairs(pairs: Column) -> Column:
+        def hashed(start: Column) -> Column:
+            return F.xxhash64(*[F.get(pairs, start + at) for at in range(0, REPEAT_WINDOW - 1, 2)])
+
+        return F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
+
+    pairs = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+    return _let(pairs, from_pairs)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        covered = _let(_let(F.sort_array(placed), _starts_with_a_twin), _covered_words)
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, count)).otherwise(0)
+def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key` is that of another. Sorting them must bring equal keys together."""
 
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-def _starts_with_a_twin(ordered: Column) -> Column:
-    def has_twin(window: Column, rank: Column) -> Column:
-        before, after = (F.get(ordered, rank + step)["text"] for step in (-1, 1))
-        return (window["text"] == before) | (window["text"] == after)
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    return _let(F.sort_array(items), twins)
 
 
 def _covered_words(starts: Column) -> Column:
