@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, assert_carried, clashing, documents, prose, words_of
-from veleta.llm.repeats import remove_repeats
+from veleta.llm.repeats import CHUNKS_PER_BUCKET, chunk_size, remove_repeats
 
 
 def removed_places(texts: list, window: int) -> list[set[int]]:
@@ -74,5 +74,13 @@ def test_only_hashes_are_shuffled_and_no_table_is_left(spark):
     assert not [table for table in spark.catalog.listTables() if "chunks" in table.name]
 
 
+@pytest.mark.parametrize("corpus_bytes", [10**power for power in range(8, 15)])
+def test_mail_stays_packed_and_chunks_stay_small_up_to_100_terabytes(corpus_bytes):
+    chunk = chunk_size(corpus_bytes)
+    words, buckets = chunk / 8, corpus_bytes / chunk / CHUNKS_PER_BUCKET
+    assert words / buckets >= 12
+    assert chunk <= 64 << 20
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,7 +33,7 @@ from veleta.llm.frames import Carried, task_totals
 from veleta.operators.slicing import cluster_width
 from veleta.sources.scratch import scratch_path
 
-CHUNK_BYTES = 3 << 20
+MIN_CHUNK_BYTES = 3 << 20
 # A bucket of the index receives about as many hashes as this many chunks send.
 CHUNKS_PER_BUCKET = 3
 
@@ -47,7 +47,7 @@ _EXTENSION = np.dtype([("tag", "<u4"), ("check", "<u8"), ("start", "<u4")])
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 35, text: str = "text", chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, window: int = 35, text: str = "text", chunk_bytes: int | None = None
 ) -> DataFrame:
     """Cut from each text every passage of at least `window` words that also occurs elsewhere.
 
@@ -56,17 +56,19 @@ def remove_repeats(
     with the white space after it; the rest of the text stays as it was, and a null stays null.
 
     Adds `n_words` and `n_removed`, and `repeats`: the `start` and `length` of each cut, in words of
-    the original. A task holds `chunk_bytes` of text plus one document at a time. Mail packs well
-    while that is above the square root of the corpus's bytes, so use 64 MB for 100 TB.
+    the original. A task holds `chunk_bytes` of text plus one document at a time; the default is
+    the corpus's `chunk_size`. No result depends on it. `docs` is read twice, first for its size.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     carried = Carried(docs)
     column = carried[text]
-    corpus = _stored_in_chunks(carried.rows, column, chunk_bytes)
-    chunks = corpus.select("chunk").distinct().count()
+    size = F.coalesce(F.octet_length(column), F.lit(0)) + ROW_BYTES
+    corpus_bytes = carried.rows.agg(F.sum(size)).first()[0] or 0
+    chunk_bytes = chunk_bytes or chunk_size(corpus_bytes)
+    corpus = _stored_in_chunks(carried.rows, size, chunk_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(4 * cores, math.ceil(chunks / CHUNKS_PER_BUCKET))
+    buckets = max(4 * cores, math.ceil(corpus_bytes / chunk_bytes / CHUNKS_PER_BUCKET))
 
     def opened(rows: pa.Table) -> _Chunk:
         return _Chunk(rows, column, window, buckets)
@@ -93,10 +95,18 @@ def remove_repeats(
     return carried.restore(cut, "n_words", "n_removed", "repeats")
 
 
-def _stored_in_chunks(rows: DataFrame, text: str, chunk_bytes: int) -> DataFrame:
+def chunk_size(corpus_bytes: int) -> int:
+    """The bytes of a chunk: 3 MB up to about 270 GB of text, and 60 MB for 100 TB.
+
+    Every chunk writes to every bucket. Growing with the square root of the corpus keeps a dozen
+    hashes or more in each row of that mail, so the shuffle stays a fixed share of the input.
+    """
+    return max(MIN_CHUNK_BYTES, 6 * math.isqrt(corpus_bytes))
+
+
+def _stored_in_chunks(rows: DataFrame, size: Column, chunk_bytes: int) -> DataFrame:
     """The rows with `chunk` and `serial`, bucketed by chunk so that mail can come to them."""
     spark = rows.sparkSession
-    size = F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES
     in_task = F.floor(task_totals(bytes=size)["bytes"] / chunk_bytes)
     chunk = F.shiftleft(F.spark_partition_id().cast("long"), 32) + in_task
     chunked = rows.withColumns({"chunk": chunk, "serial": F.monotonically_increasing_id()})
