@@ -96,6 +96,17 @@ def test_one_failure_among_a_thousand_answers_refuses_only_its_own_run(spark, la
     assert rows_of(lake.failed_answers.read(), "context", "status") == [("forecast/7", 500)]
 
 
+def test_without_a_run_size_one_failure_refuses_the_whole_list(spark, lake):
+    def get(url, _timeout):
+        return 500 if "longitude=7.0&" in url else 200, '{"hourly": {"time": ["2024-07-01T00:00"]}}'
+
+    listed = frame(spark, [(str(n), 0.0, float(n)) for n in range(9)], LOCATIONS)
+    poll = Poll(lake, Services(), "2024-07-01", run_size=None)
+    report = poll.load_forecasts(listed, HttpTransport(get=get))
+    assert rows_of(report, "run_no", "outcome") == [(1, "failed"), *[(1, "refused")] * 8]
+    assert lake.raw_hours.read_or_empty().isEmpty()
+
+
 def test_requests_are_sent_from_as_many_tasks_as_the_cluster_or_the_setting_gives(spark):
     def tasks(session):
         requests = Services().geocode_requests(frame(session, PLACES, LOCATIONS))

@@ -32,6 +32,8 @@ class Poll:
 
     Forecasts are loaded in runs, each wholly or not at all. A poll makes a run of every `run_size`
     locations in order of position, so that in a long list a bad answer costs only a few others.
+    With a `run_size` of None the whole list is one run, and is not sorted.
+
     `poll_id` defaults to the current time in microseconds. A poll that is repeated with the same
     id returns the stored answers instead of asking again.
     """
@@ -39,11 +41,11 @@ class Poll:
     lake: Lake
     services: Services
     run_date: str
-    run_size: int = RUN_SIZE
+    run_size: int | None = RUN_SIZE
     poll_id: int = field(default_factory=lambda: time.time_ns() // 1000)
 
     def __post_init__(self) -> None:
-        if self.run_size < 1:
+        if self.run_size is not None and self.run_size < 1:
             raise ValueError("run_size must be at least 1")
 
     def forecasts(self, locations: DataFrame, transport: Transport) -> DataFrame:
@@ -55,10 +57,8 @@ class Poll:
         """One stored answer per forecast request of any date, with its `run_no` from 1."""
 
         def ask() -> DataFrame:
-            in_order = with_position(requests, ["latitud", "longitud", "nombre", "run_date"], "at")
-            run_no = F.expr(f"(at - 1) div {self.run_size} + 1")
-            run_id = F.xxhash64(F.lit(self.poll_id), run_no)
-            in_runs = in_order.withColumns({"run_no": run_no, "run_id": run_id})
+            run_id = F.xxhash64(F.lit(self.poll_id), "run_no")
+            in_runs = self._with_run_no(requests).withColumn("run_id", run_id)
             return transport.send(in_runs, self.services)
 
         return self._stored(FORECAST_ANSWERS, _POLLED_FORECASTS, ask)
@@ -87,6 +87,12 @@ class Poll:
             "run_no", *schemas.LOCATIONS.names, outcome.alias("outcome"), added.alias("n_rows")
         )
 
+    def _with_run_no(self, requests: DataFrame) -> DataFrame:
+        if self.run_size is None:
+            return requests.withColumn("run_no", F.lit(1).cast("long"))
+        in_order = with_position(requests, ["latitud", "longitud", "nombre", "run_date"], "at")
+        return in_order.withColumn("run_no", F.expr(f"(at - 1) div {self.run_size} + 1"))
+
     def _stored(self, folder: str, schema: T.StructType, ask: Callable[[], DataFrame]) -> DataFrame:
         table = self.lake.table(f"{folder}/{self.poll_id}", schema)
         table.recover()

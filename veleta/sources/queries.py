@@ -36,7 +36,7 @@ def fetch_replayed_forecasts(
 ) -> DataFrame:
     """One day's forecast poll, answered from the recordings."""
     transport = ReplayTransport.of_forecasts(read_input(spark, data_dir, "forecast_responses"))
-    poll = Poll(Lake.scratch(spark), Services(), run_date)
+    poll = Poll(Lake.scratch(spark), Services(), run_date, run_size=None)
     answers = poll.forecasts(read_locations(spark, data_dir), transport)
     return answers.select("nombre", "latitud", "longitud", "status", "body", "fetched_at")
 
@@ -44,7 +44,7 @@ def fetch_replayed_forecasts(
 def fetch_responses(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """One day's poll of both services, answered from the recordings."""
     return _poll_both(
-        Poll(Lake.scratch(spark), Services(), run_date),
+        Poll(Lake.scratch(spark), Services(), run_date, run_size=None),
         read_locations(spark, data_dir),
         ReplayTransport.of_forecasts(read_input(spark, data_dir, "forecast_responses")),
         ReplayTransport.of_geocodes(read_input(spark, data_dir, "geocode_responses")),
