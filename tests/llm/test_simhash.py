@@ -116,3 +116,11 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_docs):
     least = components(prints, pairs.tolist())
     expected = [(doc_id, f"{own:016x}", least[doc_id]) for doc_id, own in sorted(prints.items())]
     assert sorted(queries.near_duplicates(spark, sample_dir).collect()) == expected
+
+
+def test_probes_and_postings_are_never_broadcast(spark):
+    prints = spark.range(2000).selectExpr("xxhash64(id div 2) ^ (id % 2) AS print")
+    links = hamming.links(prints, 4)
+    assert len({row.into for row in links.collect()}) == 1000
+    joins = [line for line in plan_of(links).splitlines() if "Join" in line and "Inner" in line]
+    assert joins and not any("Broadcast" in line for line in joins)

@@ -64,7 +64,8 @@ def links(prints: DataFrame, distance: int, block_size: int = BLOCK_SIZE) -> Dat
         own = F.col("print")
         return (member < own) & (F.bit_count(member.bitwiseXOR(own)) <= distance)
 
-    hits = probes.join(postings, ["key", "block"]).where(F.exists("members", is_near))
+    # Spark takes both sides to be as small as `prints`, and would gather one on the driver.
+    hits = probes.join(postings.hint("merge"), ["key", "block"]).where(F.exists("members", is_near))
     verified = hits.select("print", F.filter("members", is_near).alias("near"))
     return verified.mapInArrow(_spanning_forest, "node long, into long")
 

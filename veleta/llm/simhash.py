@@ -79,7 +79,7 @@ def drop_near_duplicates(
     # Spark cuts each task's copies of a row to one before it shuffles them.
     copy = F.row_number().over(Window.partitionBy("identity").orderBy(others))
     once = named.withColumn("copy", copy).where(F.col("copy") == 1)
-    return carried.restore(once.join(winners, "identity"))
+    return carried.restore(once.join(winners.hint("merge"), "identity"))
 
 
 def _components(rows: DataFrame, label: str, max_distance: int) -> DataFrame:
