@@ -124,3 +124,10 @@ def test_probes_and_postings_are_never_broadcast(spark):
     assert len({row.into for row in links.collect()}) == 1000
     joins = [line for line in plan_of(links).splitlines() if "Join" in line and "Inner" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark):
+    docs = documents(spark, [prose(seed, 200) for seed in range(3)])
+    for rows in (simhash.near_duplicate_groups(docs), simhash.drop_near_duplicates(docs)):
+        assert len(rows.collect()) == 3
+        assert "Broadcast" not in plan_of(rows)

@@ -48,8 +48,9 @@ def near_duplicate_groups(
     rows = materialize(docs.select(F.col(doc_id).alias("doc_id"), prints))
     members = materialize(_components(rows, "doc_id", max_distance))
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = members.drop("doc_id").join(for_skewed_join(names), "component")
-    labelled = rows.join(labels, "print")
+    # Each side has a row for nearly every document, and is many times its stored size in memory.
+    labels = members.drop("doc_id").join(for_skewed_join(names).hint("merge"), "component")
+    labelled = rows.join(labels.hint("merge"), "print")
     return labelled.select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
