@@ -1,13 +1,14 @@
 """From raw versions to processed hours: derived columns and city metadata."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.functions.weather import felt_temperature, is_wind_alert, temperature_band
 from veleta.operators.cleaning import clean, format_time, is_missing, parse_time, truncate
-from veleta.operators.versions import keep_latest, keep_latest_summing, latest_metadata
+from veleta.operators.versions import keep_latest_summing, latest_metadata, reduce_hours
 from veleta.schemas import EXACT_COLUMNS, HOUR_KEY
 
 CITY_ATTRIBUTES = ("elevacion_m", "provincia", "zona_horaria", "poblacion")
@@ -53,7 +54,7 @@ def latest_hours(raw: DataFrame) -> DataFrame:
     Filling comes first: a missing temperature counts as 0 °C, and a newer row with gaps displaces
     an older complete one.
     """
-    return keep_latest(clean(raw), HOUR_KEY)
+    return reduce_hours(clean(raw), HOUR_KEY)
 
 
 def with_exact_values(latest: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def tallied_hours(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     read, found, remaining, distinct = TALLIES
     filled = clean(raw.withColumns({read: F.lit(1), found: missing_cells(raw)}))
     versions = filled.withColumn(remaining, missing_cells(filled))
-    latest = keep_latest_summing(versions, HOUR_KEY, (read, found, remaining))
+    summing = partial(keep_latest_summing, amounts=(read, found, remaining))
+    latest = reduce_hours(versions, HOUR_KEY, summing)
     number = F.row_number().over(Window.partitionBy("ciudad_nombre").orderBy("ciudad_nombre"))
     hours = finish_hours(
         with_exact_values(latest).withColumn(distinct, F.lit(1)),

@@ -1,11 +1,11 @@
 """Choosing among the versions of a row. Every extraction adds one, so any key may have many."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veleta.functions.clock import hour_number
+from veleta.functions.clock import hour_number, hour_part, two_digits
 from veleta.operators.cleaning import nans_as_nulls
 from veleta.schemas import EXTRACTED
 
@@ -44,6 +44,38 @@ def keep_latest_summing(rows: DataFrame, keys: Sequence[str], amounts: Sequence[
     return reduced.select("*", "_latest.*").select(*rows.columns)
 
 
+def reduce_hours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame] = keep_latest,
+) -> DataFrame:
+    """`reduce(rows, keys)`, where the last key is ISO time text, with each day kept in one task.
+
+    A city's hours of one day repeat most of their values. Side by side they compress far better,
+    in the shuffle and in files, and a later grouping by day is done before its own shuffle.
+    """
+    time = keys[-1]
+    number = hour_part(time).try_cast("int")
+    slot = F.when((number >= 0) & (two_digits(number) == hour_part(time)), number)
+
+    def at_hour(digits: Column) -> Column:
+        # Text without a two-digit hour has no slot, and is compared as it is.
+        return F.when(F.col("_slot").isNull(), F.col(time)).otherwise(F.overlay(time, digits, 12))
+
+    by_day = rows.withColumn("_slot", _unhashed(slot)).withColumn(time, at_hour(F.lit("00")))
+    reduced = reduce(by_day, (*keys, "_slot"))
+    return reduced.withColumn(time, at_hour(two_digits(F.size("_slot")))).drop("_slot")
+
+
+def _unhashed(number: Column) -> Column:
+    """A key that tells small numbers apart without sending them to different tasks.
+
+    It is an array of that many nulls, which Spark's hash skips. A `repartition` by the other keys
+    would place rows alike, but would shuffle every version of a hot key before reducing any.
+    """
+    return F.array_repeat(F.lit(None).cast("boolean"), number)
+
+
 def named_versions(raw: DataFrame, *columns: str) -> DataFrame:
     """The raw rows of named cities, narrowed to what choosing a version of `columns` needs.
 
