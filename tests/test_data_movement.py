@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import frame, raw_frame, raw_row, rows_of, session_with
+from veleta import Lake
 from veleta.operators import enrichment, versions
 from veleta.schemas import RAW_METADATA
+from veleta.sources import splits
+from veleta.sources.inputs import read_hours
 
 
 @pytest.fixture
@@ -37,3 +40,17 @@ def test_hours_are_told_apart_by_their_exact_text(spark):
     raw = raw_frame(spark, [*rows, *rows, (None, *rows[0][1:])])
     keys = ("ciudad", "time")
     assert rows_of(versions.reduce_hours(raw, keys)) == rows_of(versions.keep_latest(raw, keys))
+
+
+def test_hours_are_read_in_small_splits_of_the_callers_session(raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 512)
+    spark = raw.sparkSession
+    settings, table = spark.conf.getAll, Lake(spark, str(tmp_path), raw_partitions=()).raw_hours
+    table.append(raw)
+    stored_bytes = sum(path.stat().st_size for path in support.data_files(table))
+    for rows in (table.read(), read_hours(spark, str(tmp_path))):
+        assert rows.sparkSession is spark
+        assert rows.rdd.getNumPartitions() >= stored_bytes // 512
+        assert rows_of(rows) == rows_of(raw)
+    assert spark.conf.getAll == settings
+    assert all(".zstd." in path.name for path in support.data_files(table))

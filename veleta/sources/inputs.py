@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veleta import schemas
 from veleta.sources import files, lake
+from veleta.sources.splits import adopted, reading_session
 
 INPUT_SCHEMAS = {
     "ciudades": schemas.LOCATIONS,
@@ -33,7 +34,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = INPUT_SCHEMAS[name]
     if schema is None:
         return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    session = reading_session(spark) if schema == schemas.RAW_HOURS else spark
+    return adopted(spark, session.read.schema(schema).parquet(path).select(*schema.names))
 
 
 def read_hours(spark: SparkSession, data_dir: str) -> DataFrame:

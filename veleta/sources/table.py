@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from veleta.schemas import struct
 from veleta.sources import files
 from veleta.sources.scratch import cached
+from veleta.sources.splits import ROW_GROUP_BYTES, adopted, reading_session
 
 log = logging.getLogger(__name__)
 
@@ -179,7 +180,7 @@ class Table:
         outgoing = []
         if stored.inputFiles():
             depth = len(self.partition_by) + 1
-            located = stored.withColumn("_file", F.col("_metadata.file_path"))
+            located = stored.withColumn("_file", F.input_file_name())
             holders = concerned(located).select("_file").distinct().collect()
             outgoing = [unquote("/".join(path.split("/")[-depth:])) for path, in holders]
         held = self._load([f"{self.path}/{name}" for name in outgoing])
@@ -231,11 +232,11 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
         self._require_format()
-        reader = self.spark.read.format(self.format)
         if self.format == "delta":
-            return reader.load(self.path).to(self.schema)
+            return self.spark.read.format("delta").load(self.path).to(self.schema)
+        reader = reading_session(self.spark).read.format(self.format)
         rows = reader.schema(self.schema).option("basePath", self.path).load(paths)
-        return rows.select(*self.schema.names)
+        return adopted(self.spark, rows.select(*self.schema.names))
 
     def _folders(self, dates: Iterable[str]) -> list[str]:
         folders = [f"{self.path}/{DATE}={day}" for day in dates]
@@ -277,6 +278,7 @@ class Table:
             rows = rows.hint("rebalance", *together).drop("_cluster")
         if self.format == "delta" and "overwriteSchema" not in options:
             options["mergeSchema"] = True
+        options |= {"compression": "zstd", "parquet.block.size": str(ROW_GROUP_BYTES)}
         # Attempts of the same number share a work folder, so this write's commit would otherwise
         # also publish whatever a killed one left there.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
