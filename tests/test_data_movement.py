@@ -11,6 +11,7 @@ from veleta.operators import enrichment, versions
 from veleta.schemas import RAW_METADATA
 from veleta.sources import splits
 from veleta.sources.inputs import read_hours
+from veleta.streaming import runner
 
 
 @pytest.fixture
@@ -54,3 +55,17 @@ def test_hours_are_read_in_small_splits_of_the_callers_session(raw, tmp_path, mo
         assert rows_of(rows) == rows_of(raw)
     assert spark.conf.getAll == settings
     assert all(".zstd." in path.name for path in support.data_files(table))
+
+
+def test_arriving_hours_are_read_in_small_splits(raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 256)
+    spark, inbox, batches = raw.sparkSession, str(tmp_path / "inbox"), []
+    raw.coalesce(1).write.parquet(inbox)
+    arriving = runner.watch(spark, inbox, raw.schema)
+    assert arriving.sparkSession is spark
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        batches.append((batch.count(), batch.rdd.getNumPartitions() > 8))
+
+    runner.start(arriving, Lake(spark, str(tmp_path / "lake")), "splits", store).awaitTermination()
+    assert batches == [(raw.count(), True)]

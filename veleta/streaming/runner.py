@@ -13,6 +13,7 @@ from veleta.operators.slicing import equal_ranges
 from veleta.sources import files
 from veleta.sources.lake import Lake
 from veleta.sources.scratch import scratch_path
+from veleta.sources.splits import ROW_GROUP_BYTES, reading_session
 
 BATCH_BYTES = 16 << 30
 
@@ -26,8 +27,8 @@ def watch(
     """
     # By default Spark would ignore a file that is a week older than the newest it has seen.
     options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(schema).options(**options)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    reader = reading_session(spark).readStream.schema(schema).options(**options)
+    return _in_session(reader.parquet(folder, recursiveFileLookup=True), spark)
 
 
 def start(
@@ -55,11 +56,16 @@ def start(
 
 def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a copy of their session, whose `settings` no other job can see."""
-    spark, view = rows.sparkSession, f"veleta_{uuid.uuid4().hex}"
+    spark = rows.sparkSession
     session = spark.newSession()
     changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     for key, value in (changed | dict(settings)).items():
         session.conf.set(key, value)
+    return _in_session(rows, session)
+
+
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    spark, view = rows.sparkSession, f"veleta_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
@@ -80,7 +86,9 @@ def replay(
         return
     post = scratch_path(spark, "deliveries")
     delivery = F.coalesce(*[F.when(in_range, number) for number, in_range in enumerate(ranges)])
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{post}/outbox")
+    writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).option("compression", "zstd")
+    writer.parquet(f"{post}/outbox")
     for number in range(len(ranges)):
         files.move_all(spark, post, [(f"outbox/delivery={number}", f"inbox/{number}")])
         job(watch(spark, f"{post}/inbox", rows.schema)).awaitTermination()

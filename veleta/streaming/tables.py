@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veleta.operators import payloads
 from veleta.operators.cleaning import clean, format_time, parse_time
 from veleta.operators.enrichment import finish_hours, with_exact_values
-from veleta.operators.versions import keep_latest
+from veleta.operators.versions import reduce_hours
 from veleta.plans.footprint import Footprint, footprint
 from veleta.plans.resumable import INGEST_BATCH_NOTE, INGEST_STREAM, store_answers
 from veleta.schemas import EXACT_COLUMNS, HOUR_KEY
@@ -85,7 +85,7 @@ def _merge_versions(
 
     def merged(stored: DataFrame) -> DataFrame:
         as_fetched = stored.withColumns(exact).select(*arrived.columns)
-        latest = keep_latest(arrived.unionByName(as_fetched), HOUR_KEY)
+        latest = reduce_hours(arrived.unionByName(as_fetched), HOUR_KEY)
         return finish_hours(with_exact_values(latest), metadata)
 
     affected.update(lake.exact_hours, merged)
