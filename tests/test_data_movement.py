@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import frame, raw_frame, raw_row, rows_of, session_with
 from veleta import Lake
-from veleta.operators import enrichment, versions
+from veleta.operators import enrichment, screening, versions
 from veleta.schemas import RAW_METADATA
 from veleta.sources import splits
 from veleta.sources.inputs import read_hours
@@ -69,3 +69,12 @@ def test_arriving_hours_are_read_in_small_splits(raw, tmp_path, monkeypatch):
 
     runner.start(arriving, Lake(spark, str(tmp_path / "lake")), "splits", store).awaitTermination()
     assert batches == [(raw.count(), True)]
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 2000), (screening.FILTER_WORDS, 105)])
+def test_screening_sets_aside_only_rows_without_a_match(spark, monkeypatch, words, most):
+    monkeypatch.setattr(screening, "FILTER_WORDS", words)
+    rows, keys = spark.range(2000), spark.range(0, 2000, 20)
+    possible, others = map(rows_of, screening.screen(rows, keys))
+    assert sorted(possible + others) == rows_of(rows)
+    assert set(rows_of(keys)) <= set(possible) and len(possible) <= most
