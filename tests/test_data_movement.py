@@ -11,6 +11,7 @@ from veleta.operators import enrichment, screening, versions
 from veleta.schemas import RAW_METADATA
 from veleta.sources import splits
 from veleta.sources.inputs import read_hours
+from veleta.sources.table import Table
 from veleta.streaming import runner
 
 
@@ -78,3 +79,23 @@ def test_screening_sets_aside_only_rows_without_a_match(spark, monkeypatch, word
     possible, others = map(rows_of, screening.screen(rows, keys))
     assert sorted(possible + others) == rows_of(rows)
     assert set(rows_of(keys)) <= set(possible) and len(possible) <= most
+
+
+def test_an_upsert_copies_the_other_rows_of_full_files_unshuffled(raw, tmp_path, monkeypatch):
+    spark, shuffled, save = raw.sparkSession, [], Table._save
+    table = Lake(spark, str(tmp_path / "a lake"), raw_partitions=("fecha",)).raw_hours
+    table.append(raw.where("hora > '00'"))
+    least = min(path.stat().st_size for path in support.data_files(table))
+    table.append(raw.where("hora = '00'"))
+
+    def counting(self, rows, *arguments):
+        shuffled.append(rows.count())
+        return save(self, rows, *arguments)
+
+    monkeypatch.setattr("veleta.sources.table.FULL_FILE_BYTES", least)
+    monkeypatch.setattr(Table, "_save", counting)
+    keys = frame(spark, [("B", "2024-07-02")], "ciudad string, fecha string")
+    assert table.upsert(keys, lambda own: own.where("hora < '10'")) == 5 * 24 + 10
+    removed = "ciudad = 'B' AND fecha = '2024-07-02' AND hora >= '10'"
+    assert rows_of(table.read()) == rows_of(raw.where(f"NOT ({removed})"))
+    assert shuffled == [10 + 5]

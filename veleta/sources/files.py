@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path, relative to `folder`, of one file that Spark would read, or None.
 

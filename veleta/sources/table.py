@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veleta.operators.screening import screen
 from veleta.schemas import struct
 from veleta.sources import files
 from veleta.sources.scratch import cached
@@ -32,6 +33,10 @@ log = logging.getLogger(__name__)
 FORMATS = ("parquet", "orc", "delta")
 DATE = "fecha"
 
+# An upsert gathers smaller files together again. From this size on, it copies a file's other rows
+# where it reads them.
+FULL_FILE_BYTES = 512 << 10
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -171,24 +176,14 @@ class Table:
         add. Other files are not written, and those outside `dates`, if given, are not even listed.
         """
         self.recover()
-        stored = self.read_or_empty() if dates is None else self.read_dates(dates)
+        stored = self._read_some(dates)
         if self.format == "delta":
             listed = ", ".join(map(repr, dates or [""]))
             scope = {} if dates is None else {"replaceWhere": f"{DATE} IN ({listed})"}
             return self._save(self._conforming(change(stored)), "overwrite", **scope)["rows"]
 
-        outgoing = []
-        if stored.inputFiles():
-            depth = len(self.partition_by) + 1
-            located = stored.withColumn("_file", F.input_file_name())
-            holders = concerned(located).select("_file").distinct().collect()
-            outgoing = [unquote("/".join(path.split("/")[-depth:])) for path, in holders]
-        held = self._load([f"{self.path}/{name}" for name in outgoing])
-        staged, totals = self._stage(self._conforming(change(held)))
-        pattern = posixpath.join(self._partition_pattern, "part-*")
-        incoming = files.matching(self.spark, staged, pattern) if totals["rows"] else []
-        self._swap(staged, outgoing, incoming)
-        return totals["rows"]
+        outgoing = self._holders(stored, concerned)
+        return self._replace_files(outgoing, change(self._load_files(outgoing)))
 
     def upsert(self, keys: DataFrame, change: Step, dates: Sequence[str] | None = None) -> int:
         """An `update` in which `change` sees only the rows that match a row of `keys`."""
@@ -199,7 +194,21 @@ class Table:
         def changed(held: DataFrame) -> DataFrame:
             return matching(held, "left_anti").unionByName(change(matching(held)))
 
-        return self.update(matching, changed, dates)
+        def concerned(located: DataFrame) -> DataFrame:
+            return matching(located.select(*keys.columns, "_file").distinct())
+
+        if self.format == "delta":
+            return self.update(matching, changed, dates)
+        self.recover()
+        stored = self._read_some(dates)
+        outgoing = self._holders(stored, concerned)
+        sizes = {name: files.size(self.spark, f"{self.path}/{name}") for name in outgoing}
+        full = {name for name, size in sizes.items() if size >= FULL_FILE_BYTES}
+        if not full or keys.dtypes != stored.select(*keys.columns).dtypes:
+            return self._replace_files(outgoing, changed(self._load_files(outgoing)))
+        possible, others = screen(self._load_files(full), keys)
+        held = possible.union(self._load_files(sizes.keys() - full))
+        return self._replace_files(outgoing, changed(held), others)
 
     def recover(self) -> None:
         """Finish a replacement that was stopped while moving files. Every write does this first."""
@@ -238,15 +247,42 @@ class Table:
         rows = reader.schema(self.schema).option("basePath", self.path).load(paths)
         return adopted(self.spark, rows.select(*self.schema.names))
 
+    def _load_files(self, names: Iterable[str]) -> DataFrame:
+        return self._load([f"{self.path}/{name}" for name in sorted(names)])
+
+    def _read_some(self, dates: Sequence[str] | None) -> DataFrame:
+        return self.read_or_empty() if dates is None else self.read_dates(dates)
+
+    def _holders(self, stored: DataFrame, concerned: Step) -> list[str]:
+        """The files, as paths within the table, that hold any of the rows `concerned(stored)`."""
+        if not stored.inputFiles():
+            return []
+        depth = len(self.partition_by) + 1
+        located = stored.withColumn("_file", F.input_file_name())
+        holders = concerned(located).select("_file").distinct().collect()
+        return [unquote("/".join(path.split("/")[-depth:])) for path, in holders]
+
+    def _replace_files(
+        self, outgoing: Sequence[str], rows: DataFrame, gathered: DataFrame | None = None
+    ) -> int:
+        staged, totals = self._stage(self._conforming(rows), gathered=gathered)
+        pattern = posixpath.join(self._partition_pattern, "part-*")
+        incoming = files.matching(self.spark, staged, pattern) if totals["rows"] else []
+        self._swap(staged, outgoing, incoming)
+        return totals["rows"]
+
     def _folders(self, dates: Iterable[str]) -> list[str]:
         folders = [f"{self.path}/{DATE}={day}" for day in dates]
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _stage(self, rows: DataFrame, tallies: Sequence[str] = ()) -> tuple[str, dict[str, int]]:
+    def _stage(
+        self, rows: DataFrame, tallies: Sequence[str] = (), gathered: DataFrame | None = None
+    ) -> tuple[str, dict[str, int]]:
         moment = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
         staged = files.new_path(f"{self._layer}/_staging/{self._name}", moment)
         try:
-            return staged, dataclasses.replace(self, path=staged)._save(rows, "error", tallies)
+            draft = dataclasses.replace(self, path=staged)
+            return staged, draft._save(rows, "error", tallies, gathered)
         except Exception:
             files.discard(self.spark, staged)
             raise
@@ -267,8 +303,14 @@ class Table:
         self.spark.catalog.refreshByPath(self.path)
 
     def _save(
-        self, rows: DataFrame, mode: str, tallies: Sequence[str] = (), **options: str | bool
+        self,
+        rows: DataFrame,
+        mode: str,
+        tallies: Sequence[str] = (),
+        gathered: DataFrame | None = None,
+        **options: str | bool,
     ) -> dict[str, int]:
+        """Write `rows`, and with them any that are `gathered` by partition already."""
         together = list(self.partition_by)
         if self.clusters > 1 and self.cluster_by in rows.columns:
             rows = rows.withColumn("_cluster", F.pmod(F.xxhash64(self.cluster_by), self.clusters))
@@ -276,6 +318,8 @@ class Table:
         if together:
             # Gathers each part into few files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", *together).drop("_cluster")
+        if gathered is not None:
+            rows = rows.unionByName(gathered)
         if self.format == "delta" and "overwriteSchema" not in options:
             options["mergeSchema"] = True
         options |= {"compression": "zstd", "parquet.block.size": str(ROW_GROUP_BYTES)}
