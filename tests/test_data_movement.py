@@ -8,7 +8,7 @@ from tests import support
 from tests.support import frame, raw_frame, raw_row, rows_of, session_with
 from veleta import Lake
 from veleta.operators import enrichment, screening, versions
-from veleta.schemas import RAW_METADATA
+from veleta.schemas import RAW_METADATA, TEMPERATURE
 from veleta.sources import splits
 from veleta.sources.inputs import read_hours
 from veleta.sources.table import Table
@@ -99,3 +99,7 @@ def test_an_upsert_copies_the_other_rows_of_full_files_unshuffled(raw, tmp_path,
     removed = "ciudad = 'B' AND fecha = '2024-07-02' AND hora >= '10'"
     assert rows_of(table.read()) == rows_of(raw.where(f"NOT ({removed})"))
     assert shuffled == [10 + 5]
+
+
+def test_the_readings_of_a_city_day_stay_in_one_task(raw):
+    assert_kept_together(versions.measured(raw, TEMPERATURE), "ciudad", F.expr("hour div 24"))
