@@ -1,5 +1,7 @@
 """What keeps the bytes that jobs shuffle, spill and write in proportion to their input."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import frame, raw_frame, raw_row, rows_of, session_with
 from veleta import Lake
-from veleta.operators import enrichment, screening, versions
+from veleta.operators import enrichment, screening, series, versions
 from veleta.schemas import RAW_METADATA, TEMPERATURE
 from veleta.sources import splits
 from veleta.sources.inputs import read_hours
@@ -103,3 +105,8 @@ def test_an_upsert_copies_the_other_rows_of_full_files_unshuffled(raw, tmp_path,
 
 def test_the_readings_of_a_city_day_stay_in_one_task(raw):
     assert_kept_together(versions.measured(raw, TEMPERATURE), "ciudad", F.expr("hour div 24"))
+
+
+def test_curves_are_packed_before_they_are_shuffled(raw):
+    plan = support.plan_of(series.day_curves(versions.measured(raw, TEMPERATURE), TEMPERATURE))
+    assert "partial_max" in re.search(r"Exchange hashpartitioning.*\n(.*)", plan)[1]

@@ -132,10 +132,9 @@ def per_hour(expression: str) -> Column:
 def day_curves(readings: DataFrame, measure: str) -> DataFrame:
     """One row per `ciudad` and `day`, with the `curve` of its 24 values; absent ones are null."""
     day, slot = day_of(F.col("hour")).alias("day"), hour_of_day(F.col("hour")).alias("slot")
-    # A day's hours arrive scattered, so packing them before the shuffle would only widen the rows.
+    # The latest readings of a day are in one task, so only whole days are shuffled.
     return (
         readings.select("ciudad", day, slot, F.col(measure).alias("value"))
-        .repartition("ciudad", "day")
         .groupBy("ciudad", "day")
         .agg(
             per_hour("max(if(slot = {hour}, value, null))").alias("curve"),
