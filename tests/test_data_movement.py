@@ -110,3 +110,11 @@ def test_the_readings_of_a_city_day_stay_in_one_task(raw):
 def test_curves_are_packed_before_they_are_shuffled(raw):
     plan = support.plan_of(series.day_curves(versions.measured(raw, TEMPERATURE), TEMPERATURE))
     assert "partial_max" in re.search(r"Exchange hashpartitioning.*\n(.*)", plan)[1]
+
+
+def test_the_hours_of_a_date_travel_together_into_a_file_each(raw, tmp_path):
+    table = Lake(raw.sparkSession, str(tmp_path)).raw_hours
+    table.append(raw)
+    paths = support.data_files(table)
+    assert len(paths) == 72
+    assert len({(path.parent.parent.name, path.name.split("-")[1]) for path in paths}) == 3
