@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import frame, raw_frame, raw_row, rows_of, session_with
 from veleta import Lake
+from veleta.models.prediction import LinearScore, TemperatureModel
 from veleta.operators import enrichment, screening, series, versions
 from veleta.schemas import RAW_METADATA, TEMPERATURE
 from veleta.sources import splits
@@ -118,3 +119,8 @@ def test_the_hours_of_a_date_travel_together_into_a_file_each(raw, tmp_path):
     paths = support.data_files(table)
     assert len(paths) == 72
     assert len({(path.parent.parent.name, path.name.split("-")[1]) for path in paths}) == 3
+
+
+def test_temperature_features_shuffle_the_latest_readings_once(raw):
+    model = TemperatureModel(LinearScore(0.0, {"departure_late": 1.0}))
+    assert support.plan_of(model.predict(raw, "2024-07-02")).count("Exchange") == 2

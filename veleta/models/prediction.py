@@ -200,6 +200,8 @@ def _temperature_cases(raw: DataFrame) -> DataFrame:
     return (
         latest_readings(raw, TEMPERATURE, "fecha")
         .where(plausible(TEMPERATURE).isNotNull())
+        # One shuffle serves both windows. A city has at most 24 readings a day by now.
+        .repartition("ciudad")
         .withColumns({"day": day_of(F.col("hour")), "slot": hour_of_day(F.col("hour"))})
         .withColumns(
             {
