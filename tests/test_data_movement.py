@@ -11,6 +11,7 @@ from tests.support import frame, raw_frame, raw_row, rows_of, session_with
 from veleta import Lake
 from veleta.models.prediction import LinearScore, TemperatureModel
 from veleta.operators import enrichment, screening, series, versions
+from veleta.plans.maintenance import partition_stock
 from veleta.schemas import RAW_METADATA, TEMPERATURE
 from veleta.sources import splits
 from veleta.sources.inputs import read_hours
@@ -124,3 +125,10 @@ def test_the_hours_of_a_date_travel_together_into_a_file_each(raw, tmp_path):
 def test_temperature_features_shuffle_the_latest_readings_once(raw):
     model = TemperatureModel(LinearScore(0.0, {"departure_late": 1.0}))
     assert support.plan_of(model.predict(raw, "2024-07-02")).count("Exchange") == 2
+
+
+def test_stocktaking_shuffles_nothing_but_the_name_of_each_city(raw):
+    stock = partition_stock(raw.union(raw).withColumn("hora", F.nullif("hora", F.lit("00"))))
+    assert rows_of(stock, "n_rows", "n_cities", "n_superseded") == [(12, 6, 6)] * 72
+    per_city = re.findall(r"keys?=\[[^]]*ciudad[^]]*\], functions=\[(.)", support.plan_of(stock))
+    assert set(per_city) == {"]"}
