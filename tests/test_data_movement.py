@@ -1,10 +1,13 @@
 """What keeps the bytes that jobs shuffle, spill and write in proportion to their input."""
 
 import re
+import uuid
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import support
 from tests.support import frame, raw_frame, raw_row, rows_of, session_with
@@ -13,10 +16,14 @@ from veleta.models.prediction import LinearScore, TemperatureModel
 from veleta.operators import enrichment, screening, series, versions
 from veleta.plans.maintenance import partition_stock
 from veleta.schemas import RAW_METADATA, TEMPERATURE
-from veleta.sources import splits
-from veleta.sources.inputs import read_hours
+from veleta.sources import files, splits
+from veleta.sources.inputs import read_hours, read_metadata
 from veleta.sources.table import Table
-from veleta.streaming import runner
+from veleta.streaming import runner, tables
+
+CITIES = 400
+HOURS = CITIES * 72
+SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @pytest.fixture
@@ -132,3 +139,65 @@ def test_stocktaking_shuffles_nothing_but_the_name_of_each_city(raw):
     assert rows_of(stock, "n_rows", "n_cities", "n_superseded") == [(12, 6, 6)] * 72
     per_city = re.findall(r"keys?=\[[^]]*ciudad[^]]*\], functions=\[(.)", support.plan_of(stock))
     assert set(per_city) == {"]"}
+
+
+@pytest.fixture(scope="module")
+def history_dir(tmp_path_factory) -> str:
+    """Three days of many cities, with one version of each hour."""
+    rows = []
+    for city in range(CITIES):
+        celsius = [(city * 31 + hour) ** 2 % 397 / 10 for hour in range(72)]
+        rows += support.series(f"City {city}", celsius=celsius)
+    return support.write_inputs(tmp_path_factory.mktemp("history"), clima_horario=rows)
+
+
+@pytest.fixture
+def cramped(spark, history_dir, monkeypatch):
+    """A session of one shuffle task, to which the history is 16 splits and 32 full files."""
+    size = files.size(spark, f"{history_dir}/clima_horario.parquet")
+    monkeypatch.setattr(splits, "SPLIT_BYTES", size // 16)
+    monkeypatch.setattr("veleta.sources.table.FULL_FILE_BYTES", size // 32)
+    return session_with(spark, {"spark.sql.shuffle.partitions": "1", SMALLEST_TASK: "1"})
+
+
+def stages_of(spark, job: Callable[[], object]) -> list:
+    """Spark's records of the stages that a job, or the stream that it starts, has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        if isinstance(stream := job(), StreamingQuery):
+            stream.awaitTermination()
+            group = stream.runId
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    return [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
+def assert_no_task_gets_many_hours(spark, job: Callable[[], object]) -> None:
+    settings = spark.conf.getAll
+    loads = [stage.shuffleReadRecords() / stage.numTasks() for stage in stages_of(spark, job)]
+    assert 0 < max(loads) < HOURS / 8
+    assert spark.conf.getAll == settings
+
+
+def test_a_large_batch_of_a_stream_is_shuffled_once(cramped, history_dir, tmp_path):
+    lake = Lake(cramped, str(tmp_path / "lake"), processed_partitions=("fecha",))
+    raw, metadata = read_hours(cramped, history_dir), read_metadata(cramped, history_dir)
+    inbox = str(tmp_path / "inbox")
+
+    def rows_shuffled_for(batch: DataFrame) -> int:
+        batch.coalesce(1).write.parquet(inbox, "append")
+        arriving = runner.watch(cramped, inbox, raw.schema)
+        stages = stages_of(cramped, lambda: tables.start_hours(lake, arriving, metadata))
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert HOURS <= rows_shuffled_for(raw) < 1.2 * HOURS
+    revision = {TEMPERATURE: F.lit(-3.0), "fecha_extraccion": F.lit("2024-07-09T00:00:00")}
+    late = raw.where("ciudad LIKE '%77'").withColumns(revision)
+    rows_shuffled_for(late)
+    expected = enrichment.processed_hours(raw.union(late), metadata)
+    assert rows_of(lake.processed_hours.read()) == rows_of(expected)

@@ -26,7 +26,14 @@ from veleta.operators.screening import screen
 from veleta.schemas import struct
 from veleta.sources import files
 from veleta.sources.scratch import cached
-from veleta.sources.splits import ROW_GROUP_BYTES, adopted, reading_session
+from veleta.sources.splits import (
+    ROW_GROUP_BYTES,
+    adopted,
+    input_bytes,
+    reading_session,
+    session_copy,
+    with_enough_tasks,
+)
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +44,9 @@ DATE = "fecha"
 # where it reads them.
 FULL_FILE_BYTES = 512 << 10
 
+# A task writes to fewer files than this at once, since each holds a row group in memory.
+OPEN_FILES = 64
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -63,7 +73,8 @@ class Table:
     Columns whose names begin with an underscore are a job's own bookkeeping: files may have them
     or not, and readers that do not declare them never see them. A hash of the column `cluster_by`
     divides each partition into `clusters` parts. A write keeps each part together, so that an
-    update of a few keys touches few files.
+    update of a few keys touches few files. Only a write so large that it fills many files in each
+    partition anyway leaves its rows in the tasks that have them.
     """
 
     spark: SparkSession
@@ -204,11 +215,18 @@ class Table:
         outgoing = self._holders(stored, concerned)
         sizes = {name: files.size(self.spark, f"{self.path}/{name}") for name in outgoing}
         full = {name for name, size in sizes.items() if size >= FULL_FILE_BYTES}
-        if not full or keys.dtypes != stored.select(*keys.columns).dtypes:
-            return self._replace_files(outgoing, changed(self._load_files(outgoing)))
+        partitions = len(dates) if dates and self.partition_by == (DATE,) else None
+        is_little = sum(sizes.values()) < FULL_FILE_BYTES
+        if is_little or keys.dtypes != stored.select(*keys.columns).dtypes:
+            rows = changed(self._load_files(outgoing))
+            return self._replace_files(outgoing, rows, None, partitions)
+        if self._is_dated and DATE in keys.columns:
+            # Most keys of a batch are of new dates. They match nothing but would clog the screen.
+            keys = keys.where(F.col(DATE).isin(dates_in(self._load_files(outgoing))))
         possible, others = screen(self._load_files(full), keys)
-        held = possible.union(self._load_files(sizes.keys() - full))
-        return self._replace_files(outgoing, changed(held), others)
+        loose_possible, loose_others = screen(self._load_files(sizes.keys() - full), keys)
+        rows = self._conforming(changed(possible.union(loose_possible))).union(loose_others)
+        return self._replace_files(outgoing, rows, others, partitions)
 
     def recover(self) -> None:
         """Finish a replacement that was stopped while moving files. Every write does this first."""
@@ -263,9 +281,13 @@ class Table:
         return [unquote("/".join(path.split("/")[-depth:])) for path, in holders]
 
     def _replace_files(
-        self, outgoing: Sequence[str], rows: DataFrame, gathered: DataFrame | None = None
+        self,
+        outgoing: Sequence[str],
+        rows: DataFrame,
+        gathered: DataFrame | None = None,
+        partitions: int | None = None,
     ) -> int:
-        staged, totals = self._stage(self._conforming(rows), gathered=gathered)
+        staged, totals = self._stage(self._conforming(rows), (), gathered, partitions)
         pattern = posixpath.join(self._partition_pattern, "part-*")
         incoming = files.matching(self.spark, staged, pattern) if totals["rows"] else []
         self._swap(staged, outgoing, incoming)
@@ -276,13 +298,17 @@ class Table:
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _stage(
-        self, rows: DataFrame, tallies: Sequence[str] = (), gathered: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        tallies: Sequence[str] = (),
+        gathered: DataFrame | None = None,
+        partitions: int | None = None,
     ) -> tuple[str, dict[str, int]]:
         moment = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
         staged = files.new_path(f"{self._layer}/_staging/{self._name}", moment)
         try:
             draft = dataclasses.replace(self, path=staged)
-            return staged, draft._save(rows, "error", tallies, gathered)
+            return staged, draft._save(rows, "error", tallies, gathered, partitions)
         except Exception:
             files.discard(self.spark, staged)
             raise
@@ -308,17 +334,11 @@ class Table:
         mode: str,
         tallies: Sequence[str] = (),
         gathered: DataFrame | None = None,
+        partitions: int | None = None,
         **options: str | bool,
     ) -> dict[str, int]:
         """Write `rows`, and with them any that are `gathered` by partition already."""
-        # A city's hours compress well only side by side, so a date is divided after the shuffle.
-        together = [DATE] if self._is_dated else list(self.partition_by)
-        if self.clusters > 1 and self.cluster_by in rows.columns:
-            rows = rows.withColumn("_cluster", F.pmod(F.xxhash64(self.cluster_by), self.clusters))
-            together.append("_cluster")
-        if together:
-            # Gathers each part into few files, and splits one that is too big for a task.
-            rows = rows.hint("rebalance", *together).drop("_cluster")
+        rows = self._laid_out(with_enough_tasks(rows), partitions)
         if gathered is not None:
             rows = rows.unionByName(gathered)
         if self.format == "delta" and "overwriteSchema" not in options:
@@ -332,6 +352,25 @@ class Table:
         writer.save(self.path, self.format, mode, list(self.partition_by) or None, **options)
         return {name: total or 0 for name, total in written.get.items()}
 
+    def _laid_out(self, rows: DataFrame, partitions: int | None) -> DataFrame:
+        """The rows in tasks that leave few files, given how many `partitions` they fall in.
+
+        If every core has enough of them to fill a file in each partition, they are not shuffled.
+        """
+        if partitions and partitions < OPEN_FILES:
+            tasks = input_bytes(rows) // (partitions * FULL_FILE_BYTES)
+            if tasks >= self.spark.sparkContext.defaultParallelism:
+                # With a file open for each partition, a task need not sort its rows either.
+                unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+                return adopted(session_copy(rows.sparkSession, unsorted), rows).coalesce(tasks)
+        # A city's hours compress well only side by side, so a date is divided after the shuffle.
+        together = [DATE] if self._is_dated else list(self.partition_by)
+        if self.clusters > 1 and self.cluster_by in rows.columns:
+            rows = rows.withColumn("_cluster", F.pmod(F.xxhash64(self.cluster_by), self.clusters))
+            together.append("_cluster")
+        # Gathers each part into few files, and splits one that is too big for a task.
+        return rows.hint("rebalance", *together).drop("_cluster") if together else rows
+
     def _conforming(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order, if they fit the declared and the stored schema."""
         self._require_format()
