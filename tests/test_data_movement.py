@@ -14,6 +14,7 @@ from tests.support import frame, raw_frame, raw_row, rows_of, session_with
 from veleta import Lake
 from veleta.models.prediction import LinearScore, TemperatureModel
 from veleta.operators import enrichment, screening, series, versions
+from veleta.plans.filing import import_hours
 from veleta.plans.maintenance import partition_stock
 from veleta.schemas import RAW_METADATA, TEMPERATURE
 from veleta.sources import files, splits
@@ -201,3 +202,12 @@ def test_a_large_batch_of_a_stream_is_shuffled_once(cramped, history_dir, tmp_pa
     rows_shuffled_for(late)
     expected = enrichment.processed_hours(raw.union(late), metadata)
     assert rows_of(lake.processed_hours.read()) == rows_of(expected)
+
+
+def test_a_large_import_of_few_dates_is_not_shuffled(cramped, history_dir, tmp_path):
+    lake = Lake(cramped, str(tmp_path), raw_partitions=("fecha",))
+    raw = read_hours(cramped, history_dir)
+    stages = stages_of(cramped, lambda: import_hours(lake, raw))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert rows_of(lake.raw_hours.read()) == rows_of(raw)
+    assert lake.raw_hours.read_dates(["2024-07-02"]).count() == HOURS / 3
