@@ -211,3 +211,12 @@ def test_a_large_import_of_few_dates_is_not_shuffled(cramped, history_dir, tmp_p
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
     assert rows_of(lake.raw_hours.read()) == rows_of(raw)
     assert lake.raw_hours.read_dates(["2024-07-02"]).count() == HOURS / 3
+
+
+def test_all_hours_of_a_day_are_shuffled_with_keys_of_one_length(raw):
+    def reduce(rows: DataFrame, keys) -> DataFrame:
+        assert rows.select(F.size(keys[-1])).distinct().count() == 1
+        assert rows.select(keys[-1]).distinct().count() == 24
+        return rows
+
+    assert rows_of(versions.reduce_hours(raw, ("ciudad", "time"), reduce)) == rows_of(raw)

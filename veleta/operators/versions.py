@@ -63,7 +63,8 @@ def reduce_hours(
     """
     time = keys[-1]
     number = hour_part(time).try_cast("int")
-    slot = F.when((number >= 0) & (two_digits(number) == hour_part(time)), number)
+    is_hour = number.between(0, HOURS_PER_DAY - 1) & (two_digits(number) == hour_part(time))
+    slot = F.when(is_hour, number)
 
     def at_hour(digits: Column) -> Column:
         # Text without a two-digit hour has no slot, and is compared as it is.
@@ -71,16 +72,23 @@ def reduce_hours(
 
     by_day = rows.withColumn("_slot", _unhashed(slot)).withColumn(time, at_hour(F.lit("00")))
     reduced = reduce(by_day, (*keys, "_slot"))
-    return reduced.withColumn(time, at_hour(two_digits(F.size("_slot")))).drop("_slot")
+    return reduced.withColumn(time, at_hour(two_digits(_hour_in("_slot")))).drop("_slot")
 
 
-def _unhashed(number: Column) -> Column:
-    """A key that tells small numbers apart without sending them to different tasks.
+def _unhashed(hour: Column) -> Column:
+    """A key that tells the hours of a day apart without sending them to different tasks.
 
-    It is an array of that many nulls, which Spark's hash skips. A `repartition` by the other keys
-    would place rows alike, but would shuffle every version of a hot key before reducing any.
+    It is an array with one value, in the hour's place, among nulls, which Spark's hash skips. As
+    its length is fixed, a day's rows have one layout and compress well. A `repartition` by the
+    other keys would place rows alike, but would shuffle every version of a hot key unreduced.
     """
-    return F.array_repeat(F.lit(None).cast("boolean"), number)
+    hours = range(HOURS_PER_DAY)
+    keys = [", ".join("false" if place == own else "null" for place in hours) for own in hours]
+    return F.get(F.array(*[F.expr(f"array({key})") for key in keys]), hour)
+
+
+def _hour_in(key: str) -> Column:
+    return F.array_position(key, False) - 1
 
 
 def named_versions(raw: DataFrame, *columns: str) -> DataFrame:
@@ -104,7 +112,7 @@ def latest_readings(raw: DataFrame, *columns: str) -> DataFrame:
     """
     parts = {"_day": day_of(F.col("hour")), "_slot": _unhashed(hour_of_day(F.col("hour")))}
     by_day = named_versions(raw, *columns).withColumns(parts).drop("hour")
-    hour = F.col("_day") * HOURS_PER_DAY + F.size("_slot")
+    hour = F.col("_day") * HOURS_PER_DAY + _hour_in("_slot")
     return keep_latest(by_day, ("ciudad", *parts)).select("ciudad", hour.alias("hour"), *columns)
 
 
