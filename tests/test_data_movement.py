@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -220,3 +221,22 @@ def test_all_hours_of_a_day_are_shuffled_with_keys_of_one_length(raw):
         return rows
 
     assert rows_of(versions.reduce_hours(raw, ("ciudad", "time"), reduce)) == rows_of(raw)
+
+
+def test_dates_and_hours_are_shuffled_only_where_they_differ_from_the_time(raw):
+    def reduce(rows: DataFrame, keys) -> DataFrame:
+        assert rows.select("fecha", "hora").distinct().count() == 1
+        return rows
+
+    assert rows_of(versions.reduce_hours(raw, ("ciudad", "time"), reduce)) == rows_of(raw)
+
+
+def test_misfiled_dates_and_hours_still_break_ties(spark):
+    # Wrong dates and hours, made up for the test.
+    dates, hours = (None, "2024-06-30", "2024-07-01", "2024-07-02"), (None, "", "04", "05", "=")
+    filings = combinations(product(dates, hours), 2)
+    rows = [(*raw_row(str(two), "2024-07-01T05:00")[:-2], *one) for two in filings for one in two]
+    raw, keys = raw_frame(spark, rows), ("ciudad", "time")
+    assert set(versions.reduce_hours(raw, keys).collect()) == set(
+        versions.keep_latest(raw, keys).collect()
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veleta.functions.clock import (
     HOURS_PER_DAY,
+    date_part,
     day_of,
     hour_number,
     hour_of_day,
@@ -60,6 +61,7 @@ def reduce_hours(
 
     A city's hours of one day repeat most of their values. Side by side they compress far better,
     in the shuffle and in files, and a later grouping by day is done before its own shuffle.
+    `fecha` and `hora` are spelled out for `reduce` only where they are not those of the time.
     """
     time = keys[-1]
     number = hour_part(time).try_cast("int")
@@ -70,9 +72,30 @@ def reduce_hours(
         # Text without a two-digit hour has no slot, and is compared as it is.
         return F.when(F.col("_slot").isNull(), F.col(time)).otherwise(F.overlay(time, digits, 12))
 
-    by_day = rows.withColumn("_slot", _unhashed(slot)).withColumn(time, at_hour(F.lit("00")))
-    reduced = reduce(by_day, (*keys, "_slot"))
-    return reduced.withColumn(time, at_hour(two_digits(_hour_in("_slot")))).drop("_slot")
+    parts = {"fecha": date_part(time), "hora": hour_part(time)}
+    usual = {name: part for name, part in parts.items() if (name, "string") in rows.dtypes}
+    by_day = (
+        rows.withColumns({name: _shortened(name, part) for name, part in usual.items()})
+        .withColumn("_slot", _unhashed(slot))
+        .withColumn(time, at_hour(F.lit("00")))
+    )
+    return (
+        reduce(by_day, (*keys, "_slot"))
+        .withColumn(time, at_hour(two_digits(_hour_in("_slot"))))
+        .withColumns({name: _restored(name, part) for name, part in usual.items()})
+        .drop("_slot")
+    )
+
+
+def _shortened(name: str, usual: Column) -> Column:
+    """Text as "=" where it is the usual one, else behind "<" or ">", so that its order holds."""
+    text = F.col(name)
+    side = F.when(text < usual, "<").otherwise(">")
+    return F.when(text == usual, "=").otherwise(F.concat(side, text))
+
+
+def _restored(name: str, usual: Column) -> Column:
+    return F.when(F.col(name) == "=", usual).otherwise(F.substr(name, F.lit(2)))
 
 
 def _unhashed(hour: Column) -> Column:
