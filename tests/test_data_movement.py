@@ -15,9 +15,10 @@ from tests.support import frame, raw_frame, raw_row, rows_of, session_with
 from veleta import Lake
 from veleta.models.prediction import LinearScore, TemperatureModel
 from veleta.operators import enrichment, screening, series, versions
+from veleta.plans import queries as jobs
 from veleta.plans.filing import import_hours
 from veleta.plans.maintenance import partition_stock
-from veleta.schemas import RAW_METADATA, TEMPERATURE
+from veleta.schemas import PROCESSED_HOURS, RAW_METADATA, TEMPERATURE
 from veleta.sources import files, splits
 from veleta.sources.inputs import read_hours, read_metadata
 from veleta.sources.table import Table
@@ -240,3 +241,16 @@ def test_misfiled_dates_and_hours_still_break_ties(spark):
     assert set(versions.reduce_hours(raw, keys).collect()) == set(
         versions.keep_latest(raw, keys).collect()
     )
+
+
+def test_derived_columns_are_not_shuffled_to_meet_large_metadata(spark, history_dir):
+    strict = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw, metadata = read_hours(strict, history_dir), read_metadata(strict, history_dir)
+    hours = enrichment.processed_hours(raw, metadata)
+    after, before = support.plan_of(hours).split("SortMergeJoin")
+    assert "sensacion_termica_c" in after and "sensacion_termica_c" not in before
+    assert hours.columns == PROCESSED_HOURS.names
+
+
+def test_a_rebuild_has_tasks_in_proportion_to_its_hours(cramped, history_dir):
+    assert_no_task_gets_many_hours(cramped, lambda: jobs.process_hourly(cramped, history_dir))

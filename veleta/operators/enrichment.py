@@ -68,13 +68,15 @@ def finish_hours(
     latest: DataFrame, metadata: DataFrame, attributes: Sequence[str] = CITY_ATTRIBUTES
 ) -> DataFrame:
     """Convert, extend and join cleaned rows into rows of the processed hourly table."""
-    return (
+    # Columns are derived after the join, which shuffles the hours once the metadata is large.
+    hours = (
         latest.transform(parse_time)
         .transform(truncate)
-        .transform(derive)
         .transform(add_metadata, metadata, attributes)
+        .transform(derive)
         .transform(format_time)
     )
+    return hours.select(*[name for name in hours.columns if name not in attributes], *attributes)
 
 
 def processed_hours(raw: DataFrame, metadata: DataFrame) -> DataFrame:
