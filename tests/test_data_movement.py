@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tests import support
 from tests.support import frame, raw_frame, raw_row, rows_of, session_with
 from veleta import Lake
+from veleta.models import queries as models
 from veleta.models.prediction import LinearScore, TemperatureModel
 from veleta.operators import enrichment, screening, series, versions
 from veleta.plans import queries as jobs
@@ -254,3 +255,11 @@ def test_derived_columns_are_not_shuffled_to_meet_large_metadata(spark, history_
 
 def test_a_rebuild_has_tasks_in_proportion_to_its_hours(cramped, history_dir):
     assert_no_task_gets_many_hours(cramped, lambda: jobs.process_hourly(cramped, history_dir))
+
+
+def test_imputing_codes_has_tasks_in_proportion_to_its_hours(cramped, history_dir):
+    def impute() -> None:
+        codes = models.impute_weather_code(cramped, history_dir, cutoff="2024-07-03")
+        assert len(codes.collect()) == HOURS / 3
+
+    assert_no_task_gets_many_hours(cramped, impute)

@@ -16,6 +16,7 @@ from veleta.functions.clock import (
 )
 from veleta.operators.cleaning import nans_as_nulls
 from veleta.schemas import EXTRACTED
+from veleta.sources.splits import with_enough_tasks
 
 
 def top_rows(
@@ -134,7 +135,7 @@ def latest_readings(raw: DataFrame, *columns: str) -> DataFrame:
     most 24 rows a day from here on, and as in `reduce_hours` those stay in one task.
     """
     parts = {"_day": day_of(F.col("hour")), "_slot": _unhashed(hour_of_day(F.col("hour")))}
-    by_day = named_versions(raw, *columns).withColumns(parts).drop("hour")
+    by_day = named_versions(with_enough_tasks(raw), *columns).withColumns(parts).drop("hour")
     hour = F.col("_day") * HOURS_PER_DAY + _hour_in("_slot")
     return keep_latest(by_day, ("ciudad", *parts)).select("ciudad", hour.alias("hour"), *columns)
 
