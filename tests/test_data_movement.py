@@ -16,6 +16,7 @@ from veleta import Lake
 from veleta.models import queries as models
 from veleta.models.prediction import LinearScore, TemperatureModel
 from veleta.operators import enrichment, screening, series, versions
+from veleta.operators import queries as steps
 from veleta.plans import queries as jobs
 from veleta.plans.filing import import_hours
 from veleta.plans.maintenance import partition_stock
@@ -263,3 +264,11 @@ def test_imputing_codes_has_tasks_in_proportion_to_its_hours(cramped, history_di
         assert len(codes.collect()) == HOURS / 3
 
     assert_no_task_gets_many_hours(cramped, impute)
+
+
+def test_the_sorted_summary_has_tasks_in_proportion_to_its_hours(cramped, history_dir):
+    def summarize() -> None:
+        days = [row[:2] for row in steps.ordered_summary(cramped, history_dir).collect()]
+        assert days == sorted(set(days)) and len(days) == HOURS / 24
+
+    assert_no_task_gets_many_hours(cramped, summarize)

@@ -76,7 +76,8 @@ def reduce_hours(
     parts = {"fecha": date_part(time), "hora": hour_part(time)}
     usual = {name: part for name, part in parts.items() if (name, "string") in rows.dtypes}
     by_day = (
-        rows.withColumns({name: _shortened(name, part) for name, part in usual.items()})
+        with_enough_tasks(rows)
+        .withColumns({name: _shortened(name, part) for name, part in usual.items()})
         .withColumn("_slot", _unhashed(slot))
         .withColumn(time, at_hour(F.lit("00")))
     )
