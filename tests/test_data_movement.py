@@ -17,6 +17,7 @@ from veleta.models import queries as models
 from veleta.models.prediction import LinearScore, TemperatureModel
 from veleta.operators import enrichment, screening, series, versions
 from veleta.operators import queries as steps
+from veleta.operators.sql import DAILY_SUMMARY
 from veleta.plans import queries as jobs
 from veleta.plans.filing import import_hours
 from veleta.plans.maintenance import partition_stock
@@ -272,3 +273,9 @@ def test_the_sorted_summary_has_tasks_in_proportion_to_its_hours(cramped, histor
         assert days == sorted(set(days)) and len(days) == HOURS / 24
 
     assert_no_task_gets_many_hours(cramped, summarize)
+
+
+def test_rounded_measures_are_the_same_from_many_small_tasks(cramped, history_dir):
+    days = steps.round_measures(cramped, history_dir)
+    assert_no_task_gets_many_hours(cramped, days.collect)
+    support.assert_same_table(days.toArrow(), support.run_sql(DAILY_SUMMARY, history_dir))
