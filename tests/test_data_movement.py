@@ -279,3 +279,12 @@ def test_rounded_measures_are_the_same_from_many_small_tasks(cramped, history_di
     days = steps.round_measures(cramped, history_dir)
     assert_no_task_gets_many_hours(cramped, days.collect)
     support.assert_same_table(days.toArrow(), support.run_sql(DAILY_SUMMARY, history_dir))
+
+
+def test_the_daily_summary_has_tasks_in_proportion_to_its_hours(cramped, history_dir):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_no_task_gets_many_hours(cramped, steps.daily_summary(cramped, history_dir).collect)
+
+
+def test_the_summary_of_a_small_history_stays_in_the_callers_session(spark, history_dir):
+    assert steps.daily_summary(spark, history_dir).sparkSession is spark
