@@ -288,3 +288,10 @@ def test_the_daily_summary_has_tasks_in_proportion_to_its_hours(cramped, history
 
 def test_the_summary_of_a_small_history_stays_in_the_callers_session(spark, history_dir):
     assert steps.daily_summary(spark, history_dir).sparkSession is spark
+
+
+def test_ranking_unusual_days_has_tasks_in_proportion_to_its_hours(cramped, history_dir):
+    def rank() -> None:
+        assert models.unusual_weather_days(cramped, history_dir).count() == HOURS / 24
+
+    assert_no_task_gets_many_hours(cramped, rank)
